@@ -80,6 +80,11 @@ def month_number(time: ColumnOrName) -> Column:
     return (F.year(day) - _EPOCH.year) * 12 + F.month(day) - 1
 
 
+def month_number_of(day: date) -> int:
+    """The ``month_number`` of a Python date."""
+    return (day.year - _EPOCH.year) * 12 + day.month - 1
+
+
 def month_from_number(number: ColumnOrName) -> Column:
     """The first day of the month with that ``month_number``."""
     return F.add_months(F.lit(_EPOCH.date()), as_column(number))

@@ -90,6 +90,28 @@ def visits(history: DataFrame, key: str, time: str, state: str) -> DataFrame:
     return in_key_order(known, [key], [time, state], runs)
 
 
+def paths(history: DataFrame, key: str, time: str, state: str) -> DataFrame:
+    """Per entity, the ``states`` of all its visits in order, with ``first_at`` and ``last_at``.
+
+    Only changes of state are gathered, so a row is no larger than the path that it reports.
+    """
+
+    def entries(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        entry = F.when(~F.col("_before").eqNullSafe(F.col(state)), F.struct(time, state))
+        return ordering.neighbours(rows, {"_before": state}).select(key, time, entry.alias("entry"))
+
+    known = history.select(key, time, state).where(all_set(time, state))
+    return (
+        in_key_order(known, [key], [time, state], entries)
+        .groupBy(key)
+        .agg(
+            F.sort_array(F.collect_list("entry"))[state].alias("states"),
+            F.min(time).alias("first_at"),
+            F.max(time).alias("last_at"),
+        )
+    )
+
+
 def latest_as_of(
     probes: DataFrame, history: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:

@@ -138,7 +138,7 @@ def count_overlaps(intervals: DataFrame, key: str, start: str, end: str) -> Data
 
 
 def count_per_period(
-    spans: DataFrame, group: str, holder: str, first: str, last: str, horizon: Column
+    spans: DataFrame, group: str, holder: str, first: str, last: str, horizon: int
 ) -> DataFrame:
     """Count the spans, and their distinct non-null holders, that cover each numbered period.
 
@@ -147,7 +147,7 @@ def count_per_period(
     first through ``horizon``. Only the periods in which a count changes are shuffled, and no
     window holds more than one row per period.
     """
-    stop = F.least(F.col(last), horizon) + 1
+    stop = F.least(F.col(last), F.lit(horizon)) + 1
     bounded = spans.withColumn("_stop", stop).where(F.col(first) < F.col("_stop"))
     change = F.col("_starts") - F.col("_ends")
     held = F.sum(change).over(Window.partitionBy(group, holder).orderBy("_at"))
@@ -165,9 +165,9 @@ def count_per_period(
     levels = changes.select(
         group,
         "_at",
-        F.lead("_at").over(timeline).alias("_next"),
+        F.lead("_at", default=horizon + 1).over(timeline).alias("_next"),
         F.sum("spans").over(timeline).alias("spans"),
         F.sum("holders").over(timeline).alias("holders"),
     )
     period = F.explode(F.sequence("_at", F.col("_next") - 1)).alias("period")
-    return levels.select(group, period, "spans", "holders")
+    return levels.where(F.col("_at") <= horizon).select(group, period, "spans", "holders")

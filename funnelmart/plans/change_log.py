@@ -9,6 +9,7 @@ from funnelmart.operators.dedup import least_row
 from funnelmart.sources.raw import RawTables
 
 PAIR = ("job_id", "developer_id")
+FIELD = ("changed_table", "table_id", "changed_column")
 PACKET_SENT_CODES = tuple(map(str, rules.PACKET_SENT_STATUSES))
 
 

@@ -9,8 +9,8 @@ from funnelmart.operators.joins import lookup
 from funnelmart.plans.accounts import with_account_context
 from funnelmart.plans.lifecycle import opportunity_facts
 from funnelmart.plans.opportunities import reportable
-from funnelmart.plans.outcomes import roll_up_outcomes
-from funnelmart.plans.pair_funnel import follow_pairs
+from funnelmart.plans.outcomes import HIRE_COLUMNS, roll_up_outcomes
+from funnelmart.plans.pair_funnel import assemble_spine, reconcile
 from funnelmart.plans.scoring import score_columns, staffed_jobs, with_staff_name
 from funnelmart.rules import DEFAULTS, INTERVIEW_WINDOW_DAYS, Settings
 from funnelmart.sources.raw import RawTables
@@ -81,9 +81,9 @@ def first_interviews(pairs: DataFrame) -> DataFrame:
 
 def interview_times(raw: RawTables, deals: DataFrame, settings: Settings) -> DataFrame:
     """The funnel's ``job_id`` and ``si_date``, which is all that the sales table reads of it."""
-    outcomes = roll_up_outcomes(reportable(deals, settings.house_name))
-    hires = outcomes.drop("signed_date", "trial_date", "start_date", "complete_date", "lost_date")
-    return follow_pairs(raw, settings, hires).select("job_id", "si_date")
+    hires = roll_up_outcomes(reportable(deals, settings.house_name)).select(*HIRE_COLUMNS)
+    spine = assemble_spine(raw, hires, settings.house_name, every_request=False)
+    return reconcile(spine).select("job_id", "si_date")
 
 
 def with_interview_speed(deals: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def build_opportunity_value(
     if pairs is None:
         pairs = interview_times(raw, deals, settings)
     # Job-level inputs are combined first, so that the wide rows are shuffled by job only once.
-    jobs = staffed_jobs(raw.jobs, raw.staff_users).join(first_interviews(pairs), "job_id", "full")
+    jobs = staffed_jobs(raw).join(first_interviews(pairs), "job_id", "full")
     kept = reportable(with_account_context(deals, raw), settings.house_name)
     scored = lookup(kept, jobs, ["job_id"]).withColumns(score_columns(settings))
     return with_leader(with_interview_speed(scored), raw.staff_users).select(*VALUE_COLUMNS)

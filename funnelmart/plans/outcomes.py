@@ -35,6 +35,8 @@ OUTCOME_NUMBERS = {
     "engagement_days": "engagement_days",
 }
 OUTCOME_REASONS = ("lost_reason", "aborted_reason", "aborted_reason_elaboration")
+# The part of an outcome that attribution and interview times depend on.
+HIRE_COLUMNS = (*PAIR, "account_lower", "chosen_date")
 
 
 def roll_up_outcomes(deals: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def attribute_requests(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
     )
     near = band_join(
         earlier=touches,
-        later=outcomes.select(*PAIR, "account_lower", "chosen_date"),
+        later=outcomes.select(*HIRE_COLUMNS),
         keys=["account_lower", "developer_id"],
         earlier_time="ssir_date",
         later_time="chosen_date",
@@ -100,9 +102,7 @@ def lookback_attribution(
 ) -> DataFrame:
     """Every outcome with each request attributed to it, or once without any."""
     raw = RawTables(spark, data_dir)
-    outcomes = materialize(
-        reportable_outcomes(raw, settings).select(*PAIR, "account_lower", "chosen_date")
-    )
+    outcomes = materialize(reportable_outcomes(raw, settings).select(*HIRE_COLUMNS))
     requests = client_requests(raw.interview_requests, raw.jobs, settings.house_name)
     links = padded(attribute_requests(outcomes, requests), outcomes.select(*PAIR))
     return lookup(links, outcomes, PAIR, "inner").select(

@@ -17,6 +17,7 @@ from funnelmart.plans.matches import (
     request_events,
 )
 from funnelmart.plans.outcomes import (
+    HIRE_COLUMNS,
     OUTCOME_DATES,
     OUTCOME_NUMBERS,
     OUTCOME_REASONS,
@@ -61,14 +62,14 @@ FUNNEL_COLUMNS = (
 )
 
 
-def assemble_spine(raw: RawTables, outcomes: DataFrame, house_name: str) -> DataFrame:
-    """Every pair with a match, an outcome or an interview, once per request attributed to it.
+def _gather(
+    raw: RawTables, outcomes: DataFrame, requests: DataFrame, **more: DataFrame
+) -> DataFrame:
+    """One row per pair with a match, an outcome or an interview, and the first row of each source.
 
-    All six sources are reduced and brought together in one shuffle on the pair. Packets and
-    rejections make no pair of their own, and attach only to a developer's match or outcome.
-    ``outcomes`` is read several times, so it should be stored.
+    All sources are reduced and brought together in one shuffle on the pair. Packets and rejections
+    make no pair of their own, and attach only to a developer's match or outcome.
     """
-    requests = client_requests(raw.interview_requests, raw.jobs, house_name)
     sources = first_of_each(
         PAIR,
         match=match_candidates(raw.job_matches).drop("source"),
@@ -77,10 +78,11 @@ def assemble_spine(raw: RawTables, outcomes: DataFrame, house_name: str) -> Data
         request=request_events(requests),
         packet=first_packet_candidates(raw),
         rejection=rejection_events(raw.job_changes, raw.job_matches),
+        **more,
     )
     has_match, has_outcome = F.isnotnull("match"), F.isnotnull("outcome")
     attaches = (has_match | has_outcome) & F.isnotnull("developer_id")
-    pairs = (
+    return (
         sources.withColumns(
             {
                 **interview_columns(),
@@ -99,13 +101,23 @@ def assemble_spine(raw: RawTables, outcomes: DataFrame, house_name: str) -> Data
             F.col("match.created_ts").alias("mjm_create_ts"),
             "interview_date",
             "is_selfserve_interview",
-            "packet.*",
-            "rejection.*",
-            "outcome.*",
+            *(f"{name}.*" for name in ("packet", "rejection", "outcome", *more)),
         )
     )
-    links = attribute_requests(outcomes, requests).drop("origin_job_id")
-    return fan_out(pairs, links, PAIR, spread_by="ssir_id")
+
+
+def assemble_spine(
+    raw: RawTables, outcomes: DataFrame, house_name: str, every_request: bool = True
+) -> DataFrame:
+    """Every known pair, once per request attributed to it or once with only the earliest.
+
+    ``outcomes`` is read more than once, so it should be stored or cheap to compute.
+    """
+    requests = client_requests(raw.interview_requests, raw.jobs, house_name)
+    links = attribute_requests(outcomes, requests).select(*PAIR, "ssir_date", "ssir_id")
+    if every_request:
+        return fan_out(_gather(raw, outcomes, requests), links, PAIR, spread_by="ssir_id")
+    return _gather(raw, outcomes, requests, link=links)
 
 
 def reconcile(spine: DataFrame) -> DataFrame:
@@ -164,14 +176,14 @@ def with_audit_stamps(rows: DataFrame, moment: datetime, actor: str) -> DataFram
     )
 
 
-def follow_pairs(raw: RawTables, settings: Settings, outcomes: DataFrame | None = None) -> DataFrame:
-    """The funnel's rows with all working columns, for steps that need only some of them.
+def distinct_pairs(raw: RawTables, outcomes: DataFrame, house_name: str) -> DataFrame:
+    """The funnel with one row per job and known developer, holding its earliest dates.
 
-    Unless ``outcomes`` are given they are computed from the CRM tables, without free-text reasons.
+    A pair's rows differ only in the attributed request, and no date falls as the request's rises.
+    So the row of the earliest request is the one wanted, and the others are never made.
     """
-    if outcomes is None:
-        outcomes = materialize(reportable_outcomes(raw, settings))
-    return with_funnel_flags(reconcile(assemble_spine(raw, outcomes, settings.house_name)))
+    spine = assemble_spine(raw, outcomes, house_name, every_request=False)
+    return with_funnel_flags(reconcile(spine)).where(F.isnotnull("developer_id"))
 
 
 def build_pair_funnel(
@@ -180,13 +192,14 @@ def build_pair_funnel(
     """The funnel table before its audit stamps."""
     if outcomes is None:
         outcomes = materialize(reportable_outcomes(raw, settings, reasons=True))
-    return follow_pairs(raw, settings, outcomes).select(*FUNNEL_COLUMNS)
+    spine = assemble_spine(raw, outcomes, settings.house_name)
+    return with_funnel_flags(reconcile(spine)).select(*FUNNEL_COLUMNS)
 
 
 def pair_spine(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every pair known to matching, sales or interviews, with its first packet and rejection."""
     raw = RawTables(spark, data_dir)
-    outcomes = materialize(reportable_outcomes(raw, settings))
+    outcomes = materialize(reportable_outcomes(raw, settings).select(*HIRE_COLUMNS))
     return assemble_spine(raw, outcomes, settings.house_name).select(
         *FUNNEL_KEY,
         "has_match",
@@ -206,7 +219,9 @@ def reconciled_pairs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each pair's serving channel, serve time, interview time and standing rejection."""
-    return follow_pairs(RawTables(spark, data_dir), settings).select(
+    raw = RawTables(spark, data_dir)
+    outcomes = materialize(reportable_outcomes(raw, settings).select(*HIRE_COLUMNS))
+    return reconcile(assemble_spine(raw, outcomes, settings.house_name)).select(
         *FUNNEL_KEY,
         "serve_type",
         "si_date",

@@ -38,14 +38,23 @@ def with_staff_name(rows: DataFrame, staff: DataFrame, staff_id: str, name: str)
     return rows.join(names, staff_id, "left").drop(staff_id)
 
 
-def staffed_jobs(jobs: DataFrame, staff: DataFrame) -> DataFrame:
-    """``job_attributes`` with a name for each staff role."""
-    rows = job_attributes(jobs)
+def with_staff_names(rows: DataFrame, staff: DataFrame) -> DataFrame:
+    """Exchange the three staff ids of ``job_attributes`` for a name in each role."""
     for role, staff_id in STAFF_ROLES.items():
         rows = with_staff_name(rows, staff, staff_id, role)
     return rows
 
 
+def staffed_jobs(raw: RawTables) -> DataFrame:
+    """``job_attributes`` with staff names."""
+    return with_staff_names(job_attributes(raw.jobs), raw.staff_users)
+
+
+def client_category() -> Column:
+    """The tier that an opportunity is reported under: its job's, else its account's."""
+    return F.coalesce("job_tier", "account_tier")
+
+
 def grid_value(grid: Mapping[tuple[str, str], GridCell], established: Column) -> Column:
     """The grid's score for ``region_filled`` and ``account_tier``; null outside the grid.
 
@@ -67,7 +76,7 @@ def score_columns(settings: Settings) -> dict[str, Column]:
     established = is_established(settings.maturity_rules)
     return {
         "is_established": established,
-        "client_category": F.coalesce("job_tier", "account_tier"),
+        "client_category": client_category(),
         "value": F.coalesce("job_value", grid_value(settings.value_grid, established)),
     }
 
@@ -85,8 +94,7 @@ def with_scores(deals: DataFrame, raw: RawTables, settings: Settings) -> DataFra
 
 def job_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job with its recoded tier and the names of its three responsible staff members."""
-    raw = RawTables(spark, data_dir)
-    return staffed_jobs(raw.jobs, raw.staff_users)
+    return staffed_jobs(RawTables(spark, data_dir))
 
 
 def opportunity_scores(

@@ -82,10 +82,11 @@ class Warehouse:
         """Make ``rows`` the whole table."""
         self._tables[name] = _Table(rows.schema.jsonValue(), self._write(name, rows))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add ``rows``, in one folder per value of ``partition_by`` if that is given."""
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add ``rows``, in a folder per value of any ``partition_by``; return them as stored."""
         folders = self._write(name, rows, partition_by)
         self._tables.setdefault(name, _Table(rows.schema.jsonValue())).folders.extend(folders)
+        return self._scan(name, folders, rows.schema)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, values: Iterable[Any]
