@@ -85,6 +85,17 @@ def month_number_of(day: date) -> int:
     return (day.year - _EPOCH.year) * 12 + day.month - 1
 
 
+def first_day_of_month(number: int) -> date:
+    """The Python date on which the month with that ``month_number`` begins."""
+    years, months = divmod(number, 12)
+    return date(_EPOCH.year + years, months + 1, 1)
+
+
+def last_full_month(moment: datetime) -> date:
+    """The first day of the latest month that has ended by ``moment``."""
+    return first_day_of_month(month_number_of(naive_utc(moment)) - 1)
+
+
 def month_from_number(number: ColumnOrName) -> Column:
     """The first day of the month with that ``month_number``."""
     return F.add_months(F.lit(_EPOCH.date()), as_column(number))

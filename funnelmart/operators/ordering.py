@@ -178,3 +178,16 @@ def in_key_order(
     hot = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     sliced = step(hot, SlicedOrdering(keys, order, F.col("_range")))
     return whole_keys(rows.where(~is_hot)).unionByName(sliced)
+
+
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number each key's rows from 1, or all rows if there are no keys. ``order`` has no ties."""
+
+    def number(distinct: DataFrame, ordering: Ordering) -> DataFrame:
+        return ordering.numbered(distinct, name).select(*rows.columns, name)
+
+    if keys:
+        return in_key_order(rows, keys, order, number)
+    return in_key_order(rows.withColumn("_all", F.lit(0)), ["_all"], order, number)

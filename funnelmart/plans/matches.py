@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.logic import flag, holds
 from funnelmart.operators.dedup import first_of_each, least_row
-from funnelmart.operators.ordering import Ordering, in_key_order
+from funnelmart.operators.ordering import with_position
 from funnelmart.plans.change_log import PAIR, interview_events, live
 from funnelmart.rules import DEFAULTS, SELF_SERVE_SOURCE, Settings
 from funnelmart.sources.raw import RawTables
@@ -69,12 +69,8 @@ def eligible_requests(
 ) -> DataFrame:
     """Live self-serve interview requests of real clients, numbered by time within each pair."""
     raw = RawTables(spark, data_dir)
-
-    def number(requests: DataFrame, ordering: Ordering) -> DataFrame:
-        return ordering.numbered(requests, "rn").select(*raw.interview_requests.columns, "rn")
-
     # A job is kept or dropped with all its requests, so they can be numbered before the join.
-    numbered = in_key_order(live(raw.interview_requests), PAIR, ["created_date", "id"], number)
+    numbered = with_position(live(raw.interview_requests), PAIR, ["created_date", "id"], "rn")
     return client_requests(numbered, raw.jobs, settings.house_name).select(
         "ssir_id", *PAIR, "company", "company_lower", "ssir_date", "job_is_deleted", "rn"
     )
