@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from funnelmart.functions.times import instant
 from funnelmart.marts.refresh import FUNNEL_TABLE
 from funnelmart.operators.joins import having_keys, lacking_keys, stack
-from funnelmart.plans.change_log import PAIR, keep_watched, match_pairs, match_status_changes
+from funnelmart.plans.change_log import PAIR, interview_changes, is_first_step
 from funnelmart.plans.outcomes import reportable_outcomes
+from funnelmart.plans.packets import PACKET, logged_sends
 from funnelmart.plans.pair_funnel import (
     FUNNEL_COLUMNS,
     FUNNEL_KEY,
     build_pair_funnel,
     with_audit_stamps,
 )
-from funnelmart.rules import MATCH_STATUS_COLUMN, PACKET_STATUS_COLUMN, Settings
+from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 from funnelmart.sources.warehouse import Warehouse
@@ -30,15 +31,11 @@ _DEVELOPER_TABLES = ("job_matches", "interview_requests", "packet_developers")
 
 def touched_developers(raw: RawTables, arrivals: RawTables) -> DataFrame:
     """The developers of the new matches and requests, and of whatever the new log rows concern."""
-    changes, column = keep_watched(arrivals.job_changes), F.col("changed_column")
-    packets = changes.where(column != MATCH_STATUS_COLUMN).select(
-        F.col("table_id").alias("packet_id"),
-        F.when(column == PACKET_STATUS_COLUMN, "interactive").otherwise("legacy").alias("packet_kind"),
-    )
+    packets = logged_sends(arrivals.job_changes).select(*PACKET)
     sources = (
         arrivals.job_matches,
         arrivals.interview_requests,
-        match_pairs(raw.job_matches).join(match_status_changes(changes), "table_id"),
+        interview_changes(arrivals.job_changes.where(is_first_step()), raw.job_matches),
         having_keys(raw.packet_developers, packets.distinct()),
     )
     return stack(*(rows.select("developer_id") for rows in sources))

@@ -26,20 +26,23 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
-def first_of_each(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
-    """One row per key found in any source, with each source's first row as a struct of its name.
+def least_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row, ordered by the other columns from left to right."""
+    return first_per_key(rows, keys, [name for name in rows.columns if name not in keys])
 
-    A source's rows are ordered by its other columns from left to right, ascending with nulls first.
-    The struct is null where the source lacks the key. This does the work of one window per source
-    and a chain of full outer joins in a single shuffle.
-    """
-    tagged = [
-        rows.select(*keys, F.struct(*(c for c in rows.columns if c not in keys)).alias(name))
-        for name, rows in sources.items()
-    ]
-    return stack(*tagged).groupBy(*keys).agg(*(F.min(name).alias(name) for name in sources))
 
+def packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The keys, and all other columns as one struct of that name."""
+    others = (column for column in rows.columns if column not in keys)
+    return rows.select(*keys, F.struct(*others).alias(name))
 
-def least_row(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's first row, ordered as in ``first_of_each``."""
-    return first_per_key(rows, keys, [name for name in rows.columns if name not in keys])
+
+def first_of_each(keys: Sequence[str], *sources: DataFrame) -> DataFrame:
+    """One row per key found in any ``packed`` source, with the least value of each struct.
+
+    Structs are ordered as in ``least_row``, and are null where their source lacks the key. This
+    does the work of one window per source and a chain of full outer joins in a single shuffle.
+    """
+    rows = stack(*sources)
+    structs = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.min(name).alias(name) for name in structs))

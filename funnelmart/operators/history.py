@@ -35,9 +35,8 @@ def transitions(history: DataFrame, key: str, time: str, state: str) -> DataFram
     """
 
     def steps(rows: DataFrame, ordering: Ordering) -> DataFrame:
-        origins = F.when(F.col("copies") > 1, F.array_distinct(F.array("_before", state)))
-        origin = F.explode(origins.otherwise(F.array("_before"))).alias("previous_state")
-        return ordering.neighbours(rows, {"_before": state}).select(key, time, origin, state)
+        linked = ordering.neighbours(rows, {"previous_state": state})
+        return linked.select(key, time, "previous_state", state).distinct()
 
     return in_key_order(history.select(key, time, state), [key], [time, state], steps)
 
@@ -54,21 +53,21 @@ def milestones(
     def with_previous(rows: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.neighbours(rows, {"_before": state}).select(key, time, state, "_before")
 
-    def found(milestone: Milestone) -> Column:
-        hit = F.col(state).isin(*milestone.states)
-        if milestone.moved_into:
-            hit &= F.col("_before") != F.col(state)
-        hit_time = F.when(hit, F.col(time))
-        if milestone.last:
-            moment = F.max(hit_time)
-        else:
-            moment = F.when(F.count_if(hit & F.isnull(time)) == 0, F.min(hit_time))
-        return F.struct((F.count_if(hit) > 0).alias("reached"), moment.alias("time"))
+    def is_hit(milestone: Milestone) -> Column:
+        in_state = F.col(state).isin(*milestone.states)
+        return in_state & (F.col("_before") != F.col(state)) if milestone.moved_into else in_state
+
+    def found(name: str) -> Column:
+        hit_time = F.when(F.col(name), F.col(time))
+        all_timed = F.bool_and(F.when(F.col(name), F.isnotnull(time)))
+        moment = F.max(hit_time) if wanted[name].last else F.when(all_timed, F.min(hit_time))
+        return F.struct(all_timed.isNotNull().alias("reached"), moment.alias("time")).alias(name)
 
     rows = history.select(key, time, state)
     if any(milestone.moved_into for milestone in wanted.values()):
         rows = in_key_order(rows, [key], [time, state], with_previous)
-    return rows.groupBy(key).agg(*(found(spec).alias(name) for name, spec in wanted.items()))
+    hits = rows.withColumns({name: is_hit(milestone) for name, milestone in wanted.items()})
+    return hits.groupBy(key).agg(*map(found, wanted))
 
 
 def visits(history: DataFrame, key: str, time: str, state: str) -> DataFrame:

@@ -31,7 +31,7 @@ def _up_to_here(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Ordering:
-    """The rows of each key sorted by ``order``, ascending with nulls first and without ties."""
+    """The rows of each key sorted by ``order``, ascending with nulls first."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -71,7 +71,7 @@ class Ordering:
 
 @dataclass(frozen=True)
 class SlicedOrdering(Ordering):
-    """An ordering cut by ``slice``, an expression that never falls along a key's rows."""
+    """An ordering without ties, cut by a ``slice`` expression that never falls along a key."""
 
     slice: Column
 
@@ -157,27 +157,26 @@ def in_key_order(
     order: Sequence[str],
     step: Callable[[DataFrame, Ordering], DataFrame],
 ) -> DataFrame:
-    """Apply ``step`` to the distinct rows, handing it the ordering that suits each key's size.
+    """Apply ``step`` to the rows, handing it the ordering that suits each key's size.
 
-    ``step`` sees every distinct row once, with its number of ``copies``, and must select the
-    columns it returns. Ordinary keys take a single shuffle however many windows ``step`` uses. Hot
-    keys have their copies merged before the shuffle and are cut into ranges of equal size.
+    Ordinary keys take a single shuffle, however many windows ``step`` uses. Hot keys are cut into
+    ranges of equal size, and keep only two of any identical rows. So ``step`` must treat a third
+    copy like a second, and it must select the columns that it returns.
     """
-
-    def distinct(part: DataFrame) -> DataFrame:
-        return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-    def whole_keys(part: DataFrame) -> DataFrame:
-        return step(distinct(part.repartition(*keys)), Ordering(keys, order))
-
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
-        return whole_keys(rows)
-    ranges = distinct(rows.where(is_hot)).repartitionByRange(*keys, *order)
+        return step(rows, Ordering(keys, order))
+    copy = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(2)))).alias("_copy")
     # Range bounds differ from run to run, so they are stored before anything reads them twice.
-    hot = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    sliced = step(hot, SlicedOrdering(keys, order, F.col("_range")))
-    return whole_keys(rows.where(~is_hot)).unionByName(sliced)
+    hot = materialize(
+        rows.where(is_hot)
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .repartitionByRange(*keys, *order)
+        .select(*rows.columns, copy, F.spark_partition_id().alias("_range"))
+    )
+    sliced = step(hot, SlicedOrdering(keys, [*order, "_copy"], F.col("_range")))
+    return step(rows.where(~is_hot), Ordering(keys, order)).unionByName(sliced)
 
 
 def with_position(
@@ -185,8 +184,8 @@ def with_position(
 ) -> DataFrame:
     """Number each key's rows from 1, or all rows if there are no keys. ``order`` has no ties."""
 
-    def number(distinct: DataFrame, ordering: Ordering) -> DataFrame:
-        return ordering.numbered(distinct, name).select(*rows.columns, name)
+    def number(part: DataFrame, ordering: Ordering) -> DataFrame:
+        return ordering.numbered(part, name).select(*rows.columns, name)
 
     if keys:
         return in_key_order(rows, keys, order, number)

@@ -33,6 +33,11 @@ def reaches_interview() -> Column:
     return F.col("new_value").isin(*rules.INTERVIEW_STATUSES)
 
 
+def is_rejection() -> Column:
+    """Whether a change leads to a soft or a hard rejection."""
+    return F.col("new_value").isin(*rules.REJECTION_TYPES)
+
+
 def keep_watched(changes: DataFrame) -> DataFrame:
     """The first-step status changes of matches and packets; the funnel reads no others."""
     status_columns = (
@@ -69,31 +74,55 @@ def interviewed_matches(changes: DataFrame) -> DataFrame:
     return ids.withColumn("interviewed", F.lit(1).cast("long"))
 
 
-def interview_events(changes: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row (pair, ``interview_time``) per first-step change of a live match to an interview."""
-    reached = match_status_changes(changes).where(is_first_step() & reaches_interview())
-    pairs = match_pairs(live(matches)).where(F.isnotnull("developer_id"))
-    times = reached.select("table_id", F.col("time_changed").alias("interview_time"))
-    return times.join(pairs, "table_id").select(*PAIR, "interview_time")
-
+def interview_changes(changes: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every change to an interview status, with its match and, if it is one, its ``reject_type``.
 
-def all_rejections(changes: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every logged rejection with its ``reject_type`` and the ``developer_id`` of its match.
-
-    Unlike an interview, a rejection keeps the job as logged and counts for deleted matches too.
+    ``job_id`` is the job as logged; the match gives ``match_job_id``, ``developer_id`` and
+    ``is_deleted``, which are null if it is missing.
     """
+    details = matches.select(
+        F.col("id").alias("table_id"),
+        F.col("job_id").alias("match_job_id"),
+        "developer_id",
+        "is_deleted",
+    )
     return (
         match_status_changes(changes)
-        .where(F.col("new_value").isin(*rules.REJECTION_TYPES))
+        .where(reaches_interview())
         .withColumn("reject_type", recode("new_value", rules.REJECTION_TYPES))
-        .join(match_pairs(matches).drop("job_id"), "table_id", "left")
+        .join(details, "table_id", "left")
     )
 
 
-def rejection_events(changes: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row (pair, ``reject_date``, ``reject_type``) per first-step change to a rejection."""
-    rejections = all_rejections(changes, matches).where(is_first_step())
-    return rejections.select(*PAIR, F.col("time_changed").alias("reject_date"), "reject_type")
+def _is_interview() -> Column:
+    return (F.col("is_deleted") == 0) & F.isnotnull("developer_id")
+
+
+def interview_events(changes: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row (pair, ``interview_time``) per first-step change of a live match to an interview."""
+    events = interview_changes(changes, matches).where(is_first_step() & _is_interview())
+    return events.select("match_job_id", "developer_id", "time_changed").toDF(*PAIR, "interview_time")
+
+
+def interviews_and_rejections(changes: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each pair's first-step changes as a ``logged`` or a ``rejection`` struct, from one pass.
+
+    A rejection is an interview too, and gives both rows. Unlike an interview it keeps the job as
+    logged, and counts even if its match is deleted or missing.
+    """
+    time, as_rejection = F.col("time_changed"), F.col("as_rejection")
+    rejection = F.struct(time.alias("reject_date"), "reject_type")
+    return (
+        interview_changes(changes.where(is_first_step()), matches)
+        .withColumn("as_rejection", F.explode(F.lit([False, True])))
+        .where(F.when(as_rejection, F.isnotnull("reject_type")).otherwise(_is_interview()))
+        .select(
+            F.when(as_rejection, F.col("job_id")).otherwise(F.col("match_job_id")).alias("job_id"),
+            "developer_id",
+            F.when(~as_rejection, F.struct(time.alias("interview_time"))).alias("logged"),
+            F.when(as_rejection, rejection).alias("rejection"),
+        )
+    )
 
 
 def watched_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +139,6 @@ def first_logged_interview(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's first logged interview rejection, soft or hard; hard wins a tie."""
     raw = RawTables(spark, data_dir)
-    first = least_row(rejection_events(raw.job_changes, raw.job_matches), PAIR)
+    events = interviews_and_rejections(raw.job_changes.where(is_rejection()), raw.job_matches)
+    first = least_row(events.where(F.isnotnull("rejection")).select(*PAIR, "rejection.*"), PAIR)
     return first.withColumn("is_interview_rejection", F.lit(1).cast("long"))

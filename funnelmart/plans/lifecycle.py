@@ -107,6 +107,7 @@ def dated_opportunities(raw: RawTables, reasons: bool = False) -> DataFrame:
 
 def opportunity_facts(raw: RawTables, settings: Settings, reasons: bool = False) -> DataFrame:
     """All that is known of each opportunity on its own: dates, flags and account labels."""
+    raw.open("opportunities", "opportunity_history", "accounts")
     flagged = with_outcome_flags(dated_opportunities(raw, reasons), settings.as_of)
     return with_account(flagged, raw.accounts)
 

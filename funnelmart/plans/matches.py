@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.functions.logic import flag, holds
-from funnelmart.operators.dedup import first_of_each, least_row
+from funnelmart.operators.dedup import first_of_each, least_row, packed
 from funnelmart.operators.ordering import with_position
 from funnelmart.plans.change_log import PAIR, interview_events, live
 from funnelmart.rules import DEFAULTS, SELF_SERVE_SOURCE, Settings
@@ -84,8 +84,8 @@ def merged_interviews(
     requests = client_requests(raw.interview_requests, raw.jobs, settings.house_name)
     pairs = first_of_each(
         PAIR,
-        logged=interview_events(raw.job_changes, raw.job_matches),
-        request=request_events(requests),
+        packed(interview_events(raw.job_changes, raw.job_matches), PAIR, "logged"),
+        packed(request_events(requests), PAIR, "request"),
     )
     return pairs.withColumns(interview_columns()).select(
         *PAIR, F.col("interview_date").alias("si_date"), "is_selfserve_interview"

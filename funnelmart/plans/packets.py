@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart import rules
+from funnelmart.functions.logic import recode
 from funnelmart.operators.dedup import least_row
 from funnelmart.operators.joins import lookup, padded, stack
 from funnelmart.plans.change_log import PACKET_SENT_CODES, PAIR, comes_from, live
@@ -12,6 +13,7 @@ from funnelmart.sources.raw import RawTables
 # Ids of the two kinds of packet overlap, so the kind is part of the key.
 PACKET = ("packet_id", "packet_kind")
 
+_CHANNELS = {"legacy": rules.LEGACY_PACKET_CHANNEL, "interactive": rules.PACKET_CHANNEL}
 _EVENT_COLUMNS = (
     "job_id",
     "packet_id",
@@ -31,43 +33,60 @@ def sent_packets(packets: DataFrame) -> DataFrame:
     return sent.withColumnRenamed("id", "packet_id")
 
 
-def legacy_sends(changes: DataFrame, packets: DataFrame) -> DataFrame:
-    """One row per logged send of a live legacy packet, whose job is known only from the log.
+def legacy_headers(packets: DataFrame) -> DataFrame:
+    """The live legacy packets. Their job and times are known only from the log."""
+    return live(packets).select(
+        F.col("id").alias("packet_id"),
+        F.lit("legacy").alias("packet_kind"),
+        F.lit(None).cast("long").alias("job_id"),
+        F.lit(None).cast("timestamp_ntz").alias("created_date"),
+    )
+
+
+def interactive_headers(packets: DataFrame) -> DataFrame:
+    """The sent interactive packets, with their job and creation time."""
+    kind = F.lit("interactive").alias("packet_kind")
+    return sent_packets(packets).select("packet_id", kind, "job_id", "created_date")
+
+
+def all_headers(raw: RawTables) -> DataFrame:
+    """The packets of both kinds whose sends count."""
+    return stack(legacy_headers(raw.legacy_packets), interactive_headers(raw.interactive_packets))
+
+
+def logged_sends(changes: DataFrame) -> DataFrame:
+    """The first-step changes that sent a packet of either kind.
 
-    Only rows filed under the two watched tables count, not those under the packets' own table.
+    A legacy send counts if it is filed under one of the two watched tables, not under its own.
     """
-    sends = changes.where(
-        F.col("changed_table").isin(rules.PACKET_TABLE, rules.MATCH_TABLE)
-        & (F.col("changed_column") == rules.LEGACY_PACKET_STATUS_COLUMN)
-        & F.col("new_value").isin(*rules.LEGACY_PACKET_SENT_STATUSES)
+    table, column, value = F.col("changed_table"), F.col("changed_column"), F.col("new_value")
+    is_legacy = column == rules.LEGACY_PACKET_STATUS_COLUMN
+    legacy_send = (
+        is_legacy
+        & table.isin(rules.PACKET_TABLE, rules.MATCH_TABLE)
+        & value.isin(*rules.LEGACY_PACKET_SENT_STATUSES)
         & comes_from(rules.INITIAL_STATUS_NAME)
     )
-    return sends.join(live(packets), F.col("table_id") == F.col("id"), "left_semi").select(
+    interactive_send = (
+        (column == rules.PACKET_STATUS_COLUMN)
+        & (table == rules.PACKET_TABLE)
+        & value.isin(*PACKET_SENT_CODES)
+        & comes_from(rules.INITIAL_STATUS_CODE)
+    )
+    return changes.where(legacy_send | interactive_send).select(
         F.col("table_id").alias("packet_id"),
-        F.lit("legacy").alias("packet_kind"),
-        F.lit(rules.LEGACY_PACKET_CHANNEL).alias("packet_type"),
-        "job_id",
-        F.col("time_changed").alias("packet_sent_time"),
+        F.when(is_legacy, "legacy").otherwise("interactive").alias("packet_kind"),
+        F.when(is_legacy, F.col("job_id")).alias("logged_job_id"),
+        "time_changed",
     )
 
 
-def interactive_sends(changes: DataFrame, packets: DataFrame) -> DataFrame:
-    """One row per send of an interactive packet.
-
-    Early packets predate the log, so a sent packet without a logged time counts from its creation.
-    """
-    sent = sent_packets(packets)
-    logged = changes.where(
-        (F.col("changed_table") == rules.PACKET_TABLE)
-        & (F.col("changed_column") == rules.PACKET_STATUS_COLUMN)
-        & F.col("new_value").isin(*PACKET_SENT_CODES)
-        & comes_from(rules.INITIAL_STATUS_CODE)
-    ).select(F.col("table_id").alias("packet_id"), "time_changed")
-    return sent.join(padded(logged, sent.select("packet_id")), "packet_id").select(
-        "packet_id",
-        F.lit("interactive").alias("packet_kind"),
-        F.lit(rules.PACKET_CHANNEL).alias("packet_type"),
-        "job_id",
+def _sends(logged: DataFrame, headers: DataFrame) -> DataFrame:
+    """The logged sends of known packets. One without a time counts from the packet's creation."""
+    return lookup(logged, headers, PACKET, "inner").select(
+        *PACKET,
+        recode("packet_kind", _CHANNELS).alias("packet_type"),
+        F.coalesce("logged_job_id", "job_id").alias("job_id"),
         F.coalesce("time_changed", "created_date").alias("packet_sent_time"),
     )
 
@@ -84,23 +103,29 @@ def listings(packet_developers: DataFrame) -> DataFrame:
     )
 
 
-def send_events(sends: DataFrame, packet_developers: DataFrame) -> DataFrame:
+def send_events(sends: DataFrame, headers: DataFrame, raw: RawTables) -> DataFrame:
     """One row per send and listed developer; an empty packet keeps a row without a developer."""
-    members = padded(listings(packet_developers), sends.select(*PACKET))
+    members = padded(listings(raw.packet_developers), headers.select(*PACKET))
     return lookup(sends, members, PACKET, "inner").select(*_EVENT_COLUMNS)
 
 
 def first_sends(raw: RawTables) -> DataFrame:
-    """Each packet's earliest send per job, for both kinds of packet.
+    """Per packet and job, the sends that can be a first: the earliest timed one and an untimed one.
 
-    No later send can be any pair's first. Dropping those here keeps a packet's sends from being
-    multiplied by its members.
+    Dropping the others keeps a packet's sends from being multiplied by its members. Early
+    interactive packets predate the log, and are treated as if they had one untimed send.
     """
-    sends = stack(
-        legacy_sends(raw.job_changes, raw.legacy_packets),
-        interactive_sends(raw.job_changes, raw.interactive_packets),
+    interactive = interactive_headers(raw.interactive_packets)
+    logged = logged_sends(raw.job_changes).withColumn("is_timed", F.isnotnull("time_changed"))
+    earliest = F.min("time_changed")
+    times = F.array_distinct(F.array(earliest, F.when(F.bool_and("is_timed"), earliest)))
+    candidates = (
+        stack(logged, interactive.select(*PACKET))
+        .groupBy(*PACKET, "logged_job_id")
+        .agg(times.alias("times"))
+        .withColumn("time_changed", F.explode("times"))
     )
-    return least_row(sends, [*PACKET, "job_id"])
+    return _sends(candidates, all_headers(raw))
 
 
 def first_packet_candidates(raw: RawTables) -> DataFrame:
@@ -112,14 +137,16 @@ def first_packet_candidates(raw: RawTables) -> DataFrame:
 def legacy_packet_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged sends of legacy shortlists, as one event per listed developer."""
     raw = RawTables(spark, data_dir)
-    return send_events(legacy_sends(raw.job_changes, raw.legacy_packets), raw.packet_developers)
+    headers = legacy_headers(raw.legacy_packets)
+    return send_events(_sends(logged_sends(raw.job_changes), headers), headers, raw)
 
 
 def interactive_packet_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sends of interactive shortlists, as one event per listed developer with feedback times."""
     raw = RawTables(spark, data_dir)
-    sends = interactive_sends(raw.job_changes, raw.interactive_packets)
-    return send_events(sends, raw.packet_developers)
+    headers = interactive_headers(raw.interactive_packets)
+    logged = padded(logged_sends(raw.job_changes), headers.select(*PACKET))
+    return send_events(_sends(logged, headers), headers, raw)
 
 
 def first_packet_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +155,5 @@ def first_packet_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     Feedback given only on a later shortlist doesn't show.
     """
     raw = RawTables(spark, data_dir)
-    events = send_events(first_sends(raw), raw.packet_developers)
+    events = send_events(first_sends(raw), all_headers(raw), raw)
     return least_row(events.select(*PAIR, *_PRECEDENCE), PAIR).select(*_EVENT_COLUMNS)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.logic import flag, holds, least_strict
 from funnelmart.functions.times import instant
-from funnelmart.operators.dedup import first_of_each
+from funnelmart.operators.dedup import first_of_each, packed
 from funnelmart.operators.joins import fan_out
-from funnelmart.plans.change_log import PAIR, interview_events, rejection_events
+from funnelmart.plans.change_log import PAIR, interviews_and_rejections
 from funnelmart.plans.matches import (
     client_requests,
     interview_columns,
@@ -27,6 +27,7 @@ from funnelmart.plans.outcomes import (
 from funnelmart.plans.packets import first_packet_candidates
 from funnelmart.rules import DEFAULTS, SELF_SERVE_CHANNEL, Settings
 from funnelmart.sources.raw import RawTables
+from funnelmart.sources.schemas import MATCHING_SCHEMAS
 from funnelmart.sources.scratch import materialize
 
 FUNNEL_KEY = (*PAIR, "ssir_id")
@@ -61,6 +62,8 @@ FUNNEL_COLUMNS = (
     "ssir_id",
 )
 
+_MATCHING_INPUTS = [table for table in MATCHING_SCHEMAS if table != "staff_users"]
+
 
 def _gather(
     raw: RawTables, outcomes: DataFrame, requests: DataFrame, **more: DataFrame
@@ -70,15 +73,17 @@ def _gather(
     All sources are reduced and brought together in one shuffle on the pair. Packets and rejections
     make no pair of their own, and attach only to a developer's match or outcome.
     """
+    candidates = {
+        "match": match_candidates(raw.job_matches).drop("source"),
+        "outcome": outcomes.drop("account_lower"),
+        "request": request_events(requests),
+        "packet": first_packet_candidates(raw),
+        **more,
+    }
     sources = first_of_each(
         PAIR,
-        match=match_candidates(raw.job_matches).drop("source"),
-        outcome=outcomes.drop("account_lower"),
-        logged=interview_events(raw.job_changes, raw.job_matches),
-        request=request_events(requests),
-        packet=first_packet_candidates(raw),
-        rejection=rejection_events(raw.job_changes, raw.job_matches),
-        **more,
+        interviews_and_rejections(raw.job_changes, raw.job_matches),
+        *(packed(rows, PAIR, name) for name, rows in candidates.items()),
     )
     has_match, has_outcome = F.isnotnull("match"), F.isnotnull("outcome")
     attaches = (has_match | has_outcome) & F.isnotnull("developer_id")
@@ -113,6 +118,7 @@ def assemble_spine(
 
     ``outcomes`` is read more than once, so it should be stored or cheap to compute.
     """
+    raw.open(*_MATCHING_INPUTS)
     requests = client_requests(raw.interview_requests, raw.jobs, house_name)
     links = attribute_requests(outcomes, requests).select(*PAIR, "ssir_date", "ssir_id")
     if every_request:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmart.functions.logic import all_set, names_that_hold
+from funnelmart.functions.logic import all_of, all_set, names_that_hold
 from funnelmart.operators.dedup import last_per_key
 from funnelmart.operators.ordering import Ordering, in_key_order
-from funnelmart.plans.change_log import FIELD, PAIR, all_rejections, is_first_step
+from funnelmart.plans.change_log import FIELD, PAIR, interview_changes, is_first_step, is_rejection
 from funnelmart.plans.lifecycle import dated_opportunities
 from funnelmart.rules import COMPLETED_STAGE, FAILED_STAGES
 from funnelmart.sources.raw import RawTables
@@ -43,12 +43,14 @@ def change_log_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes whose old value isn't the field's previous new value: a sign of a lost log entry."""
     change = ["time_changed", "old_value", "new_value"]
     before = {"expected_value": "new_value", "previous_time": "time_changed"}
+    previous = {**before, "previous_old_value": "old_value"}
 
     def breaks(changes: DataFrame, ordering: Ordering) -> DataFrame:
         continues = F.col("old_value").eqNullSafe(F.col("expected_value"))
+        is_copy = all_of(F.col(own).eqNullSafe(F.col(last)) for last, own in previous.items())
         return (
-            ordering.neighbours(changes, before)
-            .where(F.isnotnull("previous_time") & ~continues)
+            ordering.neighbours(changes, previous)
+            .where(F.isnotnull("previous_time") & ~continues & ~is_copy)
             .select(*FIELD, *change, *before)
         )
 
@@ -60,7 +62,7 @@ def hidden_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected pairs that the funnel misses, as it watches only changes from an initial status."""
     raw = RawTables(spark, data_dir)
     return (
-        all_rejections(raw.job_changes.distinct(), raw.job_matches)
+        interview_changes(raw.job_changes.where(is_rejection()).distinct(), raw.job_matches)
         .where(all_set(*PAIR))
         .groupBy(*PAIR)
         .agg(

@@ -1,7 +1,10 @@
-"""The Spark settings that the jobs are tuned for."""
+"""The Spark session: the settings that the jobs are tuned for, and overlapping its actions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONFIG = {
@@ -16,6 +19,10 @@ RECOMMENDED_CONFIG = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One mart has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Windows and wide rows cost much per byte, so small shuffles are still worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,3 +38,12 @@ def build_session(
     """
     settings = {**RECOMMENDED_CONFIG, **(config or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, under the caller's job group, and return their results."""
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,8 +1,11 @@
 """Access to one snapshot of the raw tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.functions.times import utc_time
+from funnelmart.session import side_by_side
 from funnelmart.sources.schemas import SCHEMAS, check_schema
 
 
@@ -44,9 +47,10 @@ class RawTables:
             raise AttributeError(table)
         return self[table]
 
-    def open(self, *tables: str) -> list[DataFrame]:
-        """Open several tables now, so that a wrong schema shows before any work is done."""
-        return [self[table] for table in tables]
+    def open(self, *tables: str) -> None:
+        """List and check several tables side by side, instead of one by one as they are used."""
+        unopened = (table for table in tables if table not in self._tables)
+        side_by_side(self.spark, *(partial(self.__getitem__, table) for table in unopened))
 
     def replace(self, **tables: DataFrame) -> "RawTables":
         """The same snapshot with some tables exchanged."""

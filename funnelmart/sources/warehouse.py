@@ -30,6 +30,7 @@ MAX_PATCHES = 24
 @dataclass
 class _Table:
     schema: dict[str, Any]
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
@@ -78,14 +79,16 @@ class Warehouse:
             .select(*rows.columns)
         )
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), self._write(name, rows))
+        folders = self._write(name, rows, partition_by)
+        self._tables[name] = _Table(rows.schema.jsonValue(), partition_by, folders)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows``, in a folder per value of any ``partition_by``; return them as stored."""
         folders = self._write(name, rows, partition_by)
-        self._tables.setdefault(name, _Table(rows.schema.jsonValue())).folders.extend(folders)
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), partition_by))
+        table.folders += folders
         return self._scan(name, folders, rows.schema)
 
     def replace_partitions(
@@ -119,7 +122,11 @@ class Warehouse:
         table.patches += self._write(name, patch.withColumn("_patch", F.lit(len(table.patches))))
         table.key = list(key)
         if len(table.patches) >= MAX_PATCHES:
-            self.replace(name, self.read(name))
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends or upserts have scattered over many folders."""
+        self.replace(name, self.read(name), self._tables[name].partition_by)
 
     def commit(self, **notes: Any) -> None:
         """Show all changes to readers in one step, and record ``notes`` with them."""

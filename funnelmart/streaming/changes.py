@@ -15,7 +15,7 @@ from funnelmart.operators.joins import having_keys, stack
 from funnelmart.plans.change_log import FIELD, is_first_step, match_status_changes
 from funnelmart.rules import MATCH_TABLE
 from funnelmart.sources.warehouse import Warehouse
-from funnelmart.streaming.runner import append_unseen, maintain
+from funnelmart.streaming.runner import maintain, unseen_rows
 
 LANDED_TABLE = "landed_changes"
 UNTIMED_TABLE = "untimed_changes"
@@ -25,11 +25,22 @@ SESSIONS_TABLE = "job_sessions"
 
 SESSION_GAP = timedelta(hours=24)
 
+_SEEN_TABLE = "seen_changes"
+_MONTH = "change_month"
 
-def _land(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Store the timed changes that haven't been seen before, and return them."""
-    by_month = changes.withColumn("change_month", month_start("time_changed"))
-    return append_unseen(warehouse, LANDED_TABLE, by_month, "change_month")
+
+def _unseen_changes(warehouse: Warehouse, table: str, changes: DataFrame) -> DataFrame:
+    by_month = changes.withColumn(_MONTH, month_start("time_changed"))
+    return unseen_rows(warehouse, table, by_month, _MONTH)
+
+
+def _remember(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Note the changes that haven't been seen before, and return them.
+
+    Files are sorted by month, so that later searches skip other months by Parquet's statistics.
+    """
+    unseen = _unseen_changes(warehouse, _SEEN_TABLE, changes)
+    return warehouse.append(_SEEN_TABLE, unseen.sortWithinPartitions(_MONTH))
 
 
 def _with_stored(warehouse: Warehouse, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
@@ -43,7 +54,8 @@ def land_changes(changes: DataFrame, output_dir: str, interval: str | None = Non
     """Land every change once in a folder for its month, and quarantine those without a time."""
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-        _land(warehouse, batch.where(F.isnotnull("time_changed")))
+        timed = _unseen_changes(warehouse, LANDED_TABLE, batch.where(F.isnotnull("time_changed")))
+        warehouse.append(LANDED_TABLE, timed, partition_by=_MONTH)
         warehouse.append(UNTIMED_TABLE, batch.where(F.isnull("time_changed")))
 
     return maintain(changes, output_dir, apply_batch, interval)
@@ -73,7 +85,7 @@ def count_daily_statuses(
     key = ["change_date", "status"]
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-        additions = _land(warehouse, batch).select(
+        additions = _remember(warehouse, batch).select(
             F.to_date("time_changed").alias("change_date"),
             F.col("new_value").alias("status"),
             F.lit(1).alias("changes"),
@@ -132,7 +144,7 @@ def track_job_sessions(
     """Keep each job's bursts of work. A late change may extend a session or unite two."""
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-        pieces = session_pieces(_land(warehouse, batch))
+        pieces = session_pieces(_remember(warehouse, batch))
         sessions = unite_sessions(_with_stored(warehouse, SESSIONS_TABLE, pieces, ["job_id"]))
         warehouse.upsert(SESSIONS_TABLE, sessions, ["job_id"])
 

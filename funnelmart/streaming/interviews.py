@@ -17,7 +17,7 @@ from funnelmart.plans.change_log import (
 )
 from funnelmart.sources.scratch import materialize
 from funnelmart.sources.warehouse import Warehouse
-from funnelmart.streaming.runner import append_unseen, maintain
+from funnelmart.streaming.runner import maintain, unseen_rows
 
 FIRST_INTERVIEWS_TABLE = "first_interviews"
 ANSWERS_TABLE = "request_interviews"
@@ -50,14 +50,13 @@ def answers(requests: DataFrame, interviews: DataFrame) -> DataFrame:
 
 def _apply_arrivals(warehouse: Warehouse, batch: DataFrame) -> None:
     """Join the new rows of either side to all rows of the other."""
-    batch = materialize(batch)
-    is_request = F.isnotnull("ssir_id")
-    requests = append_unseen(
-        warehouse, _SEEN_REQUESTS, batch.where(is_request).drop("interview_time")
-    )
-    interviews = append_unseen(
-        warehouse, _SEEN_INTERVIEWS, batch.where(~is_request).select(*PAIR, "interview_time")
-    )
+
+    def remember(table: str, rows: DataFrame) -> DataFrame:
+        return warehouse.append(table, unseen_rows(warehouse, table, rows))
+
+    batch, is_request = materialize(batch), F.isnotnull("ssir_id")
+    requests = remember(_SEEN_REQUESTS, batch.where(is_request).drop("interview_time"))
+    interviews = remember(_SEEN_INTERVIEWS, batch.where(~is_request).drop("ssir_id", "ssir_date"))
     found = materialize(
         stack(
             answers(requests, warehouse.read(_SEEN_INTERVIEWS)),

@@ -56,12 +56,12 @@ def maintain(
     )
 
 
-def append_unseen(
+def unseen_rows(
     warehouse: Warehouse, table: str, rows: DataFrame, month: str | None = None
 ) -> DataFrame:
-    """Add the rows that the table doesn't hold yet, each once, and return just those.
+    """The rows that the table doesn't hold yet, each once.
 
-    A table with a ``month`` column is partitioned by it, and only the batch's months are searched.
+    If a ``month`` column is named, only the stored months that occur in ``rows`` are searched.
     """
     unseen = rows.distinct()
     if table in warehouse:
@@ -70,4 +70,4 @@ def append_unseen(
             months = rows.agg(F.collect_set(month)).first()[0]
             seen = seen.where(F.col(month).isin(months))
         unseen = lacking_keys(unseen, seen)
-    return warehouse.append(table, unseen, partition_by=month)
+    return unseen
