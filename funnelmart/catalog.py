@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("plans", "marts", "quality", "reports", "linking", "models")
+_PACKAGES = ("plans", "marts", "quality", "reports", "linking", "models", "extracts")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -17,6 +17,11 @@ def _inputs(text: str) -> list[str]:
     return [name.strip() for line in lines for name in line.split(",")]
 
 
+def has_statement(name: str) -> bool:
+    """Whether the query ``name`` is restated in SQL; estimates and models are not."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """One self-contained statement over the raw tables that computes the query ``name``."""
     texts, pending = {}, [name]
