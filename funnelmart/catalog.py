@@ -11,13 +11,14 @@ _PACKAGES = ("plans", "marts", "quality", "reports", "linking", "models", "extra
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function whose first two parameters are ``spark`` and ``data_dir``."""
+    """Every public function whose first two parameters are ``spark`` and ``data_dir``."""
     queries = {}
     for name in _PACKAGES:
         package = importlib.import_module(f"funnelmart.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for query, function in inspect.getmembers(module, inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                leading = list(inspect.signature(function).parameters)[:2]
+                if leading == ["spark", "data_dir"] and not query.startswith("_"):
                     queries[query] = function
     return queries

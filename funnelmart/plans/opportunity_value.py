@@ -94,10 +94,19 @@ def with_interview_speed(deals: DataFrame) -> DataFrame:
 
 
 def with_leader(deals: DataFrame, staff: DataFrame) -> DataFrame:
-    """Where the job names no engineering leader, take the one whose id is typed into the CRM."""
-    typed_id = integer_or_fail("vertical_eng_leader__c", "vertical_eng_leader__c")
-    named = with_staff_name(deals.withColumn("leader_id", typed_id), staff, "leader_id", "leader")
-    return named.withColumn("vel", F.coalesce("vel", "leader")).drop("leader")
+    """Where the job names no engineering leader, take the one whose id is typed into the CRM.
+
+    Text that isn't an id fails the job. That check is part of ``vel`` itself, since Spark would
+    skip one on the join key whenever it can do without the join.
+    """
+    typed = "vertical_eng_leader__c"
+    with_id = deals.withColumn("leader_id", F.col(typed).try_cast("long"))
+    vel = F.when(integer_or_fail(typed, typed).isNull(), F.col("vel"))
+    return (
+        with_staff_name(with_id, staff, "leader_id", "leader")
+        .withColumn("vel", vel.otherwise(F.coalesce("vel", "leader")))
+        .drop("leader")
+    )
 
 
 def build_opportunity_value(
@@ -118,11 +127,13 @@ def build_opportunity_value(
         deals = materialize(opportunity_facts(raw, settings, reasons=True))
     if pairs is None:
         pairs = interview_times(raw, deals, settings)
-    # Job-level inputs are combined first, so that the wide rows are shuffled by job only once.
     jobs = staffed_jobs(raw).join(first_interviews(pairs), "job_id", "full")
     kept = reportable(with_account_context(deals, raw), settings.house_name)
     scored = lookup(kept, jobs, ["job_id"]).withColumns(score_columns(settings))
-    return with_leader(with_interview_speed(scored), raw.staff_users).select(*VALUE_COLUMNS)
+    finished = with_leader(with_interview_speed(scored), raw.staff_users)
+    # Taking only the added columns keeps names and free text out of all shuffles but the last.
+    added = finished.select("opportunityid", *(c for c in VALUE_COLUMNS if c not in deals.columns))
+    return added.join(deals, "opportunityid").select(*VALUE_COLUMNS)
 
 
 def opportunity_first_interview(
