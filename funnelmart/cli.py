@@ -1,4 +1,4 @@
-"""The command line: refresh, merge, backfill, load, stream and query."""
+"""The command line: refresh, merge, backfill, load, stream, query and compact."""
 
 import argparse
 import inspect
@@ -102,6 +102,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.output).publish(args.name, rows).show()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gather the small files that streams and merges leave. Run it while they are stopped."""
+    warehouse = Warehouse(spark, args.output)
+    for table in warehouse:
+        warehouse.compact(table)
+    warehouse.commit()
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
@@ -111,11 +119,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and what each returns.")
 
-    def add(name: str, run: Callable) -> argparse.ArgumentParser:
+    def add_bare(name: str, run: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--input", required=True, help="folder to read")
         command.add_argument("--output", required=True, help="folder of the stored tables")
+        return command
+
+    def add(name: str, run: Callable) -> argparse.ArgumentParser:
+        command = add_bare(name, run)
+        command.add_argument("--input", required=True, help="folder to read")
         command.add_argument(
             "--as-of", type=datetime.fromisoformat, help="run time in UTC (default: now)"
         )
@@ -124,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         return command
 
+    add_bare("compact", _compact)
     add("refresh", _refresh)
     add("load-export", _load_export)
     add("merge-funnel", _merge_funnel).add_argument(

@@ -126,7 +126,8 @@ def pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     linked = conform(raw.opportunities).select("job_id", "dev_id").dropna()
     sold = linked.groupBy(*linked.columns).count().toDF(*PAIR, "opportunities")
-    known = [F.isnotnull(kind).alias(f"in_{kind}") for kind in ("matches", "requests", "opportunities")]
+    sources = ("matches", "requests", "opportunities")
+    known = [F.isnotnull(source).alias(f"in_{source}") for source in sources]
     pairs = _contacts(raw).join(sold, list(PAIR), "full")
     return pairs.groupBy(*known).agg(F.count("*").alias("pairs"))
 

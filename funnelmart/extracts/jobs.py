@@ -12,7 +12,7 @@ from funnelmart.rules import DEFAULTS, Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.warehouse import Warehouse
 
-JOB_TABLE = "job_dimension"
+DIMENSION_TABLE = "job_dimension"
 
 
 def client_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,7 +42,7 @@ def job_ages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 
 def job_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of jobs run by each team of engineering leader, account executive and recruiter."""
+    """The number of jobs per team of engineering leader, account executive and recruiter."""
     jobs = staffed_jobs(RawTables(spark, data_dir))
     return jobs.groupBy(*STAFF_ROLES).agg(F.count("*").alias("jobs"))
 
@@ -60,4 +60,4 @@ def published_job_dimension(
 ) -> DataFrame:
     """Publish the stamped job dimension beside the curated tables, and return it as stored."""
     jobs = stamped_job_dimension(spark, data_dir, settings)
-    return Warehouse(spark, output_dir).publish(JOB_TABLE, jobs)
+    return Warehouse(spark, output_dir).publish(DIMENSION_TABLE, jobs)

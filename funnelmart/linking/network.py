@@ -24,7 +24,7 @@ def developer_demand_rank(spark: SparkSession, data_dir: str, iterations: int =
 def similar_jobs(
     spark: SparkSession, data_dir: str, threshold: float = 0.5, min_candidates: int = 3
 ) -> DataFrame:
-    """All pairs of jobs whose candidate lists overlap enough to suggest a reopened or copied job."""
+    """The jobs whose candidate lists overlap enough to suggest a reopened or copied job."""
     members = candidacies(RawTables(spark, data_dir).job_matches)
     pairs = similar_sets(members, *PAIR, threshold, min_candidates)
     return pairs.withColumnsRenamed({"owner_a": "job_a", "owner_b": "job_b"})

@@ -23,7 +23,7 @@ from funnelmart.plans.pair_funnel import (
 )
 from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
-from funnelmart.sources.scratch import materialize
+from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 
 _DEVELOPER_TABLES = ("job_matches", "interview_requests", "packet_developers")
@@ -70,6 +70,7 @@ def _stamped_changes(
     )
 
 
+@discarding_intermediates()
 def merge_pair_funnel(
     warehouse: Warehouse,
     raw: RawTables,

@@ -12,11 +12,11 @@ from funnelmart.functions.text import link_id
 from funnelmart.functions.times import instant, whole_days
 from funnelmart.marts.refresh import VALUE_TABLE
 from funnelmart.operators.diff import changed_keys
-from funnelmart.operators.joins import having_keys, lookup, stack
+from funnelmart.operators.joins import having_keys, stack
 from funnelmart.plans.opportunity_value import build_opportunity_value
 from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
-from funnelmart.sources.scratch import materialize
+from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 
 FEED_TABLE = "opportunity_value_changes"
@@ -87,6 +87,7 @@ def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+@discarding_intermediates()
 def merge_opportunity_value(
     warehouse: Warehouse, before: RawTables, after: RawTables, settings: Settings
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from funnelmart.plans.pair_funnel import build_pair_funnel, with_audit_stamps
 from funnelmart.quality.validation import require_valid_tables
 from funnelmart.rules import DEFAULTS, Settings
 from funnelmart.sources.raw import RawTables
-from funnelmart.sources.scratch import materialize
+from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 
 FUNNEL_TABLE = "job_dev_pairs"
@@ -29,6 +29,7 @@ def _stamped_funnel(raw: RawTables, settings: Settings, outcomes: DataFrame | No
     return with_audit_stamps(funnel, settings.as_of, settings.actor)
 
 
+@discarding_intermediates()
 def refresh(raw: RawTables, warehouse: Warehouse, settings: Settings) -> None:
     """Validate the snapshot, rebuild both tables, and publish them in one release."""
     require_valid_tables(raw)
@@ -55,6 +56,7 @@ def reconcile_by_job(pairs: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+@discarding_intermediates()
 def pair_funnel_mart(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +74,7 @@ def pair_funnel_mart(
     return Warehouse(spark, output_dir).publish(FUNNEL_TABLE, funnel)
 
 
+@discarding_intermediates()
 def opportunity_value_mart(
     spark: SparkSession,
     data_dir: str,

@@ -48,7 +48,10 @@ def infer_locations(deals: DataFrame, geo: DataFrame) -> DataFrame:
         + _OVERALL_VOTES * overall[i] / sum(overall)
         for i, is_region in enumerate(_marks(F.col("account_region")))
     ]
-    winner = first_case((vote == F.greatest(*votes), name) for vote, name in zip(votes, LOCATIONS))
+    unknown = lookup(rows.where(F.isnull("known")), siblings, ["accountid"])
+
+    most, total = F.array_max("votes"), F.aggregate("votes", F.lit(0.0), lambda a, b: a + b)
+    winner = F.lit(list(LOCATIONS))[F.array_position("votes", most).cast("int") - 1]
     is_recorded = F.isnotnull("original")
     evidence = first_case(
         [
@@ -58,12 +61,12 @@ def infer_locations(deals: DataFrame, geo: DataFrame) -> DataFrame:
         ],
         default="most_common",
     )
-    return lookup(rows.where(F.isnull("known")), siblings, ["accountid"]).select(
+    return unknown.withColumn("votes", F.array(*votes)).select(
         "opportunityid",
         "accountid",
         F.coalesce("original", winner).alias("location"),
         evidence.alias("evidence"),
-        F.when(is_recorded, 1.0).otherwise(F.greatest(*votes) / sum(votes)).alias("confidence"),
+        F.when(is_recorded, 1.0).otherwise(most / total).alias("confidence"),
     )
 
 

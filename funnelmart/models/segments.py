@@ -1,5 +1,7 @@
 """Grouping accounts by behaviour, as a check on the tiers that are assigned by hand."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 
 from funnelmart.models.training import load_model, save_model
 from funnelmart.plans.lifecycle import dated_opportunities
+from funnelmart.session import side_by_side
 from funnelmart.sources.raw import RawTables
-from funnelmart.sources.scratch import materialize
+from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 
 MODEL_NAME = "account_segments"
@@ -23,7 +26,7 @@ BEHAVIOUR = {
     "losses": "lost_date",
 }
 
-_RESTARTS = 3
+_SEEDS = (0, 1, 2)
 
 
 def account_behaviour(raw: RawTables) -> DataFrame:
@@ -44,8 +47,8 @@ def fit_segments(behaviour: DataFrame, segments: int) -> PipelineModel:
     scaler = StandardScaler(inputCol="log_counts", outputCol="features", withMean=True)
     scaling = scaler.fit(_with_log_counts(behaviour))
     points = scaling.transform(_with_log_counts(materialize(behaviour.groupBy(*BEHAVIOUR).count())))
-    learner = KMeans(k=segments, weightCol="count", maxIter=100)
-    runs = [learner.setSeed(seed).fit(points) for seed in range(_RESTARTS)]
+    fits = [KMeans(k=segments, weightCol="count", maxIter=100, seed=seed).fit for seed in _SEEDS]
+    runs = side_by_side(points.sparkSession, *(partial(fit, points) for fit in fits))
     return PipelineModel([scaling, min(runs, key=lambda run: run.summary.trainingCost)])
 
 
@@ -55,6 +58,7 @@ def place_accounts(behaviour: DataFrame, model: PipelineModel) -> DataFrame:
     return placed.select(*behaviour.columns, F.col("prediction").cast("long").alias("segment"))
 
 
+@discarding_intermediates()
 def segment_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 4
 ) -> DataFrame:

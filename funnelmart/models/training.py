@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.logic import ColumnOrName, as_column, is_finite
 from funnelmart.functions.times import instant
-from funnelmart.sources.scratch import materialize
+from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 
 # Models learn from the time before this instant and are tested on the time from it on.
@@ -52,6 +52,7 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     return PipelineModel.load(f"{warehouse.root}/{warehouse.notes[f'{name}_model']}")
 
 
+@discarding_intermediates()
 def train_and_score(
     warehouse: Warehouse,
     name: str,

@@ -53,28 +53,34 @@ def realised_margins(raw: RawTables, settings: Settings) -> DataFrame:
     )
 
 
-def fit_grid(margins: DataFrame, settings: Settings) -> DataFrame:
-    """One row per grid cell with its current and its fitted threshold and scores."""
-    grid = settings.value_grid
-    highest = max(HIGHEST_THRESHOLD, *(rule.engagements or 0 for rule in settings.maturity_rules))
+def _sums_by_level(margins: DataFrame, settings: Settings, highest: int) -> DataFrame:
+    """The ``n``, ``total`` and ``squares`` of margins per grid cell and number of engagements.
+
+    Each row also has the ``scale`` from money to grid points. A cell without data has a null row.
+    """
     level = F.least("active_engagements", F.lit(highest)).alias("active_engagements")
     observed = margins.groupBy(*_CELL, level).agg(
         F.count("*").alias("n"),
         F.sum("margin").alias("total"),
         F.sum(F.col("margin") ** 2).alias("squares"),
     )
+    cells = F.array(*(F.struct(*map(F.lit, cell)) for cell in settings.value_grid))
+    empty = margins.sparkSession.range(1).select(F.inline(cells).alias(*_CELL))
+
+    score = grid_value(settings.value_grid, is_established(settings.maturity_rules))
+    whole_grid = Window.partitionBy()
+    points, money = F.sum(F.col("n") * score).over(whole_grid), F.sum("total").over(whole_grid)
+    on_grid = stack(observed, empty).where(score.isNotNull())
+    return on_grid.withColumn("scale", F.try_divide(points, money))
 
-    # Only a few rows per grid cell are left, and every cell gets one even if it has no data.
-    cells = margins.sparkSession.range(1).select(
-        F.inline(F.array(*(F.struct(*map(F.lit, cell)) for cell in grid))).alias(*_CELL)
-    )
-    score, whole = grid_value(grid, is_established(settings.maturity_rules)), Window.partitionBy()
-    scale = F.try_divide(F.sum(F.col("n") * score).over(whole), F.sum("total").over(whole))
-    levels = stack(observed, cells).where(score.isNotNull()).withColumn("scale", scale)
 
+def _sums_by_threshold(margins: DataFrame, settings: Settings) -> DataFrame:
+    """For each cell and candidate ``threshold``, the cell's sums and those at or above it."""
+    highest = max([HIGHEST_THRESHOLD, *(rule.engagements or 0 for rule in settings.maturity_rules)])
     above = holds(F.col("active_engagements") >= F.col("threshold"))
-    splits = (
-        levels.withColumn("threshold", F.explode(F.lit(list(range(highest + 1)))))
+    return (
+        _sums_by_level(margins, settings, highest)
+        .withColumn("threshold", F.explode(F.lit(list(range(highest + 1)))))
         .groupBy(*_CELL, "threshold", "scale")
         .agg(
             *(sum_or_zero(name).alias(name) for name in ("n", "total", "squares")),
@@ -84,6 +90,14 @@ def fit_grid(margins: DataFrame, settings: Settings) -> DataFrame:
         .withColumn("current_threshold", maturity_threshold(settings.maturity_rules))
     )
 
+
+def fit_grid(margins: DataFrame, settings: Settings) -> DataFrame:
+    """One row per grid cell with its current and its fitted threshold and scores.
+
+    The fitted threshold is the one whose two sides explain most of the variance in margins. The
+    fitted scores are those sides' mean margins, drawn toward the current scores.
+    """
+    grid, splits = settings.value_grid, _sums_by_threshold(margins, settings)
     n, total = F.col("n"), F.col("total")
     sides = {
         True: (F.col("n_above"), F.col("total_above")),
@@ -130,7 +144,8 @@ def with_fitted_rules(settings: Settings, fitted: DataFrame) -> Settings:
         )
         for cell in cells
     }
-    return replace(settings, maturity_rules=(*thresholds, *settings.maturity_rules), value_grid=grid)
+    maturity_rules = (*thresholds, *settings.maturity_rules)
+    return replace(settings, maturity_rules=maturity_rules, value_grid=grid)
 
 
 def refit_value_grid(

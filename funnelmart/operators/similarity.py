@@ -6,55 +6,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.operators.joins import lookup
-from funnelmart.operators.ordering import Ordering, in_key_order
+from funnelmart.operators.ordering import with_position
 from funnelmart.sources.scratch import materialize
 
 MAX_EDITS = 2
+
 _SEGMENTS = 8
+# Keeps floating-point error from ruling out a pair that lies exactly on the threshold.
+_FLOAT_MARGIN = 1e-9
 
 
-def similar_sets(
-    members: DataFrame, owner: str, member: str, threshold: float, min_size: int = 1
-) -> DataFrame:
-    """All pairs of owners whose sets of members have at least this Jaccard similarity.
+def _candidate_pairs(shareable: DataFrame, threshold: float) -> DataFrame:
+    """The owners ``small`` and ``large`` that share a member early enough to be similar.
 
-    Returns ``owner_a`` < ``owner_b``, ``shared`` and ``similarity``. With every set sorted rarest
-    member first, a similar pair must have its first common member early enough in both to leave
-    room for the rest (prefix and positional filtering; Xiao and others, 2008). Popular members sort
-    last, so they make no candidates. Sets stay in rows, and may be of any size.
+    A member's ``room`` counts it and the more popular members of its set: the most that a pair can
+    have in common if this is its rarest common member.
     """
-    rows = materialize(members.select(F.col(owner).alias("owner"), member).distinct())
-    sizes = rows.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    owners = rows.groupBy(member).agg(F.count("*").alias("owners")).where(F.col("owners") > 1)
-    shareable = lookup(lookup(rows, owners, [member], "inner"), sizes, ["owner"], "inner")
-    shareable = materialize(shareable.withColumn("rarity", -F.col("owners")).drop("owners"))
-
-    def count_from_the_end(sets: DataFrame, ordering: Ordering) -> DataFrame:
-        return ordering.numbered(sets, "room").select(member, "owner", "size", "room")
-
-    placed = in_key_order(shareable, ["owner"], ["rarity", member], count_from_the_end)
 
     def leaves_room(room: Column, both_sizes: Column) -> Column:
-        return room * (1 + threshold) >= both_sizes * threshold * (1 - 1e-9)
+        return room * (1 + threshold) >= both_sizes * threshold * (1 - _FLOAT_MARGIN)
 
-    small = placed.toDF(member, "small", "small_size", "small_room")
-    large = placed.toDF(member, "large", "large_size", "large_room")
+    placed = with_position(shareable, ["owner"], ["rarity", "member"], "room")
+    placed = placed.select("member", "owner", "size", "room")
+    room, size = F.col("room"), F.col("size")
+    small = placed.where(leaves_room(room, 2 * size))
+    large = placed.where(leaves_room(room, (1 + threshold) * size))
     both_sizes = F.col("small_size") + F.col("large_size")
-    candidates = (
-        small.where(leaves_room(F.col("small_room"), 2 * F.col("small_size")))
-        .join(
-            large.where(leaves_room(F.col("large_room"), (1 + threshold) * F.col("large_size"))),
-            member,
-        )
+    return (
+        small.toDF("member", "small", "small_size", "small_room")
+        .join(large.toDF("member", "large", "large_size", "large_room"), "member")
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(leaves_room(F.least("small_room", "large_room"), both_sizes))
         .select("small", "large", both_sizes.alias("both_sizes"))
         .distinct()
     )
+
+
+def similar_sets(
+    members: DataFrame, owner: str, member: str, threshold: float, min_size: int = 1
+) -> DataFrame:
+    """The pairs of owners whose sets of members have at least this Jaccard similarity.
+
+    Returns ``owner_a`` < ``owner_b``, ``shared`` and ``similarity``. With every set sorted rarest
+    member first, a similar pair must have its first common member early enough in both to leave
+    room for the rest (prefix and positional filtering; Xiao and others, 2008). Popular members sort
+    last, so they make no candidates. Sets stay in rows, and may be of any size.
+    """
+    rows = materialize(members.select(owner, member).distinct().toDF("owner", "member"))
+    sizes = rows.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    repeated = rows.groupBy("member").count().where(F.col("count") > 1)
+    rarities = repeated.select("member", (-F.col("count")).alias("rarity"))
+    shareable = materialize(
+        lookup(lookup(rows, rarities, ["member"], "inner"), sizes, ["owner"], "inner")
+    )
     shared = F.col("count")
     return (
-        candidates.join(shareable.select(F.col("owner").alias("small"), member), "small")
-        .join(shareable.select(F.col("owner").alias("large"), member), ["large", member])
+        _candidate_pairs(shareable, threshold)
+        .join(shareable.select(F.col("owner").alias("small"), "member"), "small")
+        .join(shareable.select(F.col("owner").alias("large"), "member"), ["large", "member"])
         .groupBy("small", "large", "both_sizes")
         .count()
         .select(
@@ -92,7 +101,7 @@ def _signatures(texts: DataFrame, text: str, growths: list[list[int]]) -> DataFr
 
 
 def near_texts(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs from two one-column frames of distinct texts within two edits, with ``distance``.
+    """The pairs from two one-column frames of distinct texts within two edits, with ``distance``.
 
     Two edits spoil at most two of a known text's eight segments, so the other three quarters of it
     appear unchanged in the typed text, at most two places off. Pairs are found by an equi-join on

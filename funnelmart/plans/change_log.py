@@ -101,7 +101,11 @@ def _is_interview() -> Column:
 def interview_events(changes: DataFrame, matches: DataFrame) -> DataFrame:
     """One row (pair, ``interview_time``) per first-step change of a live match to an interview."""
     events = interview_changes(changes, matches).where(is_first_step() & _is_interview())
-    return events.select("match_job_id", "developer_id", "time_changed").toDF(*PAIR, "interview_time")
+    return events.select(
+        F.col("match_job_id").alias("job_id"),
+        "developer_id",
+        F.col("time_changed").alias("interview_time"),
+    )
 
 
 def interviews_and_rejections(changes: DataFrame, matches: DataFrame) -> DataFrame:

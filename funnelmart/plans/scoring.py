@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmart.functions.logic import first_case, recode
+from funnelmart.functions.logic import recode
 from funnelmart.plans.accounts import is_established, with_active_engagements, with_locations
 from funnelmart.plans.lifecycle import opportunity_facts
 from funnelmart.rules import CORRECTED_MATURITY_RULES, DEFAULTS, TIER_LABELS, GridCell, Settings
@@ -60,12 +60,10 @@ def grid_value(grid: Mapping[tuple[str, str], GridCell], established: Column) ->
 
     Unknown maturity is scored as not established.
     """
-    location, tier = F.col("region_filled"), F.col("account_tier")
-    cell = first_case(
-        ((location == cell_location) & (tier == cell_tier), F.lit([float(x) for x in scores]))
-        for (cell_location, cell_tier), scores in grid.items()
-    )
-    return F.get(cell.cast("array<double>"), F.when(established, 0).otherwise(1))
+    cells = F.lit([list(cell) for cell in grid]).cast("array<array<string>>")
+    scores = F.lit([list(map(float, pair)) for pair in grid.values()]).cast("array<array<double>>")
+    found = F.map_from_arrays(cells, scores)[F.array("region_filled", "account_tier")]
+    return found[F.when(established, 0).otherwise(1)]
 
 
 def score_columns(settings: Settings) -> dict[str, Column]:

@@ -1,4 +1,4 @@
-"""Finding records that contradict each other, and facts that the curated tables miss."""
+"""Finding raw records that contradict each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelmart.functions.logic import all_of, all_set, names_that_hold
 from funnelmart.operators.dedup import last_per_key
 from funnelmart.operators.ordering import Ordering, in_key_order
-from funnelmart.plans.change_log import FIELD, PAIR, interview_changes, is_first_step, is_rejection
+from funnelmart.plans.change_log import FIELD
 from funnelmart.plans.lifecycle import dated_opportunities
 from funnelmart.rules import COMPLETED_STAGE, FAILED_STAGES
 from funnelmart.sources.raw import RawTables
@@ -56,21 +56,3 @@ def change_log_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     timed = RawTables(spark, data_dir).job_changes.where(F.isnotnull("time_changed"))
     return in_key_order(timed.select(*FIELD, *change), FIELD, change, breaks)
-
-
-def hidden_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected pairs that the funnel misses, as it watches only changes from an initial status."""
-    raw = RawTables(spark, data_dir)
-    return (
-        interview_changes(raw.job_changes.where(is_rejection()).distinct(), raw.job_matches)
-        .where(all_set(*PAIR))
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("rejections"),
-            F.min("time_changed").alias("first_reject_date"),
-            F.bool_or(F.col("reject_type") == "hard").alias("any_hard"),
-            F.bool_or(is_first_step()).alias("is_watched"),
-        )
-        .where(~F.col("is_watched"))
-        .drop("is_watched")
-    )

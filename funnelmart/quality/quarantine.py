@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelmart.functions.logic import names_that_hold
 from funnelmart.functions.text import link_id
 from funnelmart.sources.raw import RawTables
-from funnelmart.sources.scratch import materialize
+from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 
 CLEAN_TABLE = "clean_opportunities"
@@ -38,6 +38,7 @@ def with_faults(raw: RawTables) -> DataFrame:
     )
 
 
+@discarding_intermediates()
 def quarantine_opportunities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

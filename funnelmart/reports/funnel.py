@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmart.functions.logic import sum_or_zero
 from funnelmart.functions.times import HOUR, elapsed, month_start, whole_days
 from funnelmart.operators.dedup import least_row
 from funnelmart.operators.joins import lookup
@@ -11,7 +12,8 @@ from funnelmart.plans.change_log import PAIR, live
 from funnelmart.plans.matches import client_requests
 from funnelmart.plans.outcomes import attribute_requests, reportable_outcomes
 from funnelmart.plans.pair_funnel import distinct_pairs
-from funnelmart.rules import DEFAULTS, Settings
+from funnelmart.plans.scoring import job_attributes
+from funnelmart.rules import DEFAULTS, UNKNOWN_TIER, Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
@@ -157,3 +159,66 @@ def attribution_credit(
             F.sum(F.col("touches") / F.col("all_touches")).alias("linear_credit"),
         )
     )
+
+
+def self_serve_uplift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per job tier, how much more often self-serve matches reach each step than comparable others.
+
+    Clients may simply pick the better candidates. So matches are compared within tenths of the
+    matcher's confidence, and the other matches' rates are weighted by the self-serve mix.
+    """
+    raw = RawTables(spark, data_dir)
+    steps = {"interview": "is_si", "chosen": "is_rc", "start": "is_start"}
+    confidence, assisted, reached = F.col("confidence"), F.col("is_assisted"), F.col("reached")
+    stratum = {
+        "job_tier": F.coalesce("job_tier", F.lit(UNKNOWN_TIER)),
+        "band": F.when(confidence.between(0, 1), F.floor(confidence * 10)),
+    }
+    strata = (
+        _pairs_by_channel(raw, settings)
+        .where("has_match")
+        .join(job_attributes(raw.jobs), "job_id", "left")
+        .withColumns(stratum)
+        .groupBy(*stratum, assisted)
+        .agg(F.count("*").alias("pairs"), *_totals(**steps))
+        .unpivot([*stratum, "is_assisted", "pairs"], list(steps), "step", "reached")
+        .groupBy(*stratum, "step")
+        .agg(
+            sum_or_zero(F.when(~assisted, F.col("pairs"))).alias("pairs"),
+            F.sum(F.when(~assisted, reached)).alias("reached"),
+            F.sum(F.when(assisted, reached / F.col("pairs"))).alias("assisted_rate"),
+        )
+    )
+    return (
+        strata.where((F.col("pairs") > 0) & F.isnotnull("assisted_rate"))
+        .groupBy("job_tier", "step")
+        .agg(
+            F.sum("pairs").alias("self_serve_pairs"),
+            (F.sum(reached) / F.sum("pairs")).alias("self_serve_rate"),
+            (F.sum(F.col("pairs") * F.col("assisted_rate")) / F.sum("pairs")).alias("other_rate"),
+        )
+        .withColumn("uplift", F.col("self_serve_rate") - F.col("other_rate"))
+    )
+
+
+def developer_track_record(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far each developer got on all their jobs, and when they were last presented."""
+    counts = _totals(
+        served="is_served",
+        interviewed="is_si",
+        rejected="is_interview_rejection",
+        chosen="is_rc",
+        failed_trials="is_trial_fail",
+        starts="is_start",
+        fires="is_fire",
+        completed="is_complete",
+    )
+    return (
+        _pairs_by_channel(RawTables(spark, data_dir), settings)
+        .groupBy("developer_id")
+        .agg(F.count("*").alias("jobs"), *counts, F.max("serve_date").alias("last_served"))
+    )

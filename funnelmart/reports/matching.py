@@ -74,7 +74,7 @@ def match_confidence_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     higher = F.col("as_high") - F.col("matches")
     decile = F.call_function("div", 10 * higher, by_score.agg(F.sum("matches")).scalar()) + 1
     interviewed, ten_rows = F.sum("interviewed"), Window.partitionBy()
-    captured = F.try_divide(interviewed.over(ten_rows.orderBy("decile")), interviewed.over(ten_rows))
+    so_far = interviewed.over(ten_rows.orderBy("decile"))
     return (
         best_first.running(by_score, as_high=(F.sum, "matches"))
         .withColumn("decile", decile)
@@ -86,7 +86,7 @@ def match_confidence_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("confidence").alias("max_confidence"),
         )
         .withColumn("interview_rate", F.try_divide("interviewed", "matches"))
-        .withColumn("captured", captured)
+        .withColumn("captured", F.try_divide(so_far, interviewed.over(ten_rows)))
     )
 
 

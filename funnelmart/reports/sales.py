@@ -5,13 +5,15 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelmart.functions.logic import sum_or_zero
+from funnelmart.functions.logic import is_finite, sum_or_zero
 from funnelmart.functions.text import name_key
 from funnelmart.functions.times import quarter_start
+from funnelmart.operators.dedup import least_row
+from funnelmart.operators.history import latest_as_of
 from funnelmart.operators.joins import lookup
 from funnelmart.plans.accounts import account_firsts, with_cohort
 from funnelmart.plans.lifecycle import opportunity_facts
-from funnelmart.plans.opportunities import labelled_opportunities, reportable
+from funnelmart.plans.opportunities import conform, labelled_opportunities, reportable
 from funnelmart.plans.opportunity_value import (
     first_interviews,
     interview_times,
@@ -25,7 +27,14 @@ from funnelmart.plans.scoring import (
     with_scores,
     with_staff_names,
 )
-from funnelmart.rules import DEFAULTS, FAILED_STAGES, LOST_STAGE, Settings
+from funnelmart.rules import (
+    DEFAULTS,
+    FAILED_STAGES,
+    JOB_TABLE,
+    LOST_STAGE,
+    RATE_LIMIT_COLUMN,
+    Settings,
+)
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
@@ -53,10 +62,11 @@ def value_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
         "total_value": F.col("value"),
         "started_value": F.when(F.col("starts") == 1, F.col("value")),
     }
+    location = F.when(F.col("location_rolled_up") == 0, F.col("region_filled"))
     per_account = (
         reportable(scored, settings.house_name)
         .withColumn("location_rolled_up", F.explode(F.lit([0, 1])))
-        .withColumn("region_filled", F.when(F.col("location_rolled_up") == 0, F.col("region_filled")))
+        .withColumn("region_filled", location)
         .groupBy(*grain, "opportunityid", "starts")
         .agg(F.max("value").alias("value"))
         .groupBy(*grain)
@@ -92,7 +102,7 @@ def staff_leaderboard(
         staffed.withColumn("start_quarter", quarter_start("start_date"))
         .groupBy("opportunityid", "start_quarter", "is_fire", *STAFF_ROLES)
         .agg(F.max("value").alias("value"))
-        .unpivot(["start_quarter", "is_fire", "value"], list(STAFF_ROLES), "staff_role", "staff_name")
+        .unpivot(["start_quarter", "is_fire", "value"], [*STAFF_ROLES], "staff_role", "staff_name")
         .where(F.isnotnull("staff_name"))
         .groupBy(*board, "staff_name")
         .agg(
@@ -171,3 +181,36 @@ def rolling_conversion_rates(
         F.try_divide(trailing["interviewed"], trailing["created"]).alias("d07_rate"),
         F.try_divide(trailing["chosen"], trailing["created"]).alias("d14_rate"),
     )
+
+
+def rate_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opportunities that bill more than their job allowed when they were created.
+
+    The limit then is that of the latest logged change; failing one, the value that the first change
+    replaced; and for a job that was never changed, its current limit.
+    """
+    raw = RawTables(spark, data_dir)
+    changes = raw.job_changes.where(
+        (F.col("changed_table") == JOB_TABLE)
+        & (F.col("changed_column") == RATE_LIMIT_COLUMN)
+        & F.isnotnull("time_changed")
+    ).withColumns({"job_id": F.col("table_id"), "time": F.col("time_changed")})
+    first_changes = least_row(changes.select("job_id", "time", "old_value"), ["job_id"])
+    replaced = F.when(F.isnotnull("time"), F.col("old_value").try_cast("double"))
+    jobs = (
+        job_attributes(raw.jobs)
+        .join(first_changes, "job_id", "left")
+        .select("job_id", replaced.otherwise(F.col("max_acceptable_rate")).alias("original_limit"))
+    )
+
+    deals = conform(raw.opportunities).withColumnRenamed("opportunity_created_date", "time")
+    deals = materialize(deals.select("opportunityid", "job_id", "time", "bill_rate").dropna())
+    logged = changes.select("job_id", "time", "new_value")
+    dated = latest_as_of(deals, logged, ["job_id"], "time", "change")
+    changed = F.when(F.isnotnull("change"), F.col("change.new_value").try_cast("double"))
+    return (
+        lookup(dated, jobs, ["job_id"], "inner")
+        .withColumn("rate_limit", changed.otherwise(F.col("original_limit")))
+        .where(is_finite("bill_rate") & (F.col("bill_rate") > F.col("rate_limit")))
+        .select("opportunityid", "job_id", "bill_rate", "rate_limit")
+    )

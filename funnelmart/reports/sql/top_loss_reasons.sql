@@ -2,10 +2,9 @@
 -- uses: conformed_opportunities, opportunity_labels
 WITH counted AS (
     SELECT account_tier, lost_stage,
-           coalesce(nullif(lower(trim(if(curr_stage = 'Lost', lost_reason, aborted_reason), ' ')), ''),
-                    'not given') AS reason,
-           count(*) AS losses
-    FROM conformed_opportunities
+           coalesce(nullif(lower(trim(given, ' ')), ''), 'not given') AS reason, count(*) AS losses
+    FROM (SELECT *, if(curr_stage = 'Lost', lost_reason, aborted_reason) AS given
+          FROM conformed_opportunities)
     JOIN opportunity_labels USING (opportunityid)
     WHERE curr_stage IN ('Lost', 'Project Aborted')
     GROUP BY ALL

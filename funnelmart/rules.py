@@ -8,9 +8,12 @@ from typing import NamedTuple
 # Table and column names as the matching system writes them to its change log.
 MATCH_TABLE = "ms2_job_match"
 PACKET_TABLE = "ms2_interactive_packet"
+LEGACY_PACKET_TABLE = "ms2_job_packet"
+JOB_TABLE = "ms2_job"
 MATCH_STATUS_COLUMN = "jobMatchStatusId"
 PACKET_STATUS_COLUMN = "statusId"
 LEGACY_PACKET_STATUS_COLUMN = "packetStatusName"
+RATE_LIMIT_COLUMN = "maxAcceptableRate"
 
 # Statuses of matches and packets. The log holds codes in some rows and names in others.
 INITIAL_STATUS_CODE = "1"

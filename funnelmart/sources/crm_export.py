@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelmart.sources.schemas import SCHEMAS
-from funnelmart.sources.scratch import materialize
+from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 
 LOADED_TABLE = "opportunities"
@@ -55,6 +55,7 @@ def read_export(spark: SparkSession, export_dir: str) -> DataFrame:
     )
 
 
+@discarding_intermediates()
 def load_export(warehouse: Warehouse, export_dir: str) -> DataFrame:
     """Add an export's records to the raw table, set malformed ones aside, and return the table.
 

@@ -12,6 +12,7 @@ class Folder:
     """A folder on any file system that the session can reach. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._root = self._hadoop.Path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -52,9 +53,19 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(self._path(name).toString())
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        path = self._path(f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(path)
-        self._files.deleteOnExit(path)
-        return path.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent``, gone at the latest when the application ends.
+
+    It is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

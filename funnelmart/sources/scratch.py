@@ -1,10 +1,15 @@
 """Intermediate results in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelmart.sources.files import Folder
+from funnelmart.sources.files import TemporaryFolder
+
+_intermediates: ContextVar[list[TemporaryFolder]] = ContextVar("intermediates")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,16 +28,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"funnelmart-{purpose}")
+    return TemporaryFolder(spark, shared_folder(spark), f"funnelmart-{purpose}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and return the stored copy.
 
     This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, a
-    Parquet copy lets each later reader prune columns and gives the optimizer a true size.
+    Parquet copy lets each later reader prune columns and gives the optimizer a true size. The copy
+    lasts until the end of any enclosing ``discarding_intermediates``, or else of the application.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "funnelmart-step")
+    _intermediates.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove what a block or function has materialized as soon as it ends.
+
+    This suits jobs whose results are stored tables, and keeps a stream from filling the folder.
+    """
+    made: list[TemporaryFolder] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -10,8 +10,10 @@ deleted, so a reader of an older release is never disturbed.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
+from posixpath import dirname
 from typing import Any
 from uuid import uuid4
 
@@ -61,6 +63,9 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._tables))
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         if name not in self:
@@ -125,8 +130,17 @@ class Warehouse:
             self.compact(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends or upserts have scattered over many folders."""
-        self.replace(name, self.read(name), self._tables[name].partition_by)
+        """Fold a table's upserts into it, or rewrite the partitions that appends have scattered."""
+        table = self._tables[name]
+        if table.patches:
+            self.replace(name, self.read(name), table.partition_by)
+            return
+        writes = Counter(map(dirname, table.folders))
+        scattered = [folder for folder in table.folders if writes[dirname(folder)] > 1]
+        if scattered:
+            rows = self._scan(name, scattered, StructType.fromJson(table.schema))
+            self.append(name, rows, table.partition_by)
+            table.folders = sorted(set(table.folders) - set(scattered))
 
     def commit(self, **notes: Any) -> None:
         """Show all changes to readers in one step, and record ``notes`` with them."""

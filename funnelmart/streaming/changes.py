@@ -50,7 +50,9 @@ def _with_stored(warehouse: Warehouse, table: str, rows: DataFrame, key: list[st
     return stack(rows, having_keys(warehouse.read(table), rows.select(*key).distinct()))
 
 
-def land_changes(changes: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def land_changes(
+    changes: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Land every change once in a folder for its month, and quarantine those without a time."""
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:

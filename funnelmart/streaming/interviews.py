@@ -15,6 +15,7 @@ from funnelmart.plans.change_log import (
     match_status_changes,
     reaches_interview,
 )
+from funnelmart.session import side_by_side
 from funnelmart.sources.scratch import materialize
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming.runner import maintain, unseen_rows
@@ -55,8 +56,11 @@ def _apply_arrivals(warehouse: Warehouse, batch: DataFrame) -> None:
         return warehouse.append(table, unseen_rows(warehouse, table, rows))
 
     batch, is_request = materialize(batch), F.isnotnull("ssir_id")
-    requests = remember(_SEEN_REQUESTS, batch.where(is_request).drop("interview_time"))
-    interviews = remember(_SEEN_INTERVIEWS, batch.where(~is_request).drop("ssir_id", "ssir_date"))
+    requests, interviews = side_by_side(
+        warehouse.spark,
+        lambda: remember(_SEEN_REQUESTS, batch.where(is_request).drop("interview_time")),
+        lambda: remember(_SEEN_INTERVIEWS, batch.where(~is_request).drop("ssir_id", "ssir_date")),
+    )
     found = materialize(
         stack(
             answers(requests, warehouse.read(_SEEN_INTERVIEWS)),

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelmart.operators.joins import lacking_keys
 from funnelmart.sources.schemas import SCHEMAS
+from funnelmart.sources.scratch import discarding_intermediates
 from funnelmart.sources.warehouse import Warehouse
 
 
@@ -35,6 +36,7 @@ def maintain(
     "5 minutes" the query keeps running; without one it works off the waiting files and ends.
     """
 
+    @discarding_intermediates()
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         warehouse = Warehouse(spark, output_dir)
@@ -61,13 +63,15 @@ def unseen_rows(
 ) -> DataFrame:
     """The rows that the table doesn't hold yet, each once.
 
-    If a ``month`` column is named, only the stored months that occur in ``rows`` are searched.
+    If a ``month`` column is named, only the stored months that occur in ``rows`` are read. Stored
+    rows are then sifted by the hashes of the new ones, which for a batch of ordinary size are few
+    enough to be broadcast. So the stored table is scanned, but hardly any of it is shuffled.
     """
-    unseen = rows.distinct()
-    if table in warehouse:
-        seen = warehouse.read(table)
-        if month is not None:
-            months = rows.agg(F.collect_set(month)).first()[0]
-            seen = seen.where(F.col(month).isin(months))
-        unseen = lacking_keys(unseen, seen)
-    return unseen
+    if table not in warehouse:
+        return rows.distinct()
+    seen = warehouse.read(table)
+    if month is not None:
+        seen = seen.where(F.col(month).isin(rows.agg(F.collect_set(month)).first()[0]))
+    row_hash = F.xxhash64(*rows.columns)
+    suspects = seen.join(rows.select(row_hash.alias("_hash")), row_hash == F.col("_hash"), "semi")
+    return lacking_keys(rows, suspects).distinct()

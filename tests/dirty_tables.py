@@ -28,14 +28,16 @@ _STAGES = (
 _LOCATIONS = (*rules.REGION_LABELS.values(), "1.Rest of US", rules.UNLABELED_LOCATION, None)
 _RATES = (0.0, 40.0, 55.5, 80.25, -3.0, float("nan"), float("inf"), None)
 _REASONS = ("Price", " price ", "Time zone", "Ärger", "", None)
+_EXPLANATIONS = ("Too dear", "TOO DEAR", "高い", "", None)
 _FIELDS = (
     *[(rules.MATCH_TABLE, rules.MATCH_STATUS_COLUMN)] * 6,
     (rules.MATCH_TABLE, "jobMatchStatusName"),
     (rules.MATCH_TABLE, rules.LEGACY_PACKET_STATUS_COLUMN),
     (rules.PACKET_TABLE, rules.LEGACY_PACKET_STATUS_COLUMN),
-    ("ms2_job_packet", rules.LEGACY_PACKET_STATUS_COLUMN),
+    (rules.LEGACY_PACKET_TABLE, rules.LEGACY_PACKET_STATUS_COLUMN),
     (rules.PACKET_TABLE, rules.PACKET_STATUS_COLUMN),
-    ("ms2_job", rules.PACKET_STATUS_COLUMN),
+    (rules.JOB_TABLE, rules.PACKET_STATUS_COLUMN),
+    (rules.JOB_TABLE, rules.RATE_LIMIT_COLUMN),
 )
 
 
@@ -181,7 +183,7 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
                     "workspace_match_id__c": pick(("17", " -4 ", "12.5", "1e2", "x", "", None)),
                     "vertical_eng_leader__c": pick(("1", "003", "77", None)),
                     "opp_lost_reason__c": pick(_REASONS),
-                    "opp_lost_reason_elaboration__c": pick(("Too dear", "TOO DEAR", "高い", "", None)),
+                    "opp_lost_reason_elaboration__c": pick(_EXPLANATIONS),
                     "aborted_reason__c": pick(_REASONS),
                     "aborted_reason_elaboration__c": pick(('a "b",\n\tc\\', "🙂", "￮", None)),
                     "isdeleted": pick((False,) * 8 + (True, None)),

@@ -65,8 +65,13 @@ def test_load_export(spark, command, tables, tmp_path):
     assert rows_of(stored.read("opportunities")) == rows_of(rows)
 
 
-def test_stream_raises_alerts_even_when_no_file_arrives(command, tmp_path):
+def test_stream_raises_alerts_even_when_no_file_arrives(spark, command, tmp_path, output_dir):
     arrivals, table = tmp_path / "raw", "opportunity_history"
     write_table(arrivals / f"{table}.parquet" / "1.parquet", table, HISTORY)
     assert command("stream stalls --as-of 2024-02-01", arrivals).read("stall_alerts").count() == 0
     assert command("stream stalls --as-of 2024-03-01", arrivals).read("stall_alerts").count() == 1
+
+    main(["compact", "--output", output_dir])
+    compacted = Warehouse(spark, output_dir)
+    assert len(compacted.folders_in_use()) == len(list(compacted))
+    assert compacted.read("stall_alerts").count() == 1

@@ -1,7 +1,9 @@
 """Reading raw tables and exports."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from funnelmart import RawTables, Warehouse
 from funnelmart.sources.crm_export import MALFORMED_TABLE, load_export, write_export
 from funnelmart.sources.schemas import SCHEMAS, SchemaError
-from funnelmart.sources.scratch import materialize, shared_folder
+from funnelmart.sources.scratch import discarding_intermediates, materialize, shared_folder
 from tests.support import assert_same_rows, at, frame, rows_of
 
 # Free text made up to be as hard on a CSV reader as possible.
@@ -38,8 +40,12 @@ def test_order_case_further_columns_and_zoned_times_are_accepted(spark, tmp_path
         assert rows_of(raw.opportunity_history) == [("O", "Lost", at("03-10 02:30"))]
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
+def test_intermediate_results_go_to_the_shared_folder_until_their_block_ends(spark):
     stored = materialize(spark.range(3))
+    with discarding_intermediates():
+        files = [Path(urlparse(uri).path) for uri in materialize(stored).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
     assert all(shared_folder(spark) in path for path in stored.inputFiles())
     assert rows_of(stored) == [(0,), (1,), (2,)]
 

@@ -76,7 +76,10 @@ def test_partitions_are_folders_that_can_be_replaced_alone(spark, output_dir):
     expected = [(may, "a"), (may, "b"), (june, "c")]
     assert rows_of(warehouse.read("table")) == expected
 
+    before = set(warehouse.folders_in_use())
     warehouse.compact("table")
+    [untouched] = before & set(warehouse.folders_in_use())
+    assert "month=2024-06-01" in untouched
     assert rows_of(warehouse.read("table")) == expected
     parents = sorted(Path(folder).parent.name for folder in warehouse.folders_in_use())
     assert parents == ["month=2024-05-01", "month=2024-06-01"]
