@@ -10,7 +10,7 @@ from funnelmart.operators.dedup import first_per_key
 from funnelmart.operators.history import transitions
 from funnelmart.operators.intervals import count_open_at
 from funnelmart.plans.lifecycle import STAGE_HISTORY, dated_opportunities
-from funnelmart.plans.opportunities import conform, labelled_opportunities, reportable
+from funnelmart.plans.opportunities import Detail, conform, labelled_opportunities, reportable
 from funnelmart.plans.scoring import client_category, job_attributes, with_staff_name
 from funnelmart.quality.audits import latest_stages
 from funnelmart.rules import DEFAULTS, LOST_STAGE, REGION_LABELS, Settings
@@ -46,7 +46,8 @@ def opportunity_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def reported_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opportunity's job tier and account tier, and the one that it is reported under."""
     raw = RawTables(spark, data_dir)
-    deals = labelled_opportunities(raw).join(job_attributes(raw.jobs), "job_id", "left")
+    deals = labelled_opportunities(raw, Detail.LINKS)
+    deals = deals.join(job_attributes(raw.jobs), "job_id", "left")
     return deals.select(_ID, "job_tier", "account_tier", client_category().alias("client_category"))
 
 
@@ -64,9 +65,9 @@ def workspace_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_ids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The typed leader ids of reportable opportunities. This fails wherever a refresh would."""
-    deals = reportable(labelled_opportunities(RawTables(spark, data_dir)), settings.house_name)
+    deals = labelled_opportunities(RawTables(spark, data_dir), Detail.LINKS)
     typed = integer_or_fail("vertical_eng_leader__c", "vertical_eng_leader__c")
-    return deals.select(_ID, typed.alias("leader_id"))
+    return reportable(deals, settings.house_name).select(_ID, typed.alias("leader_id"))
 
 
 def leader_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -95,7 +96,7 @@ def earliest_possible_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def developer_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many engagements each opportunity's developer was already on when it was created."""
-    deals = dated_opportunities(RawTables(spark, data_dir))
+    deals = dated_opportunities(RawTables(spark, data_dir), Detail.LINKS)
     counted = count_open_at(
         deals, "dev_id", "opportunity_created_date", "start_date", "end_date", "engagements"
     )

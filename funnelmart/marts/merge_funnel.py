@@ -13,6 +13,7 @@ from funnelmart.functions.times import instant
 from funnelmart.marts.refresh import FUNNEL_TABLE
 from funnelmart.operators.joins import having_keys, lacking_keys, stack
 from funnelmart.plans.change_log import PAIR, interview_changes, is_first_step
+from funnelmart.plans.opportunities import Detail
 from funnelmart.plans.outcomes import reportable_outcomes
 from funnelmart.plans.packets import PACKET, logged_sends
 from funnelmart.plans.pair_funnel import (
@@ -91,7 +92,7 @@ def merge_pair_funnel(
         loaded_at: The audit time of this load; by default the run time.
     """
     moment = loaded_at or settings.as_of
-    outcomes = materialize(reportable_outcomes(raw, settings, reasons=True))
+    outcomes = materialize(reportable_outcomes(raw, settings, Detail.REASONS))
     if FUNNEL_TABLE not in warehouse:
         funnel = build_pair_funnel(raw, settings, outcomes)
         return warehouse.publish(FUNNEL_TABLE, with_audit_stamps(funnel, moment, settings.actor))

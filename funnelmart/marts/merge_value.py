@@ -21,6 +21,9 @@ from funnelmart.sources.warehouse import Warehouse
 
 FEED_TABLE = "opportunity_value_changes"
 
+# Beyond this share of edits their neighbours are most of the table, and finding them doesn't pay.
+MAX_EDITED_SHARE = 0.05
+
 _ID = "opportunityid"
 
 
@@ -104,12 +107,17 @@ def merge_opportunity_value(
     """
     stored = warehouse.read(VALUE_TABLE)
     edited = stack(edited_opportunities(before, after), _aged_opportunities(stored, settings))
-    ties = materialize(stack(_ties(before.opportunities), _ties(after.opportunities)).distinct())
-    affected = _with_neighbours(materialize(edited.distinct()), ties)
-    scope = _narrowed(after, _with_neighbours(affected, ties))
-
-    rebuilt = materialize(having_keys(build_opportunity_value(scope, settings), affected))
-    feed = change_feed(having_keys(stored, affected), rebuilt)
+    edited = materialize(edited.distinct())
+    if edited.count() > MAX_EDITED_SHARE * after.opportunities.count():
+        rebuilt = materialize(build_opportunity_value(after, settings))
+    else:
+        ties = materialize(_ties(stack(before.opportunities, after.opportunities)).distinct())
+        affected = _with_neighbours(edited, ties)
+        scope = _narrowed(after, _with_neighbours(affected, ties))
+        rebuilt = materialize(having_keys(build_opportunity_value(scope, settings), affected))
+        stored = having_keys(stored, affected)
+
+    feed = change_feed(stored, rebuilt)
     feed = warehouse.append(FEED_TABLE, feed.withColumn("release", F.lit(warehouse.release + 1)))
     changed = feed.select(_ID)
     warehouse.upsert(VALUE_TABLE, having_keys(rebuilt, changed), [_ID], withdrawn=changed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.operators.joins import stack
 from funnelmart.plans.lifecycle import opportunity_facts
-from funnelmart.plans.opportunities import reportable
+from funnelmart.plans.opportunities import Detail, reportable
 from funnelmart.plans.opportunity_value import build_opportunity_value
 from funnelmart.plans.outcomes import roll_up_outcomes
 from funnelmart.plans.pair_funnel import build_pair_funnel, with_audit_stamps
@@ -33,7 +33,7 @@ def _stamped_funnel(raw: RawTables, settings: Settings, outcomes: DataFrame | No
 def refresh(raw: RawTables, warehouse: Warehouse, settings: Settings) -> None:
     """Validate the snapshot, rebuild both tables, and publish them in one release."""
     require_valid_tables(raw)
-    deals = materialize(opportunity_facts(raw, settings, reasons=True))
+    deals = materialize(opportunity_facts(raw, settings, Detail.REASONS))
     outcomes = roll_up_outcomes(reportable(deals, settings.house_name))
     warehouse.replace(FUNNEL_TABLE, _stamped_funnel(raw, settings, outcomes))
     pairs = warehouse.read(FUNNEL_TABLE)

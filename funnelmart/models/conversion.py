@@ -20,7 +20,7 @@ from funnelmart.models.training import (
     train_and_score,
 )
 from funnelmart.plans.change_log import interviewed_matches, live
-from funnelmart.plans.opportunities import labelled_opportunities
+from funnelmart.plans.opportunities import Detail, labelled_opportunities
 from funnelmart.plans.scoring import job_attributes
 from funnelmart.rules import TRIAL_STAGES
 from funnelmart.sources.raw import RawTables
@@ -92,7 +92,7 @@ def predict_trial(
         .agg(F.min("createddate").alias("first_trial"))
     )
     deals = (
-        labelled_opportunities(raw)
+        labelled_opportunities(raw, Detail.DATES)
         .where(created < instant(created_before))
         .join(first_trials, "opportunityid", "left")
         .withColumn("label", flag(F.col("first_trial") <= created + F.lit(TRIAL_WINDOW)))

@@ -106,6 +106,7 @@ def predict_engagement_length(
         censorCol="event",
         quantileProbabilities=[0.5],
         quantilesCol="quantiles",
+        tol=1e-5,
     )
     pipeline, warehouse = tabular_pipeline(features, learner), Warehouse(spark, output_dir)
     return train_and_score(warehouse, "engagement_length", examples, pipeline, score, concordance)

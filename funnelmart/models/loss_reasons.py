@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.logic import flag
 from funnelmart.models.training import TEST_FROM, split_by_time, train_and_score
-from funnelmart.plans.opportunities import conform
+from funnelmart.plans.opportunities import Detail, conform
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ def classify_loss_reason(
     """A loss reason for every explained opportunity, by naive Bayes over the whole explanation."""
     split = split_by_time("opportunity_created_date", test_from)
     examples = (
-        conform(RawTables(spark, data_dir).opportunities, reasons=True)
+        conform(RawTables(spark, data_dir).opportunities, Detail.REASONS)
         .where(F.col("lost_reason_elaboration") != "")
         .select(
             "opportunityid",

@@ -2,14 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.operators.joins import stack
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row, in a type that any number of them can be summed in."""
+    # The hash function skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28)")
+
+
 def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose rows differ in any column or in number, nulls being equal."""
-    signed = stack(before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1)))
-    balance = signed.groupBy(*after.columns).agg(F.sum("_sign").alias("_balance"))
-    return balance.where(F.col("_balance") != 0).select(*keys).distinct()
+    """The keys whose rows differ in any column or in number, nulls being equal.
+
+    Only a 64-bit hash of each row is shuffled: a key's hashes add up alike if its rows are alike.
+    """
+    hashed = row_hash(after.columns)
+    signed = stack(
+        before.select(*keys, (-hashed).alias("_hash")),
+        after.select(*keys, hashed.alias("_hash")),
+    )
+    balances = signed.groupBy(*keys).agg(F.sum("_hash").alias("_balance"))
+    return balances.where(F.col("_balance") != 0).select(*keys)

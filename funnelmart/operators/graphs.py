@@ -7,7 +7,7 @@ from funnelmart.functions.logic import all_set
 from funnelmart.operators.joins import lookup
 from funnelmart.sources.scratch import materialize
 
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 10
 
 
 def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.functions.logic import all_set
 from funnelmart.functions.times import time_slice
 
 _SHARES = 1024
@@ -29,13 +28,18 @@ def lookup(
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
     from a shuffle. A plain join to a grouped table reuses the grouping's partitions instead, and so
-    sends all rows of the key to one task. Null-safe equality is partitioned differently, which
-    gives the small side the shuffle it needs. A table that proves small is still broadcast.
+    sends all rows of the key to one task. Joining on an expression of the key, rather than on the
+    bare column, gives both sides the shuffle they need. A table that proves small is broadcast.
     """
-    if not nulls_match:
-        table = table.where(all_set(*keys))
+
+    def same(left: Column, right: Column) -> Column:
+        if nulls_match:
+            return left.eqNullSafe(right)
+        # Plain equality, in a form that the optimizer doesn't reduce to the bare columns.
+        return F.greatest(left, left) == F.greatest(right, right)
+
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = [same(F.col(key), F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -9,7 +9,8 @@ from funnelmart.functions.logic import all_of, first_case
 from funnelmart.functions.times import month_start
 from funnelmart.operators.intervals import count_open_at
 from funnelmart.operators.joins import lookup, padded
-from funnelmart.plans.lifecycle import dated_opportunities, opportunity_facts
+from funnelmart.plans.lifecycle import dated_opportunities
+from funnelmart.plans.opportunities import with_account
 from funnelmart.rules import DEFAULTS, MaturityRule, Settings
 from funnelmart.sources.raw import RawTables
 
@@ -100,6 +101,7 @@ def account_maturity(
 ) -> DataFrame:
     """Each opportunity's locations, and whether its account was already established."""
     raw = RawTables(spark, data_dir)
-    deals = with_locations(with_active_engagements(opportunity_facts(raw, settings)), raw)
+    counted = with_active_engagements(dated_opportunities(raw))
+    deals = with_locations(with_account(counted, raw.accounts), raw)
     established = is_established(settings.maturity_rules).alias("is_established")
     return deals.select("opportunityid", "region", "region_filled", established)

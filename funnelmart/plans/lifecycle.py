@@ -9,7 +9,7 @@ from funnelmart import rules
 from funnelmart.functions.logic import flag, greatest_strict
 from funnelmart.functions.times import converted_within, instant, whole_days
 from funnelmart.operators.history import Milestone, milestones, transitions
-from funnelmart.plans.opportunities import conform, with_account
+from funnelmart.plans.opportunities import Detail, conform, with_account
 from funnelmart.rules import DEFAULTS, Settings
 from funnelmart.sources.raw import RawTables
 
@@ -100,21 +100,23 @@ def with_outcome_flags(deals: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def dated_opportunities(raw: RawTables, reasons: bool = False) -> DataFrame:
+def dated_opportunities(raw: RawTables, detail: Detail = Detail.DATES) -> DataFrame:
     """Conformed opportunities with their lifecycle dates."""
-    return with_dates(conform(raw.opportunities, reasons), raw.opportunity_history)
+    return with_dates(conform(raw.opportunities, detail), raw.opportunity_history)
 
 
-def opportunity_facts(raw: RawTables, settings: Settings, reasons: bool = False) -> DataFrame:
+def opportunity_facts(
+    raw: RawTables, settings: Settings, detail: Detail = Detail.LINKS
+) -> DataFrame:
     """All that is known of each opportunity on its own: dates, flags and account labels."""
     raw.open("opportunities", "opportunity_history", "accounts")
-    flagged = with_outcome_flags(dated_opportunities(raw, reasons), settings.as_of)
+    flagged = with_outcome_flags(dated_opportunities(raw, detail), settings.as_of)
     return with_account(flagged, raw.accounts)
 
 
-def engagements(raw: RawTables) -> DataFrame:
+def engagements(raw: RawTables, detail: Detail = Detail.DATES) -> DataFrame:
     """The opportunities that started. Each runs from ``start_date`` to ``end_date``, if any."""
-    return dated_opportunities(raw).where(F.isnotnull("start_date"))
+    return dated_opportunities(raw, detail).where(F.isnotnull("start_date"))
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

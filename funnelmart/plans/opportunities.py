@@ -1,5 +1,7 @@
 """From the raw CRM export to one labelled row per opportunity."""
 
+from enum import Enum
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,30 +35,35 @@ _REASON_NAMES = {
     "aborted_reason__c": "aborted_reason",
     "aborted_reason_elaboration__c": "aborted_reason_elaboration",
 }
+_LINKS = {"job_id": "ms_job_link", "dev_id": "ms_dev_link"}
+
+
+class Detail(Enum):
+    """How much of an opportunity a step needs, as the last raw column that it has to read.
+
+    Each level includes those before it. Rates come with the dates, and typed ids with the links.
+    """
+
+    NAMES = "leadsource"
+    DATES = "cost_per_hour__c"
+    LINKS = "vertical_eng_leader__c"
+    REASONS = "aborted_reason_elaboration__c"
 
 
-def conform(opportunities: DataFrame, reasons: bool = False) -> DataFrame:
-    """One renamed row per live opportunity, with the ``job_id`` and ``dev_id`` from its links.
+def conform(opportunities: DataFrame, detail: Detail = Detail.LINKS) -> DataFrame:
+    """One renamed row per live opportunity, with the ``job_id`` and ``dev_id`` from any links.
 
     Of several rows with one id the earliest created is kept, and ties go by the other columns in
-    table order. The four loss and abort reasons come last in that order, so they can't affect any
-    other column. Being long free text, they are only read and shuffled if ``reasons`` is set.
+    table order. Spark can't prune columns that take part in an ordering. But no column can affect
+    one that comes before it, so those beyond ``detail`` are neither read nor shuffled.
     """
-    rows = opportunities.where(~F.col("isdeleted"))
-    if not reasons:
-        rows = rows.drop(*_REASON_NAMES)
-    ties = [name for name in rows.columns if name not in ("id", "createddate")]
-    return (
-        first_per_key(rows, ["id"], ["createddate", *ties])
-        .withColumnsRenamed({**_NAMES, **_REASON_NAMES})
-        .withColumns(
-            {
-                "leadsource": recode("lead_source_text", rules.LEAD_SOURCE_LABELS, "new"),
-                "job_id": link_id("ms_job_link"),
-                "dev_id": link_id("ms_dev_link"),
-            }
-        )
-    )
+    ties = opportunities.columns[: opportunities.columns.index(detail.value) + 1]
+    order = ["createddate", *(name for name in ties if name not in ("id", "createddate"))]
+    rows = opportunities.where(~F.col("isdeleted")).select("id", *order, "isdeleted")
+    deals = first_per_key(rows, ["id"], order).withColumnsRenamed({**_NAMES, **_REASON_NAMES})
+    ids = {name: link_id(link) for name, link in _LINKS.items() if link in deals.columns}
+    lead_source = recode("lead_source_text", rules.LEAD_SOURCE_LABELS, "new")
+    return deals.withColumns({"leadsource": lead_source, **ids})
 
 
 def with_account(deals: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -72,9 +79,9 @@ def with_account(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     return joined.withColumns(labels).drop("customer_category__c", "region__c")
 
 
-def labelled_opportunities(raw: RawTables, reasons: bool = False) -> DataFrame:
+def labelled_opportunities(raw: RawTables, detail: Detail = Detail.NAMES) -> DataFrame:
     """Conformed opportunities with their account's name and labels."""
-    return with_account(conform(raw.opportunities, reasons), raw.accounts)
+    return with_account(conform(raw.opportunities, detail), raw.accounts)
 
 
 def exclusion_reason(house_name: str) -> Column:
@@ -105,7 +112,7 @@ def reportable(deals: DataFrame, house_name: str) -> DataFrame:
 def conformed_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM export as one live, renamed row per opportunity, with its account's name."""
     address = join_strict(" - ", "account", "opportunity_name", "developer_name")
-    return labelled_opportunities(RawTables(spark, data_dir), reasons=True).select(
+    return labelled_opportunities(RawTables(spark, data_dir), Detail.REASONS).select(
         "opportunityid",
         "accountid",
         "account",

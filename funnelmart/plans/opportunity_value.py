@@ -8,7 +8,7 @@ from funnelmart.functions.times import converted_within
 from funnelmart.operators.joins import lookup
 from funnelmart.plans.accounts import with_account_context
 from funnelmart.plans.lifecycle import opportunity_facts
-from funnelmart.plans.opportunities import reportable
+from funnelmart.plans.opportunities import Detail, reportable
 from funnelmart.plans.outcomes import HIRE_COLUMNS, roll_up_outcomes
 from funnelmart.plans.pair_funnel import assemble_spine, reconcile
 from funnelmart.plans.scoring import score_columns, staffed_jobs, with_staff_name
@@ -124,7 +124,7 @@ def build_opportunity_value(
         deals: The stored ``opportunity_facts`` with reasons, if the caller has them already.
     """
     if deals is None:
-        deals = materialize(opportunity_facts(raw, settings, reasons=True))
+        deals = materialize(opportunity_facts(raw, settings, Detail.REASONS))
     if pairs is None:
         pairs = interview_times(raw, deals, settings)
     jobs = staffed_jobs(raw).join(first_interviews(pairs), "job_id", "full")

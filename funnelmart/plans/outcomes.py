@@ -10,7 +10,7 @@ from funnelmart.operators.joins import band_join, lookup, padded
 from funnelmart.plans.change_log import PAIR
 from funnelmart.plans.lifecycle import opportunity_facts
 from funnelmart.plans.matches import client_requests
-from funnelmart.plans.opportunities import reportable
+from funnelmart.plans.opportunities import Detail, reportable
 from funnelmart.rules import DEFAULTS, LOOKBACK_DAYS, Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
@@ -59,9 +59,11 @@ def roll_up_outcomes(deals: DataFrame) -> DataFrame:
     )
 
 
-def reportable_outcomes(raw: RawTables, settings: Settings, reasons: bool = False) -> DataFrame:
+def reportable_outcomes(
+    raw: RawTables, settings: Settings, detail: Detail = Detail.LINKS
+) -> DataFrame:
     """The outcome of each pair, computed from the raw CRM tables."""
-    deals = opportunity_facts(raw, settings, reasons)
+    deals = opportunity_facts(raw, settings, detail)
     return roll_up_outcomes(reportable(deals, settings.house_name))
 
 
@@ -93,7 +95,7 @@ def attribute_requests(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
 
 def pair_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reportable sales opportunities collapsed to one outcome per job and developer."""
-    outcomes = reportable_outcomes(RawTables(spark, data_dir), settings, reasons=True)
+    outcomes = reportable_outcomes(RawTables(spark, data_dir), settings, Detail.REASONS)
     return outcomes.withColumnRenamed("developer_id", "dev_id")
 
 

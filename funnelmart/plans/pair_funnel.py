@@ -9,6 +9,7 @@ from funnelmart.functions.logic import flag, holds, least_strict
 from funnelmart.functions.times import instant
 from funnelmart.operators.dedup import first_of_each, packed
 from funnelmart.operators.joins import fan_out
+from funnelmart.operators.ordering import hot_key_test
 from funnelmart.plans.change_log import PAIR, interviews_and_rejections
 from funnelmart.plans.matches import (
     client_requests,
@@ -16,6 +17,7 @@ from funnelmart.plans.matches import (
     match_candidates,
     request_events,
 )
+from funnelmart.plans.opportunities import Detail
 from funnelmart.plans.outcomes import (
     HIRE_COLUMNS,
     OUTCOME_DATES,
@@ -121,9 +123,13 @@ def assemble_spine(
     raw.open(*_MATCHING_INPUTS)
     requests = client_requests(raw.interview_requests, raw.jobs, house_name)
     links = attribute_requests(outcomes, requests).select(*PAIR, "ssir_date", "ssir_id")
-    if every_request:
-        return fan_out(_gather(raw, outcomes, requests), links, PAIR, spread_by="ssir_id")
-    return _gather(raw, outcomes, requests, link=links)
+    if not every_request:
+        return _gather(raw, outcomes, requests, link=links)
+    pairs = _gather(raw, outcomes, requests)
+    # A plain join reuses the pairs' shuffle, and is safe unless a developer has very many requests.
+    if hot_key_test(raw.interview_requests.dropna(subset=PAIR), ["developer_id"]) is None:
+        return pairs.join(links, list(PAIR), "left")
+    return fan_out(pairs, links, PAIR, spread_by="ssir_id")
 
 
 def reconcile(spine: DataFrame) -> DataFrame:
@@ -197,7 +203,7 @@ def build_pair_funnel(
 ) -> DataFrame:
     """The funnel table before its audit stamps."""
     if outcomes is None:
-        outcomes = materialize(reportable_outcomes(raw, settings, reasons=True))
+        outcomes = materialize(reportable_outcomes(raw, settings, Detail.REASONS))
     spine = assemble_spine(raw, outcomes, settings.house_name)
     return with_funnel_flags(reconcile(spine)).select(*FUNNEL_COLUMNS)
 

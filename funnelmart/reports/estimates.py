@@ -100,4 +100,4 @@ def approx_busiest_jobs(spark: SparkSession, data_dir: str, one_in: int = 500) -
     )
     months = counts.groupBy("change_month").agg(F.sum("changes").alias("month_changes"))
     is_busy = F.col("changes") * one_in >= F.col("month_changes")
-    return lookup(counts, months, ["change_month"], "inner", nulls_match=True).where(is_busy)
+    return lookup(counts, months, ["change_month"], "inner").where(is_busy)

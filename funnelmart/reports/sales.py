@@ -13,7 +13,7 @@ from funnelmart.operators.history import latest_as_of
 from funnelmart.operators.joins import lookup
 from funnelmart.plans.accounts import account_firsts, with_cohort
 from funnelmart.plans.lifecycle import opportunity_facts
-from funnelmart.plans.opportunities import conform, labelled_opportunities, reportable
+from funnelmart.plans.opportunities import Detail, conform, labelled_opportunities, reportable
 from funnelmart.plans.opportunity_value import (
     first_interviews,
     interview_times,
@@ -122,7 +122,7 @@ def top_loss_reasons(spark: SparkSession, data_dir: str, places: int = 3) -> Dat
     given = F.when(stage == LOST_STAGE, F.col("lost_reason")).otherwise(F.col("aborted_reason"))
     group = ["account_tier", "lost_stage"]
     counts = (
-        labelled_opportunities(RawTables(spark, data_dir), reasons=True)
+        labelled_opportunities(RawTables(spark, data_dir), Detail.REASONS)
         .where(stage.isin(*FAILED_STAGES))
         .groupBy(*group, F.coalesce(name_key(given), F.lit("not given")).alias("reason"))
         .agg(F.count("*").alias("losses"))

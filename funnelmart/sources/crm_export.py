@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelmart.operators.diff import row_hash
 from funnelmart.sources.schemas import SCHEMAS
 from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
@@ -63,8 +64,7 @@ def load_export(warehouse: Warehouse, export_dir: str) -> DataFrame:
     folder. Rows that are repeated within an export stay repeated.
     """
     records = materialize(read_export(warehouse.spark, export_dir))
-    record_hash = F.xxhash64(*records.columns, *map(F.isnull, records.columns))
-    count, checksum = records.agg(F.count("*"), F.sum(record_hash.cast("decimal(38)"))).first()
+    count, checksum = records.agg(F.count("*"), F.sum(row_hash(records.columns))).first()
     fingerprint, loaded = f"{count}:{checksum}", warehouse.notes.get("loaded_exports", [])
     if fingerprint not in loaded:
         fits = F.isnull("malformed_record")

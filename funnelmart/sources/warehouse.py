@@ -172,8 +172,7 @@ class Warehouse:
         if partition_by is None:
             rows.write.parquet(f"{path}/{leaf}")
             return [leaf]
-        # Rebalancing gathers each partition into few files, yet splits one that is too large.
-        tagged = rows.hint("rebalance", partition_by).withColumn("write_id", F.lit(write_id))
+        tagged = rows.withColumn("write_id", F.lit(write_id))
         tagged.write.mode("append").partitionBy(partition_by, "write_id").parquet(path)
         return [f"{parent}/{leaf}" for parent in Folder(self.spark, path).parents_of(leaf)]
 

@@ -57,7 +57,8 @@ def land_changes(
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
         timed = _unseen_changes(warehouse, LANDED_TABLE, batch.where(F.isnotnull("time_changed")))
-        warehouse.append(LANDED_TABLE, timed, partition_by=_MONTH)
+        # Rebalancing gathers a month's few late rows into one file, yet splits the current month.
+        warehouse.append(LANDED_TABLE, timed.hint("rebalance", _MONTH), partition_by=_MONTH)
         warehouse.append(UNTIMED_TABLE, batch.where(F.isnull("time_changed")))
 
     return maintain(changes, output_dir, apply_batch, interval)

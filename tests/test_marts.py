@@ -147,6 +147,13 @@ def test_a_funnel_merge_equals_a_rebuild_and_stamps_only_what_changed(
     assert again.release == 2
 
 
+@pytest.fixture
+def narrow_merges(monkeypatch):
+    """Makes a merge rebuild only the edits' neighbours, however large a share the edits are."""
+    monkeypatch.setattr("funnelmart.marts.merge_value.MAX_EDITED_SHARE", 1)
+
+
+@pytest.mark.usefixtures("narrow_merges")
 def test_a_sales_merge_reports_effects_on_the_same_account_and_job(spark, tables, output_dir):
     def deal(name, account, job, **more):
         links = {"matching_system_job_link__c": job, "matching_system_developer_link__c": "1"}
@@ -192,7 +199,12 @@ def test_a_sales_merge_reports_effects_on_the_same_account_and_job(spark, tables
     assert stored.read(FEED_TABLE).count() == 5
 
 
-def test_a_sales_merge_of_random_edits_at_a_later_time_equals_a_rebuild(spark, tables, output_dir):
+@pytest.mark.parametrize("narrow", [True, False])
+def test_a_later_sales_merge_of_random_edits_equals_a_rebuild(
+    spark, tables, output_dir, request, narrow
+):
+    if narrow:
+        request.getfixturevalue("narrow_merges")
     after, chance = dirty_tables(seed=2), random.Random(2)
     edited = ("opportunities", "opportunity_history", "opportunity_geo", "accounts")
     thinned = {name: chance.sample(after[name], len(after[name]) - 2) for name in edited}
