@@ -110,6 +110,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse.commit()
 
 
+def _listing() -> str:
+    queries = sorted(all_queries().items())
+    return "".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}\n" for name, query in queries)
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
@@ -163,8 +168,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Invalid input ends it with a one-line message and a failure status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(all_queries().items()):
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        print(_listing(), end="")
         return
     spark = SparkSession.getActiveSession() or build_session(f"funnelmart {args.command}")
     try:

@@ -13,7 +13,7 @@ def first_digits(text: ColumnOrName) -> Column:
 
 def link_id(link: ColumnOrName) -> Column:
     """The id in a pasted link: its first digits, or null if they overflow 64 bits."""
-    return F.regexp_extract(link, "[0-9]+", 0).try_cast("long")
+    return first_digits(link).try_cast("long")
 
 
 def integer_or_fail(text: ColumnOrName, what: str) -> Column:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.functions.text import link_id
-from funnelmart.functions.times import instant, whole_days
 from funnelmart.marts.refresh import VALUE_TABLE
 from funnelmart.operators.diff import changed_keys
-from funnelmart.operators.joins import having_keys, stack
+from funnelmart.operators.joins import having_keys, lacking_keys, stack
+from funnelmart.plans.lifecycle import engagement_days
 from funnelmart.plans.opportunity_value import build_opportunity_value
 from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
@@ -52,12 +52,6 @@ def edited_opportunities(before: RawTables, after: RawTables) -> DataFrame:
     )
 
 
-def _aged_opportunities(stored: DataFrame, settings: Settings) -> DataFrame:
-    """The open engagements that have grown longer because the run time has moved on."""
-    end = F.coalesce("complete_date", "lost_date", instant(settings.as_of))
-    return stored.where(F.col("engagement_days") != whole_days("trial_date", end)).select(_ID)
-
-
 def _narrowed(raw: RawTables, ids: DataFrame) -> RawTables:
     """The snapshot with only these opportunities, and only their jobs' matches and packets."""
     opportunities = having_keys(raw.opportunities, ids.toDF("id"))
@@ -71,6 +65,26 @@ def _narrowed(raw: RawTables, ids: DataFrame) -> RawTables:
     )
 
 
+def _rebuild_around(
+    edited: DataFrame, stored: DataFrame, before: RawTables, after: RawTables, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """The stored and the current rows of the opportunities that edits or the clock can affect.
+
+    Where only the run time has moved on, an open engagement just gets its new length.
+    """
+    ties = materialize(_ties(stack(before.opportunities, after.opportunities)).distinct())
+    affected = _with_neighbours(edited, ties)
+    scope = _narrowed(after, _with_neighbours(affected, ties))
+    rebuilt = having_keys(build_opportunity_value(scope, settings), affected)
+
+    length = engagement_days(settings.as_of)
+    aged = lacking_keys(stored.where(F.col("engagement_days") != length), affected)
+    return (
+        stack(having_keys(stored, affected), aged),
+        stack(rebuilt, aged.withColumn("engagement_days", length)),
+    )
+
+
 def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per opportunity whose rows differ, with its loss date and value before and after."""
 
@@ -106,20 +120,16 @@ def merge_opportunity_value(
         settings: The run time and rules. Only the run time may differ from the earlier runs'.
     """
     stored = warehouse.read(VALUE_TABLE)
-    edited = stack(edited_opportunities(before, after), _aged_opportunities(stored, settings))
-    edited = materialize(edited.distinct())
+    edited = materialize(edited_opportunities(before, after).distinct())
     if edited.count() > MAX_EDITED_SHARE * after.opportunities.count():
-        rebuilt = materialize(build_opportunity_value(after, settings))
+        old, new = stored, build_opportunity_value(after, settings)
     else:
-        ties = materialize(_ties(stack(before.opportunities, after.opportunities)).distinct())
-        affected = _with_neighbours(edited, ties)
-        scope = _narrowed(after, _with_neighbours(affected, ties))
-        rebuilt = materialize(having_keys(build_opportunity_value(scope, settings), affected))
-        stored = having_keys(stored, affected)
-
-    feed = change_feed(stored, rebuilt)
-    feed = warehouse.append(FEED_TABLE, feed.withColumn("release", F.lit(warehouse.release + 1)))
+        old, new = _rebuild_around(edited, stored, before, after, settings)
+
+    new = materialize(new)
+    numbered = change_feed(old, new).withColumn("release", F.lit(warehouse.release + 1))
+    feed = warehouse.append(FEED_TABLE, numbered)
     changed = feed.select(_ID)
-    warehouse.upsert(VALUE_TABLE, having_keys(rebuilt, changed), [_ID], withdrawn=changed)
+    warehouse.upsert(VALUE_TABLE, having_keys(new, changed), [_ID], withdrawn=changed)
     warehouse.commit()
     return feed.drop("release")

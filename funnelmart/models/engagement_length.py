@@ -25,7 +25,8 @@ from funnelmart.sources.warehouse import Warehouse
 
 # The fit has no upper limit for a group in which nothing has ended yet, so predictions have one.
 _SHORTEST_DAYS, _LONGEST_DAYS = 0.01, 36_500.0
-_UNINFORMED_DAYS = 180.0
+# The guess without any data. The fit starts from it too, by measuring lengths in this unit.
+_TYPICAL_DAYS = 180.0
 _BANDS_PER_E_FOLD = 256
 
 
@@ -91,22 +92,20 @@ def predict_engagement_length(
         with_account(engagements(raw), raw.accounts)
         .where((start < now) & (end.isNull() | (end > start)))
         .withColumns({**known, **features})
-        .select("opportunityid", *known, *features, F.col("ended").cast("double").alias("event"))
+        .select("opportunityid", *known, *features)
+        .withColumn("length", F.col("observed_days") / _TYPICAL_DAYS)
+        .withColumn("event", F.col("ended").cast("double"))
     )
 
     def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-        days = F.lit(_UNINFORMED_DAYS)
+        days = F.lit(_TYPICAL_DAYS)
         if model is not None:
-            rows, median = model.transform(rows), vector_to_array(F.col("quantiles"))[0]
+            rows, median = model.transform(rows), days * vector_to_array(F.col("quantiles"))[0]
             days = F.greatest(F.least(median, F.lit(_LONGEST_DAYS)), F.lit(_SHORTEST_DAYS))
         return rows.select("opportunityid", *known, days.alias("predicted_days"))
 
     learner = AFTSurvivalRegression(
-        labelCol="observed_days",
-        censorCol="event",
-        quantileProbabilities=[0.5],
-        quantilesCol="quantiles",
-        tol=1e-5,
+        labelCol="length", censorCol="event", quantileProbabilities=[0.5], quantilesCol="quantiles"
     )
     pipeline, warehouse = tabular_pipeline(features, learner), Warehouse(spark, output_dir)
     return train_and_score(warehouse, "engagement_length", examples, pipeline, score, concordance)

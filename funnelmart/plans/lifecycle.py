@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart import rules
@@ -83,10 +83,15 @@ def with_dates(deals: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def engagement_days(as_of: datetime) -> Column:
+    """For an engagement that started, the whole days from its trial to its end or to ``as_of``."""
+    end = F.coalesce("complete_date", "lost_date", instant(as_of))
+    return F.when(F.isnotnull("start_date"), whole_days("trial_date", end))
+
+
 def with_outcome_flags(deals: DataFrame, as_of: datetime) -> DataFrame:
-    """Add 0/1 outcome flags, and ``engagement_days`` from the trial to the end or to ``as_of``."""
+    """Add 0/1 outcome flags and ``engagement_days``."""
     lost, started = F.isnotnull("lost_date"), F.isnotnull("start_date")
-    days = whole_days("trial_date", F.coalesce("end_date", instant(as_of)))
     return deals.withColumns(
         {
             **{name: flag(F.isnotnull(date)) for name, date in _DATE_FLAGS.items()},
@@ -95,7 +100,7 @@ def with_outcome_flags(deals: DataFrame, as_of: datetime) -> DataFrame:
             ),
             "is_fire": flag(lost & started),
             "is_trial_fail": flag(lost & ~started & F.isnotnull("trial_date")),
-            "engagement_days": F.when(started, days),
+            "engagement_days": engagement_days(as_of),
         }
     )
 

@@ -14,7 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._root = self._hadoop.Path(path)
+        self._root = self._hadoop.Path(str(path))
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _path(self, name: str):

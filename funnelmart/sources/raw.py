@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.functions.times import utc_time
 from funnelmart.session import side_by_side
-from funnelmart.sources.schemas import SCHEMAS, check_schema
+from funnelmart.sources.files import Folder
+from funnelmart.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -14,7 +15,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
     The stored schema is checked first, because Spark would read a missing column as all nulls.
     """
-    path = f"{data_dir}/{table}.parquet"
+    name = f"{table}.parquet"
+    if Folder(spark, data_dir).last_name(name) is None:
+        raise SchemaError(f"table {table}: there is no {name} in {data_dir}")
+    path = f"{data_dir}/{name}"
     stored = spark.read.parquet(path)
     declared = SCHEMAS[table]
     if stored.schema == declared:

@@ -20,7 +20,7 @@ TIME = TimestampNTZType()
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or stores it with another type."""
+    """A table is missing, lacks a declared column or stores one with another type."""
 
 
 def _table(**columns: DataType) -> StructType:

@@ -159,7 +159,7 @@ class Warehouse:
         return self.read(name)
 
     def folders_in_use(self) -> list[str]:
-        """The folders of this release. A retention job may expire all others."""
+        """The ``write_id`` folders of this release. A retention job may expire older ones."""
         return [
             f"{self.root}/{name}/{folder}"
             for name, table in self._tables.items()

@@ -208,6 +208,11 @@ def test_a_later_sales_merge_of_random_edits_equals_a_rebuild(
     after, chance = dirty_tables(seed=2), random.Random(2)
     edited = ("opportunities", "opportunity_history", "opportunity_geo", "accounts")
     thinned = {name: chance.sample(after[name], len(after[name]) - 2) for name in edited}
+    for version in (thinned, after):
+        version["accounts"].append({"id": "apart"})
+        version["opportunities"].append({"id": "only older", "accountid": "apart"})
+        for stage, day in (("Interviewing", "01-01"), ("Paying Customer", "02-01")):
+            version["opportunity_history"].append(saved("only older", stage, day))
     before_dir, after_dir = tables(**{**after, **thinned}), tables(**after)
     opportunity_value_mart(spark, before_dir, output_dir)
 

@@ -30,6 +30,11 @@ def test_a_missing_or_mistyped_column_fails_the_read(spark, tmp_path):
         RawTables(spark, str(tmp_path)).open("staff_users")
 
 
+def test_a_missing_table_fails_the_read(spark, tmp_path):
+    with pytest.raises(SchemaError, match="there is no jobs.parquet"):
+        RawTables(spark, str(tmp_path)).open("jobs")
+
+
 def test_order_case_further_columns_and_zoned_times_are_accepted(spark, tmp_path):
     zoned = datetime(2024, 3, 10, 2, 30, tzinfo=UTC)
     schema = "CreatedDate timestamp, extra int, StageName string, opportunityid string"
