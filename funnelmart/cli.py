@@ -70,7 +70,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store month-end stage snapshots for the unfinished months of a range."""
     history = RawTables(spark, args.input).opportunity_history
     last = args.last_month or last_full_month(_settings(args).as_of)
-    backfill(Warehouse(spark, args.output), history, args.first_month, last, args.rebuild)
+    warehouse = Warehouse(spark, args.output)
+    backfill(warehouse, history, args.first_month, last, args.rebuild, args.months_per_step)
 
 
 def _load_export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,11 +157,12 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("--first-month", type=_month, metavar="YYYY-MM")
     months.add_argument("--last-month", type=_month, metavar="YYYY-MM")
     months.add_argument("--rebuild", action="store_true", help="replace finished months too")
+    months.add_argument("--months-per-step", type=int, default=12, help="months per commit")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="(default: all waiting files)")
     return parser
 
 

@@ -15,13 +15,12 @@ from funnelmart.functions.times import last_day_before
 from funnelmart.operators.dedup import first_per_key
 from funnelmart.operators.joins import stack
 from funnelmart.plans.accounts import is_established, maturity_threshold
-from funnelmart.plans.lifecycle import opportunity_facts
+from funnelmart.plans.lifecycle import stored_facts
 from funnelmart.plans.opportunities import reportable
 from funnelmart.plans.scoring import grid_value, with_score_inputs
 from funnelmart.reports.engagements import is_priced, working_hours
 from funnelmart.rules import DEFAULTS, GridCell, MaturityRule, Settings
 from funnelmart.sources.raw import RawTables
-from funnelmart.sources.scratch import materialize
 
 HORIZON_DAYS = 365
 HIGHEST_THRESHOLD = 5
@@ -36,7 +35,7 @@ _CELL = ("region_filled", "account_tier")
 
 def realised_margins(raw: RawTables, settings: Settings) -> DataFrame:
     """The cell, ``active_engagements`` and ``margin`` of the opportunities scored by the grid."""
-    deals = materialize(opportunity_facts(raw, settings))
+    deals = stored_facts(raw, settings)
     year_end = F.date_add(F.to_date("opportunity_created_date"), HORIZON_DAYS)
     first_day = F.to_date(F.greatest("start_date", "opportunity_created_date"))
     hours = working_hours(first_day, F.least(F.to_date("end_date"), year_end))

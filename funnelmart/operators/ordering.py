@@ -16,10 +16,9 @@ from funnelmart.operators.joins import stack
 from funnelmart.sources.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.funnelmart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_MAX_LISTED_HOT_KEYS = 1_000
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Accumulation = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
@@ -131,10 +130,12 @@ class SlicedOrdering(Ordering):
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys too large for one task, or None if there are none.
 
-    Key sizes are estimated in one pass over the key columns. The estimate only chooses between two
-    exact methods. If there are too many hot keys to list, every key is treated as hot.
+    Key sizes are estimated in one pass over the key columns; the estimate only chooses between two
+    exact methods. At most one key per shuffle partition is listed, largest first. Any further key
+    has no more rows than an average partition, and needs no splitting.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    conf = rows.sparkSession.conf
+    limit = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     key_hash = F.xxhash64(*keys)
     hot = (
@@ -143,11 +144,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .groupBy(key_hash.alias("key_hash"))
         .count()
         .where(F.col("count") > limit * fraction)
-        .orderBy("key_hash")
-        .take(_MAX_LISTED_HOT_KEYS + 1)
+        .orderBy(F.desc("count"))
+        .take(int(conf.get("spark.sql.shuffle.partitions")))
     )
-    if len(hot) > _MAX_LISTED_HOT_KEYS:
-        return F.lit(True)
     return key_hash.isin([row.key_hash for row in hot]) if hot else None
 
 

@@ -12,6 +12,7 @@ from funnelmart.operators.history import Milestone, milestones, transitions
 from funnelmart.plans.opportunities import Detail, conform, with_account
 from funnelmart.rules import DEFAULTS, Settings
 from funnelmart.sources.raw import RawTables
+from funnelmart.sources.scratch import materialize
 
 # The entity, time and state columns of the stage history.
 STAGE_HISTORY = ("opportunityid", "createddate", "stagename")
@@ -34,6 +35,17 @@ _DATE_FLAGS = {
     "resource_chosen": "chosen_date",
     "is_lost": "lost_date",
 }
+# Raw columns that reports read only in their parsed or reconciled form, if at all.
+_UNREPORTED = (
+    "developer_name",
+    "lead_source_text",
+    "project_start_date",
+    "lost_or_closed_date",
+    "ms_job_link",
+    "ms_dev_link",
+    "workspace_match_id__c",
+    "workspace_user_id__c",
+)
 
 
 def find_milestones(history: DataFrame) -> DataFrame:
@@ -119,6 +131,11 @@ def opportunity_facts(
     return with_account(flagged, raw.accounts)
 
 
+def stored_facts(raw: RawTables, settings: Settings) -> DataFrame:
+    """``opportunity_facts`` stored for a report that reads them repeatedly, less unused detail."""
+    return materialize(opportunity_facts(raw, settings).drop(*_UNREPORTED))
+
+
 def engagements(raw: RawTables, detail: Detail = Detail.DATES) -> DataFrame:
     """The opportunities that started. Each runs from ``start_date`` to ``end_date``, if any."""
     return dated_opportunities(raw, detail).where(F.isnotnull("start_date"))

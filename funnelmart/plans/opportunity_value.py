@@ -7,7 +7,7 @@ from funnelmart.functions.text import integer_or_fail
 from funnelmart.functions.times import converted_within
 from funnelmart.operators.joins import lookup
 from funnelmart.plans.accounts import with_account_context
-from funnelmart.plans.lifecycle import opportunity_facts
+from funnelmart.plans.lifecycle import opportunity_facts, stored_facts
 from funnelmart.plans.opportunities import Detail, reportable
 from funnelmart.plans.outcomes import HIRE_COLUMNS, roll_up_outcomes
 from funnelmart.plans.pair_funnel import assemble_spine, reconcile
@@ -141,7 +141,7 @@ def opportunity_first_interview(
 ) -> DataFrame:
     """Each opportunity's first interview on its job, and whether it came within seven days."""
     raw = RawTables(spark, data_dir)
-    deals = materialize(opportunity_facts(raw, settings))
+    deals = stored_facts(raw, settings)
     firsts = first_interviews(interview_times(raw, deals, settings))
     return with_interview_speed(lookup(deals, firsts, ["job_id"])).select(
         "opportunityid", "job_id", "ir_date", "d07_ir"

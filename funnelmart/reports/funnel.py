@@ -28,6 +28,7 @@ STEPS = {
 
 
 def _pairs_by_channel(raw: RawTables, settings: Settings) -> DataFrame:
+    """One funnel row per pair, with the ``channel`` through which it was served."""
     outcomes = materialize(reportable_outcomes(raw, settings))
     pairs = distinct_pairs(raw, outcomes, settings.house_name)
     return pairs.withColumn("channel", F.coalesce("serve_type", F.lit("none")))

@@ -12,7 +12,7 @@ from funnelmart.operators.dedup import least_row
 from funnelmart.operators.history import latest_as_of
 from funnelmart.operators.joins import lookup
 from funnelmart.plans.accounts import account_firsts, with_cohort
-from funnelmart.plans.lifecycle import opportunity_facts
+from funnelmart.plans.lifecycle import stored_facts
 from funnelmart.plans.opportunities import Detail, conform, labelled_opportunities, reportable
 from funnelmart.plans.opportunity_value import (
     first_interviews,
@@ -50,7 +50,7 @@ def value_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     account then shrink the input before it is copied for the subsets of the other three.
     """
     raw = RawTables(spark, data_dir)
-    deals = materialize(opportunity_facts(raw, settings))
+    deals = stored_facts(raw, settings)
     scored = with_cohort(with_scores(deals, raw, settings), account_firsts(deals))
     others = [name for name in CUBE_DIMENSIONS if name != "region_filled"]
     location_grain = ["location_rolled_up", "region_filled"]
@@ -93,7 +93,7 @@ def staff_leaderboard(
 ) -> DataFrame:
     """The staff with most engagements started, per role and quarter. Ties share a place."""
     raw = RawTables(spark, data_dir)
-    scored = with_scores(materialize(opportunity_facts(raw, settings)), raw, settings)
+    scored = with_scores(stored_facts(raw, settings), raw, settings)
     started = reportable(scored, settings.house_name).where(F.isnotnull("start_date"))
     staffed = with_leader(with_staff_names(started, raw.staff_users), raw.staff_users)
     board = ["staff_role", "start_quarter"]
@@ -144,7 +144,7 @@ def rolling_conversion_rates(
 ) -> DataFrame:
     """Per tier and day, the 7-day interview and 14-day chosen rates over the last 28 days."""
     raw = RawTables(spark, data_dir)
-    deals = materialize(reportable(opportunity_facts(raw, settings), settings.house_name))
+    deals = reportable(stored_facts(raw, settings), settings.house_name)
     interviews = first_interviews(interview_times(raw, deals, settings))
     jobs = job_attributes(raw.jobs).join(interviews, "job_id", "full")
     daily = (

@@ -9,7 +9,7 @@ from funnelmart.operators.history import paths, visits
 from funnelmart.operators.joins import lookup
 from funnelmart.operators.markov import win_probabilities
 from funnelmart.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
-from funnelmart.plans.lifecycle import STAGE_HISTORY, opportunity_facts
+from funnelmart.plans.lifecycle import STAGE_HISTORY, stored_facts
 from funnelmart.plans.opportunities import labelled_opportunities, reportable
 from funnelmart.plans.scoring import with_scores
 from funnelmart.rules import CLOSED_STAGES, DEFAULTS, FAILED_STAGES, WON_STAGES, Settings
@@ -82,7 +82,7 @@ def open_value_forecast(
 ) -> DataFrame:
     """Expected starts and value from open opportunities, by tier and planned closing month."""
     raw = RawTables(spark, data_dir)
-    deals = materialize(opportunity_facts(raw, settings))
+    deals = stored_facts(raw, settings)
     open_deals = (
         reportable(with_scores(deals, raw, settings), settings.house_name)
         .where(~F.col("curr_stage").isin(*CLOSED_STAGES))

@@ -49,8 +49,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def hot_keys(configure) -> None:
-    """Makes every key with more than three rows count as hot, and keeps its slices apart."""
+    """Makes the 32 largest keys with over three rows count as hot, and keeps their slices apart."""
     configure(HOT_KEY_ROWS_SETTING, 3)
+    configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 

@@ -1,4 +1,4 @@
-"""The sales table's rules on hand-worked cases."""
+"""The sales table's rules on hand-worked cases. All names are made up."""
 
 from collections import defaultdict
 from dataclasses import replace
