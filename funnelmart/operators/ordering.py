@@ -160,8 +160,11 @@ def in_key_order(
 
     Ordinary keys take a single shuffle, however many windows ``step`` uses. Hot keys are cut into
     ranges of equal size, and keep only two of any identical rows. So ``step`` must treat a third
-    copy like a second, and it must select the columns that it returns.
+    copy like a second, and it must select the columns that it returns. Without ``keys``, all rows
+    count as one key.
     """
+    if not keys:
+        rows, keys = rows.withColumn("_all", F.lit(0)), ["_all"]
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return step(rows, Ordering(keys, order))
@@ -186,6 +189,4 @@ def with_position(
     def number(part: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.numbered(part, name).select(*rows.columns, name)
 
-    if keys:
-        return in_key_order(rows, keys, order, number)
-    return in_key_order(rows.withColumn("_all", F.lit(0)), ["_all"], order, number)
+    return in_key_order(rows, keys, order, number)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelmart.functions.logic import flag, sum_or_zero
 from funnelmart.functions.times import quarter_start
 from funnelmart.operators.history import latest_as_of, visits
-from funnelmart.operators.ordering import SlicedOrdering
+from funnelmart.operators.ordering import Ordering, in_key_order
 from funnelmart.plans.change_log import (
     PAIR,
     interviewed_matches,
@@ -19,8 +19,6 @@ from funnelmart.rules import THUMBS_UP
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
-_CONFIDENCE_SLICES = 4096
-
 
 def packet_feedback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recruiter and quarter, how often clients answer shortlists and approve the developers."""
@@ -70,13 +68,17 @@ def match_confidence_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("matches"), F.count("interviewed").alias("interviewed"))
         .withColumn("doubt", -F.col("confidence"))
     )
-    best_first = SlicedOrdering([], ["doubt"], F.floor(F.col("doubt") * _CONFIDENCE_SLICES))
+
+    def count_down(scores: DataFrame, ordering: Ordering) -> DataFrame:
+        counted = ordering.running(scores, as_high=(F.sum, "matches"))
+        return counted.select("confidence", "matches", "interviewed", "as_high")
+
     higher = F.col("as_high") - F.col("matches")
     decile = F.call_function("div", 10 * higher, by_score.agg(F.sum("matches")).scalar()) + 1
     interviewed, ten_rows = F.sum("interviewed"), Window.partitionBy()
     so_far = interviewed.over(ten_rows.orderBy("decile"))
     return (
-        best_first.running(by_score, as_high=(F.sum, "matches"))
+        in_key_order(by_score, [], ["doubt"], count_down)
         .withColumn("decile", decile)
         .groupBy("decile")
         .agg(
