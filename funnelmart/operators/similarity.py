@@ -5,13 +5,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.operators.joins import lookup
+from funnelmart.operators.joins import having_keys, lacking_keys, lookup, stack
 from funnelmart.operators.ordering import with_position
 from funnelmart.sources.scratch import materialize
 
 MAX_EDITS = 2
 
 _SEGMENTS = 8
+_MIN_CROWD = 16
 # Keeps floating-point error from ruling out a pair that lies exactly on the threshold.
 _FLOAT_MARGIN = 1e-9
 
@@ -76,7 +77,12 @@ def similar_sets(
     )
 
 
-def _signatures(texts: DataFrame, text: str, growths: list[list[int]]) -> DataFrame:
+def _spread(texts: DataFrame) -> DataFrame:
+    """The texts over all shuffle partitions, however few they are, as each becomes many rows."""
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _segment_signatures(texts: DataFrame, text: str, growths: list[list[int]]) -> DataFrame:
     """Each text with the hashes of what is left of it once two segments are cut out.
 
     Segments are measured on the original that the text would be if the two cut segments had not
@@ -93,29 +99,62 @@ def _signatures(texts: DataFrame, text: str, growths: list[list[int]]) -> DataFr
     middle = F.substr(text, boundary(first + 1) + shift + 1, boundary(second) - boundary(first + 1))
     tail = F.substr(text, boundary(second + 1) + total_shift + 1)
     return (
-        texts.select(text, F.explode(F.lit(growths)).alias("growth"))
+        _spread(texts)
+        .withColumn("growth", F.explode(F.lit(growths)))
         .withColumn("length", F.length(text) - total_shift)
         .withColumn("cut", F.explode(F.lit(cuts)))
         .select(text, F.xxhash64("length", first, second, head, middle, tail).alias("signature"))
     )
 
 
+def _deletion_signatures(texts: DataFrame, text: str) -> DataFrame:
+    """Each text with the hashes of what is left of it once up to two characters are deleted."""
+    first, second, beyond = F.col("first"), F.col("second"), F.length(text) + 1
+    rest = F.concat(
+        F.substr(text, F.lit(1), first - 1),
+        F.substr(text, first + 1, second - first - 1),
+        F.substr(text, second + 1),
+    )
+    return (
+        _spread(texts.select(text).distinct())
+        .withColumn("first", F.explode(F.sequence(F.lit(1), beyond)))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.greatest(first + 1, beyond))))
+        .select(text, F.xxhash64(rest).alias("signature"))
+    )
+
+
+def _sharing_a_signature(typed: DataFrame, known: DataFrame) -> DataFrame:
+    # Size estimates miss how many rows the signatures add, so broadcasting is ruled out.
+    return typed.join(known.hint("merge"), "signature").drop("signature")
+
+
 def near_texts(typed: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs from two one-column frames of distinct texts within two edits, with ``distance``.
 
     Two edits spoil at most two of a known text's eight segments, so the other three quarters of it
     appear unchanged in the typed text, at most two places off. Pairs are found by an equi-join on
-    those three quarters. The number of signatures per text doesn't depend on its length.
+    those three quarters, with the same number of signatures for a text of any length.
+
+    Many known texts may have three quarters in common, such as a long suffix. Such a crowd isn't
+    paired off. It is joined on deleted characters instead, which costs more signatures per text
+    but brings together only texts within four edits.
     """
     (typed_text,), (known_text,) = typed.columns, known.columns
     steps = range(-MAX_EDITS, MAX_EDITS + 1)
     growths = [[a, b] for a in steps for b in steps if abs(a) + abs(b) <= MAX_EDITS]
-    return (
-        # Size estimates miss how many rows the signatures add, so broadcasting is ruled out.
-        _signatures(typed, typed_text, growths)
-        .join(_signatures(known, known_text, [[0, 0]]).hint("merge"), "signature")
-        .select(typed_text, known_text)
-        .distinct()
-        .withColumn("distance", F.levenshtein(typed_text, known_text, MAX_EDITS).cast("long"))
-        .where(F.col("distance") >= 0)
-    )
+    typed = _segment_signatures(typed, typed_text, growths)
+    known = _segment_signatures(known, known_text, [[0, 0]])
+
+    sizes = known.groupBy("signature", F.length(known_text).alias("length")).count()
+    cheaper_by_deletion = F.col("count") > _MIN_CROWD + F.col("length") ** 2 / _SEGMENTS
+    crowded = materialize(sizes.where(cheaper_by_deletion).select("signature"))
+    if crowded.isEmpty():
+        pairs = _sharing_a_signature(typed, known)
+    else:
+        in_crowds = _sharing_a_signature(
+            _deletion_signatures(having_keys(typed, crowded), typed_text),
+            _deletion_signatures(having_keys(known, crowded), known_text),
+        )
+        pairs = stack(in_crowds, _sharing_a_signature(typed, lacking_keys(known, crowded)))
+    distance = F.levenshtein(typed_text, known_text, MAX_EDITS).cast("long")
+    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()

@@ -26,7 +26,7 @@ from funnelmart.operators.markov import win_probabilities
 from funnelmart.operators.ordering import SlicedOrdering, hot_key_test, with_position
 from funnelmart.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from funnelmart.operators.similarity import near_texts, similar_sets
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
 NEVER = datetime.max
 INTERVALS = "id int, key string, time timestamp_ntz, start timestamp_ntz, end timestamp_ntz"
@@ -274,7 +274,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_near_texts_miss_no_pair_wherever_the_edits_lie(spark):
+@pytest.mark.parametrize("crowd", [0, 6], ids=["distinct", "crowded"])
+def test_near_texts_miss_no_pair_wherever_the_edits_lie(spark, crowd):
     chance, letters = random.Random(2), "abé🙂 "
 
     def mistype(text):
@@ -284,11 +285,13 @@ def test_near_texts_miss_no_pair_wherever_the_edits_lie(spark):
         return text
 
     known = sorted({"".join(chance.choices(letters, k=size)) for size in [*range(1, 30), 70] * 2})
+    known += [f"{a}{b} Trade" for a, b in product("uvwxyz"[:crowd], repeat=2)]
     typed = sorted({mistype(text) for text in known * 4})
     plausible = [(a, b) for a, b in product(typed, known) if abs(len(a) - len(b)) <= 2]
     expected = [(a, b, d) for a, b in plausible if (d := edit_distance(a, b)) <= 2]
     found = near_texts(frame(spark, "a string", zip(typed)), frame(spark, "b string", zip(known)))
     assert len(expected) > 150
+    assert ("Union" in executed_plan(found)) == bool(crowd)
     assert_same_rows(found, expected)
 
 
