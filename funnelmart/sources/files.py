@@ -20,6 +20,10 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop.Path(self._root, name)
 
+    def full_path(self) -> str:
+        """The folder's path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._path(name))

@@ -2,11 +2,13 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmart.session import configured
 from funnelmart.sources.files import TemporaryFolder
 
 _intermediates: ContextVar[list[TemporaryFolder]] = ContextVar("intermediates")
@@ -18,9 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may do without the setting; it uses the temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.gettempdir()
@@ -31,6 +32,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), f"funnelmart-{purpose}").path
 
 
+def _new_step(spark: SparkSession) -> str:
+    folder = TemporaryFolder(spark, shared_folder(spark), "funnelmart-step")
+    _intermediates.get([]).append(folder)
+    return f"{folder.path}/rows"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, and return the stored copy.
 
@@ -38,11 +45,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet copy lets each later reader prune columns and gives the optimizer a true size. The copy
     lasts until the end of any enclosing ``discarding_intermediates``, or else of the application.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark), "funnelmart-step")
-    _intermediates.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    path = _new_step(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but compressed harder and ready to join on ``key`` without a shuffle.
+
+    Each task writes a file for every bucket that it has rows of, so it should hold few keys.
+    """
+    spark, name = rows.sparkSession, f"funnelmart_step_{uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+    writer.saveAsTable(name, "parquet", path=_new_step(spark), compression="zstd")
+    # Only a catalog table can declare buckets. The plan keeps them, and outlives the entry.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, an action's shuffle files go when it ends, and not some time later."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 @contextmanager
