@@ -24,10 +24,18 @@ class Folder:
         """The folder's path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._root).toString()
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._files.mkdirs(self._root)
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, or None."""
         matches = self._files.globStatus(self._path(pattern))
@@ -58,18 +66,19 @@ class Folder:
             raise FileExistsError(self._path(name).toString())
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder inside ``parent``, gone at the latest when the application ends.
-
-    It is the only kind of path that the library ever removes.
-    """
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
-        self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
+class OwnFolder(Folder):
+    """A folder that this run has made under a unique name: the only kind that is ever removed."""
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._root, True)
         self._files.cancelDeleteOnExit(self._root)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder inside ``parent``, gone at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._root)
