@@ -96,7 +96,7 @@ def drop_near_duplicates(
     members = docs.select(identity.alias("member"), settings.fingerprint(text).alias("fingerprint"))
     staying = _leaders(members, settings.max_distance).select(F.col("leader").alias(member))
 
-    rest = F.struct(*(docs[at] for at, name in enumerate(docs.columns) if name != text))
+    rest = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != text))
     repeats = Window.partitionBy(member).orderBy(F.xxhash64(rest.cast("string")))
     numbered = docs.withColumn(member, identity).withColumn(place, F.row_number().over(repeats))
     return numbered.where(F.col(place) == 1).join(staying, member, "left_semi").drop(member, place)

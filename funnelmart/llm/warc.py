@@ -98,7 +98,6 @@ def _write_files(members: Iterator[bytes], folder: str, file_bytes: int) -> Iter
     """
     store, root = _file_system(folder)
     for number, first in enumerate(members):
-        store.create_dir(root)
         name = f"part-{TaskContext.get().partitionId():05}-{number:03}.warc.gz"
         draft, records, size = f"{root}/.{name}.{uuid.uuid4().hex}.open", 0, 0
         with store.open_output_stream(draft, compression=None, buffer_size=MEGABYTE) as file:
@@ -144,6 +143,7 @@ def write_warc(
     target = Folder(pages.sparkSession, folder)
     if target.last_name("*.warc.gz"):
         raise FileExistsError(f"{folder} already holds archives")
+    target.create()
     full_path = target.full_path()
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
