@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from funnelmart.marts.merge_value import merge_opportunity_value
 from funnelmart.marts.refresh import refresh
 from funnelmart.marts.snapshots import backfill
 from funnelmart.quality.validation import IdError
-from funnelmart.rules import DEFAULTS, Settings
+from funnelmart.rules import Settings, run_time
 from funnelmart.session import build_session
 from funnelmart.sources.crm_export import load_export
 from funnelmart.sources.raw import RawTables
@@ -40,7 +40,7 @@ STREAMS = {
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(as_of=args.as_of or datetime.now(UTC), house_name=args.house_name)
+    return Settings(as_of=args.as_of or run_time(), house_name=args.house_name)
 
 
 def _call(function: Callable, *arguments: object, **offered: object):
@@ -138,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
             "--as-of", type=datetime.fromisoformat, help="run time in UTC (default: now)"
         )
         command.add_argument(
-            "--house-name", default=DEFAULTS.house_name, help="the operating company's own name"
+            "--house-name", default=Settings.house_name, help="the operating company's own name"
         )
         return command
 

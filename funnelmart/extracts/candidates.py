@@ -13,7 +13,7 @@ from funnelmart.plans.matches import client_requests, match_candidates
 from funnelmart.plans.opportunities import conform
 from funnelmart.plans.outcomes import attribute_requests, reportable_outcomes
 from funnelmart.plans.scoring import job_attributes
-from funnelmart.rules import DEFAULTS, Settings
+from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
 
 
@@ -145,9 +145,10 @@ def confirmed_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_links(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Every link from a hire to an earlier request, with the other job on which it was made."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     requests = client_requests(raw.interview_requests, raw.jobs, settings.house_name)
     return attribute_requests(reportable_outcomes(raw, settings), requests)

@@ -13,7 +13,7 @@ from funnelmart.plans.lifecycle import STAGE_HISTORY, dated_opportunities
 from funnelmart.plans.opportunities import Detail, conform, labelled_opportunities, reportable
 from funnelmart.plans.scoring import client_category, job_attributes, with_staff_name
 from funnelmart.quality.audits import latest_stages
-from funnelmart.rules import DEFAULTS, LOST_STAGE, REGION_LABELS, Settings
+from funnelmart.rules import LOST_STAGE, REGION_LABELS, Settings
 from funnelmart.sources.raw import RawTables
 
 _ID = "opportunityid"
@@ -63,15 +63,17 @@ def workspace_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deals(spark, data_dir).select(_ID, number)
 
 
-def leader_ids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def leader_ids(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The typed leader ids of reportable opportunities. This fails wherever a refresh would."""
+    settings = settings or Settings()
     deals = labelled_opportunities(RawTables(spark, data_dir), Detail.LINKS)
     typed = integer_or_fail("vertical_eng_leader__c", "vertical_eng_leader__c")
     return reportable(deals, settings.house_name).select(_ID, typed.alias("leader_id"))
 
 
-def leader_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def leader_names(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The engineering leader whom the CRM names, before any job overrides that."""
+    settings = settings or Settings()
     staff = RawTables(spark, data_dir).staff_users
     return with_staff_name(leader_ids(spark, data_dir, settings), staff, "leader_id", "leader")
 

@@ -8,15 +8,16 @@ from funnelmart.plans.change_log import live
 from funnelmart.plans.matches import is_client_company
 from funnelmart.plans.pair_funnel import with_audit_stamps
 from funnelmart.plans.scoring import STAFF_ROLES, staffed_jobs
-from funnelmart.rules import DEFAULTS, Settings
+from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.warehouse import Warehouse
 
 DIMENSION_TABLE = "job_dimension"
 
 
-def client_jobs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def client_jobs(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The jobs whose requests count in the funnel: those of a named company but the house."""
+    settings = settings or Settings()
     jobs = RawTables(spark, data_dir).jobs.where(is_client_company(settings.house_name))
     return jobs.select(F.col("id").alias("job_id"), "company")
 
@@ -35,8 +36,9 @@ def jobs_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.groupBy(month_start("created_date").alias("month")).agg(F.count("*").alias("jobs"))
 
 
-def job_ages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def job_ages(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """How many whole days each live job has been open at the run time."""
+    settings = settings or Settings()
     jobs, now = live(RawTables(spark, data_dir).jobs), instant(settings.as_of)
     return jobs.select("id", now, whole_days("created_date", now)).toDF("job_id", "as_of", "days")
 
@@ -48,16 +50,21 @@ def job_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamped_job_dimension(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """The job dimension with the audit columns of a curated table."""
+    settings = settings or Settings()
     jobs = staffed_jobs(RawTables(spark, data_dir))
     return with_audit_stamps(jobs, settings.as_of, settings.actor)
 
 
 def published_job_dimension(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Publish the stamped job dimension beside the curated tables, and return it as stored."""
+    settings = settings or Settings()
     jobs = stamped_job_dimension(spark, data_dir, settings)
     return Warehouse(spark, output_dir).publish(DIMENSION_TABLE, jobs)

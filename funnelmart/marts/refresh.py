@@ -15,7 +15,7 @@ from funnelmart.plans.opportunity_value import build_opportunity_value
 from funnelmart.plans.outcomes import roll_up_outcomes
 from funnelmart.plans.pair_funnel import build_pair_funnel, with_audit_stamps
 from funnelmart.quality.validation import require_valid_tables
-from funnelmart.rules import DEFAULTS, Settings
+from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
@@ -61,7 +61,7 @@ def pair_funnel_mart(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     opportunity_value: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the hiring funnel as table ``job_dev_pairs``, and return it as stored.
@@ -69,6 +69,7 @@ def pair_funnel_mart(
     Outcomes come from a stored ``opportunity_value`` table if one is given, else from the raw CRM
     tables. A pair has one row per self-serve request attributed to it, and at least one.
     """
+    settings = settings or Settings()
     outcomes = None if opportunity_value is None else roll_up_outcomes(opportunity_value)
     funnel = _stamped_funnel(RawTables(spark, data_dir), settings, outcomes)
     return Warehouse(spark, output_dir).publish(FUNNEL_TABLE, funnel)
@@ -79,7 +80,7 @@ def opportunity_value_mart(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     job_dev_pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the sales table as ``opportunity_value``, and return it as stored.
@@ -87,14 +88,19 @@ def opportunity_value_mart(
     Interviews come from a stored ``job_dev_pairs`` table if one is given, else from the raw
     matching tables. An opportunity has one row per geography row, and at least one.
     """
+    settings = settings or Settings()
     sales = build_opportunity_value(RawTables(spark, data_dir), settings, job_dev_pairs)
     return Warehouse(spark, output_dir).publish(VALUE_TABLE, sales)
 
 
 def refresh_marts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Rebuild and publish both curated tables, and return their reconciliation by job."""
+    settings = settings or Settings()
     warehouse = Warehouse(spark, output_dir)
     refresh(RawTables(spark, data_dir), warehouse, settings)
     return reconcile_by_job(warehouse.read(FUNNEL_TABLE), warehouse.read(VALUE_TABLE))

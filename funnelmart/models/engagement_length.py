@@ -19,7 +19,7 @@ from funnelmart.models.training import (
 )
 from funnelmart.plans.lifecycle import engagements
 from funnelmart.plans.opportunities import with_account
-from funnelmart.rules import DEFAULTS, Settings
+from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.warehouse import Warehouse
 
@@ -73,10 +73,11 @@ def predict_engagement_length(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     test_from: datetime = TEST_FROM,
 ) -> DataFrame:
     """Each engagement's predicted median length in days, from a Weibull survival regression."""
+    settings = settings or Settings()
     raw, now = RawTables(spark, data_dir), instant(settings.as_of)
     start, end = F.col("start_date"), F.col("end_date")
     features = {

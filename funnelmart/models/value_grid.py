@@ -19,7 +19,7 @@ from funnelmart.plans.lifecycle import stored_facts
 from funnelmart.plans.opportunities import reportable
 from funnelmart.plans.scoring import grid_value, with_score_inputs
 from funnelmart.reports.engagements import is_priced, working_hours
-from funnelmart.rules import DEFAULTS, GridCell, MaturityRule, Settings
+from funnelmart.rules import GridCell, MaturityRule, Settings
 from funnelmart.sources.raw import RawTables
 
 HORIZON_DAYS = 365
@@ -148,7 +148,8 @@ def with_fitted_rules(settings: Settings, fitted: DataFrame) -> Settings:
 
 
 def refit_value_grid(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """The value grid and maturity thresholds as realised margins suggest, beside the current."""
+    settings = settings or Settings()
     return fit_grid(realised_margins(RawTables(spark, data_dir), settings), settings)

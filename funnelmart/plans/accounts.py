@@ -11,7 +11,7 @@ from funnelmart.operators.intervals import count_open_at
 from funnelmart.operators.joins import lookup, padded
 from funnelmart.plans.lifecycle import dated_opportunities
 from funnelmart.plans.opportunities import with_account
-from funnelmart.rules import DEFAULTS, MaturityRule, Settings
+from funnelmart.rules import MaturityRule, Settings
 from funnelmart.sources.raw import RawTables
 
 
@@ -97,9 +97,10 @@ def active_engagements_at_creation(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def account_maturity(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Each opportunity's locations, and whether its account was already established."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     counted = with_active_engagements(dated_opportunities(raw))
     deals = with_locations(with_account(counted, raw.accounts), raw)

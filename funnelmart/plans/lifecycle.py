@@ -10,7 +10,7 @@ from funnelmart.functions.logic import flag, greatest_strict
 from funnelmart.functions.times import converted_within, instant, whole_days
 from funnelmart.operators.history import Milestone, milestones, transitions
 from funnelmart.plans.opportunities import Detail, conform, with_account
-from funnelmart.rules import DEFAULTS, Settings
+from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
@@ -167,8 +167,11 @@ def lifecycle_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def outcome_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def outcome_flags(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Outcome flags, 14-day conversion and engagement length for every opportunity."""
+    settings = settings or Settings()
     deals = dated_opportunities(RawTables(spark, data_dir))
     return with_outcome_flags(deals, settings.as_of).select(
         "opportunityid",

@@ -7,7 +7,7 @@ from funnelmart.functions.logic import flag, holds
 from funnelmart.operators.dedup import first_of_each, least_row, packed
 from funnelmart.operators.ordering import with_position
 from funnelmart.plans.change_log import PAIR, interview_events, live
-from funnelmart.rules import DEFAULTS, SELF_SERVE_SOURCE, Settings
+from funnelmart.rules import SELF_SERVE_SOURCE, Settings
 from funnelmart.sources.raw import RawTables
 
 
@@ -65,9 +65,10 @@ def preferred_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligible_requests(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Live self-serve interview requests of real clients, numbered by time within each pair."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     # A job is kept or dropped with all its requests, so they can be numbered before the join.
     numbered = with_position(live(raw.interview_requests), PAIR, ["created_date", "id"], "rn")
@@ -77,9 +78,10 @@ def eligible_requests(
 
 
 def merged_interviews(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Each pair's earliest interview time, whether logged by staff or requested by the client."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     requests = client_requests(raw.interview_requests, raw.jobs, settings.house_name)
     pairs = first_of_each(

@@ -9,7 +9,7 @@ from funnelmart import rules
 from funnelmart.functions.logic import first_case, holds, recode
 from funnelmart.functions.text import join_strict, link_id
 from funnelmart.operators.dedup import first_per_key
-from funnelmart.rules import DEFAULTS, Settings
+from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
 
 # Reporting names of the CRM's columns.
@@ -147,9 +147,10 @@ def opportunity_link_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excluded_opportunities(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """The opportunities that reports leave out, with the first rule that caught each."""
+    settings = settings or Settings()
     reason = exclusion_reason(settings.house_name).alias("reason")
     return (
         labelled_opportunities(RawTables(spark, data_dir))

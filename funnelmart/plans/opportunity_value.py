@@ -12,7 +12,7 @@ from funnelmart.plans.opportunities import Detail, reportable
 from funnelmart.plans.outcomes import HIRE_COLUMNS, roll_up_outcomes
 from funnelmart.plans.pair_funnel import assemble_spine, reconcile
 from funnelmart.plans.scoring import score_columns, staffed_jobs, with_staff_name
-from funnelmart.rules import DEFAULTS, INTERVIEW_WINDOW_DAYS, Settings
+from funnelmart.rules import INTERVIEW_WINDOW_DAYS, Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
@@ -137,9 +137,10 @@ def build_opportunity_value(
 
 
 def opportunity_first_interview(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Each opportunity's first interview on its job, and whether it came within seven days."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     deals = stored_facts(raw, settings)
     firsts = first_interviews(interview_times(raw, deals, settings))

@@ -11,7 +11,7 @@ from funnelmart.plans.change_log import PAIR
 from funnelmart.plans.lifecycle import opportunity_facts
 from funnelmart.plans.matches import client_requests
 from funnelmart.plans.opportunities import Detail, reportable
-from funnelmart.rules import DEFAULTS, LOOKBACK_DAYS, Settings
+from funnelmart.rules import LOOKBACK_DAYS, Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
@@ -93,16 +93,20 @@ def attribute_requests(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
     ).select(*PAIR, "ssir_id", "ssir_date", "origin_job_id")
 
 
-def pair_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pair_outcomes(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Reportable sales opportunities collapsed to one outcome per job and developer."""
+    settings = settings or Settings()
     outcomes = reportable_outcomes(RawTables(spark, data_dir), settings, Detail.REASONS)
     return outcomes.withColumnRenamed("developer_id", "dev_id")
 
 
 def lookback_attribution(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Every outcome with each request attributed to it, or once without any."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     outcomes = materialize(reportable_outcomes(raw, settings).select(*HIRE_COLUMNS))
     requests = client_requests(raw.interview_requests, raw.jobs, settings.house_name)

@@ -27,7 +27,7 @@ from funnelmart.plans.outcomes import (
     reportable_outcomes,
 )
 from funnelmart.plans.packets import first_packet_candidates
-from funnelmart.rules import DEFAULTS, SELF_SERVE_CHANNEL, Settings
+from funnelmart.rules import SELF_SERVE_CHANNEL, Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.schemas import MATCHING_SCHEMAS
 from funnelmart.sources.scratch import materialize
@@ -208,8 +208,9 @@ def build_pair_funnel(
     return with_funnel_flags(reconcile(spine)).select(*FUNNEL_COLUMNS)
 
 
-def pair_spine(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pair_spine(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Every pair known to matching, sales or interviews, with its first packet and rejection."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     outcomes = materialize(reportable_outcomes(raw, settings).select(*HIRE_COLUMNS))
     return assemble_spine(raw, outcomes, settings.house_name).select(
@@ -228,9 +229,10 @@ def pair_spine(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 def reconciled_pairs(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Each pair's serving channel, serve time, interview time and standing rejection."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     outcomes = materialize(reportable_outcomes(raw, settings).select(*HIRE_COLUMNS))
     return reconcile(assemble_spine(raw, outcomes, settings.house_name)).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnelmart.functions.logic import recode
 from funnelmart.plans.accounts import is_established, with_active_engagements, with_locations
 from funnelmart.plans.lifecycle import opportunity_facts
-from funnelmart.rules import CORRECTED_MATURITY_RULES, DEFAULTS, TIER_LABELS, GridCell, Settings
+from funnelmart.rules import CORRECTED_MATURITY_RULES, TIER_LABELS, GridCell, Settings
 from funnelmart.sources.raw import RawTables
 
 # A job's responsible staff: engineering leader, account executive and recruiter.
@@ -96,9 +96,10 @@ def job_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opportunity_scores(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Each opportunity's value: its job's own, else the grid's for location, tier and maturity."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     return with_scores(opportunity_facts(raw, settings), raw, settings).select(
         "opportunityid", "region", "region_filled", "is_established", "client_category", "value"
@@ -108,7 +109,7 @@ def opportunity_scores(
 def maturity_rule_impact(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     proposed: Settings | None = None,
 ) -> DataFrame:
     """The opportunities whose maturity would change under ``proposed`` rules, with both values.
@@ -116,6 +117,7 @@ def maturity_rule_impact(
     By default the proposal is to correct the two apparent typos in the maturity thresholds. Both
     scorings are expressions over the same rows, so the inputs are computed once.
     """
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     old = score_columns(settings)
     new = score_columns(proposed or replace(settings, maturity_rules=CORRECTED_MATURITY_RULES))

@@ -13,7 +13,7 @@ from funnelmart.plans.matches import client_requests
 from funnelmart.plans.outcomes import attribute_requests, reportable_outcomes
 from funnelmart.plans.pair_funnel import distinct_pairs
 from funnelmart.plans.scoring import job_attributes
-from funnelmart.rules import DEFAULTS, UNKNOWN_TIER, Settings
+from funnelmart.rules import UNKNOWN_TIER, Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
@@ -39,12 +39,13 @@ def _totals(**flags: str) -> list[Column]:
 
 
 def funnel_conversion_by_cohort(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Funnel counts and conversion rates by serve month and channel, counting each pair once.
 
     Channel ``all`` holds each month's subtotal and, with a null month, the overall total.
     """
+    settings = settings or Settings()
     served = _pairs_by_channel(RawTables(spark, data_dir), settings).dropna(subset="serve_date")
     counts = _totals(
         interviewed="is_si",
@@ -70,12 +71,13 @@ def funnel_conversion_by_cohort(
 
 
 def funnel_step_latency(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """The hours that pairs take between funnel steps in each channel, with exact percentiles.
 
     Steps that run backward in time are counted, and left out of the statistics.
     """
+    settings = settings or Settings()
     keys, hours = ["channel", "step"], F.col("hours")
     waits = [elapsed(start, end, HOUR).alias(step) for step, (start, end) in STEPS.items()]
     forward = materialize(
@@ -94,9 +96,10 @@ def funnel_step_latency(
 
 
 def job_fill_summary(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """For every live job, how many candidates it took and how long until someone was chosen."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     outcomes = materialize(reportable_outcomes(raw, settings))
     hires = outcomes.select("job_id", "chosen_date", "developer_id").dropna()
@@ -131,12 +134,13 @@ def job_fill_summary(
 
 
 def attribution_credit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Credit for attributed hires, by the job on which the requests were made.
 
     Each of first-touch, last-touch and linear credit adds up to one per hire.
     """
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     requests = client_requests(raw.interview_requests, raw.jobs, settings.house_name)
     touch = F.struct("ssir_date", "ssir_id")
@@ -163,13 +167,14 @@ def attribution_credit(
 
 
 def self_serve_uplift(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Per job tier, how much more often self-serve matches reach each step than comparable others.
 
     Clients may simply pick the better candidates. So matches are compared within tenths of the
     matcher's confidence, and the other matches' rates are weighted by the self-serve mix.
     """
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     steps = {"interview": "is_si", "chosen": "is_rc", "start": "is_start"}
     confidence, assisted, reached = F.col("confidence"), F.col("is_assisted"), F.col("reached")
@@ -205,9 +210,10 @@ def self_serve_uplift(
 
 
 def developer_track_record(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """How far each developer got on all their jobs, and when they were last presented."""
+    settings = settings or Settings()
     counts = _totals(
         served="is_served",
         interviewed="is_si",

@@ -28,7 +28,6 @@ from funnelmart.plans.scoring import (
     with_staff_names,
 )
 from funnelmart.rules import (
-    DEFAULTS,
     FAILED_STAGES,
     JOB_TABLE,
     LOST_STAGE,
@@ -42,13 +41,14 @@ from funnelmart.sources.scratch import materialize
 CUBE_DIMENSIONS = {"creation_month": 8, "client_category": 4, "region_filled": 2, "client_type": 1}
 
 
-def value_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def value_cube(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Opportunities, starts and value for every subset of month, tier, location and client type.
 
     An opportunity with several locations counts under each, but only once, at its greatest value,
     where location is rolled up. So that dimension is rolled up first, per opportunity. Totals per
     account then shrink the input before it is copied for the subsets of the other three.
     """
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     deals = stored_facts(raw, settings)
     scored = with_cohort(with_scores(deals, raw, settings), account_firsts(deals))
@@ -89,9 +89,10 @@ def value_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 def staff_leaderboard(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, places: int = 10
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, places: int = 10
 ) -> DataFrame:
     """The staff with most engagements started, per role and quarter. Ties share a place."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     scored = with_scores(stored_facts(raw, settings), raw, settings)
     started = reportable(scored, settings.house_name).where(F.isnotnull("start_date"))
@@ -140,9 +141,10 @@ def top_loss_reasons(spark: SparkSession, data_dir: str, places: int = 3) -> Dat
 
 
 def rolling_conversion_rates(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Per tier and day, the 7-day interview and 14-day chosen rates over the last 28 days."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     deals = reportable(stored_facts(raw, settings), settings.house_name)
     interviews = first_interviews(interview_times(raw, deals, settings))

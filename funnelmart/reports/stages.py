@@ -12,7 +12,7 @@ from funnelmart.operators.quantiles import percentile_rank, upper_middle_rank, v
 from funnelmart.plans.lifecycle import STAGE_HISTORY, stored_facts
 from funnelmart.plans.opportunities import labelled_opportunities, reportable
 from funnelmart.plans.scoring import with_scores
-from funnelmart.rules import CLOSED_STAGES, DEFAULTS, FAILED_STAGES, WON_STAGES, Settings
+from funnelmart.rules import CLOSED_STAGES, FAILED_STAGES, WON_STAGES, Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
@@ -78,9 +78,10 @@ def stage_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_value_forecast(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Expected starts and value from open opportunities, by tier and planned closing month."""
+    settings = settings or Settings()
     raw = RawTables(spark, data_dir)
     deals = stored_facts(raw, settings)
     open_deals = (

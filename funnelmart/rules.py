@@ -1,8 +1,9 @@
 """Business vocabulary and scoring rules, as data."""
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 # Table and column names as the matching system writes them to its change log.
@@ -146,24 +147,30 @@ VALUE_GRID = {
 }
 
 
+AS_OF_VARIABLE = "FUNNELMART_AS_OF"
+
+
+def run_time() -> datetime:
+    """The current UTC time, unless a scheduler has pinned another in ``FUNNELMART_AS_OF``."""
+    pinned = os.environ.get(AS_OF_VARIABLE)
+    return datetime.fromisoformat(pinned) if pinned else datetime.now(UTC).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class Settings:
     """The parameters of a run.
 
     Attributes:
         as_of: The run time in UTC. Open engagements are measured up to it and audit columns carry
-            it. It is never read from the clock, so that any run can be reproduced.
+            it. By default it is read once, when the settings are made, and holds for the whole run.
         house_name: The operating company's own name; its jobs and accounts are not client work.
         actor: Who the audit columns name as the writer.
         maturity_rules: Thresholds for an established account, in order of precedence.
         value_grid: Value scores by (location, account tier).
     """
 
-    as_of: datetime = datetime(2025, 1, 1)
+    as_of: datetime = field(default_factory=run_time)
     house_name: str = "Ourfirm"
     actor: str = "etl"
     maturity_rules: tuple[MaturityRule, ...] = MATURITY_RULES
     value_grid: Mapping[tuple[str, str], GridCell] = field(default_factory=VALUE_GRID.copy)
-
-
-DEFAULTS = Settings()

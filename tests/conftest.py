@@ -9,8 +9,17 @@ from pyspark.sql import SparkSession
 
 from funnelmart import build_session
 from funnelmart.operators.ordering import HOT_KEY_ROWS_SETTING
+from funnelmart.rules import AS_OF_VARIABLE
 from tests.dirty_tables import dirty_tables
-from tests.support import write_tables
+from tests.support import SETTINGS, write_tables
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pinned_run_time() -> Iterator[None]:
+    """Makes queries that are given no settings run at the time of ``SETTINGS``."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, SETTINGS.as_of.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")

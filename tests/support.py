@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from funnelmart.rules import Settings
 from funnelmart.sources.schemas import SCHEMAS
 
+# The run time that the plain SQL statements are written for.
+SETTINGS = Settings(as_of=datetime(2025, 1, 1))
+
 # What a row is assumed to hold unless a test says otherwise. All other columns are null.
 _DEFAULTS = {
     "job_changes": {"changed_table": "ms2_job_match", "changed_column": "jobMatchStatusId"},

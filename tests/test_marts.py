@@ -22,11 +22,10 @@ from funnelmart.plain_sql import statement
 from funnelmart.plans.pair_funnel import FUNNEL_COLUMNS, FUNNEL_KEY
 from funnelmart.quality.quarantine import CLEAN_TABLE, QUARANTINE_TABLE, quarantine_opportunities
 from funnelmart.quality.validation import IdError
-from funnelmart.rules import DEFAULTS
 from tests.dirty_tables import dirty_tables
-from tests.support import assert_equals_sql, assert_same_rows, at, rows_of, run_sql
+from tests.support import SETTINGS, assert_equals_sql, assert_same_rows, at, rows_of, run_sql
 
-LATER = replace(DEFAULTS, as_of=datetime(2025, 2, 1))
+LATER = replace(SETTINGS, as_of=datetime(2025, 2, 1))
 
 
 def later_sql(name):
@@ -46,14 +45,14 @@ def stop(*args, **kwargs):
 
 
 def test_a_refresh_is_settled_and_outlives_a_failed_one(spark, dirty_dir, tables, output_dir):
-    refresh(RawTables(spark, dirty_dir), Warehouse(spark, output_dir), DEFAULTS)
+    refresh(RawTables(spark, dirty_dir), Warehouse(spark, output_dir), SETTINGS)
 
     # This snapshot fails only at the second table, when the first is already written.
     broken = tables(
         accounts=[{"id": "A"}], opportunities=[{"id": "O", "vertical_eng_leader__c": "x"}]
     )
     with pytest.raises(SparkRuntimeException, match="not an integer"):
-        refresh(RawTables(spark, broken), Warehouse(spark, output_dir), DEFAULTS)
+        refresh(RawTables(spark, broken), Warehouse(spark, output_dir), SETTINGS)
 
     stored = Warehouse(spark, output_dir)
     pairs, sales = stored.read(FUNNEL_TABLE), stored.read(VALUE_TABLE)
@@ -68,7 +67,7 @@ def test_a_refresh_is_settled_and_outlives_a_failed_one(spark, dirty_dir, tables
 def test_bad_ids_stop_a_refresh_before_it_writes(spark, tables, tmp_path):
     snapshot = tables(jobs=[{"id": 7}, {"id": 7}], accounts=[{"id": None}], staff_users=[{"id": 7}])
     with pytest.raises(IdError, match="^table accounts has 1 .*; table jobs has 1 .* such as 7$"):
-        refresh(RawTables(spark, snapshot), Warehouse(spark, str(tmp_path / "out")), DEFAULTS)
+        refresh(RawTables(spark, snapshot), Warehouse(spark, str(tmp_path / "out")), SETTINGS)
     assert not (tmp_path / "out").exists()
 
 
@@ -119,7 +118,7 @@ def test_a_funnel_merge_equals_a_rebuild_and_stamps_only_what_changed(
     whole_dir = tables(**{**earlier, **{n: earlier.get(n, []) + rows for n, rows in load.items()}})
     first, whole = RawTables(spark, tables(**earlier)), RawTables(spark, whole_dir)
     arrivals = RawTables(spark, tables(**load))
-    before = rows_of(merge_pair_funnel(Warehouse(spark, output_dir), first, first, DEFAULTS))
+    before = rows_of(merge_pair_funnel(Warehouse(spark, output_dir), first, first, SETTINGS))
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Warehouse, "commit", stop)
@@ -129,7 +128,7 @@ def test_a_funnel_merge_equals_a_rebuild_and_stamps_only_what_changed(
     merged = merge_pair_funnel(Warehouse(spark, output_dir), whole, arrivals, LATER)
     rebuilt = run_sql(whole_dir, later_sql("pair_funnel_mart"))
     assert rows_of(merged, *FUNNEL_COLUMNS) == rows_of(rebuilt, *FUNNEL_COLUMNS)
-    old, new = DEFAULTS.as_of, LATER.as_of
+    old, new = SETTINGS.as_of, LATER.as_of
     assert rows_of(merged, *FUNNEL_KEY, "bq_created_dt", "bq_updated_dt") == [
         (1, None, None, new, new),
         (1, 1, None, old, old),
@@ -185,7 +184,7 @@ def test_a_sales_merge_reports_effects_on_the_same_account_and_job(spark, tables
     opportunity_value_mart(spark, before_dir, output_dir)
     versions = RawTables(spark, before_dir), RawTables(spark, after_dir)
 
-    feed = merge_opportunity_value(Warehouse(spark, output_dir), *versions, DEFAULTS)
+    feed = merge_opportunity_value(Warehouse(spark, output_dir), *versions, SETTINGS)
     assert rows_of(feed, "opportunityid", "change_type", "new_lost_date") == [
         ("deleted", "delete", None),
         ("lost", "update", at("04-01")),
@@ -193,7 +192,7 @@ def test_a_sales_merge_reports_effects_on_the_same_account_and_job(spark, tables
         ("same account", "update", None),
         ("same job", "update", None),
     ]
-    assert merge_opportunity_value(Warehouse(spark, output_dir), *versions, DEFAULTS).isEmpty()
+    assert merge_opportunity_value(Warehouse(spark, output_dir), *versions, SETTINGS).isEmpty()
     stored = Warehouse(spark, output_dir)
     assert_equals_sql(stored.read(VALUE_TABLE), after_dir, statement("opportunity_value_mart"))
     assert stored.read(FEED_TABLE).count() == 5

@@ -18,8 +18,8 @@ from funnelmart.models.loss_reasons import classify_loss_reason
 from funnelmart.models.training import load_model
 from funnelmart.plain_sql import statement
 from funnelmart.plans.opportunities import labelled_opportunities
-from funnelmart.rules import DEFAULTS, VALUE_GRID, GridCell, MaturityRule
-from tests.support import assert_equals_sql, at, by_key, frame, rows_of, run_sql
+from funnelmart.rules import VALUE_GRID, GridCell, MaturityRule
+from tests.support import SETTINGS, assert_equals_sql, at, by_key, frame, rows_of, run_sql
 
 SUPERVISED = {
     predict_interview: "interview_examples",
@@ -216,7 +216,7 @@ def test_realised_margin_covers_the_year_after_creation(spark, tables):
             for stage in ("Interviewing", "Paying Customer")
         ],
     )
-    margins = value_grid.realised_margins(RawTables(spark, snapshot), DEFAULTS)
+    margins = value_grid.realised_margins(RawTables(spark, snapshot), SETTINGS)
     assert dict(rows_of(margins, "opportunityid", "margin")) == {
         "one week": 400,
         "unpriced": 400,
@@ -227,7 +227,7 @@ def test_realised_margin_covers_the_year_after_creation(spark, tables):
 
 def test_a_refit_finds_a_planted_threshold_and_leaves_empty_cells_alone(spark):
     planted, empty = ("4.Others", "2.Gold"), ("4.Others", "3.Silver")
-    settings = replace(DEFAULTS, value_grid={planted: GridCell(2, 2), empty: GridCell(7, 9)})
+    settings = replace(SETTINGS, value_grid={planted: GridCell(2, 2), empty: GridCell(7, 9)})
     rows = [(*planted, n % 6, (300.0 if n % 6 >= 3 else 100.0) + n % 5 - 2) for n in range(3_000)]
     schema = "region_filled string, account_tier string, active_engagements long, margin double"
     fitted = value_grid.fit_grid(frame(spark, schema, [*rows, (None, "2.Gold", 0, 1e9)]), settings)

@@ -16,8 +16,7 @@ from funnelmart.plans.matches import preferred_match
 from funnelmart.plans.opportunities import opportunity_labels
 from funnelmart.plans.pair_funnel import build_pair_funnel
 from funnelmart.reports.matching import match_status_periods
-from funnelmart.rules import DEFAULTS
-from tests.support import executed_plan
+from tests.support import SETTINGS, executed_plan
 
 ROWS = 60_000
 
@@ -94,6 +93,6 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir, configure):
 
 
 def test_the_funnel_reads_the_log_twice_and_shuffles_its_rows_once(spark, sample_dir, as_if_large):
-    plan = executed_plan(build_pair_funnel(RawTables(spark, sample_dir), DEFAULTS))
+    plan = executed_plan(build_pair_funnel(RawTables(spark, sample_dir), SETTINGS))
     assert len(re.findall(r"FileScan parquet \[table_id#", plan)) == 2
     assert "Exchange" not in plan.split("SortAggregate")[0]
