@@ -8,10 +8,3 @@ Nothing else in the library depends on this package. Its operators share these c
   longest single text, not the size of its partition.
 - Repeated rows each get a result, and an empty table gives an empty result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it needn't be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
