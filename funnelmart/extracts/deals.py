@@ -15,6 +15,7 @@ from funnelmart.plans.scoring import client_category, job_attributes, with_staff
 from funnelmart.quality.audits import latest_stages
 from funnelmart.rules import LOST_STAGE, REGION_LABELS, Settings
 from funnelmart.sources.raw import RawTables
+from funnelmart.sources.scratch import materialize
 
 _ID = "opportunityid"
 
@@ -97,11 +98,13 @@ def earliest_possible_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def developer_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many engagements each opportunity's developer was already on when it was created."""
-    deals = dated_opportunities(RawTables(spark, data_dir), Detail.LINKS)
-    counted = count_open_at(
-        deals, "dev_id", "opportunity_created_date", "start_date", "end_date", "engagements"
-    )
+    """How many engagements each opportunity's developer was already on when it was created.
+
+    The opportunity's own engagement counts too, if its start was dated back to before that.
+    """
+    sweep = ("dev_id", "opportunity_created_date", "start_date", "end_date")
+    deals = dated_opportunities(RawTables(spark, data_dir), Detail.LINKS).select(_ID, *sweep)
+    counted = count_open_at(materialize(deals), *sweep, "engagements")
     return counted.select(_ID, "dev_id", "engagements")
 
 

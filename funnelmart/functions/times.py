@@ -29,9 +29,19 @@ def instant(moment: datetime) -> Column:
     return F.lit(naive_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def to_micros(time: ColumnOrName) -> Column:
+    """The microseconds since 1970."""
+    return time_slice(time, MICROSECOND)
+
+
+def from_micros(micros: ColumnOrName) -> Column:
+    """The time that lies so many microseconds after the start of 1970."""
+    return instant(_EPOCH) + F.lit(MICROSECOND) * as_column(micros)
+
+
 def utc_time(zoned: ColumnOrName) -> Column:
     """A zoned ``timestamp`` column as the ``timestamp_ntz`` that a UTC clock shows."""
-    return instant(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(zoned)
+    return from_micros(F.unix_micros(zoned))
 
 
 def last_day_before(moment: datetime) -> date:

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.functions.logic import all_set
-from funnelmart.functions.times import time_slice
 from funnelmart.operators.joins import lookup, stack
-from funnelmart.operators.ordering import Ordering, SlicedOrdering, in_key_order
+from funnelmart.operators.ordering import HotKeys, Ordering, in_key_order
+from funnelmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,12 @@ def transitions(history: DataFrame, key: str, time: str, state: str) -> DataFram
 
 
 def milestones(
-    history: DataFrame, key: str, time: str, state: str, wanted: Mapping[str, Milestone]
+    history: DataFrame,
+    key: str,
+    time: str,
+    state: str,
+    wanted: Mapping[str, Milestone],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per entity with a struct (``reached``, ``time``) for each wanted milestone.
 
@@ -65,7 +70,7 @@ def milestones(
 
     rows = history.select(key, time, state)
     if any(milestone.moved_into for milestone in wanted.values()):
-        rows = in_key_order(rows, [key], [time, state], with_previous)
+        rows = in_key_order(rows, [key], [time, state], with_previous, hot)
     hits = rows.withColumns({name: is_hit(milestone) for name, milestone in wanted.items()})
     return hits.groupBy(key).agg(*map(found, wanted))
 
@@ -122,12 +127,15 @@ def latest_as_of(
     """
     point = [*keys, time]
     payload = F.struct(time, *(column for column in history.columns if column not in point))
-    timeline = (
+    timeline = materialize(
         stack(history.select(*point, payload.alias(name)), probes.select(*point))
         .where(all_set(*point))
         .groupBy(*point)
         .agg(F.max(name).alias(name), F.bool_or(F.isnull(name)).alias("_probed"))
     )
-    ordering = SlicedOrdering(keys, [time], time_slice(time))
-    answers = ordering.running(timeline, **{name: (F.max, name)}).where("_probed").drop("_probed")
-    return lookup(probes, answers, point)
+
+    def answers(points: DataFrame, ordering: Ordering) -> DataFrame:
+        carried = ordering.running(points, **{name: (F.max, name)})
+        return carried.where("_probed").select(*point, name)
+
+    return lookup(probes, in_key_order(timeline, keys, [time], answers), point)

@@ -1,19 +1,18 @@
 """Counting and merging time intervals by sweeping along their end points.
 
 Comparing a key's intervals with each other takes quadratic time. These operators instead add up
-the starts and ends at every instant and keep running totals, in slices of time. A null end means
-that the interval never ends.
+the starts and ends at every instant and keep running totals. A null end means that the interval
+never ends.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmart.functions.logic import all_set, flag
-from funnelmart.functions.times import time_slice
+from funnelmart.functions.logic import all_of, all_set, flag
 from funnelmart.operators.joins import lookup
-from funnelmart.operators.ordering import SlicedOrdering
+from funnelmart.operators.ordering import HotKeys, Ordering, find_hot_keys, in_key_order
 
 
 def runs_forward(start: str, end: str) -> Column:
@@ -21,52 +20,54 @@ def runs_forward(start: str, end: str) -> Column:
     return F.isnotnull(start) & (F.isnull(end) | (F.col(end) >= F.col(start)))
 
 
-def _event(time: Column, starts: int = 0, ends: int = 0) -> Column:
-    return F.struct(time.alias("_at"), F.lit(starts).alias("_starts"), F.lit(ends).alias("_ends"))
-
-
-def _tally(rows: DataFrame, keys: Sequence[str], *events: Column) -> DataFrame:
+def _end_points(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """One row per key and point ``_at``, with the ``_starts`` and ``_ends`` that fall on it."""
+    is_start = F.col("_side") == 0
     return (
-        rows.select(*keys, F.inline(F.array(*events)))
+        intervals.select(*keys, F.posexplode(F.array(start, end)).alias("_side", "_at"))
         .where(F.isnotnull("_at"))
         .groupBy(*keys, "_at")
-        .agg(F.sum("_starts").alias("_starts"), F.sum("_ends").alias("_ends"))
+        .agg(F.count_if(is_start).alias("_starts"), F.count_if(~is_start).alias("_ends"))
     )
 
 
-def _end_points(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    return _tally(intervals, keys, _event(F.col(start), starts=1), _event(F.col(end), ends=1))
-
-
-def _sweep(key: str, *ties: str) -> SlicedOrdering:
-    return SlicedOrdering([key], ["_at", *ties], time_slice("_at"))
-
-
 def count_open_at(
-    rows: DataFrame, key: str, time: str, start: str, end: str, name: str
+    rows: DataFrame,
+    key: str,
+    time: str,
+    start: str,
+    end: str,
+    name: str,
+    least: Mapping[str, str] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add how many intervals of the row's key began before its ``time`` and had not ended by it.
 
     Each row may carry an interval of its own. One that ends exactly at ``time`` counts; one that
-    ends before it starts never does. The count is 0 for a null key or time.
+    ends before it starts never does. The count is 0 for a null key or time. Rows and end points
+    share one timeline, so this is a single shuffle with no join.
+
+    ``least`` asks for a column's minimum per key from the same sweep, as {new name: column}; it is
+    null for a null key. For ``hot``, see ``in_key_order``.
     """
-    valid = runs_forward(start, end)
-    points = _tally(
-        rows.where(F.isnotnull(key)),
-        [key],
-        _event(F.col(time)),
-        _event(F.when(valid, F.col(start)), starts=1),
-        _event(F.when(valid, F.col(end)), ends=1),
+    least, valid = least or {}, F.isnotnull(key) & runs_forward(start, end)
+    # In this order at equal times. Values for ``least`` have no time, so they come before all else.
+    is_value, is_row, is_start, is_end = (F.col("_kind") == kind for kind in range(4))
+    times = F.array(F.lit(None), time, F.when(valid, F.col(start)), F.when(valid, F.col(end)))
+    values = {new: F.when(is_value & F.isnotnull(key), F.col(old)) for new, old in least.items()}
+    own = {column: F.when(is_row, F.col(column)) for column in rows.columns if column != key}
+    change = F.when(is_start, 1).when(is_end, -1).otherwise(0)
+    timeline = (
+        rows.select("*", F.posexplode(times).alias("_kind", "_at"))
+        .withColumns({**own, **values, name: change})
+        .where(is_row | ~all_of(map(F.isnull, ["_at", *least])))
     )
-    change = F.col("_starts") - F.col("_ends")
-    counts = (
-        _sweep(key)
-        .running(points, _open=(F.sum, change))
-        .select(key, F.col("_at").alias(time), (F.col("_open") - change).alias(name))
-        .where(F.col(name) > 0)
-    )
-    return lookup(rows, counts, [key, time]).fillna({name: 0})
+
+    def sweep(events: DataFrame, ordering: Ordering) -> DataFrame:
+        totals = {name: (F.sum, name), **{new: (F.min, new) for new in least}}
+        return ordering.running(events, **totals).where(is_row).select(*rows.columns, *totals)
+
+    return in_key_order(timeline, [key], ["_at", "_kind"], sweep, hot)
 
 
 def merge_spells(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -88,13 +89,17 @@ def merge_spells(intervals: DataFrame, key: str, start: str, end: str) -> DataFr
         .groupBy(key, "_at", "_is_end")
         .agg(F.sum(F.when(F.col("_is_end"), -1).otherwise(1)).alias("_change"))
     )
-    sweep = _sweep(key, "_is_end")
     opens, closes = F.col("_open") == F.col("_change"), F.col("_open") == 0
-    labelled = sweep.running(
-        sweep.running(points, _open=(F.sum, "_change")),
-        spell_start=(F.max, F.when(opens, at)),
-        _last_close=(F.max, F.when(closes, at)),
-    )
+
+    def label(some: DataFrame, ordering: Ordering) -> DataFrame:
+        return ordering.running(
+            ordering.running(some, _open=(F.sum, "_change")),
+            spell_start=(F.max, F.when(opens, at)),
+            _last_close=(F.max, F.when(closes, at)),
+        ).select(*points.columns, "_open", "spell_start", "_last_close")
+
+    hot = find_hot_keys(intervals, [key])
+    labelled = in_key_order(points, [key], ["_at", "_is_end"], label, hot)
     return labelled.groupBy(key, "spell_start").agg(
         F.max(F.when(closes, at)).alias("spell_end"),
         F.sum(F.greatest("_change", F.lit(0))).alias("intervals"),
@@ -110,15 +115,17 @@ def count_overlaps(intervals: DataFrame, key: str, start: str, end: str) -> Data
     An interval overlaps all that start before it ends, except those that ended by its start.
     """
     lasting = intervals.where(all_set(key, start) & (F.isnull(end) | (F.col(end) > F.col(start))))
-    sweep = _sweep(key)
-    points = sweep.running(
-        _end_points(lasting, [key], start, end),
-        _started=(F.sum, "_starts"),
-        _ended=(F.sum, "_ends"),
-    )
+
+    def sweep(some: DataFrame, ordering: Ordering) -> DataFrame:
+        totals = ordering.running(some, _started=(F.sum, "_starts"), _ended=(F.sum, "_ends"))
+        linked = ordering.neighbours(totals, following={"_next": "_at"})
+        return linked.select(key, "_at", "_starts", "_started", "_ended", "_next")
+
+    hot = find_hot_keys(lasting, [key])
+    points = in_key_order(_end_points(lasting, [key], start, end), [key], ["_at"], sweep, hot)
     # If an interval starts alone, the next point on the timeline is where its first overlap begins.
     crowded = F.col("_started") - F.col("_ended") > 1
-    at_start = sweep.neighbours(points, following={"_next": "_at"}).select(
+    at_start = points.select(
         key,
         F.col("_at").alias(start),
         "_ended",

@@ -1,82 +1,73 @@
 """The chance that an absorbing Markov chain ends in a win."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Sequence
+from heapq import heappop, heappush
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.operators.joins import lookup
 from funnelmart.sources.scratch import materialize
 
-# A chain up to this size is solved in one task, on a matrix of at most 32 MB.
-MAX_DIRECT_STATES = 2_000
 
-_TOLERANCE = 1e-13
-_ITERATIONS_PER_CHECK = 4
+def _solve(moves: Iterable[tuple[Hashable, Hashable, float]], wins: Sequence[str]) -> dict:
+    """The winning chance of each state that has moves, by eliminating states one at a time.
 
+    Whatever led to a state is passed on to where that state leads, and its loops fall away. Taking
+    the least connected state first keeps the work near the number of moves where most states are
+    rare. Nothing is ever subtracted, so rare exits lose no precision (Grassmann and others, 1985).
+    """
+    onward, sources = defaultdict(dict), defaultdict(set)
+    for state, target, count in moves:
+        onward[state][target] = count
+        sources[target].add(state)
 
-def win_probabilities(
-    counts: DataFrame,
-    wins: Sequence[str],
-    losses: Sequence[str],
-    max_direct_states: int = MAX_DIRECT_STATES,
-) -> DataFrame:
-    """For each ``chain`` and ``state``, its ``moves`` and its ``chance`` to win before losing.
+    def work(state: Hashable) -> int:
+        return len(sources[state]) * len(onward[state])
 
-    ``counts`` has the ``count`` of visits per ``chain``, ``state`` and ``next_state``, which is
-    null for visits that weren't left. A state that can't reach a win gets exactly 0. Small chains
-    are solved as linear systems; if any is larger, all are iterated to convergence with joins.
-    """
-    counts = materialize(counts)
-    state = F.col("state")
-    states = counts.groupBy("chain", "state").agg(
-        F.sum(F.when(F.isnotnull("next_state"), F.col("count")).otherwise(0)).alias("moves")
-    )
-    steps = counts.where(F.isnotnull("next_state") & ~state.isin(*wins, *losses))
-    steps = steps.withColumn("wins", F.col("next_state").isin(*wins))
-    too_large = states.groupBy("chain").count().where(F.col("count") > max_direct_states)
-    solved = _solve_directly(steps) if too_large.isEmpty() else _iterate(steps)
-    chance = F.when(state.isin(*wins), 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))
-    return states.join(solved, ["chain", "state"], "left").withColumn("chance", chance)
+    waiting, eliminated = sorted((work(state), state) for state in onward), {}
+    while waiting:
+        expected, state = heappop(waiting)
+        if work(state) > expected:
+            heappush(waiting, (work(state), state))
+            continue
+        exits = {target: weight for target, weight in onward.pop(state).items() if target != state}
+        total = sum(exits.values()) or 1
+        shares = eliminated[state] = {target: weight / total for target, weight in exits.items()}
+        for target in shares:
+            sources[target].discard(state)
+        for source in sources.pop(state) - {state}:
+            weight = onward[source].pop(state)
+            for target, share in shares.items():
+                onward[source][target] = onward[source].get(target, 0) + weight * share
+                sources[target].add(source)
 
+    chances = dict.fromkeys(wins, 1.0)
+    for state, shares in reversed(eliminated.items()):
+        chances[state] = sum(share * chances.get(target, 0.0) for target, share in shares.items())
+    return {state: min(float(chances[state]), 1.0) for state in eliminated}
 
-def _solve_directly(steps: DataFrame) -> DataFrame:
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        origins, states = pd.factorize(chain["state"])
-        targets = states.get_indexer(chain["next_state"])
-        shares = (chain["count"] / chain.groupby("state")["count"].transform("sum")).to_numpy()
-        direct = np.bincount(origins, shares * chain["wins"].to_numpy(), len(states))
-        onward = np.zeros((len(states), len(states)))
-        onward[origins[targets >= 0], targets[targets >= 0]] = shares[targets >= 0]
 
-        # Leaving out the states that can't reach a win makes the system solvable.
-        hopeful = frontier = direct > 0
-        while frontier.any():
-            frontier = onward[:, frontier].any(axis=1) & ~hopeful
-            hopeful = hopeful | frontier
-        system = np.eye(hopeful.sum()) - onward[np.ix_(hopeful, hopeful)]
-        chances = np.linalg.solve(system, direct[hopeful]).clip(0, 1)
-        name = chain["chain"].iloc[0]
-        return pd.DataFrame({"chain": name, "state": states[hopeful], "chance": chances})
+def win_probabilities(counts: DataFrame, wins: Sequence[str], losses: Sequence[str]) -> DataFrame:
+    """For each chain and ``state``, its ``moves`` and its ``chance`` to win before losing.
 
-    schema = steps.select("chain", "state", F.lit(None).cast("double").alias("chance")).schema
-    return steps.groupBy("chain").applyInPandas(solve, schema)
+    ``counts`` has the ``count`` of visits per ``state`` and ``next_state``, which is null for
+    visits that weren't left. Its other columns name the chain. Each chain's counts are solved
+    exactly, in a task of their own. A state that can't reach a win gets exactly 0.
+    """
+    chain = [name for name in counts.columns if name not in ("state", "next_state", "count")]
+    counts, state = materialize(counts), F.col("state")
+    states = counts.groupBy(*chain, "state").agg(
+        F.sum(F.when(F.isnotnull("next_state"), F.col("count")).otherwise(0)).alias("moves")
+    )
 
+    def solve(names: tuple, steps: pd.DataFrame) -> pd.DataFrame:
+        moves = sorted(zip(steps["state"], steps["next_state"], steps["count"]))
+        return pd.DataFrame([(*names, *solved) for solved in _solve(moves, wins).items()])
 
-def _iterate(steps: DataFrame) -> DataFrame:
-    """Value iteration from zero, which rises to the least solution."""
-    payoff = F.when(F.col("wins"), 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))
-    mean_payoff = (F.sum(F.col("count") * payoff) / F.sum("count")).alias("chance")
-    chances = steps.select("chain", "state", F.lit(0.0).alias("chance")).distinct()
-    while True:
-        before = chances.withColumnRenamed("chance", "before")
-        for _ in range(_ITERATIONS_PER_CHECK):
-            ahead = chances.withColumnRenamed("state", "next_state")
-            known = lookup(steps, ahead, ["chain", "next_state"])
-            chances = known.groupBy("chain", "state").agg(mean_payoff)
-        chances = materialize(chances)
-        rise = F.col("chance") - F.col("before")
-        if chances.join(before, ["chain", "state"]).where(rise > _TOLERANCE).isEmpty():
-            return chances
+    steps = counts.where(F.isnotnull("next_state") & ~state.isin(*wins, *losses))
+    schema = steps.select(*chain, "state", F.lit(None).cast("double").alias("chance")).schema
+    solved = steps.groupBy(*chain).applyInPandas(solve, schema)
+    chance = F.when(state.isin(*wins), 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))
+    return states.join(solved, [*chain, "state"], "left").withColumn("chance", chance)

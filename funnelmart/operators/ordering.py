@@ -127,8 +127,23 @@ class SlicedOrdering(Ordering):
         )
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys too large for one task, or None if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of those values of ``columns`` that have too many rows for one task."""
+
+    columns: Sequence[str]
+    hashes: Sequence[int]
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def test(self) -> Column:
+        """Whether a row has one of them."""
+        return F.xxhash64(*self.columns).isin(list(self.hashes))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys of ``rows`` that are too large for one task.
 
     Key sizes are estimated in one pass over the key columns; the estimate only chooses between two
     exact methods. At most one key per shuffle partition is listed, largest first. Any further key
@@ -137,17 +152,16 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     conf = rows.sparkSession.conf
     limit = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    key_hash = F.xxhash64(*keys)
     hot = (
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
         .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
         .take(int(conf.get("spark.sql.shuffle.partitions")))
     )
-    return key_hash.isin([row.key_hash for row in hot]) if hot else None
+    return HotKeys(keys, [row.key_hash for row in hot])
 
 
 def in_key_order(
@@ -155,36 +169,36 @@ def in_key_order(
     keys: Sequence[str],
     order: Sequence[str],
     step: Callable[[DataFrame, Ordering], DataFrame],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Apply ``step`` to the rows, handing it the ordering that suits each key's size.
 
     Ordinary keys take a single shuffle, however many windows ``step`` uses. Hot keys are cut into
-    ranges of equal size, and keep only two of any identical rows. So ``step`` must treat a third
-    copy like a second, and it must select the columns that it returns. Without ``keys``, all rows
-    count as one key.
+    ranges of equal size, also where their rows tie or are identical. Either way ``step`` sees every
+    row, and it must select the columns that it returns. Without ``keys``, all rows count as one
+    key.
+
+    Finding the ``hot`` keys takes a pass over ``rows``, so give them if they are known from a
+    cheaper source. They may go by some of the key columns only.
     """
     if not keys:
         rows, keys = rows.withColumn("_all", F.lit(0)), ["_all"]
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
+    if not hot:
         return step(rows, Ordering(keys, order))
-    copy = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(2)))).alias("_copy")
-    # Range bounds differ from run to run, so they are stored before anything reads them twice.
-    hot = materialize(
-        rows.where(is_hot)
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .repartitionByRange(*keys, *order)
-        .select(*rows.columns, copy, F.spark_partition_id().alias("_range"))
-    )
-    sliced = step(hot, SlicedOrdering(keys, [*order, "_copy"], F.col("_range")))
-    return step(rows.where(~is_hot), Ordering(keys, order)).unionByName(sliced)
+    # Tie-breakers and range bounds differ from run to run, so each is stored before it is used.
+    untied = materialize(rows.where(hot.test()).withColumn("_tie", F.monotonically_increasing_id()))
+    ranged = untied.repartitionByRange(*keys, *order, "_tie")
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    sliced = step(ranged, SlicedOrdering(keys, [*order, "_tie"], F.col("_range")))
+    return step(rows.where(~hot.test()), Ordering(keys, order)).unionByName(sliced)
 
 
 def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Number each key's rows from 1, or all rows if there are no keys. ``order`` has no ties."""
+    """Number each key's rows from 1, or all rows if there are no keys. Ties fall either way."""
 
     def number(part: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.numbered(part, name).select(*rows.columns, name)

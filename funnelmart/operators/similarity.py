@@ -17,27 +17,62 @@ _MIN_CROWD = 16
 _FLOAT_MARGIN = 1e-9
 
 
-def _candidate_pairs(shareable: DataFrame, threshold: float) -> DataFrame:
-    """The owners ``small`` and ``large`` that share a member early enough to be similar.
+def _leaves_room(room: Column, both_sizes: Column, threshold: float) -> Column:
+    """Whether two sets could be similar with ``room`` members in common."""
+    return room * (1 + threshold) >= both_sizes * threshold * (1 - _FLOAT_MARGIN)
 
-    A member's ``room`` counts it and the more popular members of its set: the most that a pair can
-    have in common if this is its rarest common member.
-    """
 
-    def leaves_room(room: Column, both_sizes: Column) -> Column:
-        return room * (1 + threshold) >= both_sizes * threshold * (1 - _FLOAT_MARGIN)
+def _signatures(shareable: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """Rows by which each set meets those that it may be similar to, as the smaller or the larger.
 
+    A ``signature`` stands for the size class of the smaller set and for the rarest common members,
+    one at first. If many sets share it, the next common member is added, for as long as a similar
+    pair must have one. ``most`` is the greatest overlap that is possible under a signature.
+    """
     placed = with_position(shareable, ["owner"], ["rarity", "member"], "room")
-    placed = placed.select("member", "owner", "size", "room")
-    room, size = F.col("room"), F.col("size")
-    small = placed.where(leaves_room(room, 2 * size))
-    large = placed.where(leaves_room(room, (1 + threshold) * size))
+    placed = materialize(placed.select("owner", "size", "member", "room"))
+    size, least = F.col("size"), F.col("least")
+    smallest = F.greatest(F.ceil(size * threshold * (1 - _FLOAT_MARGIN)), F.lit(min_size))
+    classes = F.sequence(F.length(F.bin(smallest)) - 1, F.length(F.bin(size)) - 1)
+    possible = _leaves_room(F.col("most"), size + F.greatest(least, size * threshold), threshold)
+    as_smaller = (size < 2 * F.col("class")) & _leaves_room(F.col("most"), 2 * size, threshold)
+    rows = (
+        placed.withColumn("class", F.explode(classes))
+        .withColumn("class", F.pow(F.lit(2), "class").cast("long"))
+        .withColumns({"least": F.greatest("class", F.lit(min_size)), "signature": F.col("class")})
+    )
+    later = placed.select("owner", "member", F.col("room").alias("later_room"))
+
+    settled = []
+    while True:
+        # A member's room counts it and the more popular members of its set.
+        rows = rows.withColumn("most", F.col("room") + len(settled)).where(possible)
+        rows = rows.withColumn("signature", F.xxhash64("signature", "member")).drop("member")
+        rows = materialize(rows.withColumn("as_smaller", as_smaller))
+        needs_more = ~_leaves_room(F.lit(len(settled) + 1), 2 * least, threshold)
+        crowds = rows.where(F.col("as_smaller") & needs_more).groupBy("signature", "class").count()
+        # Adding a member makes about as many rows as a set has members, which must pay off.
+        worthwhile = F.col("count") > _MIN_CROWD + F.col("class")
+        crowded = materialize(crowds.where(worthwhile).select("signature"))
+        if crowded.isEmpty():
+            return stack(*settled, rows)
+        settled.append(lacking_keys(rows, crowded))
+        rows = having_keys(rows, crowded).join(later, "owner").where("later_room < room")
+        rows = rows.drop("room").withColumnRenamed("later_room", "room")
+
+
+def _candidate_pairs(shareable: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """The owners ``small`` and ``large`` whose common signature leaves room to be similar."""
+    rows = _signatures(shareable, threshold, min_size)
+    columns = ("signature", "owner", "size", "most")
+    small = rows.where("as_smaller").select(*columns)
+    large = rows.select(*columns).toDF("signature", "large", "large_size", "large_most")
     both_sizes = F.col("small_size") + F.col("large_size")
     return (
-        small.toDF("member", "small", "small_size", "small_room")
-        .join(large.toDF("member", "large", "large_size", "large_room"), "member")
+        small.toDF("signature", "small", "small_size", "small_most")
+        .join(large, "signature")
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
-        .where(leaves_room(F.least("small_room", "large_room"), both_sizes))
+        .where(_leaves_room(F.least("small_most", "large_most"), both_sizes, threshold))
         .select("small", "large", both_sizes.alias("both_sizes"))
         .distinct()
     )
@@ -50,8 +85,9 @@ def similar_sets(
 
     Returns ``owner_a`` < ``owner_b``, ``shared`` and ``similarity``. With every set sorted rarest
     member first, a similar pair must have its first common member early enough in both to leave
-    room for the rest (prefix and positional filtering; Xiao and others, 2008). Popular members sort
-    last, so they make no candidates. Sets stay in rows, and may be of any size.
+    room for the rest (prefix and positional filtering; Xiao and others, 2008). Where even that
+    member is in many sets, the second and later ones must agree too. No pair is missed. Sets stay
+    in rows, and may be of any size.
     """
     rows = materialize(members.select(owner, member).distinct().toDF("owner", "member"))
     sizes = rows.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
@@ -62,7 +98,7 @@ def similar_sets(
     )
     shared = F.col("count")
     return (
-        _candidate_pairs(shareable, threshold)
+        _candidate_pairs(shareable, threshold, min_size)
         .join(shareable.select(F.col("owner").alias("small"), "member"), "small")
         .join(shareable.select(F.col("owner").alias("large"), "member"), ["large", "member"])
         .groupBy("small", "large", "both_sizes")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelmart.functions.logic import all_of, first_case
 from funnelmart.functions.times import month_start
 from funnelmart.operators.intervals import count_open_at
-from funnelmart.operators.joins import lookup, padded
+from funnelmart.operators.joins import lookup
 from funnelmart.plans.lifecycle import dated_opportunities
 from funnelmart.plans.opportunities import with_account
 from funnelmart.rules import MaturityRule, Settings
@@ -23,10 +23,10 @@ def account_firsts(deals: DataFrame) -> DataFrame:
     )
 
 
-def with_cohort(deals: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Add ``creation_month``, and ``client_type``: existing from the day after the first trial."""
+def with_cohort(deals: DataFrame) -> DataFrame:
+    """Add ``creation_month`` and ``client_type``, which is new through ``account_first_trial``."""
     after_trial = F.to_date("opportunity_created_date") > F.to_date("account_first_trial")
-    return lookup(deals, firsts, ["accountid"]).withColumns(
+    return deals.withColumns(
         {
             "client_type": F.when(after_trial, "existing").otherwise("new"),
             "creation_month": month_start("opportunity_created_date"),
@@ -34,8 +34,11 @@ def with_cohort(deals: DataFrame, firsts: DataFrame) -> DataFrame:
     )
 
 
-def with_active_engagements(deals: DataFrame) -> DataFrame:
-    """Add the number of ``active_engagements`` that the account had at each row's creation."""
+def with_account_history(deals: DataFrame, raw: RawTables) -> DataFrame:
+    """Add the ``active_engagements`` at each row's creation, and the ``account_first_trial``.
+
+    ``deals`` must hold whole accounts.
+    """
     return count_open_at(
         deals,
         key="accountid",
@@ -43,25 +46,21 @@ def with_active_engagements(deals: DataFrame) -> DataFrame:
         start="start_date",
         end="end_date",
         name="active_engagements",
+        least={"account_first_trial": "trial_date"},
+        hot=raw.hot_keys("opportunities", "accountid"),
     )
 
 
 def with_locations(deals: DataFrame, raw: RawTables) -> DataFrame:
     """Add ``region`` and ``region_filled``. An opportunity with several geography rows repeats."""
-    ids = raw.opportunities.select(F.col("id").alias("opportunityid"))
     return (
-        deals.join(padded(raw.opportunity_geo, ids), "opportunityid")
+        deals.join(raw.opportunity_geo, "opportunityid", "left")
         .withColumn("region", F.coalesce("account_region", "location_ori"))
         .withColumnRenamed("location", "region_filled")
         .drop("location_ori")
     )
 
 
-def with_account_context(deals: DataFrame, raw: RawTables) -> DataFrame:
-    """Add cohort, active engagements and locations. ``deals`` must hold whole accounts."""
-    return with_locations(with_cohort(with_active_engagements(deals), account_firsts(deals)), raw)
-
-
 def maturity_threshold(maturity_rules: Sequence[MaturityRule]) -> Column:
     """The engagements needed under the first rule for ``account_tier`` and ``region_filled``."""
 
@@ -80,7 +79,7 @@ def is_established(maturity_rules: Sequence[MaturityRule]) -> Column:
 def account_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opportunity as new or existing business, by its account's first trial."""
     deals = dated_opportunities(RawTables(spark, data_dir))
-    return with_cohort(deals, account_firsts(deals)).select(
+    return with_cohort(lookup(deals, account_firsts(deals), ["accountid"])).select(
         "opportunityid",
         "accountid",
         "account_first_trial",
@@ -92,8 +91,9 @@ def account_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_engagements_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many engagements the account had running at the instant each opportunity was created."""
-    deals = dated_opportunities(RawTables(spark, data_dir))
-    return with_active_engagements(deals).select("opportunityid", "active_engagements")
+    raw = RawTables(spark, data_dir)
+    counted = with_account_history(dated_opportunities(raw), raw)
+    return counted.select("opportunityid", "active_engagements")
 
 
 def account_maturity(
@@ -102,7 +102,7 @@ def account_maturity(
     """Each opportunity's locations, and whether its account was already established."""
     settings = settings or Settings()
     raw = RawTables(spark, data_dir)
-    counted = with_active_engagements(dated_opportunities(raw))
+    counted = with_account_history(dated_opportunities(raw), raw)
     deals = with_locations(with_account(counted, raw.accounts), raw)
     established = is_established(settings.maturity_rules).alias("is_established")
     return deals.select("opportunityid", "region", "region_filled", established)

@@ -9,6 +9,7 @@ from funnelmart import rules
 from funnelmart.functions.logic import flag, greatest_strict
 from funnelmart.functions.times import converted_within, instant, whole_days
 from funnelmart.operators.history import Milestone, milestones, transitions
+from funnelmart.operators.ordering import HotKeys
 from funnelmart.plans.opportunities import Detail, conform, with_account
 from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
@@ -48,9 +49,9 @@ _UNREPORTED = (
 )
 
 
-def find_milestones(history: DataFrame) -> DataFrame:
+def find_milestones(history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Per opportunity, each milestone's ``h_`` time and whether trial and start were reached."""
-    return milestones(history, *STAGE_HISTORY, STAGE_MILESTONES).select(
+    return milestones(history, *STAGE_HISTORY, STAGE_MILESTONES, hot).select(
         "opportunityid",
         *(F.col(f"{name}.time").alias(f"h_{name}") for name in STAGE_MILESTONES),
         F.col("trial.reached").alias("reached_trial"),
@@ -58,7 +59,7 @@ def find_milestones(history: DataFrame) -> DataFrame:
     )
 
 
-def with_dates(deals: DataFrame, history: DataFrame) -> DataFrame:
+def with_dates(deals: DataFrame, raw: RawTables) -> DataFrame:
     """Add the final lifecycle dates, and the ``end_date`` of the engagement.
 
     The history decides whether a step was reached; a hand-entered date, where there is one, says
@@ -85,7 +86,8 @@ def with_dates(deals: DataFrame, history: DataFrame) -> DataFrame:
         "lost_date": F.when(is_revived, None).when(stage != rules.COMPLETED_STAGE, closed),
     }
 
-    reached = find_milestones(history)
+    hot = raw.hot_keys("opportunity_history", "opportunityid")
+    reached = find_milestones(raw.opportunity_history, hot)
     return (
         deals.join(reached, "opportunityid", "left")
         .withColumns(beginnings)
@@ -119,7 +121,7 @@ def with_outcome_flags(deals: DataFrame, as_of: datetime) -> DataFrame:
 
 def dated_opportunities(raw: RawTables, detail: Detail = Detail.DATES) -> DataFrame:
     """Conformed opportunities with their lifecycle dates."""
-    return with_dates(conform(raw.opportunities, detail), raw.opportunity_history)
+    return with_dates(conform(raw.opportunities, detail), raw)
 
 
 def opportunity_facts(

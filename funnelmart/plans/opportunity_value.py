@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelmart.functions.text import integer_or_fail
 from funnelmart.functions.times import converted_within
 from funnelmart.operators.joins import lookup
-from funnelmart.plans.accounts import with_account_context
+from funnelmart.plans.accounts import with_account_history, with_cohort, with_locations
 from funnelmart.plans.lifecycle import opportunity_facts, stored_facts
 from funnelmart.plans.opportunities import Detail, reportable
 from funnelmart.plans.outcomes import HIRE_COLUMNS, roll_up_outcomes
@@ -128,12 +128,13 @@ def build_opportunity_value(
     if pairs is None:
         pairs = interview_times(raw, deals, settings)
     jobs = staffed_jobs(raw).join(first_interviews(pairs), "job_id", "full")
-    kept = reportable(with_account_context(deals, raw), settings.house_name)
-    scored = lookup(kept, jobs, ["job_id"]).withColumns(score_columns(settings))
-    finished = with_leader(with_interview_speed(scored), raw.staff_users)
-    # Taking only the added columns keeps names and free text out of all shuffles but the last.
-    added = finished.select("opportunityid", *(c for c in VALUE_COLUMNS if c not in deals.columns))
-    return added.join(deals, "opportunityid").select(*VALUE_COLUMNS)
+    kept = reportable(with_account_history(deals, raw), settings.house_name)
+    context = with_leader(lookup(kept, jobs, ["job_id"]), raw.staff_users)
+    # Taking only the added columns keeps links and free text out of all shuffles but the last.
+    added = context.drop(*(name for name in deals.columns if name != "opportunityid"))
+    located = with_locations(added.join(deals, "opportunityid"), raw)
+    scored = with_interview_speed(with_cohort(located)).withColumns(score_columns(settings))
+    return scored.select(*VALUE_COLUMNS)
 
 
 def opportunity_first_interview(

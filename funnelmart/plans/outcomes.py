@@ -1,12 +1,13 @@
 """Sales outcomes per job and developer, and the self-serve requests that led to them."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmart.functions.times import MICROSECOND
-from funnelmart.operators.joins import band_join, lookup, padded
+from funnelmart.functions.times import MICROSECOND, instant, to_micros, whole_days
+from funnelmart.operators.joins import band_join, padded, stack
+from funnelmart.operators.ordering import HotKeys, Ordering, in_key_order
 from funnelmart.plans.change_log import PAIR
 from funnelmart.plans.lifecycle import opportunity_facts
 from funnelmart.plans.matches import client_requests
@@ -37,14 +38,18 @@ OUTCOME_NUMBERS = {
 OUTCOME_REASONS = ("lost_reason", "aborted_reason", "aborted_reason_elaboration")
 # The part of an outcome that attribution and interview times depend on.
 HIRE_COLUMNS = (*PAIR, "account_lower", "chosen_date")
+# How long before a hire a request can have been made, and still be attributed to it.
+_LOOKBACK = timedelta(days=LOOKBACK_DAYS + 1) - MICROSECOND
 
 
 def roll_up_outcomes(deals: DataFrame) -> DataFrame:
     """One outcome per pair, from reportable opportunities or from the stored sales table.
 
     Every column is reduced on its own, so a pair with several opportunities can be both complete
-    and lost. Reasons are carried along if ``deals`` has them.
+    and lost. Reasons are carried along if ``deals`` has them, and ``running_since`` and
+    ``longest_ended`` let ``aged`` move the run time.
     """
+    running = F.isnotnull("start_date") & F.isnull(F.coalesce("complete_date", "lost_date"))
     reasons = [name for name in OUTCOME_REASONS if name in deals.columns]
     return (
         deals.withColumnRenamed("dev_id", "developer_id")
@@ -55,10 +60,18 @@ def roll_up_outcomes(deals: DataFrame) -> DataFrame:
             *(F.min(name).alias(name) for name in OUTCOME_DATES),
             *(F.max(source).alias(name) for name, source in OUTCOME_NUMBERS.items()),
             *(F.max(name).alias(name) for name in reasons),
+            F.min(F.when(running, F.col("trial_date"))).alias("running_since"),
+            F.max(F.when(~running, F.col("engagement_days"))).alias("longest_ended"),
         )
     )
 
 
+def aged(outcomes: DataFrame, as_of: datetime) -> DataFrame:
+    """Outcomes with ``engagement_days`` as of another run time."""
+    days = F.greatest("longest_ended", whole_days("running_since", instant(as_of)))
+    return outcomes.withColumn("engagement_days", days)
+
+
 def reportable_outcomes(
     raw: RawTables, settings: Settings, detail: Detail = Detail.LINKS
 ) -> DataFrame:
@@ -67,11 +80,12 @@ def reportable_outcomes(
     return roll_up_outcomes(reportable(deals, settings.house_name))
 
 
-def attribute_requests(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+def attribute_requests(outcomes: DataFrame, requests: DataFrame, *more: str) -> DataFrame:
     """Link each hire to its client's earlier requests for that developer on other jobs.
 
     A request counts if it came before the developer was chosen, by at most the lookback in whole
-    days. Returns the hire's pair with ``ssir_id``, ``ssir_date`` and the ``origin_job_id``.
+    days. Returns the hire's pair and any ``more`` of its columns, with ``ssir_id``, ``ssir_date``
+    and the ``origin_job_id``.
     """
     touches = requests.select(
         F.col("company_lower").alias("account_lower"),
@@ -86,11 +100,47 @@ def attribute_requests(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
         keys=["account_lower", "developer_id"],
         earlier_time="ssir_date",
         later_time="chosen_date",
-        span=timedelta(days=LOOKBACK_DAYS + 1) - MICROSECOND,
+        span=_LOOKBACK,
     )
     return near.where(
         (F.col("ssir_date") < F.col("chosen_date")) & (F.col("origin_job_id") != F.col("job_id"))
-    ).select(*PAIR, "ssir_id", "ssir_date", "origin_job_id")
+    ).select(*PAIR, *more, "ssir_id", "ssir_date", "origin_job_id")
+
+
+def earliest_attributed(
+    outcomes: DataFrame, requests: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """The pair, ``ssir_date`` and ``ssir_id`` of each hire's first link in ``attribute_requests``.
+
+    The other links are never made. A sweep runs backward through each client's requests for a
+    developer, and keeps the nearest one and the nearest on another job than that. One of the two
+    is the answer for a hire whose lookback begins there, whichever job the hire is on.
+    """
+    request = F.struct("ssir_date", "ssir_id", "job_id")
+    asked = requests.select(
+        F.col("company_lower").alias("account_lower"),
+        "developer_id",
+        (-to_micros("ssir_date")).alias("back"),
+        F.lit(False).alias("is_hire"),
+        F.bitwise_not("ssir_id").alias("id_back"),
+        request.alias("nearest"),
+    )
+    since = to_micros("chosen_date") - _LOOKBACK // MICROSECOND
+    hires = outcomes.select(*HIRE_COLUMNS, (-since).alias("back"), F.lit(True).alias("is_hire"))
+
+    def sweep(events: DataFrame, ordering: Ordering) -> DataFrame:
+        nearest, passed = F.col("nearest"), F.col("passed")
+        events = ordering.running(events, nearest=(F.min, nearest))
+        events = ordering.neighbours(events, {"passed": "nearest"})
+        job_changes = nearest["job_id"] != passed["job_id"]
+        events = ordering.running(events, other=(F.min, F.when(job_changes, passed)))
+        found = F.when(nearest["job_id"] != F.col("job_id"), nearest).otherwise(F.col("other"))
+        in_time = events.where(found["ssir_date"] < F.col("chosen_date"))
+        return in_time.withColumn("link", found).select(*PAIR, "link.ssir_date", "link.ssir_id")
+
+    keys = ["account_lower", "developer_id"]
+    timeline = stack(asked, hires).dropna(subset=[*keys, "back"])
+    return in_key_order(timeline, keys, ["back", "is_hire", "id_back"], sweep, hot)
 
 
 def pair_outcomes(
@@ -99,7 +149,8 @@ def pair_outcomes(
     """Reportable sales opportunities collapsed to one outcome per job and developer."""
     settings = settings or Settings()
     outcomes = reportable_outcomes(RawTables(spark, data_dir), settings, Detail.REASONS)
-    return outcomes.withColumnRenamed("developer_id", "dev_id")
+    reported = outcomes.drop("running_since", "longest_ended")
+    return reported.withColumnRenamed("developer_id", "dev_id")
 
 
 def lookback_attribution(
@@ -110,7 +161,7 @@ def lookback_attribution(
     raw = RawTables(spark, data_dir)
     outcomes = materialize(reportable_outcomes(raw, settings).select(*HIRE_COLUMNS))
     requests = client_requests(raw.interview_requests, raw.jobs, settings.house_name)
-    links = padded(attribute_requests(outcomes, requests), outcomes.select(*PAIR))
-    return lookup(links, outcomes, PAIR, "inner").select(
+    links = materialize(attribute_requests(outcomes, requests, "chosen_date"))
+    return padded(links, outcomes.select(*PAIR, "chosen_date")).select(
         "job_id", F.col("developer_id").alias("dev_id"), "chosen_date", "ssir_id", "ssir_date"
     )

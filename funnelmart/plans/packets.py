@@ -81,9 +81,9 @@ def logged_sends(changes: DataFrame) -> DataFrame:
     )
 
 
-def _sends(logged: DataFrame, headers: DataFrame) -> DataFrame:
+def sends_of_packets(logged: DataFrame, headers: DataFrame) -> DataFrame:
     """The logged sends of known packets. One without a time counts from the packet's creation."""
-    return lookup(logged, headers, PACKET, "inner").select(
+    return logged.join(headers, list(PACKET)).select(
         *PACKET,
         recode("packet_kind", _CHANNELS).alias("packet_type"),
         F.coalesce("logged_job_id", "job_id").alias("job_id"),
@@ -125,7 +125,7 @@ def first_sends(raw: RawTables) -> DataFrame:
         .agg(times.alias("times"))
         .withColumn("time_changed", F.explode("times"))
     )
-    return _sends(candidates, all_headers(raw))
+    return sends_of_packets(candidates, all_headers(raw))
 
 
 def first_packet_candidates(raw: RawTables) -> DataFrame:
@@ -138,7 +138,7 @@ def legacy_packet_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged sends of legacy shortlists, as one event per listed developer."""
     raw = RawTables(spark, data_dir)
     headers = legacy_headers(raw.legacy_packets)
-    return send_events(_sends(logged_sends(raw.job_changes), headers), headers, raw)
+    return send_events(sends_of_packets(logged_sends(raw.job_changes), headers), headers, raw)
 
 
 def interactive_packet_sends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def interactive_packet_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     headers = interactive_headers(raw.interactive_packets)
     logged = padded(logged_sends(raw.job_changes), headers.select(*PACKET))
-    return send_events(_sends(logged, headers), headers, raw)
+    return send_events(sends_of_packets(logged, headers), headers, raw)
 
 
 def first_packet_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:

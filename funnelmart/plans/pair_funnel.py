@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from funnelmart.functions.logic import flag, holds, least_strict
 from funnelmart.functions.times import instant
 from funnelmart.operators.dedup import first_of_each, packed
-from funnelmart.operators.joins import fan_out
-from funnelmart.operators.ordering import hot_key_test
+from funnelmart.operators.joins import fan_out, stack
+from funnelmart.operators.ordering import find_hot_keys
 from funnelmart.plans.change_log import PAIR, interviews_and_rejections
 from funnelmart.plans.matches import (
     client_requests,
@@ -24,6 +24,7 @@ from funnelmart.plans.outcomes import (
     OUTCOME_NUMBERS,
     OUTCOME_REASONS,
     attribute_requests,
+    earliest_attributed,
     reportable_outcomes,
 )
 from funnelmart.plans.packets import first_packet_candidates
@@ -122,12 +123,14 @@ def assemble_spine(
     """
     raw.open(*_MATCHING_INPUTS)
     requests = client_requests(raw.interview_requests, raw.jobs, house_name)
-    links = attribute_requests(outcomes, requests).select(*PAIR, "ssir_date", "ssir_id")
     if not every_request:
-        return _gather(raw, outcomes, requests, link=links)
+        developers = (rows.select("developer_id") for rows in (raw.interview_requests, outcomes))
+        hot = find_hot_keys(stack(*developers).dropna(), ["developer_id"])
+        return _gather(raw, outcomes, requests, link=earliest_attributed(outcomes, requests, hot))
+    links = attribute_requests(outcomes, requests).select(*PAIR, "ssir_date", "ssir_id")
     pairs = _gather(raw, outcomes, requests)
     # A plain join reuses the pairs' shuffle, and is safe unless a developer has very many requests.
-    if hot_key_test(raw.interview_requests.dropna(subset=PAIR), ["developer_id"]) is None:
+    if not raw.hot_keys("interview_requests", "developer_id"):
         return pairs.join(links, list(PAIR), "left")
     return fan_out(pairs, links, PAIR, spread_by="ssir_id")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.functions.logic import recode
-from funnelmart.plans.accounts import is_established, with_active_engagements, with_locations
+from funnelmart.plans.accounts import is_established, with_account_history, with_locations
 from funnelmart.plans.lifecycle import opportunity_facts
 from funnelmart.rules import CORRECTED_MATURITY_RULES, TIER_LABELS, GridCell, Settings
 from funnelmart.sources.raw import RawTables
@@ -81,7 +81,7 @@ def score_columns(settings: Settings) -> dict[str, Column]:
 
 def with_score_inputs(deals: DataFrame, raw: RawTables) -> DataFrame:
     """Add everything that ``score_columns`` reads. ``deals`` must hold whole accounts."""
-    located = with_locations(with_active_engagements(deals), raw)
+    located = with_locations(with_account_history(deals, raw), raw)
     return located.join(job_attributes(raw.jobs), "job_id", "left")
 
 

@@ -11,8 +11,8 @@ from funnelmart.functions.times import quarter_start
 from funnelmart.operators.dedup import least_row
 from funnelmart.operators.history import latest_as_of
 from funnelmart.operators.joins import lookup
-from funnelmart.plans.accounts import account_firsts, with_cohort
-from funnelmart.plans.lifecycle import stored_facts
+from funnelmart.plans.accounts import with_cohort
+from funnelmart.plans.lifecycle import opportunity_facts, stored_facts
 from funnelmart.plans.opportunities import Detail, conform, labelled_opportunities, reportable
 from funnelmart.plans.opportunity_value import (
     first_interviews,
@@ -50,8 +50,7 @@ def value_cube(spark: SparkSession, data_dir: str, settings: Settings | None = N
     """
     settings = settings or Settings()
     raw = RawTables(spark, data_dir)
-    deals = stored_facts(raw, settings)
-    scored = with_cohort(with_scores(deals, raw, settings), account_firsts(deals))
+    scored = with_cohort(with_scores(opportunity_facts(raw, settings), raw, settings))
     others = [name for name in CUBE_DIMENSIONS if name != "region_filled"]
     location_grain = ["location_rolled_up", "region_filled"]
     grain = [*location_grain, *others, "accountid"]
@@ -94,7 +93,7 @@ def staff_leaderboard(
     """The staff with most engagements started, per role and quarter. Ties share a place."""
     settings = settings or Settings()
     raw = RawTables(spark, data_dir)
-    scored = with_scores(stored_facts(raw, settings), raw, settings)
+    scored = with_scores(opportunity_facts(raw, settings), raw, settings)
     started = reportable(scored, settings.house_name).where(F.isnotnull("start_date"))
     staffed = with_leader(with_staff_names(started, raw.staff_users), raw.staff_users)
     board = ["staff_role", "start_quarter"]

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.functions.times import utc_time
+from funnelmart.operators.ordering import HotKeys, find_hot_keys
 from funnelmart.session import side_by_side
 from funnelmart.sources.files import Folder
 from funnelmart.sources.schemas import SCHEMAS, SchemaError, check_schema
@@ -38,6 +39,7 @@ class RawTables:
         self.spark = spark
         self._data_dir = data_dir
         self._tables = {name: _conform(name, rows) for name, rows in tables.items()}
+        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -56,6 +58,12 @@ class RawTables:
         unopened = (table for table in tables if table not in self._tables)
         side_by_side(self.spark, *(partial(self.__getitem__, table) for table in unopened))
 
+    def hot_keys(self, table: str, column: str) -> HotKeys:
+        """The values of a column that have too many rows for one task, looked for just once."""
+        if (table, column) not in self._hot_keys:
+            self._hot_keys[table, column] = find_hot_keys(self[table], [column])
+        return self._hot_keys[table, column]
+
     def replace(self, **tables: DataFrame) -> "RawTables":
         """The same snapshot with some tables exchanged."""
         return RawTables(self.spark, self._data_dir, **{**self._tables, **tables})

@@ -6,11 +6,13 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import accumulate, combinations, groupby, pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from funnelmart.operators import similarity
 from funnelmart.operators.dedup import first_of_each, packed
 from funnelmart.operators.diff import changed_keys
 from funnelmart.operators.graphs import bipartite_page_rank, connected_components
@@ -23,7 +25,7 @@ from funnelmart.operators.intervals import (
 )
 from funnelmart.operators.joins import band_join, fan_out, lacking_keys, lookup, padded
 from funnelmart.operators.markov import win_probabilities
-from funnelmart.operators.ordering import SlicedOrdering, hot_key_test, with_position
+from funnelmart.operators.ordering import SlicedOrdering, find_hot_keys, with_position
 from funnelmart.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from funnelmart.operators.similarity import near_texts, similar_sets
 from tests.support import assert_same_rows, executed_plan, frame, rows_of
@@ -68,8 +70,21 @@ def test_slices_change_no_answer(spark, rows, width):
 
 def test_only_large_keys_are_hot(spark, hot_keys):
     rows = frame(spark, "key string", [("a",)] * 4 + [(None,)] * 4 + [("b",)] * 3)
-    assert set(rows_of(rows.where(hot_key_test(rows, ["key"])))) == {("a",), (None,)}
-    assert hot_key_test(rows.where("key = 'b'"), ["key"]) is None
+    assert set(rows_of(rows.where(find_hot_keys(rows, ["key"]).test()))) == {("a",), (None,)}
+    assert not find_hot_keys(rows.where("key = 'b'"), ["key"])
+
+
+@pytest.fixture(params=["whole keys", "split keys"])
+def either_way(request):
+    """Runs a test with ordinary keys, and again with keys that count as hot."""
+    if request.param == "split keys":
+        request.getfixturevalue("hot_keys")
+
+
+@pytest.mark.usefixtures("either_way")
+def test_every_copy_of_a_row_is_numbered(spark):
+    rows = frame(spark, "key string, x int", [("a", 1)] * 10)
+    assert rows_of(with_position(rows, ["key"], ["x"], "n"), "n") == [(n,) for n in range(1, 11)]
 
 
 def test_numbering_without_keys_and_with_too_many_hot_keys_to_list(spark, hot_keys):
@@ -98,6 +113,7 @@ def test_milestones_equal_a_walk_through_each_history(spark, rows):
     assert_same_rows(map(tuple, result.collect()), expected)
 
 
+@pytest.mark.usefixtures("either_way")
 @few_examples
 @given(rows=tables_of(keys, times, times, times))
 def test_open_counts_equal_a_self_join(spark, rows):
@@ -105,8 +121,12 @@ def test_open_counts_equal_a_self_join(spark, rows):
         spans = [(start, end or NEVER) for _, k, _, start, end in rows if k == key and start]
         return sum(start < time <= end for start, end in spans) if key and time else 0
 
-    counted = count_open_at(frame(spark, INTERVALS, rows), "key", "time", "start", "end", "n")
-    assert_same_rows(counted.select("id", "n"), [(row[0], count(*row[1:3])) for row in rows])
+    def first_id(key):
+        return key and min(row[0] for row in rows if row[1] == key)
+
+    table = frame(spark, INTERVALS, rows)
+    counted = count_open_at(table, "key", "time", "start", "end", "n", least={"first_id": "id"})
+    assert_same_rows(counted, [(*row, count(*row[1:3]), first_id(row[1])) for row in rows])
 
 
 @few_examples
@@ -265,6 +285,22 @@ def test_similar_sets_miss_no_pair(spark, threshold):
     assert_same_rows(found, expected)
 
 
+def test_widely_shared_members_make_few_candidates(spark, monkeypatch):
+    chance, seen, find = random.Random(3), [], similarity._candidate_pairs
+    sets = [chance.sample(range(200), 8) for _ in range(8_000)]
+    sets += [[*members[:6], 200, 201] for members in sets[:20]]
+    monkeypatch.setattr(similarity, "_candidate_pairs", lambda *a: seen.append(find(*a)) or seen[0])
+    rows = [(owner, member) for owner, members in enumerate(sets) for member in members]
+    found = similar_sets(frame(spark, "o int, m int", rows), "o", "m", 0.5, min_size=3)
+
+    held = np.zeros((len(sets), 202), np.float32)
+    np.put_along_axis(held, np.array(sets), 1, axis=1)
+    expected = np.argwhere(np.triu(held @ held.T >= 6, 1))
+    assert rows_of(found, "owner_a", "owner_b") == list(map(tuple, expected))
+    # By their rarest common member alone, each of these sets would meet over 300 others.
+    assert seen[0].count() < 30 * len(sets)
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
@@ -295,13 +331,31 @@ def test_near_texts_miss_no_pair_wherever_the_edits_lie(spark, crowd):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("max_direct_states", [100, 1], ids=["solved", "iterated"])
-def test_win_probabilities_allow_for_loops_and_dead_ends(spark, max_direct_states):
+@pytest.mark.parametrize("mistyped", [0, 3_000])
+def test_a_rare_exit_is_certain_however_many_states_there_are(spark, mistyped):
+    moves = [("a", "b", 1_000), ("b", "a", 999), ("b", "won", 1)]
+    moves += [move for n in range(mistyped) for move in (("a", f"x{n}", 1), (f"x{n}", "b", 1))]
+    table = frame(spark, "state string, next_state string, count long", moves)
+    chances = win_probabilities(table.withColumn("chain", F.lit(1)), ["won"], ["lost"])
+    assert_same_rows(chances.select("chance"), [(1.0,)] * (2 + mistyped))
+
+
+def test_win_probabilities_equal_a_dense_solution(spark):
+    counts = np.random.default_rng(0).poisson(0.1, (60, 62)) + np.eye(60, 62, 2, int)
+    moves = [(str(a), str(b), int(n)) for (a, b), n in np.ndenumerate(counts) if n]
+    table = frame(spark, "state string, next_state string, count long", moves)
+    chances = win_probabilities(table.withColumn("chain", F.lit(1)), ["60"], ["61"])
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    solved = np.linalg.solve(np.eye(60) - shares[:, :60], shares[:, 60])
+    assert_same_rows(chances.select("state", "chance"), zip(map(str, range(60)), solved))
+
+
+def test_win_probabilities_allow_for_loops_and_dead_ends(spark):
     loop = [("a", "b", 1), ("a", "lost", 9), ("b", "a", 1), ("b", "won", 9), ("b", None, 5)]
     ends = [("c", "d", 1), ("d", "c", 1), ("e", None, 1), ("lost", "won", 3), ("won", None, 2)]
     table = frame(spark, "state string, next_state string, count long", loop + ends)
     counts = table.withColumn("chain", F.lit("only"))
-    chances = win_probabilities(counts, ["won"], ["lost"], max_direct_states)
+    chances = win_probabilities(counts, ["won"], ["lost"])
     hopeful = [("a", 10, 1 / 11), ("b", 10, 10 / 11), ("won", 0, 1.0)]
     hopeless = [("c", 1, 0.0), ("d", 1, 0.0), ("e", 0, 0.0), ("lost", 3, 0.0)]
     assert_same_rows(chances.select("state", "moves", "chance"), hopeful + hopeless)

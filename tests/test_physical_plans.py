@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelmart import RawTables
-from funnelmart.functions.times import HOUR, instant
+from funnelmart.functions.times import HOUR, from_micros, instant
 from funnelmart.operators.history import visits
+from funnelmart.operators.intervals import count_open_at
 from funnelmart.operators.joins import fan_out, lookup, padded
+from funnelmart.plans.accounts import active_engagements_at_creation
 from funnelmart.plans.change_log import watched_changes
 from funnelmart.plans.lifecycle import lifecycle_dates, stage_milestones
 from funnelmart.plans.matches import preferred_match
 from funnelmart.plans.opportunities import opportunity_labels
+from funnelmart.plans.opportunity_value import build_opportunity_value
+from funnelmart.plans.outcomes import lookback_attribution
 from funnelmart.plans.pair_funnel import build_pair_funnel
 from funnelmart.reports.matching import match_status_periods
 from tests.support import SETTINGS, executed_plan
@@ -65,6 +69,12 @@ def test_a_hot_history_is_split(skewed, as_if_large, configure):
     assert busiest_share(visits(history, "key", "time", "state")) < 0.1
 
 
+def test_a_key_that_is_packed_into_one_second_is_split(skewed, as_if_large, configure):
+    configure("spark.funnelmart.hotKeyRows", 1_000)
+    spans = skewed.withColumns({name: from_micros("id") for name in ("time", "start", "end")})
+    assert busiest_share(count_open_at(spans, "key", "time", "start", "end", "open")) < 0.1
+
+
 @pytest.mark.parametrize(
     "query, shuffles",
     [
@@ -73,6 +83,8 @@ def test_a_hot_history_is_split(skewed, as_if_large, configure):
         (stage_milestones, 1),
         (match_status_periods, 1),
         (lifecycle_dates, 2),
+        (active_engagements_at_creation, 3),
+        (lookback_attribution, 1),
     ],
 )
 def test_each_input_is_shuffled_once_at_most(spark, sample_dir, as_if_large, query, shuffles):
@@ -96,3 +108,12 @@ def test_the_funnel_reads_the_log_twice_and_shuffles_its_rows_once(spark, sample
     plan = executed_plan(build_pair_funnel(RawTables(spark, sample_dir), SETTINGS))
     assert len(re.findall(r"FileScan parquet \[table_id#", plan)) == 2
     assert "Exchange" not in plan.split("SortAggregate")[0]
+
+
+def test_the_sales_table_reads_geography_once_and_shuffles_little(
+    spark, sample_dir, as_if_large, configure
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    plan = executed_plan(build_opportunity_value(RawTables(spark, sample_dir), SETTINGS))
+    assert len(re.findall(r"FileScan parquet \[opportunityid#\d+,location#", plan)) == 1
+    assert plan.count("- Exchange") <= 28
