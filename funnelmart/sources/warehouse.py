@@ -2,15 +2,19 @@
 
 Every write goes to a new folder, and a small numbered release file names the folders that make up
 each table. Creating that file is the only step that readers can observe. A job that stops earlier
-leaves the previous release whole, and can simply be run again. Nothing is ever overwritten or
-deleted, so a reader of an older release is never disturbed.
+leaves the previous release whole, and can simply be run again. Nothing is overwritten, so a reader
+of an older release isn't disturbed until that release is expired.
 
     <root>/_releases/0000000002.json
-    <root>/<table>/[<partition column>=<value>/]write_id=<id>/part-*.parquet
+    <root>/<table>/read-by-name.parquet
+    <root>/<table>/_writes/[<partition column>=<value>/]write_id=<id>/part-*.parquet
+
+Reading a table's folder by its path would add up all releases. Readers skip ``_writes``, and the
+file beside it is no Parquet, so such a read fails instead.
 """
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from posixpath import dirname
@@ -21,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelmart.operators.joins import lookup
-from funnelmart.sources.files import Folder
+from funnelmart.sources.files import Folder, OwnFolder
 from funnelmart.sources.scratch import scratch_folder
 
-# Upserts are stored beside the table and applied on reading, until there are this many.
-MAX_PATCHES = 24
+# Once a table has this many upserts, or a partition this many appends, the small ones are merged.
+MAX_WRITES = 16
+
+_SIGNPOST = "read-by-name.parquet"
+_SIGNPOST_TEXT = "This folder holds several releases. Read the table by name, not by path.\n"
 
 
 @dataclass
@@ -37,6 +43,40 @@ class _Table:
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
+    def by_partition(self) -> Iterable[list[str]]:
+        """The folders of each partition, oldest first."""
+        groups = defaultdict(list)
+        for folder in self.folders:
+            groups[dirname(folder)].append(folder)
+        return groups.values()
+
+    def newest_sql(self, versions: str) -> str:
+        """Those ``versions`` of rows that no later one of the ``{patches}`` has replaced."""
+        key = [f"`{name}`" for name in self.key]
+        return f"""
+            SELECT versions.* FROM {versions} AS versions
+            LEFT JOIN (
+                SELECT {", ".join(key)}, max(_patch) AS _newest FROM {{patches}} GROUP BY ALL
+            ) AS newest ON {" AND ".join(f"versions.{name} <=> newest.{name}" for name in key)}
+            WHERE _patch <=> _newest"""
+
+    def current_sql(self) -> str:
+        """The table's content, from the stored ``{rows}`` and ``{patches}``."""
+        if not self.patches:
+            return "SELECT * FROM {rows}"
+        unpatched = "SELECT *, false AS _gone, NULL AS _patch FROM {rows}"
+        newest = self.newest_sql(f"({unpatched} UNION ALL SELECT * FROM {{patches}})")
+        return f"SELECT * EXCEPT (_gone, _patch) FROM ({newest}) WHERE NOT _gone"
+
+
+def _first_to_merge(sizes: Sequence[int]) -> int:
+    """The oldest write that the later ones outweigh.
+
+    Merging from there at least doubles the write that a row is in, so no row is rewritten often.
+    """
+    outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+    return next(outweighed, len(sizes) - 2)
+
 
 class Warehouse:
     """The tables under ``root`` as of the release that was current when this object was made.
@@ -55,10 +95,10 @@ class Warehouse:
         self.root = root or scratch_folder(spark, "tables")
         self._releases = Folder(spark, f"{self.root}/_releases")
         latest = self._releases.last_name("*.json")
-        state = json.loads(self._releases.read_text(latest)) if latest else {}
-        self.release: int = state.get("release", 0)
-        self.notes: dict[str, Any] = state.get("notes", {})
-        self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
+        self._committed = self._releases.read_text(latest) if latest else "{}"
+        self.roll_back()
+        # The folders that this object wrote, each with the last release that may hold it.
+        self._written: dict[OwnFolder, int] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -71,18 +111,11 @@ class Warehouse:
         if name not in self:
             raise KeyError(f"no table {name} has been published under {self.root}")
         table = self._tables[name]
-        rows = self._scan(name, table.folders, StructType.fromJson(table.schema))
+        rows = self._scan(name, table.folders)
         if not table.patches:
             return rows
-        schema = StructType.fromJson(table.schema).add("_patch", "integer").add("_gone", "boolean")
-        patches = self._scan(name, table.patches, schema)
-        newest = patches.groupBy(*table.key).agg(F.max("_patch").alias("_newest"))
-        versions = rows.unionByName(patches.where(~F.col("_gone")), allowMissingColumns=True)
-        return (
-            lookup(versions, newest, table.key, nulls_match=True)
-            .where(F.col("_patch").eqNullSafe(F.col("_newest")))
-            .select(*rows.columns)
-        )
+        patches = self._scan_patches(name, table.patches)
+        return self.spark.sql(table.current_sql(), rows=rows, patches=patches)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -91,10 +124,14 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows``, in a folder per value of any ``partition_by``; return them as stored."""
-        folders = self._write(name, rows, partition_by)
+        added, small = self._write(name, rows, partition_by), []
         table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), partition_by))
-        table.folders += folders
-        return self._scan(name, folders, rows.schema)
+        table.folders += added
+        for folders in table.by_partition():
+            if len(folders) >= MAX_WRITES:
+                small += folders[_first_to_merge(self._sizes(name, folders)) :]
+        self._merge_folders(name, small)
+        return self._scan(name, added)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, values: Iterable[Any]
@@ -112,7 +149,7 @@ class Warehouse:
         """Let ``rows`` take the place of all stored rows with the same key, nulls being equal.
 
         Keys in ``withdrawn`` lose their stored rows even if ``rows`` has none for them. Only the
-        changes are written, so the cost follows their size rather than the table's.
+        changes are written. The table is rewritten once they have come to outweigh it.
         """
         if name not in self:
             self.replace(name, rows)
@@ -120,14 +157,14 @@ class Warehouse:
         table = self._tables[name]
         if table.patches and table.key != list(key):
             raise ValueError(f"table {name} is merged by {table.key}, not by {list(key)}")
-        patch = rows.withColumn("_gone", F.lit(False))
+        table.key = list(key)
+        patch = rows.select(*StructType.fromJson(table.schema).names, F.lit(False).alias("_gone"))
         if withdrawn is not None:
             gone = withdrawn.select(*key, F.lit(True).alias("_gone"))
             patch = patch.unionByName(gone, allowMissingColumns=True)
-        table.patches += self._write(name, patch.withColumn("_patch", F.lit(len(table.patches))))
-        table.key = list(key)
-        if len(table.patches) >= MAX_PATCHES:
-            self.compact(name)
+        self._add_patch(name, patch)
+        if len(table.patches) >= MAX_WRITES:
+            self._merge_patches(name)
 
     def compact(self, name: str) -> None:
         """Fold a table's upserts into it, or rewrite the partitions that appends have scattered."""
@@ -135,12 +172,8 @@ class Warehouse:
         if table.patches:
             self.replace(name, self.read(name), table.partition_by)
             return
-        writes = Counter(map(dirname, table.folders))
-        scattered = [folder for folder in table.folders if writes[dirname(folder)] > 1]
-        if scattered:
-            rows = self._scan(name, scattered, StructType.fromJson(table.schema))
-            self.append(name, rows, table.partition_by)
-            table.folders = sorted(set(table.folders) - set(scattered))
+        scattered = (folders for folders in table.by_partition() if len(folders) > 1)
+        self._merge_folders(name, [folder for folders in scattered for folder in folders])
 
     def commit(self, **notes: Any) -> None:
         """Show all changes to readers in one step, and record ``notes`` with them."""
@@ -149,8 +182,20 @@ class Warehouse:
             "notes": {**self.notes, **notes},
             "tables": {name: asdict(table) for name, table in self._tables.items()},
         }
-        self._releases.create_text(f"{state['release']:010d}.json", json.dumps(state))
-        self.release, self.notes = state["release"], state["notes"]
+        text = json.dumps(state)
+        self._releases.create_text(f"{state['release']:010d}.json", text)
+        self._committed, self.release, self.notes = text, state["release"], state["notes"]
+        in_use = set(self.folders_in_use())
+        self._written |= {folder: self.release for folder in self._written if folder.path in in_use}
+        if "database" in self.notes:
+            self.serve(self.notes["database"])
+
+    def roll_back(self) -> None:
+        """Forget the changes that haven't been committed."""
+        state = json.loads(self._committed)
+        self.release: int = state.get("release", 0)
+        self.notes: dict[str, Any] = state.get("notes", {})
+        self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
 
     def publish(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace one table, commit, and return it as stored."""
@@ -158,27 +203,91 @@ class Warehouse:
         self.commit(**notes)
         return self.read(name)
 
+    def serve(self, database: str) -> None:
+        """Make each unpartitioned table readable in SQL as ``<database>.<table>``.
+
+        The names are views in the session's catalog, which other sessions see if they share it.
+        From this object's next commit on, every writer of the folder moves them to its new release.
+        """
+        self.notes["database"] = database
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name, table in self._tables.items():
+            if table.partition_by is None:
+                path = Folder(self.spark, self._path(name)).full_path()
+                stored = (",".join(folders) for folders in (table.folders, table.patches))
+                rows, patches = (f"parquet.`{path}/{{{folders}}}`" for folders in stored)
+                query = table.current_sql().format(rows=rows, patches=patches)
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {query}")
+
+    def expire(self, keep: int = 1) -> None:
+        """Remove what this object wrote, unless one of the last ``keep`` releases holds it.
+
+        What earlier runs wrote is never touched; see ``folders_in_use``.
+        """
+        if keep < 1:
+            raise ValueError("the current release can't be expired")
+        for folder, release in list(self._written.items()):
+            if release <= self.release - keep:
+                folder.remove()
+                del self._written[folder]
+
     def folders_in_use(self) -> list[str]:
         """The ``write_id`` folders of this release. A retention job may expire older ones."""
         return [
-            f"{self.root}/{name}/{folder}"
+            f"{self._path(name)}/{folder}"
             for name, table in self._tables.items()
             for folder in (*table.folders, *table.patches)
         ]
 
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}/_writes"
+
+    def _sizes(self, name: str, folders: Sequence[str]) -> list[int]:
+        return list(map(Folder(self.spark, self._path(name)).size, folders))
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        path, write_id = f"{self.root}/{name}", f"r{self.release + 1}-{uuid4().hex[:12]}"
-        leaf = f"write_id={write_id}"
+        path, write_id = self._path(name), f"r{self.release + 1}-{uuid4().hex[:12]}"
+        folders = [leaf := f"write_id={write_id}"]
         if partition_by is None:
             rows.write.parquet(f"{path}/{leaf}")
-            return [leaf]
-        tagged = rows.withColumn("write_id", F.lit(write_id))
-        tagged.write.mode("append").partitionBy(partition_by, "write_id").parquet(path)
-        return [f"{parent}/{leaf}" for parent in Folder(self.spark, path).parents_of(leaf)]
+        else:
+            tagged = rows.withColumn("write_id", F.lit(write_id))
+            tagged.write.mode("append").partitionBy(partition_by, "write_id").parquet(path)
+            folders = [f"{parent}/{leaf}" for parent in Folder(self.spark, path).parents_of(leaf)]
+        for folder in folders:
+            self._written[OwnFolder(self.spark, f"{path}/{folder}")] = self.release + 1
+        if name not in self and not (home := Folder(self.spark, dirname(path))).exists(_SIGNPOST):
+            home.create_text(_SIGNPOST, _SIGNPOST_TEXT)
+        return folders
 
-    def _scan(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-        path = f"{self.root}/{name}"
+    def _scan(self, name: str, folders: Sequence[str], **more: str) -> DataFrame:
+        path, schema = self._path(name), StructType.fromJson(self._tables[name].schema)
+        for column, kind in more.items():
+            schema.add(column, kind)
         reader = self.spark.read.schema(schema)
         if folders:
             reader = reader.option("basePath", path)
         return reader.parquet(*(f"{path}/{folder}" for folder in folders)).select(*schema.names)
+
+    def _scan_patches(self, name: str, folders: Sequence[str]) -> DataFrame:
+        return self._scan(name, folders, _gone="boolean", _patch="integer")
+
+    def _add_patch(self, name: str, patch: DataFrame) -> None:
+        patches = self._tables[name].patches
+        patches += self._write(name, patch.withColumn("_patch", F.lit(len(patches))))
+
+    def _merge_patches(self, name: str) -> None:
+        table = self._tables[name]
+        sizes = [sum(self._sizes(name, table.folders)), *self._sizes(name, table.patches)]
+        if (first := _first_to_merge(sizes) - 1) < 0:
+            self.compact(name)
+            return
+        small = self._scan_patches(name, table.patches[first:])
+        del table.patches[first:]
+        self._add_patch(name, self.spark.sql(table.newest_sql("{patches}"), patches=small))
+
+    def _merge_folders(self, name: str, folders: Sequence[str]) -> None:
+        table = self._tables[name]
+        if folders:
+            merged = self._write(name, self._scan(name, folders), table.partition_by)
+            table.folders = [folder for folder in table.folders if folder not in folders] + merged

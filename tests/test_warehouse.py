@@ -3,6 +3,9 @@
 from datetime import date
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from funnelmart import Warehouse
@@ -48,7 +51,7 @@ def test_reading_an_unknown_table_says_so(spark, output_dir):
 def test_upserts_replace_insert_and_withdraw_whole_keys(
     spark, output_dir, rows, monkeypatch, max_patches
 ):
-    monkeypatch.setattr("funnelmart.sources.warehouse.MAX_PATCHES", max_patches)
+    monkeypatch.setattr("funnelmart.sources.warehouse.MAX_WRITES", max_patches)
     warehouse = Warehouse(spark, output_dir)
     warehouse.upsert("table", rows((1, "a"), (1, "b"), (2, "a"), (3, "a"), (None, "a")), ["key"])
     warehouse.upsert("table", rows((1, "c"), (None, "c")), ["key"], rows((1, ""), (2, "")))
@@ -62,6 +65,60 @@ def test_upserts_replace_insert_and_withdraw_whole_keys(
     assert len(reopened.folders_in_use()) == (4 if max_patches == 100 else 2)
 
 
+def test_many_small_writes_are_merged_without_rewriting_the_table(spark, output_dir, rows):
+    expected = {key: f"{key**3:x}" for key in range(20_000)}
+    warehouse = Warehouse(spark, output_dir)
+    for table in ("merged", "appended"):
+        warehouse.replace(table, rows(*expected.items()))
+    originals = set(warehouse.folders_in_use())
+    for step in range(30):
+        change, gone = (step % 7, f"step {step}"), step % 11
+        warehouse.upsert("merged", rows(change), ["key"], withdrawn=rows((gone, "")))
+        warehouse.append("appended", rows(change))
+        expected.pop(gone, None)
+        expected.update([change])
+    assert rows_of(warehouse.read("merged")) == rows_of(expected.items())
+    assert warehouse.read("appended").count() == 20_030
+    assert originals < set(warehouse.folders_in_use()) and len(warehouse.folders_in_use()) <= 32
+
+
+def test_names_follow_each_release_and_outlive_the_expiry_of_older_ones(spark, output_dir, rows):
+    def by_name():
+        return rows_of(spark.sql("SELECT * FROM shop.items"))
+
+    def on_disk():
+        return {str(path) for path in Path(output_dir).glob("items/_writes/*")}
+
+    Warehouse(spark, output_dir).publish("items", rows((0, "of an earlier run")))
+    earlier, warehouse = on_disk(), Warehouse(spark, output_dir)
+    warehouse.serve("shop")
+    for _ in range(2):
+        warehouse.publish("items", rows((1, "a"), (2, "a"), (None, "a")))
+    warehouse.upsert("items", rows((None, "b"), (3, "b")), ["key"], withdrawn=rows((1, "")))
+    warehouse.expire(keep=2)
+    assert by_name() == [(None, "a"), (1, "a"), (2, "a")] and len(on_disk()) == 4
+
+    warehouse.commit()
+    warehouse.expire()
+    assert by_name() == [(None, "b"), (2, "a"), (3, "b")]
+    assert on_disk() == earlier | set(warehouse.folders_in_use()) and len(on_disk()) == 3
+    Warehouse(spark, output_dir).publish("items", rows((4, "by another writer")))
+    assert by_name() == [(4, "by another writer")]
+
+
+def test_reading_a_table_by_its_path_fails_in_any_tool(spark, output_dir, rows):
+    for _ in range(2):
+        Warehouse(spark, output_dir).publish("table", rows((1, "a")))
+    path = f"{output_dir}/table"
+    for reader in (spark.read, spark.read.schema("key int")):
+        with pytest.raises(Exception, match="read-by-name"):
+            reader.parquet(path).collect()
+    with pytest.raises(pa.ArrowInvalid, match="read-by-name"):
+        pq.read_table(path)
+    with pytest.raises(duckdb.Error, match="read-by-name"):
+        duckdb.connect().sql(f"FROM '{path}/**/*.parquet'").fetchall()
+
+
 def test_partitions_are_folders_that_can_be_replaced_alone(spark, output_dir):
     may, june, july = date(2024, 5, 1), date(2024, 6, 1), date(2024, 7, 1)
 
