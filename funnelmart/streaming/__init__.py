@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as raw files arrive.
 
 Rows can come months late or twice, and each must still count exactly once. So there are no
-watermarks. A job whose result is one small row per key uses a streaming aggregate. A job that must
-look back at earlier rows keeps them in a stored table, and revisits only the keys a batch touches.
+watermarks. What a job must remember is in Spark's keyed state, of which a batch touches only its
+own keys, and results are written as changes. No job reads back the history that it has stored.
 """

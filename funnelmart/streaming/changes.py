@@ -5,17 +5,18 @@ Each function starts a query that writes to a folder of its own; see ``runner.ma
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelmart.functions.logic import all_set, flag
-from funnelmart.functions.times import month_start, time_slice
-from funnelmart.operators.joins import having_keys, stack
+from funnelmart.functions.logic import all_set
+from funnelmart.functions.times import month_start
 from funnelmart.plans.change_log import FIELD, is_first_step, match_status_changes
 from funnelmart.rules import MATCH_TABLE
+from funnelmart.sources.scratch import materialize
 from funnelmart.sources.warehouse import Warehouse
-from funnelmart.streaming.runner import maintain, unseen_rows
+from funnelmart.streaming.runner import maintain
+from funnelmart.streaming.state import bursts, first_deliveries
 
 LANDED_TABLE = "landed_changes"
 UNTIMED_TABLE = "untimed_changes"
@@ -25,43 +26,22 @@ SESSIONS_TABLE = "job_sessions"
 
 SESSION_GAP = timedelta(hours=24)
 
-_SEEN_TABLE = "seen_changes"
 _MONTH = "change_month"
 
 
-def _unseen_changes(warehouse: Warehouse, table: str, changes: DataFrame) -> DataFrame:
-    by_month = changes.withColumn(_MONTH, month_start("time_changed"))
-    return unseen_rows(warehouse, table, by_month, _MONTH)
-
-
-def _remember(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Note the changes that haven't been seen before, and return them.
-
-    Files are sorted by month, so that later searches skip other months by Parquet's statistics.
-    """
-    unseen = _unseen_changes(warehouse, _SEEN_TABLE, changes)
-    return warehouse.append(_SEEN_TABLE, unseen.sortWithinPartitions(_MONTH))
-
-
-def _with_stored(warehouse: Warehouse, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    """``rows`` together with the stored rows of the same keys."""
-    if table not in warehouse:
-        return rows
-    return stack(rows, having_keys(warehouse.read(table), rows.select(*key).distinct()))
-
-
 def land_changes(
     changes: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Land every change once in a folder for its month, and quarantine those without a time."""
+    """Land every change once, in a folder for its month or in quarantine if it has no time."""
 
-    def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-        timed = _unseen_changes(warehouse, LANDED_TABLE, batch.where(F.isnotnull("time_changed")))
+    def apply_batch(warehouse: Warehouse, new: DataFrame) -> None:
+        new = materialize(new)
+        timed = new.withColumn(_MONTH, month_start("time_changed")).where(F.isnotnull(_MONTH))
         # Rebalancing gathers a month's few late rows into one file, yet splits the current month.
         warehouse.append(LANDED_TABLE, timed.hint("rebalance", _MONTH), partition_by=_MONTH)
-        warehouse.append(UNTIMED_TABLE, batch.where(F.isnull("time_changed")))
+        warehouse.append(UNTIMED_TABLE, new.where(F.isnull("time_changed")))
 
-    return maintain(changes, output_dir, apply_batch, interval)
+    return maintain(first_deliveries(changes), output_dir, apply_batch, interval)
 
 
 def track_current_values(
@@ -85,71 +65,34 @@ def count_daily_statuses(
     changes: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the number of match status changes per day and status, counting no row twice."""
-    key = ["change_date", "status"]
-
-    def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-        additions = _remember(warehouse, batch).select(
-            F.to_date("time_changed").alias("change_date"),
-            F.col("new_value").alias("status"),
-            F.lit(1).alias("changes"),
-            flag(is_first_step()).alias("first_steps"),
-        )
-        totals = (
-            _with_stored(warehouse, DAILY_COUNTS_TABLE, additions, key)
-            .groupBy(*key)
-            .agg(F.sum("changes").alias("changes"), F.sum("first_steps").alias("first_steps"))
-        )
-        warehouse.upsert(DAILY_COUNTS_TABLE, totals, key)
-
+    key = {"change_date": F.to_date("time_changed"), "status": F.col("new_value")}
     statuses = match_status_changes(changes).where(all_set("time_changed", "new_value"))
-    return maintain(statuses, output_dir, apply_batch, interval)
-
-
-def session_pieces(changes: DataFrame) -> DataFrame:
-    """A job's changes summed per stretch of time that is too short to hold a gap."""
-    return (
-        changes.groupBy("job_id", time_slice("time_changed", SESSION_GAP / 2).alias("stretch"))
-        .agg(
-            F.min("time_changed").alias("session_start"),
-            F.max("time_changed").alias("session_end"),
-            F.count("*").alias("changes"),
-            F.count_if(F.col("changed_table") == MATCH_TABLE).alias("match_changes"),
-        )
-        .drop("stretch")
+    totals = (
+        first_deliveries(statuses)
+        .withColumns(key)
+        .groupBy(*key)
+        .agg(F.count("*").alias("changes"), F.count_if(is_first_step()).alias("first_steps"))
     )
 
+    def apply_batch(warehouse: Warehouse, updated: DataFrame) -> None:
+        warehouse.upsert(DAILY_COUNTS_TABLE, updated, list(key))
 
-def unite_sessions(pieces: DataFrame) -> DataFrame:
-    """Merge each job's pieces and sessions that no gap separates.
-
-    However busy a job is, it has only a few pieces per day, so the window stays small.
-    """
-    timeline = Window.partitionBy("job_id").orderBy("session_start")
-    quiet_since = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = flag(F.col("session_start") > quiet_since + F.lit(SESSION_GAP))
-    return (
-        pieces.withColumn("after_gap", after_gap)
-        .withColumn("session", F.sum("after_gap").over(timeline))
-        .groupBy("job_id", "session")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("changes").alias("changes"),
-            F.sum("match_changes").alias("match_changes"),
-        )
-        .drop("session")
-    )
+    return maintain(totals, output_dir, apply_batch, interval)
 
 
 def track_job_sessions(
     changes: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each job's bursts of work. A late change may extend a session or unite two."""
+    placed = first_deliveries(changes.where(all_set("job_id", "time_changed")))
+    on_match = F.col("changed_table") == MATCH_TABLE
+    sessions = (
+        bursts(placed, "job_id", "time_changed", SESSION_GAP, F.lit(""), on_match)
+        .select("job_id", "first", "last", "events", "marked")
+        .toDF("job_id", "session_start", "session_end", "changes", "match_changes")
+    )
 
-    def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-        pieces = session_pieces(_remember(warehouse, batch))
-        sessions = unite_sessions(_with_stored(warehouse, SESSIONS_TABLE, pieces, ["job_id"]))
-        warehouse.upsert(SESSIONS_TABLE, sessions, ["job_id"])
+    def apply_batch(warehouse: Warehouse, updated: DataFrame) -> None:
+        warehouse.upsert(SESSIONS_TABLE, updated, ["job_id"])
 
-    placed = changes.where(all_set("job_id", "time_changed"))
-    return maintain(placed, output_dir, apply_batch, interval)
+    return maintain(sessions, output_dir, apply_batch, interval)

@@ -10,32 +10,34 @@ from funnelmart.operators.joins import band_join, padded, stack
 from funnelmart.plans.change_log import (
     PAIR,
     interview_events,
+    is_first_step,
     live,
     match_pairs,
     match_status_changes,
     reaches_interview,
 )
-from funnelmart.session import side_by_side
 from funnelmart.sources.scratch import materialize
 from funnelmart.sources.warehouse import Warehouse
-from funnelmart.streaming.runner import maintain, unseen_rows
+from funnelmart.streaming.runner import maintain
+from funnelmart.streaming.state import combined, first_deliveries
 
 FIRST_INTERVIEWS_TABLE = "first_interviews"
 ANSWERS_TABLE = "request_interviews"
 
 ANSWER_WINDOW = timedelta(days=14)
 
-_SEEN_REQUESTS = "seen_requests"
-_SEEN_INTERVIEWS = "seen_interviews"
-
 
 def track_first_interviews(
     changes: DataFrame, matches: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each pair's first logged interview. An earlier change corrects it, however late."""
+    reached = match_status_changes(changes).where(reaches_interview() & is_first_step())
+    reached = reached.withColumn("is_timed", F.isnotnull("time_changed"))
+    alike = [name for name in reached.columns if name not in ("job_id", "time_changed")]
+    candidates = combined(reached, alike, time_changed="min")
     # Inside a struct an unknown time sorts first, whereas a plain minimum would skip it.
     earliest = F.min(F.struct("interview_time"))["interview_time"].alias("interview_time")
-    firsts = interview_events(changes, matches).groupBy(*PAIR).agg(earliest)
+    firsts = interview_events(candidates, matches).groupBy(*PAIR).agg(earliest)
 
     def apply_batch(warehouse: Warehouse, updated: DataFrame) -> None:
         warehouse.upsert(FIRST_INTERVIEWS_TABLE, updated, PAIR)
@@ -49,31 +51,13 @@ def answers(requests: DataFrame, interviews: DataFrame) -> DataFrame:
     return linked.select("ssir_id", "ssir_date", "interview_time")
 
 
-def _apply_arrivals(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Join the new rows of either side to all rows of the other."""
-
-    def remember(table: str, rows: DataFrame) -> DataFrame:
-        return warehouse.append(table, unseen_rows(warehouse, table, rows))
-
-    batch, is_request = materialize(batch), F.isnotnull("ssir_id")
-    requests, interviews = side_by_side(
-        warehouse.spark,
-        lambda: remember(_SEEN_REQUESTS, batch.where(is_request).drop("interview_time")),
-        lambda: remember(_SEEN_INTERVIEWS, batch.where(~is_request).drop("ssir_id", "ssir_date")),
-    )
-    found = materialize(
-        stack(
-            answers(requests, warehouse.read(_SEEN_INTERVIEWS)),
-            answers(warehouse.read(_SEEN_REQUESTS), interviews),
-        ).distinct()
-    )
+def _store_answers(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Store new answers, and new requests that have none yet."""
+    batch, is_answer = materialize(batch), F.isnotnull("interview_time")
+    found, requests = batch.where(is_answer), batch.where(~is_answer).drop("interview_time")
     no_longer_waiting = found.withColumn("interview_time", F.lit(None).cast("timestamp_ntz"))
-    warehouse.upsert(
-        ANSWERS_TABLE,
-        padded(found, requests.select("ssir_id", "ssir_date")),
-        ["ssir_id", "interview_time"],
-        withdrawn=no_longer_waiting,
-    )
+    key = ["ssir_id", "interview_time"]
+    warehouse.upsert(ANSWERS_TABLE, padded(found, requests), key, withdrawn=no_longer_waiting)
 
 
 def track_request_interviews(
@@ -88,17 +72,18 @@ def track_request_interviews(
     A request without any has one row with a null time, which its first answer withdraws. Either
     side may arrive first, however long before the other.
     """
-    asked = (
+    asked = first_deliveries(
         live(requests)
         .where(F.isnotnull("created_date"))
         .select(*PAIR, F.col("id").alias("ssir_id"), F.col("created_date").alias("ssir_date"))
     )
+    reached = match_status_changes(changes).where(reaches_interview())
     interviewed = (
-        match_status_changes(changes)
-        .where(reaches_interview())
-        .select("table_id", F.col("time_changed").alias("interview_time"))
+        combined(reached, ["table_id", "time_changed"])
         .join(match_pairs(matches), "table_id")
-        .select(*PAIR, "interview_time")
+        .select(*PAIR, F.col("time_changed").alias("interview_time"))
         .dropna()
+        .dropDuplicates()
     )
-    return maintain(stack(asked, interviewed), output_dir, _apply_arrivals, interval)
+    news = stack(answers(asked, interviewed), asked.select("ssir_id", "ssir_date"))
+    return maintain(news, output_dir, _store_answers, interval, output_mode="append")

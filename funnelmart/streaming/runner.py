@@ -1,16 +1,21 @@
 """Reading arriving files, and applying each batch to a warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock, Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelmart.operators.joins import lacking_keys
 from funnelmart.sources.schemas import SCHEMAS
 from funnelmart.sources.scratch import discarding_intermediates
 from funnelmart.sources.warehouse import Warehouse
 
+# A running stream removes what it has superseded, once readers have had this many releases to
+# finish.
+RELEASES_KEPT = 100
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -23,55 +28,72 @@ def read_arrivals(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
+def _repeat_while_active(query: StreamingQuery, seconds: float, action: Callable[[], None]) -> None:
+    try:
+        while not query.awaitTermination(seconds):
+            action()
+    except StreamingQueryException:
+        # Whoever started the query learns of its failure by waiting for it.
+        return
+    finally:
+        query.stop()
+
+
 def maintain(
     stream: DataFrame,
     output_dir: str,
     apply_batch: Callable[[Warehouse, DataFrame], object],
     interval: str | None = None,
+    output_mode: str = "update",
+    between_batches: Callable[[Warehouse], object] | None = None,
 ) -> StreamingQuery:
     """Start a query that applies every batch of ``stream`` to the tables under ``output_dir``.
 
     A batch's changes are committed together with its number. After a stop Spark hands over the last
     batch again, and it is applied only if that commit is missing. With an ``interval`` such as
     "5 minutes" the query keeps running; without one it works off the waiting files and ends.
+
+    Spark runs no batch while no file arrives. Work that the clock brings about goes into
+    ``between_batches``, which is called at every interval but never during a batch. If it fails,
+    the query stops.
     """
+    spark = stream.sparkSession
+    warehouse, lock = Warehouse(spark, output_dir), Lock()
+
+    @contextmanager
+    def writing() -> Iterator[None]:
+        with lock:
+            try:
+                yield
+            finally:
+                warehouse.roll_back()
 
     @discarding_intermediates()
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        warehouse = Warehouse(spark, output_dir)
         position = [spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
-        if warehouse.notes.get("stream_position") == position:
-            # Streaming aggregates save their state only when the batch is read to its end.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        apply_batch(warehouse, batch)
-        warehouse.commit(stream_position=position)
+        with writing():
+            if warehouse.notes.get("stream_position") == position:
+                # Stateful steps save their state only when the batch is read to its end.
+                batch.write.format("noop").mode("overwrite").save()
+                return
+            apply_batch(warehouse, batch)
+            warehouse.commit(stream_position=position)
+            warehouse.expire(RELEASES_KEPT)
+
+    def take_turn() -> None:
+        with writing():
+            between_batches(warehouse)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
+    query = (
+        stream.writeStream.outputMode(output_mode)
         .foreachBatch(commit_batch)
         .option("checkpointLocation", f"{output_dir}/_stream")
         .trigger(**trigger)
         .start()
     )
-
-
-def unseen_rows(
-    warehouse: Warehouse, table: str, rows: DataFrame, month: str | None = None
-) -> DataFrame:
-    """The rows that the table doesn't hold yet, each once.
-
-    If a ``month`` column is named, only the stored months that occur in ``rows`` are read. Stored
-    rows are then sifted by the hashes of the new ones, which for a batch of ordinary size are few
-    enough to be broadcast. So the stored table is scanned, but hardly any of it is shuffled.
-    """
-    if table not in warehouse:
-        return rows.distinct()
-    seen = warehouse.read(table)
-    if month is not None:
-        seen = seen.where(F.col(month).isin(rows.agg(F.collect_set(month)).first()[0]))
-    row_hash = F.xxhash64(*rows.columns)
-    suspects = seen.join(rows.select(row_hash.alias("_hash")), row_hash == F.col("_hash"), "semi")
-    return lacking_keys(rows, suspects).distinct()
+    if interval and between_batches:
+        period = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(interval)
+        seconds = max(period.intervalMs() / 1000, 1)
+        Thread(target=_repeat_while_active, args=(query, seconds, take_turn), daemon=True).start()
+    return query

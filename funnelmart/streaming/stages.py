@@ -1,94 +1,105 @@
-"""Milestones and stall alerts kept current from the stream of stage history rows.
-
-A late row can change what its neighbours mean. So the history is kept, and each batch has its
-opportunities worked out again from all their rows.
-"""
+"""Milestones and stall alerts kept current from the stream of stage history rows."""
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmart.functions.logic import all_set
-from funnelmart.functions.times import instant, naive_utc
-from funnelmart.operators.joins import having_keys, stack
-from funnelmart.operators.ordering import Ordering, in_key_order
+from funnelmart.functions.times import instant
+from funnelmart.operators.joins import stack
 from funnelmart.plans.lifecycle import find_milestones
-from funnelmart.rules import CLOSED_STAGES
+from funnelmart.rules import CLOSED_STAGES, run_time
+from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming.runner import maintain
+from funnelmart.streaming.state import bursts
 
 MILESTONES_TABLE = "stage_milestones"
 ALERTS_TABLE = "stall_alerts"
 
 STALL_AFTER = timedelta(days=30)
 
-_HISTORY_TABLE = "stage_history"
+# The open opportunities that aren't overdue yet. It spans 30 days, however long the history is.
+_WATCHED_TABLE = "watched_opportunities"
 _ID = "opportunityid"
 
 
 def track_stage_milestones(
     history: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each opportunity's milestones, correcting or withdrawing them as late rows arrive."""
+    """Keep each opportunity's milestones, correcting or withdrawing them as late rows arrive.
+
+    A late row can fall between any two others and change which of them is the start. So the state
+    holds each opportunity's distinct rows, and those that a batch touches are worked out again.
+    """
+    saves = F.collect_set(F.struct("createddate", "stagename")).alias("saves")
 
-    def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-        touched = warehouse.append(_HISTORY_TABLE, batch).select(_ID).distinct()
-        rows = having_keys(warehouse.read(_HISTORY_TABLE), touched)
+    def apply_batch(warehouse: Warehouse, touched: DataFrame) -> None:
+        rows = materialize(touched.select(_ID, F.inline("saves")))
         warehouse.upsert(MILESTONES_TABLE, find_milestones(rows), [_ID])
 
-    return maintain(history, output_dir, apply_batch, interval)
+    return maintain(history.groupBy(_ID).agg(saves), output_dir, apply_batch, interval)
 
 
-def find_stalls(history: DataFrame, as_of: datetime) -> DataFrame:
-    """One alert per open row that was followed by too long a silence, with the time it ended."""
+def _silences(activity: DataFrame) -> DataFrame:
+    """The silence after each burst, and for an open opportunity when its last one is ``due``."""
+    is_open = ~F.col("label").isin(*CLOSED_STAGES)
+    deadline = F.when(is_open & F.isnull("next"), F.col("last") + F.lit(STALL_AFTER))
+    return activity.select(
+        _ID,
+        F.col("last").alias("stalled_since"),
+        F.col("label").alias("stagename"),
+        F.col("next").alias("resumed_at"),
+        is_open.alias("is_open"),
+        F.max(deadline).over(Window.partitionBy(_ID)).alias("due"),
+    )
 
-    def silences(rows: DataFrame, ordering: Ordering) -> DataFrame:
-        deadline = F.col("createddate") + F.lit(STALL_AFTER)
-        return (
-            ordering.neighbours(rows, following={"resumed_at": "createddate"})
-            .where(~F.col("stagename").isin(*CLOSED_STAGES))
-            .where(F.coalesce("resumed_at", instant(as_of)) > deadline)
-            .select(_ID, F.col("createddate").alias("stalled_since"), "stagename", "resumed_at")
-        )
 
-    known = history.where(all_set("stagename", "createddate"))
-    return in_key_order(known, [_ID], ["createddate", "stagename"], silences)
+def _overdue(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    return warehouse.read(_WATCHED_TABLE).where(F.col("due") < instant(as_of))
+
+
+def _revise(warehouse: Warehouse, silences: DataFrame, as_of: datetime) -> None:
+    """Replace the alerts of some opportunities, and watch those whose deadline is still ahead."""
+    silences, is_due = materialize(silences), F.col("due") < instant(as_of)
+    alerts = silences.where(F.col("is_open") & (F.isnotnull("resumed_at") | is_due))
+    warehouse.upsert(ALERTS_TABLE, alerts.drop("is_open", "due"), [_ID], withdrawn=silences)
+    warehouse.upsert(_WATCHED_TABLE, silences.where(~is_due), [_ID], withdrawn=silences)
 
 
-def _revise_alerts(warehouse: Warehouse, as_of: datetime, *arrivals: DataFrame) -> None:
-    """Redo the alerts of the opportunities that sent rows, or whose deadline the clock passed."""
-    history, now = warehouse.read(_HISTORY_TABLE), naive_utc(as_of)
-    last_check = datetime.fromisoformat(warehouse.notes.get("alerts_as_of", now.isoformat()))
-    earlier, later = (instant(moment - STALL_AFTER) for moment in sorted((last_check, now)))
-    fell_due = history.where(F.col("createddate").between(earlier, later))
-    touched = stack(fell_due, *arrivals).select(_ID).distinct()
-    alerts = find_stalls(having_keys(history, touched), now)
-    warehouse.upsert(ALERTS_TABLE, alerts, [_ID], withdrawn=touched)
-    warehouse.notes["alerts_as_of"] = now.isoformat()
+@discarding_intermediates()
+def raise_due_alerts(warehouse: Warehouse, as_of: datetime) -> None:
+    """Alert on the opportunities whose deadline has passed by ``as_of`` without a new row."""
+    if _WATCHED_TABLE in warehouse and not (overdue := _overdue(warehouse, as_of)).isEmpty():
+        _revise(warehouse, overdue, as_of)
+        warehouse.commit()
 
 
 def track_stalls(
     history: DataFrame,
     output_dir: str,
-    clock: Callable[[], datetime],
+    clock: Callable[[], datetime] = run_time,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep an alert for every 30-day silence of an open opportunity, closed when activity resumes.
 
-    ``clock`` is read at each batch, which therefore also alerts on opportunities that sent nothing.
+    ``clock`` is read at each batch, and at each ``interval`` even if no file has arrived, so alerts
+    are also raised for opportunities that send nothing.
     """
 
-    def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-        _revise_alerts(warehouse, clock(), warehouse.append(_HISTORY_TABLE, batch))
-
-    return maintain(history, output_dir, apply_batch, interval)
+    def apply_batch(warehouse: Warehouse, touched: DataFrame) -> None:
+        now, touched = clock(), materialize(touched)
+        silences = _silences(touched)
+        if _WATCHED_TABLE in warehouse:
+            silences = stack(silences, _overdue(warehouse, now).join(touched, _ID, "left_anti"))
+        _revise(warehouse, silences, now)
 
+    def check_clock(warehouse: Warehouse) -> None:
+        raise_due_alerts(warehouse, clock())
 
-def raise_due_alerts(warehouse: Warehouse, as_of: datetime) -> None:
-    """Bring the alerts up to ``as_of`` between runs of the stream, when no file has arrived."""
-    if _HISTORY_TABLE in warehouse:
-        _revise_alerts(warehouse, as_of)
-        warehouse.commit()
+    known = history.where(all_set("stagename", "createddate"))
+    activity = bursts(known, _ID, "createddate", STALL_AFTER, F.col("stagename"), F.lit(False))
+    return maintain(activity, output_dir, apply_batch, interval, between_batches=check_clock)

@@ -1,5 +1,6 @@
 """Streaming jobs, fed batch by batch and restarted between batches."""
 
+import time
 from datetime import date
 from itertools import count
 
@@ -56,13 +57,13 @@ def stop_once(request, monkeypatch):
     monkeypatch.setattr(Warehouse, "commit", failing_commit)
 
 
-def change(time, value="61", **more):
+def change(when, value="61", **more):
     row = {"table_id": 1, "job_id": 1, "new_value": value}
-    return {**row, "time_changed": time and at(time), **more}
+    return {**row, "time_changed": when and at(when), **more}
 
 
-def saved(stage, time, name="O"):
-    return {"opportunityid": name, "stagename": stage, "createddate": at(time)}
+def saved(stage, when, name="O"):
+    return {"opportunityid": name, "stagename": stage, "createddate": at(when)}
 
 
 def test_landing_keeps_each_change_once_across_a_stop(spark, deliver, run, output_dir, stop_once):
@@ -72,7 +73,7 @@ def test_landing_keeps_each_change_once_across_a_stop(spark, deliver, run, outpu
 
     with pytest.raises(StreamingQueryException, match="stopped"):
         land(change("01-05"), change("01-05"), change("12-01"), change(None))
-    assert land(change("01-05"), change("01-02")) == [
+    assert land(change("01-05"), change("01-02"), change(None)) == [
         (at("01-02"), date(2024, 1, 1)),
         (at("01-05"), date(2024, 1, 1)),
         (at("12-01"), date(2024, 12, 1)),
@@ -129,8 +130,8 @@ def test_a_late_earlier_interview_corrects_the_first(deliver, run, matches):
 def test_requests_and_interviews_meet_whichever_arrives_first(deliver, run, matches):
     def apply(requests, log):
         asked = [
-            {"id": number, "job_id": 1, "developer_id": 9, "created_date": at(time)}
-            for number, time in requests
+            {"id": number, "job_id": 1, "developer_id": 9, "created_date": at(when)}
+            for number, when in requests
         ]
         inputs = deliver("interview_requests", *asked), deliver("job_changes", *log), matches
         return run(interviews.track_request_interviews, interviews.ANSWERS_TABLE, *inputs)
@@ -172,3 +173,21 @@ def test_alerts_follow_the_clock_and_late_rows(spark, deliver, run, output_dir):
     warehouse = Warehouse(spark, output_dir)
     stages.raise_due_alerts(warehouse, at("06-01"))
     assert rows_of(warehouse.read(stages.ALERTS_TABLE)) == [alert("02-20")]
+
+
+def test_a_running_stream_alerts_although_no_file_arrives(spark, deliver, output_dir):
+    def alerts_in_release(release):
+        deadline = time.monotonic() + 120
+        while (warehouse := Warehouse(spark, output_dir)).release < release:
+            assert time.monotonic() < deadline and not query.awaitTermination(0.2)
+        return rows_of(warehouse.read(stages.ALERTS_TABLE), "stalled_since", "resumed_at")
+
+    rows, clock = (saved("Interviewing", day) for day in ("01-01", "03-01")), [at("03-02")]
+    stream = deliver("opportunity_history", *rows)
+    query = stages.track_stalls(stream, output_dir, lambda: clock[-1], interval="1 second")
+    try:
+        assert alerts_in_release(1) == [(at("01-01"), at("03-01"))]
+        clock.append(at("04-01"))
+        assert alerts_in_release(2) == [(at("01-01"), at("03-01")), (at("03-01"), None)]
+    finally:
+        query.stop()
