@@ -1,7 +1,7 @@
 """Merging newly arrived matching rows into the stored funnel table.
 
-A developer's funnel rows depend on no other developer's, attribution included. So only the
-developers whom a load touches are rebuilt, and only the rows that then differ are written.
+Only the pairs that a load can affect are rebuilt, and only the rows that then differ are written.
+Sales outcomes are those stored with the funnel, so a merge reads no CRM table.
 """
 
 from datetime import datetime
@@ -10,43 +10,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.functions.times import instant
-from funnelmart.marts.refresh import FUNNEL_TABLE
-from funnelmart.operators.joins import having_keys, lacking_keys, stack
-from funnelmart.plans.change_log import PAIR, interview_changes, is_first_step
-from funnelmart.plans.opportunities import Detail
-from funnelmart.plans.outcomes import reportable_outcomes
-from funnelmart.plans.packets import PACKET, logged_sends
-from funnelmart.plans.pair_funnel import (
-    FUNNEL_COLUMNS,
-    FUNNEL_KEY,
-    build_pair_funnel,
-    with_audit_stamps,
+from funnelmart.marts.refresh import FUNNEL_TABLE, OUTCOMES_TABLE, replace_funnel
+from funnelmart.operators.joins import having_keys, lacking_keys, lookup, stack
+from funnelmart.plans.change_log import (
+    PAIR,
+    interview_changes,
+    interviews_and_rejections,
+    is_first_step,
+    is_rejection,
+    keep_watched,
 )
+from funnelmart.plans.matches import client_requests
+from funnelmart.plans.outcomes import aged, attribute_requests
+from funnelmart.plans.packets import PACKET, all_headers, logged_sends, sends_of_packets
+from funnelmart.plans.pair_funnel import FUNNEL_COLUMNS, FUNNEL_KEY, build_pair_funnel
 from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 
-_DEVELOPER_TABLES = ("job_matches", "interview_requests", "packet_developers")
 
+def touched_pairs(
+    raw: RawTables, arrivals: RawTables, outcomes: DataFrame, house_name: str
+) -> DataFrame:
+    """The pairs whose rows a load can change, some of them repeatedly.
 
-def touched_developers(raw: RawTables, arrivals: RawTables) -> DataFrame:
-    """The developers of the new matches and requests, and of whatever the new log rows concern."""
-    packets = logged_sends(arrivals.job_changes).select(*PACKET)
+    Beside its own pair, a request reaches the hires that it is attributed to. And a match gives a
+    developer to the rejections that were logged before it, under whichever job.
+    """
+    requests = client_requests(arrivals.interview_requests, raw.jobs, house_name)
+    sends = sends_of_packets(logged_sends(arrivals.job_changes), all_headers(raw))
+    new_matches = arrivals.job_matches.select(F.col("id").alias("table_id"))
+    earlier_rejections = having_keys(raw.job_changes.where(is_rejection()), new_matches)
     sources = (
         arrivals.job_matches,
-        arrivals.interview_requests,
-        interview_changes(arrivals.job_changes.where(is_first_step()), raw.job_matches),
-        having_keys(raw.packet_developers, packets.distinct()),
+        requests,
+        attribute_requests(outcomes, requests),
+        interviews_and_rejections(arrivals.job_changes, raw.job_matches),
+        interviews_and_rejections(earlier_rejections, arrivals.job_matches),
+        lookup(raw.packet_developers, sends.select(*PACKET, "job_id").distinct(), PACKET, "inner"),
     )
-    return stack(*(rows.select("developer_id") for rows in sources))
+    return stack(*(rows.select(*PAIR) for rows in sources))
+
+
+def _aged_pairs(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The pairs whose engagements have grown longer because the run time has moved on."""
+    length = [*PAIR, "engagement_days"]
+    running = outcomes.where(F.isnotnull("running_since")).select(*length)
+    return lacking_keys(running, stored.where(F.col("is_start") == 1).select(*length)).select(*PAIR)
 
 
-def _aged_developers(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The developers whose engagements have grown longer because the run time has moved on."""
-    length, started = [*PAIR, "engagement_days"], F.col("is_start") == 1
-    current = outcomes.where(started).select(*length).dropna()
-    return lacking_keys(current, stored.where(started).select(*length)).select("developer_id")
+def _narrowed(raw: RawTables, pairs: DataFrame, outcomes: DataFrame) -> RawTables:
+    """The snapshot with just the rows that these pairs and their ``outcomes`` are built from."""
+    jobs, developers = (pairs.select(name) for name in PAIR)
+    rejections = interview_changes(
+        having_keys(raw.job_changes.where(is_rejection() & is_first_step()), jobs),
+        having_keys(raw.job_matches, developers),
+    )
+    rejected = having_keys(rejections, pairs).select(F.col("table_id").alias("id"))
+    members = having_keys(raw.packet_developers, developers)
+    match_ids = materialize(stack(having_keys(raw.job_matches, pairs).select("id"), rejected))
+    logged_ids = stack(match_ids.toDF("table_id"), members.select("packet_id").toDF("table_id"))
+    hired = outcomes.select("developer_id")
+    return raw.replace(
+        job_matches=having_keys(raw.job_matches, match_ids),
+        job_changes=materialize(having_keys(keep_watched(raw.job_changes), logged_ids)),
+        interactive_packets=having_keys(raw.interactive_packets, jobs),
+        packet_developers=members,
+        interview_requests=materialize(
+            stack(
+                having_keys(raw.interview_requests, hired),
+                having_keys(lacking_keys(raw.interview_requests, hired), pairs),
+            )
+        ),
+    )
 
 
 def _stamped_changes(
@@ -72,11 +109,34 @@ def _stamped_changes(
 
 
 @discarding_intermediates()
+def apply_load(
+    warehouse: Warehouse, raw: RawTables, arrivals: RawTables, settings: Settings, moment: datetime
+) -> bool:
+    """Do the work of ``merge_pair_funnel`` without committing it; tell whether anything changed."""
+    if FUNNEL_TABLE not in warehouse:
+        replace_funnel(warehouse, raw, settings, stamped_at=moment)
+        return True
+
+    stored = warehouse.read(FUNNEL_TABLE)
+    outcomes = aged(warehouse.read(OUTCOMES_TABLE), settings.as_of)
+    touched = touched_pairs(raw, arrivals, outcomes, settings.house_name)
+    pairs = materialize(stack(touched, _aged_pairs(stored, outcomes)).distinct())
+    outcomes = materialize(having_keys(outcomes, pairs))
+    rebuilt = build_pair_funnel(_narrowed(raw, pairs, outcomes), settings, outcomes)
+    old, new = (having_keys(rows, pairs) for rows in (stored, rebuilt))
+    changes = materialize(_stamped_changes(old, new, moment, settings.actor))
+    if changes.isEmpty():
+        return False
+    kept = changes.where(~F.col("gone"))
+    warehouse.upsert(FUNNEL_TABLE, kept, FUNNEL_KEY, withdrawn=changes.where("gone"))
+    return True
+
+
 def merge_pair_funnel(
     warehouse: Warehouse,
     raw: RawTables,
     arrivals: RawTables,
-    settings: Settings,
+    settings: Settings | None = None,
     loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Bring ``job_dev_pairs`` up to date with a load, and return it as stored.
@@ -91,23 +151,7 @@ def merge_pair_funnel(
         settings: The run time and rules. Only the run time may differ from the earlier runs'.
         loaded_at: The audit time of this load; by default the run time.
     """
-    moment = loaded_at or settings.as_of
-    outcomes = materialize(reportable_outcomes(raw, settings, Detail.REASONS))
-    if FUNNEL_TABLE not in warehouse:
-        funnel = build_pair_funnel(raw, settings, outcomes)
-        return warehouse.publish(FUNNEL_TABLE, with_audit_stamps(funnel, moment, settings.actor))
-
-    stored = warehouse.read(FUNNEL_TABLE)
-    developers = materialize(
-        stack(touched_developers(raw, arrivals), _aged_developers(stored, outcomes)).distinct()
-    )
-    scope = raw.replace(**{name: having_keys(raw[name], developers) for name in _DEVELOPER_TABLES})
-    rebuilt = build_pair_funnel(scope, settings, having_keys(outcomes, developers))
-    changes = materialize(
-        _stamped_changes(having_keys(stored, developers), rebuilt, moment, settings.actor)
-    )
-    if not changes.isEmpty():
-        kept = changes.where(~F.col("gone")).select(*stored.columns)
-        warehouse.upsert(FUNNEL_TABLE, kept, FUNNEL_KEY, withdrawn=changes.where("gone"))
+    settings = settings or Settings()
+    if apply_load(warehouse, raw, arrivals, settings, loaded_at or settings.as_of):
         warehouse.commit()
     return warehouse.read(FUNNEL_TABLE)

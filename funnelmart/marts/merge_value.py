@@ -1,19 +1,27 @@
-"""Merging new, edited and deleted CRM rows into the stored sales table.
+"""Merging the differences between two snapshots into the stored sales table.
 
 An opportunity affects others in two ways: through its account's first trial and running
-engagements, and through the first interview on its job. So a change reaches the opportunities that
-share an account or a job with it, and rebuilding those takes their own such neighbours as context.
+engagements, and through the first interview on its job. So a CRM edit reaches the opportunities
+that share an account or a job with it. A change in the matching system reaches those of the jobs
+that it concerns. Rebuilding any of them takes their own such neighbours as context.
 """
 
-from pyspark.sql import DataFrame
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmart.functions.logic import ColumnOrName, as_column
 from funnelmart.functions.text import link_id
+from funnelmart.marts.merge_funnel import apply_load
 from funnelmart.marts.refresh import VALUE_TABLE
 from funnelmart.operators.diff import changed_keys
 from funnelmart.operators.joins import having_keys, lacking_keys, stack
+from funnelmart.plans.change_log import PAIR, keep_watched
 from funnelmart.plans.lifecycle import engagement_days
 from funnelmart.plans.opportunity_value import build_opportunity_value
+from funnelmart.plans.packets import logged_sends
+from funnelmart.plans.scoring import STAFF_ROLES
 from funnelmart.rules import Settings
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import discarding_intermediates, materialize
@@ -21,35 +29,96 @@ from funnelmart.sources.warehouse import Warehouse
 
 FEED_TABLE = "opportunity_value_changes"
 
-# Beyond this share of edits their neighbours are most of the table, and finding them doesn't pay.
-MAX_EDITED_SHARE = 0.05
-
 _ID = "opportunityid"
 
+# For every table that the sales table reads, the kind of thing that each identifying column names.
+# A record is a match or a packet, which the change log doesn't reliably tell apart.
+_NAMED_BY = {
+    "opportunities": {"id": "opportunity"},
+    "opportunity_history": {_ID: "opportunity"},
+    "opportunity_geo": {_ID: "opportunity"},
+    "accounts": {"id": "account"},
+    "staff_users": {"id": "staff"},
+    "jobs": {"id": "client"},
+    "job_matches": {"job_id": "job"},
+    "interactive_packets": {"job_id": "job"},
+    "interview_requests": dict(zip(PAIR, ("job", "developer"))),
+    "legacy_packets": {"id": "record"},
+    "packet_developers": {"packet_id": "record"},
+    "job_changes": {"table_id": "record", "job_id": "job"},
+}
 
-def _ties(opportunities: DataFrame) -> DataFrame:
-    """A ``tie`` to the account and to the job of each raw row; dead rows only widen the scope."""
-    account = F.concat(F.lit("account "), "accountid")
-    job = F.concat(F.lit("job "), link_id("matching_system_job_link__c").cast("string"))
-    tie = F.explode(F.array_compact(F.array(account, job)))
-    return opportunities.select(F.col("id").alias(_ID), tie.alias("tie"))
+
+def _thing(kind: str, value: ColumnOrName) -> Column:
+    """A name for something that rows can refer to; null if ``value`` is."""
+    return F.concat(F.lit(f"{kind} "), as_column(value).cast("string"))
+
+
+def _changed_things(before: RawTables, after: RawTables) -> DataFrame:
+    """Every ``thing`` that a new, edited or deleted row names."""
+
+    def named_in(table: str, kinds: dict[str, str]) -> DataFrame:
+        versions = [snapshot[table] for snapshot in (before, after)]
+        if table == "job_changes":
+            versions = map(keep_watched, versions)
+        things = F.array(*(_thing(kind, column) for column, kind in kinds.items()))
+        return changed_keys(*versions, list(kinds)).select(F.explode(things).alias("thing"))
+
+    return stack(*starmap(named_in, _NAMED_BY.items())).dropna().distinct()
 
 
-def _with_neighbours(ids: DataFrame, ties: DataFrame) -> DataFrame:
-    """``ids`` and the ids of all opportunities that have a tie in common with one of them."""
-    shared = having_keys(ties, ids).select("tie").distinct()
-    return materialize(stack(ids, having_keys(ties, shared).select(_ID)).distinct())
+def _consequences(raw: RawTables) -> DataFrame:
+    """Which job or developer is ``affected`` by a change to each ``thing`` of the matching system.
 
+    A job's client decides whether its requests count, also toward their developers' other hires.
+    """
+    sends = logged_sends(raw.job_changes)
+    links = [
+        (raw.job_matches, _thing("record", "id"), _thing("job", "job_id")),
+        (raw.interactive_packets, _thing("record", "id"), _thing("job", "job_id")),
+        (sends, _thing("record", "packet_id"), _thing("job", "logged_job_id")),
+        (raw.jobs, _thing("client", "id"), _thing("job", "id")),
+        (raw.interview_requests, _thing("client", "job_id"), _thing("developer", "developer_id")),
+        *((raw.jobs, _thing("staff", role), _thing("job", "id")) for role in STAFF_ROLES.values()),
+    ]
+    return stack(*(rows.select(*ends).toDF("thing", "affected") for rows, *ends in links))
+
+
+def _ties(opportunities: DataFrame) -> DataFrame:
+    """Each ``thing`` that a raw opportunity row refers to; dead rows only widen the scope."""
+    referred = {
+        "opportunity": "id",
+        "account": "accountid",
+        "job": link_id("matching_system_job_link__c"),
+        "developer": link_id("matching_system_developer_link__c"),
+        "staff": F.col("vertical_eng_leader__c").try_cast("long"),
+    }
+    things = [_thing(kind, value).alias(kind) for kind, value in referred.items()]
+    named = opportunities.select(F.col("id").alias(_ID), *things)
+    return named.unpivot(_ID, list(referred), "kind", "thing").dropna()
+
+
+def _with_neighbours(ids: DataFrame, ties: DataFrame, *kinds: str) -> DataFrame:
+    """``ids`` and those of all opportunities that share a thing of these kinds with one."""
+    ties = ties.where(F.col("kind").isin(*kinds))
+    shared = having_keys(ties, ids).select("thing").distinct()
+    return stack(ids, having_keys(ties, shared).select(_ID))
+
+
+def _affected(before: RawTables, after: RawTables, ties: DataFrame) -> DataFrame:
+    """The opportunities whose rows may differ between two snapshots."""
+    changed = materialize(_changed_things(before, after))
+    further = having_keys(_consequences(after), changed).select(F.col("affected").alias("thing"))
+    touched = materialize(having_keys(ties, stack(changed, further).distinct()))
+
+    def through(*kinds: str) -> DataFrame:
+        return touched.where(F.col("kind").isin(*kinds)).select(_ID)
 
-def edited_opportunities(before: RawTables, after: RawTables) -> DataFrame:
-    """The ids whose own rows, history, geography or account differ between two snapshots."""
-    accounts = changed_keys(before.accounts, after.accounts, ["id"]).toDF("accountid")
     return stack(
-        changed_keys(before.opportunities, after.opportunities, ["id"]).toDF(_ID),
-        changed_keys(before.opportunity_history, after.opportunity_history, [_ID]),
-        changed_keys(before.opportunity_geo, after.opportunity_geo, [_ID]),
-        having_keys(after.opportunities, accounts).select(F.col("id").alias(_ID)),
-    )
+        through("job", "staff"),
+        _with_neighbours(through("developer"), ties, "job"),
+        _with_neighbours(through("opportunity", "account"), ties, "account", "job"),
+    ).distinct()
 
 
 def _narrowed(raw: RawTables, ids: DataFrame) -> RawTables:
@@ -65,17 +134,17 @@ def _narrowed(raw: RawTables, ids: DataFrame) -> RawTables:
     )
 
 
-def _rebuild_around(
-    edited: DataFrame, stored: DataFrame, before: RawTables, after: RawTables, settings: Settings
+def _rebuild_affected(
+    stored: DataFrame, before: RawTables, after: RawTables, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
     """The stored and the current rows of the opportunities that edits or the clock can affect.
 
     Where only the run time has moved on, an open engagement just gets its new length.
     """
     ties = materialize(_ties(stack(before.opportunities, after.opportunities)).distinct())
-    affected = _with_neighbours(edited, ties)
-    scope = _narrowed(after, _with_neighbours(affected, ties))
-    rebuilt = having_keys(build_opportunity_value(scope, settings), affected)
+    affected = materialize(_affected(before, after, ties))
+    context = materialize(_with_neighbours(affected, ties, "account", "job").distinct())
+    rebuilt = having_keys(build_opportunity_value(_narrowed(after, context), settings), affected)
 
     length = engagement_days(settings.as_of)
     aged = lacking_keys(stored.where(F.col("engagement_days") != length), affected)
@@ -106,26 +175,23 @@ def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
 
 @discarding_intermediates()
 def merge_opportunity_value(
-    warehouse: Warehouse, before: RawTables, after: RawTables, settings: Settings
+    warehouse: Warehouse, before: RawTables, after: RawTables, settings: Settings | None = None
 ) -> DataFrame:
-    """Bring ``opportunity_value`` from one CRM snapshot to the next, and return what changed.
+    """Bring ``opportunity_value`` from one snapshot to the next, and return what changed.
 
     The changes are also added to ``opportunity_value_changes``, in the same release as the table.
     Applying the same differences again changes nothing.
 
     Args:
         warehouse: Holds the table as built from ``before``.
-        before: The earlier snapshot. Only its CRM tables are read.
-        after: The later snapshot. Changes to its other tables need a full refresh.
+        before: The earlier snapshot.
+        after: The later snapshot, which may differ in any of the raw tables.
         settings: The run time and rules. Only the run time may differ from the earlier runs'.
     """
-    stored = warehouse.read(VALUE_TABLE)
-    edited = materialize(edited_opportunities(before, after).distinct())
-    if edited.count() > MAX_EDITED_SHARE * after.opportunities.count():
-        old, new = stored, build_opportunity_value(after, settings)
-    else:
-        old, new = _rebuild_around(edited, stored, before, after, settings)
-
+    settings = settings or Settings()
+    for snapshot in (before, after):
+        snapshot.open(*_NAMED_BY)
+    old, new = _rebuild_affected(warehouse.read(VALUE_TABLE), before, after, settings)
     new = materialize(new)
     numbered = change_feed(old, new).withColumn("release", F.lit(warehouse.release + 1))
     feed = warehouse.append(FEED_TABLE, numbered)
@@ -133,3 +199,16 @@ def merge_opportunity_value(
     warehouse.upsert(VALUE_TABLE, having_keys(new, changed), [_ID], withdrawn=changed)
     warehouse.commit()
     return feed.drop("release")
+
+
+def merge_load(
+    warehouse: Warehouse,
+    before: RawTables,
+    after: RawTables,
+    arrivals: RawTables,
+    settings: Settings | None = None,
+) -> None:
+    """Merge a load of matches, requests and log rows into both curated tables, in one release."""
+    settings = settings or Settings()
+    apply_load(warehouse, after, arrivals, settings, settings.as_of)
+    merge_opportunity_value(warehouse, before, after, settings)

@@ -5,6 +5,8 @@ from the funnel. But no outcome depends on an interview, so a single pass settle
 facts of each opportunity, then the funnel, then the rest of the sales table.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from funnelmart.operators.joins import stack
 from funnelmart.plans.lifecycle import opportunity_facts
 from funnelmart.plans.opportunities import Detail, reportable
 from funnelmart.plans.opportunity_value import build_opportunity_value
-from funnelmart.plans.outcomes import roll_up_outcomes
+from funnelmart.plans.outcomes import reportable_outcomes, roll_up_outcomes
 from funnelmart.plans.pair_funnel import build_pair_funnel, with_audit_stamps
 from funnelmart.quality.validation import require_valid_tables
 from funnelmart.rules import Settings
@@ -22,20 +24,34 @@ from funnelmart.sources.warehouse import Warehouse
 
 FUNNEL_TABLE = "job_dev_pairs"
 VALUE_TABLE = "opportunity_value"
-
-
-def _stamped_funnel(raw: RawTables, settings: Settings, outcomes: DataFrame | None) -> DataFrame:
-    funnel = build_pair_funnel(raw, settings, outcomes)
-    return with_audit_stamps(funnel, settings.as_of, settings.actor)
+# The sales outcomes that the funnel was built with, so that a merge needn't read the CRM again.
+OUTCOMES_TABLE = "funnel_outcomes"
+
+
+def replace_funnel(
+    warehouse: Warehouse,
+    raw: RawTables,
+    settings: Settings,
+    outcomes: DataFrame | None = None,
+    stamped_at: datetime | None = None,
+) -> None:
+    """Store the whole funnel with its ``outcomes``, by default those of the raw CRM tables."""
+    if outcomes is None:
+        outcomes = reportable_outcomes(raw, settings, Detail.REASONS)
+    warehouse.replace(OUTCOMES_TABLE, outcomes)
+    funnel = build_pair_funnel(raw, settings, warehouse.read(OUTCOMES_TABLE))
+    stamped = with_audit_stamps(funnel, stamped_at or settings.as_of, settings.actor)
+    warehouse.replace(FUNNEL_TABLE, stamped)
 
 
 @discarding_intermediates()
-def refresh(raw: RawTables, warehouse: Warehouse, settings: Settings) -> None:
+def refresh(raw: RawTables, warehouse: Warehouse, settings: Settings | None = None) -> None:
     """Validate the snapshot, rebuild both tables, and publish them in one release."""
+    settings = settings or Settings()
     require_valid_tables(raw)
     deals = materialize(opportunity_facts(raw, settings, Detail.REASONS))
     outcomes = roll_up_outcomes(reportable(deals, settings.house_name))
-    warehouse.replace(FUNNEL_TABLE, _stamped_funnel(raw, settings, outcomes))
+    replace_funnel(warehouse, raw, settings, outcomes)
     pairs = warehouse.read(FUNNEL_TABLE)
     warehouse.replace(VALUE_TABLE, build_opportunity_value(raw, settings, pairs, deals))
     warehouse.commit()
@@ -71,8 +87,10 @@ def pair_funnel_mart(
     """
     settings = settings or Settings()
     outcomes = None if opportunity_value is None else roll_up_outcomes(opportunity_value)
-    funnel = _stamped_funnel(RawTables(spark, data_dir), settings, outcomes)
-    return Warehouse(spark, output_dir).publish(FUNNEL_TABLE, funnel)
+    warehouse = Warehouse(spark, output_dir)
+    replace_funnel(warehouse, RawTables(spark, data_dir), settings, outcomes)
+    warehouse.commit()
+    return warehouse.read(FUNNEL_TABLE)
 
 
 @discarding_intermediates()

@@ -2,30 +2,44 @@
 
 import random
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from funnelmart import RawTables, Warehouse
 from funnelmart.marts import snapshots
-from funnelmart.marts.merge_funnel import merge_pair_funnel
-from funnelmart.marts.merge_value import FEED_TABLE, merge_opportunity_value
+from funnelmart.marts.merge_funnel import merge_pair_funnel, touched_pairs
+from funnelmart.marts.merge_value import FEED_TABLE, merge_load, merge_opportunity_value
 from funnelmart.marts.refresh import (
     FUNNEL_TABLE,
+    OUTCOMES_TABLE,
     VALUE_TABLE,
     opportunity_value_mart,
     pair_funnel_mart,
     refresh,
 )
 from funnelmart.plain_sql import statement
+from funnelmart.plans.change_log import is_rejection
 from funnelmart.plans.pair_funnel import FUNNEL_COLUMNS, FUNNEL_KEY
 from funnelmart.quality.quarantine import CLEAN_TABLE, QUARANTINE_TABLE, quarantine_opportunities
 from funnelmart.quality.validation import IdError
+from funnelmart.rules import AS_OF_VARIABLE
+from funnelmart.sources.schemas import MATCHING_SCHEMAS
 from tests.dirty_tables import dirty_tables
-from tests.support import SETTINGS, assert_equals_sql, assert_same_rows, at, rows_of, run_sql
+from tests.support import (
+    SETTINGS,
+    assert_equals_sql,
+    assert_same_rows,
+    at,
+    by_key,
+    rows_of,
+    run_sql,
+)
 
 LATER = replace(SETTINGS, as_of=datetime(2025, 2, 1))
+LOADED = ("job_changes", "job_matches", "interview_requests")
+LINKS = ("matching_system_job_link__c", "matching_system_developer_link__c")
 
 
 def later_sql(name):
@@ -64,6 +78,21 @@ def test_a_refresh_is_settled_and_outlives_a_failed_one(spark, dirty_dir, tables
     assert_same_rows(opportunity_value_mart(spark, *folders, job_dev_pairs=pairs), sales)
 
 
+def test_by_default_both_tables_use_the_same_present(spark, tables, output_dir, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    stages = (("Interviewing", "01-01"), ("Paying Customer", "02-01"))
+    snapshot = tables(
+        accounts=[{"id": "A"}],
+        opportunities=[{"id": "O", **dict.fromkeys(LINKS, "1")}],
+        opportunity_history=[saved("O", *stage) for stage in stages],
+    )
+    began, warehouse = datetime.now(UTC), Warehouse(spark, output_dir)
+    refresh(RawTables(spark, snapshot), warehouse)
+    [(stamp, days)] = rows_of(warehouse.read(FUNNEL_TABLE), "bq_created_dt", "engagement_days")
+    assert began <= stamp.replace(tzinfo=UTC) <= datetime.now(UTC)
+    assert days == (stamp - at("02-01")).days == warehouse.read(VALUE_TABLE).first().engagement_days
+
+
 def test_bad_ids_stop_a_refresh_before_it_writes(spark, tables, tmp_path):
     snapshot = tables(jobs=[{"id": 7}, {"id": 7}], accounts=[{"id": None}], staff_users=[{"id": 7}])
     with pytest.raises(IdError, match="^table accounts has 1 .*; table jobs has 1 .* such as 7$"):
@@ -146,13 +175,90 @@ def test_a_funnel_merge_equals_a_rebuild_and_stamps_only_what_changed(
     assert again.release == 2
 
 
-@pytest.fixture
-def narrow_merges(monkeypatch):
-    """Makes a merge rebuild only the edits' neighbours, however large a share the edits are."""
-    monkeypatch.setattr("funnelmart.marts.merge_value.MAX_EDITED_SHARE", 1)
+def test_a_load_of_one_match_rebuilds_one_pair_without_the_crm(spark, dirty_dir, output_dir):
+    raw, warehouse = RawTables(spark, dirty_dir), Warehouse(spark, output_dir)
+    match = raw.job_matches.dropna().where("is_deleted = 0 AND source = 'self-serve'").first()
+    first = raw.replace(job_matches=raw.job_matches.where(f"id != {match.id}"))
+    merge_pair_funnel(warehouse, first, first)
+
+    matching = RawTables(spark, **{name: raw[name] for name in MATCHING_SCHEMAS})
+    arrivals = RawTables(spark, **{name: raw[name].exceptAll(first[name]) for name in LOADED})
+    touched = touched_pairs(matching, arrivals, warehouse.read(OUTCOMES_TABLE), SETTINGS.house_name)
+    logged_under = raw.job_changes.where(f"table_id = {match.id}").where(is_rejection())
+    jobs = {match.job_id, *(job for (job,) in rows_of(logged_under, "job_id"))}
+    assert {(job, match.developer_id) for job in jobs} >= set(rows_of(touched))
+    merged = merge_pair_funnel(warehouse, matching, arrivals)
+    assert_equals_sql(merged, dirty_dir, statement("pair_funnel_mart"))
+
+
+def test_a_random_load_leaves_both_tables_as_a_rebuild_would(spark, tables, output_dir):
+    whole, chance = dirty_tables(seed=3), random.Random(3)
+    shuffled = {name: chance.sample(whole[name], len(whole[name])) for name in LOADED}
+    early, late = ({n: shuffled[n][part] for n in LOADED} for part in (slice(25, None), slice(25)))
+    folders = tables(**{**whole, **early}), tables(**whole), tables(**late)
+    snapshots = [RawTables(spark, folder) for folder in folders]
+    refresh(snapshots[0], Warehouse(spark, output_dir))
+    merge_load(Warehouse(spark, output_dir), *snapshots)
+
+    stored = Warehouse(spark, output_dir)
+    assert stored.release == 2
+    assert_equals_sql(stored.read(FUNNEL_TABLE), folders[1], statement("pair_funnel_mart"))
+    assert_equals_sql(stored.read(VALUE_TABLE), folders[1], statement("opportunity_value_mart"))
+
+
+def test_a_sales_merge_follows_every_table_of_the_matching_system(spark, tables, output_dir):
+    # Each opportunity is on a job and a developer with its own number, and one change reaches it.
+    names = ["none", "value", "owner", "leader", "log", "match", "feedback", "packet", "legacy"]
+    names += ["request", "other client"]
+    deals = [
+        {"id": name, "accountid": name, **dict.fromkeys(LINKS, str(number))}
+        for number, name in enumerate(names)
+    ]
+    deals[3]["vertical_eng_leader__c"] = "03"
+    early = at("01-05")
+
+    def snapshot(new):
+        def listed(number, feedback=1, **more):
+            row = {"packet_id": 100 + number, "developer_id": number, "customer_feedback": feedback}
+            return {**row, "customer_feedback_last_updated": early, **more}
+
+        def of(number, **more):
+            return {"id": 100 + number, "job_id": number, **more}
+
+        interviews = [{"table_id": n, "new_value": "61", "time_changed": early} for n in (105, 104)]
+        sent = {"table_id": 108, "job_id": 8, "changed_column": "packetStatusName"}
+        return tables(
+            accounts=[{"id": name} for name in names],
+            opportunities=deals,
+            opportunity_history=[saved(name, "Resource Chosen", "02-01") for name in names],
+            staff_users=[{"id": n, "full_name": "New" if new else "Old"} for n in (2, 3)],
+            jobs=[
+                {"id": 1, "job_value": 50.0 if new else 1.0},
+                {"id": 2, "opportunity_owner_id": 2},
+                {"id": 90},
+                {"id": 91, "company": "Acme" if new else "Other"},
+            ],
+            job_changes=[*interviews[: 1 + new], {**sent, "new_value": "Sent"}],
+            job_matches=[of(4, developer_id=4), of(5, developer_id=5, is_deleted=new)],
+            packet_developers=[listed(6, new), listed(7), listed(8), listed(8, packet_kind="legacy")],
+            interactive_packets=[of(6), of(7, status_id=1 + new), of(8, created_date=early)],
+            legacy_packets=[{"id": 108, "is_deleted": new}],
+            interview_requests=[
+                of(90, developer_id=9, created_date=early, is_deleted=new),
+                of(91, developer_id=10, created_date=early),
+            ],
+        )
+
+    before_dir, after_dir = snapshot(0), snapshot(1)
+    opportunity_value_mart(spark, before_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    versions = RawTables(spark, before_dir), RawTables(spark, after_dir)
+    feed = by_key(merge_opportunity_value(warehouse, *versions), "opportunityid")
+    assert set(feed) == set(names) - {"none"}
+    assert (feed["value"]["old_value"], feed["value"]["new_value"]) == (1, 50)
+    assert_equals_sql(warehouse.read(VALUE_TABLE), after_dir, statement("opportunity_value_mart"))
 
 
-@pytest.mark.usefixtures("narrow_merges")
 def test_a_sales_merge_reports_effects_on_the_same_account_and_job(spark, tables, output_dir):
     def deal(name, account, job, **more):
         links = {"matching_system_job_link__c": job, "matching_system_developer_link__c": "1"}
@@ -198,15 +304,11 @@ def test_a_sales_merge_reports_effects_on_the_same_account_and_job(spark, tables
     assert stored.read(FEED_TABLE).count() == 5
 
 
-@pytest.mark.parametrize("narrow", [True, False])
-def test_a_later_sales_merge_of_random_edits_equals_a_rebuild(
-    spark, tables, output_dir, request, narrow
-):
-    if narrow:
-        request.getfixturevalue("narrow_merges")
+@pytest.mark.parametrize("edits", [2, 8])
+def test_a_later_sales_merge_of_random_edits_equals_a_rebuild(spark, tables, output_dir, edits):
     after, chance = dirty_tables(seed=2), random.Random(2)
     edited = ("opportunities", "opportunity_history", "opportunity_geo", "accounts")
-    thinned = {name: chance.sample(after[name], len(after[name]) - 2) for name in edited}
+    thinned = {name: chance.sample(after[name], len(after[name]) - edits) for name in edited}
     for version in (thinned, after):
         version["accounts"].append({"id": "apart"})
         version["opportunities"].append({"id": "only older", "accountid": "apart"})
