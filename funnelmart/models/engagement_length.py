@@ -65,7 +65,7 @@ def concordance(scored: DataFrame) -> DataFrame:
     )
     return pairs.agg(
         sum_or_zero("rows").alias("test_rows"),
-        F.try_divide(F.sum("agreeing"), F.sum("comparable")).alias("concordance"),
+        F.try_divide(F.sum("agreeing"), F.sum("comparable")).alias("approx_concordance"),
     )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmart.functions.logic import first_case, flag, sum_or_zero
-from funnelmart.operators.joins import lookup
+from funnelmart.functions.logic import first_case, flag, holds, recode, sum_or_zero
+from funnelmart.operators.joins import lookup, stack
 from funnelmart.plans.opportunities import labelled_opportunities
-from funnelmart.rules import REGION_LABELS, UNLABELED_LOCATION
+from funnelmart.rules import REGION_LABELS
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
@@ -23,21 +23,23 @@ def _marks(values: Column) -> list[Column]:
 
 
 def infer_locations(deals: DataFrame, geo: DataFrame) -> DataFrame:
-    """A ``location`` for each opportunity that has none, with its ``evidence`` and ``confidence``.
+    """A grid ``location`` for each geography row that has none, and each opportunity without a row.
 
-    The location that was first recorded is taken as it is. Otherwise the account votes, and
-    ``confidence`` is the winner's share of the votes.
+    The row's own labels come back as ``recorded`` and ``location_ori``. The ``evidence`` is, in
+    this order: a label that is only numbered wrongly, the location that was first recorded, another
+    row of the opportunity, or a vote within the account. ``confidence`` is the winner's share of
+    the votes, or 1 if there was no need for any.
     """
     location, first_recorded = F.col("location"), F.col("location_ori")
-    recorded = geo.groupBy("opportunityid").agg(
-        F.min(F.when(location != UNLABELED_LOCATION, location)).alias("known"),
-        F.min(F.when(first_recorded.isin(*LOCATIONS), first_recorded)).alias("original"),
-    )
+    on_grid = location.isin(*LOCATIONS)
+    located = geo.where(on_grid).groupBy("opportunityid").agg(F.min(location).alias("known"))
     rows = materialize(
         deals.select("opportunityid", "accountid", "account_region").join(
-            recorded, "opportunityid", "left"
+            located, "opportunityid", "left"
         )
     )
+    off_grid = geo.where(~holds(on_grid)).distinct().withColumn("is_gap", F.lit(True))
+    gaps = rows.join(off_grid, "opportunityid", "left").where(F.col("is_gap") | F.isnull("known"))
 
     tally = F.array(*map(sum_or_zero, _marks(F.col("known"))))
     overall = [count + 1 for count in rows.agg(tally).first()[0]]
@@ -48,36 +50,46 @@ def infer_locations(deals: DataFrame, geo: DataFrame) -> DataFrame:
         + _OVERALL_VOTES * overall[i] / sum(overall)
         for i, is_region in enumerate(_marks(F.col("account_region")))
     ]
-    unknown = lookup(rows.where(F.isnull("known")), siblings, ["accountid"])
-
     most, total = F.array_max("votes"), F.aggregate("votes", F.lit(0.0), lambda a, b: a + b)
     winner = F.lit(list(LOCATIONS))[F.array_position("votes", most).cast("int") - 1]
-    is_recorded = F.isnotnull("original")
+
+    by_name = {label.partition(".")[2]: label for label in LOCATIONS}
+    certain = {
+        "mistyped_label": recode(F.trim(F.substring_index(location, ".", -1)), by_name),
+        "first_recorded": F.when(first_recorded.isin(*LOCATIONS), first_recorded),
+        "other_row": F.col("known"),
+    }
     evidence = first_case(
         [
-            (is_recorded, "first_recorded"),
+            *((value.isNotNull(), name) for name, value in certain.items()),
             (F.array_max("siblings") > 0, "account_opportunities"),
             (F.col("account_region").isin(*LOCATIONS), "account_region"),
         ],
         default="most_common",
     )
-    return unknown.withColumn("votes", F.array(*votes)).select(
+    settled = F.coalesce(*certain.values())
+    polled = lookup(gaps, siblings, ["accountid"]).withColumn("votes", F.array(*votes))
+    return polled.select(
         "opportunityid",
         "accountid",
-        F.coalesce("original", winner).alias("location"),
+        location.alias("recorded"),
+        first_recorded,
+        F.coalesce(settled, winner).alias("location"),
         evidence.alias("evidence"),
-        F.when(is_recorded, 1.0).otherwise(most / total).alias("confidence"),
+        F.when(settled.isNotNull(), 1.0).otherwise(most / total).alias("confidence"),
     )
 
 
 def completed_geo(geo: DataFrame, inferred: DataFrame) -> DataFrame:
     """The geography table with its gaps filled, ready to take the raw table's place in scoring."""
-    guesses = inferred.select("opportunityid", F.col("location").alias("inferred"))
-    filled = geo.join(guesses, "opportunityid", "full")
+    guesses = inferred.select("opportunityid", "recorded", "location_ori", "location")
+    guesses = guesses.toDF(*geo.columns, "inferred")
+    missing = guesses.join(geo.select("opportunityid").distinct(), "opportunityid", "left_anti")
+    filled = stack(lookup(geo, guesses, geo.columns, nulls_match=True), missing)
     return filled.withColumn("location", F.coalesce("inferred", "location")).select(*geo.columns)
 
 
 def fill_opportunity_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A grid location for every live opportunity that is unlabeled or has no geography row."""
+    """A grid location for every live opportunity whose geography is missing or off the grid."""
     raw = RawTables(spark, data_dir)
     return infer_locations(labelled_opportunities(raw), raw.opportunity_geo)

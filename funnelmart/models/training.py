@@ -90,9 +90,10 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
     beaten = F.sum("misses").over(Window.orderBy("bin")) - F.col("misses") / 2
     hits, misses = F.sum("hits"), F.sum("misses")
+    ordered_pairs = F.sum(F.col("hits") * F.col("beaten"))
     return bins.withColumn("beaten", beaten).agg(
         F.coalesce(hits + misses, F.lit(0)).cast("long").alias("test_rows"),
-        F.try_divide(F.sum(F.col("hits") * F.col("beaten")), hits * misses).alias("roc_auc"),
+        F.try_divide(ordered_pairs, hits * misses).alias("approx_roc_auc"),
         F.try_divide(F.sum("scores"), hits + misses).alias("mean_score"),
         F.try_divide(hits, hits + misses).alias("mean_label"),
     )

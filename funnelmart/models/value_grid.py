@@ -23,7 +23,6 @@ from funnelmart.rules import GridCell, MaturityRule, Settings
 from funnelmart.sources.raw import RawTables
 
 HORIZON_DAYS = 365
-HIGHEST_THRESHOLD = 5
 
 # The current score counts like this many opportunities, so that thin cells barely move.
 _PRIOR_WEIGHT = 20
@@ -52,13 +51,12 @@ def realised_margins(raw: RawTables, settings: Settings) -> DataFrame:
     )
 
 
-def _sums_by_level(margins: DataFrame, settings: Settings, highest: int) -> DataFrame:
+def _sums_by_level(margins: DataFrame, settings: Settings) -> DataFrame:
     """The ``n``, ``total`` and ``squares`` of margins per grid cell and number of engagements.
 
     Each row also has the ``scale`` from money to grid points. A cell without data has a null row.
     """
-    level = F.least("active_engagements", F.lit(highest)).alias("active_engagements")
-    observed = margins.groupBy(*_CELL, level).agg(
+    observed = margins.groupBy(*_CELL, "active_engagements").agg(
         F.count("*").alias("n"),
         F.sum("margin").alias("total"),
         F.sum(F.col("margin") ** 2).alias("squares"),
@@ -74,19 +72,25 @@ def _sums_by_level(margins: DataFrame, settings: Settings, highest: int) -> Data
 
 
 def _sums_by_threshold(margins: DataFrame, settings: Settings) -> DataFrame:
-    """For each cell and candidate ``threshold``, the cell's sums and those at or above it."""
-    highest = max([HIGHEST_THRESHOLD, *(rule.engagements or 0 for rule in settings.maturity_rules)])
-    above = holds(F.col("active_engagements") >= F.col("threshold"))
+    """For each cell and candidate ``threshold``, the cell's sums and those at or above it.
+
+    The candidates are 0, the current threshold, and one more than each level that occurs. Between
+    them they make every split that the cell's data allow.
+    """
+    level, current = F.col("active_engagements"), maturity_threshold(settings.maturity_rules)
+    candidates = F.array_compact(F.array_distinct(F.array(F.lit(0), current, level, level + 1)))
+    measures = ("n", "total", "squares")
+    own = {name: F.when(level == F.col("threshold"), F.col(name)) for name in measures}
+    cell = Window.partitionBy(*_CELL)
+    from_the_top = cell.orderBy(F.desc("threshold"))
     return (
-        _sums_by_level(margins, settings, highest)
-        .withColumn("threshold", F.explode(F.lit(list(range(highest + 1)))))
+        _sums_by_level(margins, settings)
+        .withColumn("threshold", F.explode(candidates))
         .groupBy(*_CELL, "threshold", "scale")
-        .agg(
-            *(sum_or_zero(name).alias(name) for name in ("n", "total", "squares")),
-            sum_or_zero(F.when(above, F.col("n"))).alias("n_above"),
-            sum_or_zero(F.when(above, F.col("total"))).alias("total_above"),
-        )
-        .withColumn("current_threshold", maturity_threshold(settings.maturity_rules))
+        .agg(*(sum_or_zero(value).alias(name) for name, value in own.items()))
+        .withColumns({f"{name}_above": F.sum(name).over(from_the_top) for name in ("n", "total")})
+        .withColumns({name: F.sum(name).over(cell) for name in measures})
+        .withColumn("current_threshold", current)
     )
 
 

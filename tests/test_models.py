@@ -14,6 +14,7 @@ from funnelmart import RawTables, Warehouse
 from funnelmart.models import locations, recommendations, segments, value_grid
 from funnelmart.models.conversion import predict_interview, predict_trial
 from funnelmart.models.engagement_length import predict_engagement_length
+from funnelmart.models.job_links import recover_job_links
 from funnelmart.models.loss_reasons import classify_loss_reason
 from funnelmart.models.training import load_model
 from funnelmart.plain_sql import statement
@@ -54,7 +55,7 @@ def test_conversion_models_rank_later_rows_well(
     auc = share_ordered(score[label == 0][:, None], score[label == 1])
     assert auc >= least_auc
     assert score.mean() == pytest.approx(label.mean(), abs=0.05)
-    assert reported(f"{name}_quality").roc_auc == pytest.approx(auc, abs=0.002)
+    assert reported(f"{name}_quality").approx_roc_auc == pytest.approx(auc, abs=0.002)
 
 
 def test_engagement_length_orders_later_engagements(spark, output_dir, reported):
@@ -66,7 +67,7 @@ def test_engagement_length_orders_later_engagements(spark, output_dir, reported)
     assert concordance >= 0.55
     quality = reported("engagement_length_quality")
     assert quality.test_rows == len(ended)
-    assert quality.concordance == pytest.approx(concordance, abs=0.005)
+    assert quality.approx_concordance == pytest.approx(concordance, abs=0.005)
 
 
 def test_loss_reasons_are_mostly_right_on_later_rows(spark, sample_dir, output_dir, reported):
@@ -161,7 +162,7 @@ def test_hidden_locations_are_recovered(spark, sample_dir):
     geo, is_hidden = raw.opportunity_geo, F.xxhash64("opportunityid") % 5 == 0
     truth = geo.where(is_hidden & F.col("location").isin(*locations.LOCATIONS))
     inferred = locations.infer_locations(labelled_opportunities(raw), geo.where(~is_hidden))
-    guesses = by_key(inferred, "opportunityid")
+    guesses = by_key(inferred.where(is_hidden), "opportunityid")
     right = [
         guesses[name]["location"] == location
         for name, location in rows_of(truth, "opportunityid", "location")
@@ -181,18 +182,58 @@ def test_locations_come_from_the_best_evidence_there_is(spark, tables):
             {"opportunityid": "known", "location": "5.unlabeled"},
             {"opportunityid": "twin", "location": "4.Others"},
             {"opportunityid": "sibling", "location": "5.unlabeled"},
+            {"opportunityid": "sibling", "location": "1.Rest of US"},
         ],
     )
     inferred = locations.fill_opportunity_locations(spark, snapshot)
     assert rows_of(inferred, "opportunityid", "location", "evidence") == [
+        ("known", "4.Others", "other_row"),
         ("lone", "2.Rest of US", "account_region"),
         ("recorded", "3.Top 30 GDP", "first_recorded"),
+        ("sibling", "2.Rest of US", "mistyped_label"),
         ("sibling", "4.Others", "account_opportunities"),
         ("stray", "4.Others", "most_common"),
     ]
     completed = locations.completed_geo(RawTables(spark, snapshot).opportunity_geo, inferred)
-    located = completed.where(F.col("location").isin(*locations.LOCATIONS))
-    assert set(by_key(located, "opportunityid")) == set(owners)
+    names, places = zip(*rows_of(completed, "opportunityid", "location"))
+    assert Counter(names) == Counter([*owners, "known", "sibling"])
+    assert set(places) <= set(locations.LOCATIONS)
+
+
+@pytest.mark.parametrize("source", ["sample_dir", "dirty_dir"])
+def test_no_live_opportunity_is_left_off_the_grid(spark, request, source):
+    raw = RawTables(spark, request.getfixturevalue(source))
+    deals, geo = labelled_opportunities(raw), raw.opportunity_geo
+    completed = locations.completed_geo(geo, locations.infer_locations(deals, geo))
+    places = rows_of(deals.join(completed, "opportunityid", "left"), "location")
+    assert {place for (place,) in places} == set(locations.LOCATIONS)
+
+
+def test_most_later_job_links_are_recovered(spark, sample_dir, output_dir, reported):
+    suggestions = recover_job_links(spark, sample_dir, output_dir)
+    label, suggested = held_out(suggestions, "label", "suggested_job_id")
+    assert len(label) >= 300 and np.mean(label == suggested) >= 0.75
+    assert reported("job_link_quality").accuracy == pytest.approx(np.mean(label == suggested))
+    for row in by_key(suggestions, "opportunityid").values():
+        assert row["split"] == ("unlinked" if row["label"] is None else "test")
+        assert row["score"] is None if row["suggested_job_id"] is None else 0 <= row["score"] <= 1
+
+
+def test_a_later_link_never_decides_its_own_suggestion(spark, tables):
+    def deal(name, link, **more):
+        return {"id": name, "matching_system_job_link__c": link, "createddate": at("06-01"), **more}
+
+    snapshot = tables(
+        accounts=[{"id": "A", "name": "Acme Ltd"}],
+        jobs=[{"id": 1, "created_date": at("05-30")}, {"id": 2, "company": "Other"}],
+        opportunities=[deal("linked", "2"), deal("broken", "77"), deal("lost", "", accountid="?")],
+    )
+    found = recover_job_links(spark, snapshot)
+    assert rows_of(found.drop("score")) == [
+        ("broken", "unlinked", None, 1),
+        ("linked", "test", 2, 1),
+        ("lost", "unlinked", None, None),
+    ]
 
 
 def test_realised_margin_covers_the_year_after_creation(spark, tables):
@@ -225,10 +266,12 @@ def test_realised_margin_covers_the_year_after_creation(spark, tables):
     }
 
 
-def test_a_refit_finds_a_planted_threshold_and_leaves_empty_cells_alone(spark):
+@pytest.mark.parametrize("threshold", [3, 25])
+def test_a_refit_finds_a_planted_threshold_and_leaves_empty_cells_alone(spark, threshold):
     planted, empty = ("4.Others", "2.Gold"), ("4.Others", "3.Silver")
     settings = replace(SETTINGS, value_grid={planted: GridCell(2, 2), empty: GridCell(7, 9)})
-    rows = [(*planted, n % 6, (300.0 if n % 6 >= 3 else 100.0) + n % 5 - 2) for n in range(3_000)]
+    levels = enumerate(n % (2 * threshold) for n in range(3_000))
+    rows = [(*planted, level, (98.0, 298.0)[level >= threshold] + n % 5) for n, level in levels]
     schema = "region_filled string, account_tier string, active_engagements long, margin double"
     fitted = value_grid.fit_grid(frame(spark, schema, [*rows, (None, "2.Gold", 0, 1e9)]), settings)
 
@@ -236,7 +279,7 @@ def test_a_refit_finds_a_planted_threshold_and_leaves_empty_cells_alone(spark):
     assert refitted.value_grid[planted] == pytest.approx((3, 1), abs=0.02)
     assert refitted.value_grid[empty] == pytest.approx((7, 9))
     assert set(refitted.maturity_rules[:2]) == {
-        MaturityRule(3, ("2.Gold",), ("4.Others",)),
+        MaturityRule(threshold, ("2.Gold",), ("4.Others",)),
         MaturityRule(1, ("3.Silver",), ("4.Others",)),
     }
 
