@@ -1,4 +1,4 @@
-"""The command line: refresh, merge, backfill, load, stream, query and compact."""
+"""The command line: refresh, merge, backfill, load, stream, audit, compare, query and compact."""
 
 import argparse
 import inspect
@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmart.catalog import all_queries
 from funnelmart.functions.times import last_full_month
 from funnelmart.marts.merge_funnel import merge_pair_funnel
-from funnelmart.marts.merge_value import merge_opportunity_value
+from funnelmart.marts.merge_value import merge_load, merge_opportunity_value
 from funnelmart.marts.refresh import refresh
 from funnelmart.marts.snapshots import backfill
+from funnelmart.quality.curated import audit
 from funnelmart.quality.validation import IdError
+from funnelmart.quality.versions import compare_funnels, stored_funnel
 from funnelmart.rules import Settings, run_time
 from funnelmart.session import build_session
 from funnelmart.sources.crm_export import load_export
@@ -51,7 +53,10 @@ def _call(function: Callable, *arguments: object, **offered: object):
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate the raw tables, rebuild both curated tables and publish them together."""
-    refresh(RawTables(spark, args.input), Warehouse(spark, args.output), _settings(args))
+    warehouse = Warehouse(spark, args.output)
+    if args.database:
+        warehouse.serve(args.database)
+    refresh(RawTables(spark, args.input), warehouse, _settings(args))
 
 
 def _merge_funnel(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,11 +66,35 @@ def _merge_funnel(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge_value(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the differences between two CRM snapshots into the stored sales table."""
+    """Merge the differences between two snapshots into the stored sales table."""
     before, after = RawTables(spark, args.previous), RawTables(spark, args.input)
     merge_opportunity_value(Warehouse(spark, args.output), before, after, _settings(args))
 
 
+def _merge_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a load of matches, requests and log rows into both curated tables at once."""
+    snapshots = (RawTables(spark, folder) for folder in (args.previous, args.input, args.arrivals))
+    merge_load(Warehouse(spark, args.output), *snapshots, _settings(args))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the stored curated tables for rows that distort reports, and store the findings."""
+    audit(Warehouse(spark, args.curated), Warehouse(spark, args.output)).show(truncate=False)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare two stored versions of the funnel table, and store all their differences."""
+    old, new = (stored_funnel(spark, folder) for folder in (args.old, args.new))
+    compare_funnels(old, new, Warehouse(spark, args.output)).show(len(old.columns), truncate=False)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a statement that names the stored tables, as in curated.job_dev_pairs."""
+    warehouse = Warehouse(spark, args.output)
+    warehouse.serve(warehouse.notes.get("database", "curated"))
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store month-end stage snapshots for the unfinished months of a range."""
     history = RawTables(spark, args.input).opportunity_history
@@ -143,14 +172,26 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add_bare("compact", _compact)
-    add("refresh", _refresh)
-    add("load-export", _load_export)
-    add("merge-funnel", _merge_funnel).add_argument(
-        "--arrivals", required=True, help="folder with only the new rows, which --input holds too"
-    )
-    add("merge-value", _merge_value).add_argument(
-        "--previous", required=True, help="the snapshot that the stored table was built from"
+    add("refresh", _refresh).add_argument(
+        "--database", help="keep views of the tables in this database of the session's catalog"
     )
+    add("load-export", _load_export)
+    both = add("merge-load", _merge_load)
+    for command in (add("merge-funnel", _merge_funnel), both):
+        command.add_argument(
+            "--arrivals", required=True, help="folder with only the new rows, which --input has too"
+        )
+    for command in (add("merge-value", _merge_value), both):
+        command.add_argument(
+            "--previous", required=True, help="the snapshot that the sales table was built from"
+        )
+    add_bare("audit", _audit).add_argument("--curated", required=True, help="folder to check")
+    compare = add_bare("compare", _compare)
+    for version in ("--old", "--new"):
+        compare.add_argument(version, required=True, help="a job's output folder, or plain Parquet")
+    sql = add_bare("sql", _sql)
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
     add("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")
 
     months = add("backfill", _backfill)

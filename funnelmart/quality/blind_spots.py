@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from funnelmart.functions.logic import all_set
 from funnelmart.functions.text import link_id
 from funnelmart.operators.dedup import first_of_each, packed
-from funnelmart.operators.joins import lookup
-from funnelmart.plans.change_log import PAIR, interview_changes, is_first_step, is_rejection
-from funnelmart.plans.opportunities import conform
+from funnelmart.operators.joins import lookup, stack
+from funnelmart.plans.change_log import PAIR, interview_changes, is_first_step, is_rejection, live
+from funnelmart.plans.opportunities import Detail, conform, labelled_opportunities, reportable
 from funnelmart.plans.packets import first_packet_candidates
-from funnelmart.rules import LEGACY_PACKET_TABLE, MATCH_TABLE
+from funnelmart.rules import LEGACY_PACKET_TABLE, MATCH_TABLE, Settings
 from funnelmart.sources.raw import RawTables
 
 
@@ -32,7 +32,17 @@ def hidden_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hidden_packet_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+def _in_funnel(found: DataFrame, raw: RawTables, settings: Settings | None) -> DataFrame:
+    """Those pairs that have a match or an outcome. The funnel attaches shortlists to no others."""
+    house_name = (settings or Settings()).house_name
+    sold = reportable(labelled_opportunities(raw, Detail.LINKS), house_name)
+    pairs = stack(live(raw.job_matches).select(*PAIR), sold.select("job_id", "dev_id").toDF(*PAIR))
+    return found.join(pairs.distinct(), list(PAIR), "left_semi")
+
+
+def hidden_packet_sends(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Pairs that the funnel shows without a shortlist, as its send is filed under an unread table.
 
     The misfiled log rows are put under a watched table, and go through the funnel's own rules.
@@ -48,15 +58,18 @@ def hidden_packet_sends(spark: SparkSession, data_dir: str) -> DataFrame:
         packed(first_packet_candidates(raw), PAIR, "seen"),
         packed(first_packet_candidates(refiled), PAIR, "hidden"),
     )
-    missed = firsts.where(F.isnull("seen") & all_set(*PAIR))
+    missed = _in_funnel(firsts.where(F.isnull("seen")), raw, settings)
     return missed.select(*PAIR, "hidden.packet_id", "hidden.packet_sent_time")
 
 
-def hidden_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+def hidden_approvals(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Pairs whose thumbs-up the funnel misses, as it reads feedback on the first shortlist only."""
-    events = packed(first_packet_candidates(RawTables(spark, data_dir)), PAIR, "event")
+    raw = RawTables(spark, data_dir)
+    events = packed(first_packet_candidates(raw), PAIR, "event")
     approval = F.struct("event.thumbs_up_date", "event.packet_id")
-    return (
+    missed = (
         events.where(all_set(*PAIR))
         .groupBy(*PAIR)
         .agg(
@@ -71,6 +84,7 @@ def hidden_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
             "approval.thumbs_up_date",
         )
     )
+    return _in_funnel(missed, raw, settings)
 
 
 def misread_links(spark: SparkSession, data_dir: str) -> DataFrame:

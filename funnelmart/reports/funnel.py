@@ -173,6 +173,8 @@ def self_serve_uplift(
 
     Clients may simply pick the better candidates. So matches are compared within tenths of the
     matcher's confidence, and the other matches' rates are weighted by the self-serve mix.
+    Self-serve matches in a tenth without any other are counted as ``uncompared_pairs``, and enter
+    no rate.
     """
     settings = settings or Settings()
     raw = RawTables(spark, data_dir)
@@ -180,7 +182,7 @@ def self_serve_uplift(
     confidence, assisted, reached = F.col("confidence"), F.col("is_assisted"), F.col("reached")
     stratum = {
         "job_tier": F.coalesce("job_tier", F.lit(UNKNOWN_TIER)),
-        "band": F.when(confidence.between(0, 1), F.floor(confidence * 10)),
+        "band": F.when(confidence.between(0, 1), F.least(F.floor(confidence * 10), F.lit(9))),
     }
     strata = (
         _pairs_by_channel(raw, settings)
@@ -197,13 +199,16 @@ def self_serve_uplift(
             F.sum(F.when(assisted, reached / F.col("pairs"))).alias("assisted_rate"),
         )
     )
+    pairs, comparable = F.col("pairs"), F.isnotnull("assisted_rate")
+    compared = sum_or_zero(F.when(comparable, pairs))
     return (
-        strata.where((F.col("pairs") > 0) & F.isnotnull("assisted_rate"))
+        strata.where(pairs > 0)
         .groupBy("job_tier", "step")
         .agg(
-            F.sum("pairs").alias("self_serve_pairs"),
-            (F.sum(reached) / F.sum("pairs")).alias("self_serve_rate"),
-            (F.sum(F.col("pairs") * F.col("assisted_rate")) / F.sum("pairs")).alias("other_rate"),
+            compared.alias("self_serve_pairs"),
+            (F.sum(pairs) - compared).alias("uncompared_pairs"),
+            F.try_divide(F.sum(F.when(comparable, reached)), compared).alias("self_serve_rate"),
+            F.try_divide(F.sum(pairs * F.col("assisted_rate")), compared).alias("other_rate"),
         )
         .withColumn("uplift", F.col("self_serve_rate") - F.col("other_rate"))
     )

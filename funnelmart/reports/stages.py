@@ -1,12 +1,19 @@
 """How opportunities move from stage to stage, and what that implies for the open ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelmart.functions.logic import sum_or_zero
-from funnelmart.functions.times import DAY, elapsed, month_start
+from funnelmart.functions.logic import all_set, sum_or_zero
+from funnelmart.functions.times import (
+    DAY,
+    elapsed,
+    last_day_before,
+    month_from_number,
+    month_number,
+    month_number_of,
+    month_start,
+)
 from funnelmart.operators.history import paths, visits
-from funnelmart.operators.joins import lookup
 from funnelmart.operators.markov import win_probabilities
 from funnelmart.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from funnelmart.plans.lifecycle import STAGE_HISTORY, stored_facts
@@ -23,8 +30,8 @@ def stage_chances(history: DataFrame, deals: DataFrame) -> DataFrame:
         visits(history, *STAGE_HISTORY)
         .groupBy("opportunityid", F.col("stagename").alias("state"), "next_state")
         .count()
-        .join(deals.select("opportunityid", F.col("account_tier").alias("chain")), "opportunityid")
-        .groupBy("chain", "state", "next_state")
+        .join(deals.select("opportunityid", "account_tier"), "opportunityid")
+        .groupBy("account_tier", "state", "next_state")
         .agg(F.sum("count").alias("count"))
     )
     chances = win_probabilities(counts, WON_STAGES, FAILED_STAGES)
@@ -45,7 +52,7 @@ def stage_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = stays.groupBy("stage").agg(F.count("*").alias("all_visits"))
     middle = {"lower": percentile_rank(50), "upper": upper_middle_rank}
     return (
-        lookup(flows, totals, ["stage"])
+        flows.join(totals, "stage")
         .join(values_at_ranks(stays, move, "days", middle), move, "left")
         .select(
             *move,
@@ -98,8 +105,9 @@ def open_value_forecast(
         .agg(F.count("*").alias("deals"), sum_or_zero("value").alias("value"))
     )
     chance = F.coalesce("win_probability", F.lit(0.0))
+    chances = stage_chances(raw.opportunity_history, deals)
     return (
-        lookup(open_deals, stage_chances(raw.opportunity_history, deals), ["account_tier", "stage"])
+        open_deals.join(chances, ["account_tier", "stage"], "left")
         .groupBy("account_tier", "close_month")
         .agg(
             F.sum("deals").alias("open_opportunities"),
@@ -108,3 +116,80 @@ def open_value_forecast(
             F.sum(chance * F.col("value")).alias("expected_value"),
         )
     )
+
+
+def _first_cutoff_after(time: str) -> Column:
+    """The number of the first calendar quarter that begins after a time."""
+    return F.floor(month_number(time) / 3).cast("int") + 1
+
+
+def _at_cutoffs(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once for every ``cutoff`` from its own through ``last``."""
+    in_range = rows.where(F.col("cutoff") <= last)
+    return in_range.withColumn("cutoff", F.explode(F.sequence("cutoff", last)))
+
+
+def _past_chances(history: DataFrame, tiers: DataFrame, last: int) -> DataFrame:
+    """``stage_chances`` as of every cutoff. Moves are counted once and carried forward."""
+    move = ["cutoff", "state", "next_state"]
+    new_moves = (
+        visits(history, *STAGE_HISTORY)
+        .withColumns({"cutoff": _first_cutoff_after("left_at"), "state": F.col("stagename")})
+        .groupBy("opportunityid", *move)
+        .count()
+        .join(tiers, "opportunityid")
+        .groupBy("account_tier", *move)
+        .agg(F.sum("count").alias("count"))
+    )
+    so_far = _at_cutoffs(new_moves, F.lit(last)).groupBy("account_tier", *move)
+    return win_probabilities(so_far.agg(F.sum("count").alias("count")), WON_STAGES, FAILED_STAGES)
+
+
+def _open_at_cutoffs(history: DataFrame, last: int) -> DataFrame:
+    """Each opportunity's ``state`` at the cutoffs at which it was open, and its later ``outcome``.
+
+    Its history is first reduced to one row per quarter, so the window stays small.
+    """
+    row, deciding = F.struct("createddate", "stagename"), F.col("stagename").isin(*CLOSED_STAGES)
+    newest_first = Window.partitionBy("opportunityid").orderBy(F.desc("cutoff"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    quarters = (
+        history.where(all_set("createddate", "stagename"))
+        .groupBy("opportunityid", _first_cutoff_after("createddate").alias("cutoff"))
+        .agg(F.max(row)["stagename"].alias("state"), F.min(F.when(deciding, row)).alias("decision"))
+        .withColumn("outcome", F.min("decision").over(later)["stagename"])
+        .withColumn("until", F.least(F.lag("cutoff").over(newest_first) - 1, F.lit(last)))
+    )
+    return _at_cutoffs(quarters.where(~F.col("state").isin(*CLOSED_STAGES)), F.col("until"))
+
+
+def backtest_start_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
+    """At each past quarter's start, the forecast for open opportunities beside how they ended."""
+    settings = settings or Settings()
+    raw, last = RawTables(spark, data_dir), month_number_of(last_day_before(settings.as_of)) // 3
+    names = ("opportunityid", "account_tier", "account", "opportunity_name")
+    deals = materialize(labelled_opportunities(raw).select(*names))
+    group = ["cutoff", "account_tier", "state"]
+    return (
+        _open_at_cutoffs(raw.opportunity_history, last)
+        .join(reportable(deals, settings.house_name), "opportunityid")
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("open_opportunities"),
+            F.count("outcome").alias("decided"),
+            F.count_if(F.col("outcome").isin(*WON_STAGES)).alias("won"),
+        )
+        .join(_past_chances(raw.opportunity_history, deals, last), group, "left")
+        .select(
+            month_from_number(F.col("cutoff") * 3).alias("cutoff"),
+            "account_tier",
+            F.col("state").alias("stage"),
+            "open_opportunities",
+            "decided",
+            "won",
+            F.coalesce("chance", F.lit(0.0)).alias("predicted_rate"),
+            F.try_divide("won", "decided").alias("actual_rate"),
+        )
+    )

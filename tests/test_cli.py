@@ -75,3 +75,18 @@ def test_stream_raises_alerts_even_when_no_file_arrives(spark, command, tmp_path
     compacted = Warehouse(spark, output_dir)
     assert len(compacted.folders_in_use()) == len(list(compacted))
     assert compacted.read("stall_alerts").count() == 1
+
+
+def test_stored_tables_are_queried_audited_and_compared(spark, command, tables, tmp_path, capsys):
+    curated = command("refresh --database hiring", tables(job_matches=[{"id": 1, "job_id": 77}]))
+    main(["sql", "SELECT job_id FROM hiring.job_dev_pairs", "--output", curated.root])
+    assert "|77 " in capsys.readouterr().out
+
+    findings, copy = str(tmp_path / "findings"), str(tmp_path / "copy")
+    spark.table("hiring.job_dev_pairs").write.parquet(copy)
+    main(["audit", "--curated", curated.root, "--output", findings])
+    main(["compare", "--old", copy, "--new", curated.root, "--output", findings])
+    found = Warehouse(spark, findings)
+    assert rows_of(found.read("job_dev_pairs_failures"), "failed_checks") == [(["no_developer"],)]
+    assert rows_of(found.read("version_comparison"), "same") == [(1,)] * 33
+    assert Warehouse(spark, curated.root).release == 1
