@@ -19,6 +19,7 @@ HOT_KEY_ROWS_SETTING = "spark.funnelmart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_SMALL_INPUT_BYTES = 1 << 20
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Accumulation = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
@@ -148,13 +149,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     Key sizes are estimated in one pass over the key columns; the estimate only chooses between two
     exact methods. At most one key per shuffle partition is listed, largest first. Any further key
     has no more rows than an average partition, and needs no splitting.
+
+    Unless a limit has been set, an input that fits one task as a whole isn't read at all.
     """
-    conf = rows.sparkSession.conf
-    limit = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    conf, rows = rows.sparkSession.conf, rows.select(*keys)
+    chosen = conf.get(HOT_KEY_ROWS_SETTING, None)
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if chosen is None and int(str(size)) <= _SMALL_INPUT_BYTES:
+        return HotKeys(keys, [])
+    limit = int(chosen or DEFAULT_HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     hot = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
+        rows.sample(fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
         .where(F.col("count") > limit * fraction)

@@ -226,6 +226,7 @@ def test_a_sales_merge_follows_every_table_of_the_matching_system(spark, tables,
             return {"id": 100 + number, "job_id": number, **more}
 
         interviews = [{"table_id": n, "new_value": "61", "time_changed": early} for n in (105, 104)]
+        legacy = listed(8, packet_kind="legacy")
         sent = {"table_id": 108, "job_id": 8, "changed_column": "packetStatusName"}
         return tables(
             accounts=[{"id": name} for name in names],
@@ -240,7 +241,7 @@ def test_a_sales_merge_follows_every_table_of_the_matching_system(spark, tables,
             ],
             job_changes=[*interviews[: 1 + new], {**sent, "new_value": "Sent"}],
             job_matches=[of(4, developer_id=4), of(5, developer_id=5, is_deleted=new)],
-            packet_developers=[listed(6, new), listed(7), listed(8), listed(8, packet_kind="legacy")],
+            packet_developers=[listed(6, new), *map(listed, (7, 8)), legacy],
             interactive_packets=[of(6), of(7, status_id=1 + new), of(8, created_date=early)],
             legacy_packets=[{"id": 108, "is_deleted": new}],
             interview_requests=[
