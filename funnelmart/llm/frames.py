@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmart.functions.logic import as_column
+
 MEGABYTE = 1 << 20
 # Each row counts for this much beside its text, so that a slice of tiny texts is bounded too.
 ROW_BYTES = 256
@@ -36,7 +38,8 @@ def text_function(
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
     # Otherwise the optimizer would evaluate it once more for each filter on its result.
-    return F.arrow_udf(in_slices, returns).asNondeterministic()
+    function = F.arrow_udf(in_slices, returns).asNondeterministic()
+    return lambda text, *more: function(as_column(text).cast("string"), *more)
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
