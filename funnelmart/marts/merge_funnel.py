@@ -21,7 +21,8 @@ from funnelmart.plans.change_log import (
     keep_watched,
 )
 from funnelmart.plans.matches import client_requests
-from funnelmart.plans.outcomes import aged, attribute_requests
+from funnelmart.plans.opportunities import Detail
+from funnelmart.plans.outcomes import aged, attribute_requests, reportable_outcomes
 from funnelmart.plans.packets import PACKET, all_headers, logged_sends, sends_of_packets
 from funnelmart.plans.pair_funnel import FUNNEL_COLUMNS, FUNNEL_KEY, build_pair_funnel
 from funnelmart.rules import Settings
@@ -116,6 +117,8 @@ def apply_load(
     if FUNNEL_TABLE not in warehouse:
         replace_funnel(warehouse, raw, settings, stamped_at=moment)
         return True
+    if OUTCOMES_TABLE not in warehouse:
+        warehouse.replace(OUTCOMES_TABLE, reportable_outcomes(raw, settings, Detail.REASONS))
 
     stored = warehouse.read(FUNNEL_TABLE)
     outcomes = aged(warehouse.read(OUTCOMES_TABLE), settings.as_of)
