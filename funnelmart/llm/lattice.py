@@ -3,10 +3,13 @@
 Every substring of a word that is no longer than the longest piece is looked up in the piece table.
 The matches are the edges of the word's lattice, and Viterbi's algorithm is a fold over them.
 
-An edge is packed into one long, since sorting and comparing those is several times cheaper than
-with structs. From the top it holds where the edge ends, its cost, how much shorter than 255 bytes
-it is, and its id. A path is packed like its last edge, with its total cost in place of the first
-two. So the best path is simply the least one.
+An edge is packed into one long, since Spark sorts and compares those far more cheaply than structs:
+
+    | end | is a single byte | cost | start | id |
+
+So sorted edges come by their end, and the single byte, which is always a piece, closes each end. A
+path is packed like the last three fields of its last edge, but with its total cost. The best path
+is then simply the least one.
 """
 
 import pyarrow.compute as pc
@@ -15,25 +18,21 @@ from pyspark.sql import functions as F
 
 from funnelmart.llm.pieces import COST_BITS, Pieces
 
-_ID_BITS, _LONGEST = 22, 255
-_COST_AT = _ID_BITS + 8
-_END_AT = _COST_AT + COST_BITS
+_ID_BITS, _POSITION_BITS = 20, 10
+_COST_AT = _ID_BITS + _POSITION_BITS
+_SINGLE_AT = _COST_AT + COST_BITS
 _NO_PATH = 2**63 - 1
 
 
-def _length(packed: Column) -> Column:
-    return (_LONGEST - F.shiftright(packed, _ID_BITS).bitwiseAND(_LONGEST)).cast("int")
-
-
 def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
     """A row of ``word`` and ``edge`` for each place where a piece occurs in a word."""
-    longest = pc.max(pc.binary_length(pieces.table["piece"])).as_py()
     # This also bounds the size of the broadcast table.
-    if longest > _LONGEST or len(pieces.spellings) > 2**_ID_BITS:
-        raise ValueError("the vocabulary has too many pieces, or too long ones")
-    shortness = F.shiftleft(_LONGEST - F.length("piece").cast("long"), _ID_BITS)
-    step = F.shiftleft("cost", _COST_AT) + shortness + F.col("id")
-    table = words.sparkSession.createDataFrame(pieces.table).select("piece", step.alias("step"))
+    if len(pieces.spellings) > 2**_ID_BITS:
+        raise ValueError(f"a vocabulary may have {2**_ID_BITS} pieces at most")
+    longest = pc.max(pc.binary_length(pieces.table["piece"])).as_py()
+    is_single = (F.length("piece") == 1).cast("long")
+    own = F.shiftleft(is_single, _SINGLE_AT) + F.shiftleft("cost", _COST_AT) + F.col("id")
+    table = words.sparkSession.createDataFrame(pieces.table).select("piece", own.alias("own"))
 
     end, start = F.col("end"), F.col("start")
     substrings = (
@@ -41,8 +40,14 @@ def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
-    edge = F.shiftleft(end.cast("long"), _END_AT) + F.col("step")
-    return substrings.join(F.broadcast(table), "piece").select("word", edge.alias("edge"))
+    place = F.shiftleft(end.cast("long"), _SINGLE_AT + 1) + F.shiftleft(start, _ID_BITS)
+    edge = (place + F.col("own")).alias("edge")
+    return substrings.join(F.broadcast(table), "piece").select("word", edge)
+
+
+def _path_before(packed: Column, paths: Column) -> Column:
+    """The best path to where an edge, or the last edge of a path, starts."""
+    return F.get(paths, F.shiftright(packed, _ID_BITS).bitwiseAND(2**_POSITION_BITS - 1))
 
 
 def _search(paths: Column, candidate: Column) -> Column:
@@ -51,36 +56,29 @@ def _search(paths: Column, candidate: Column) -> Column:
 
 
 def _relax(search: Column, edge: Column) -> Column:
-    """Try one more edge. They come in the order of their ends, and every position has one."""
-    end = F.shiftright(edge, _END_AT).cast("int")
-    start = end - _length(edge)
-    before = F.coalesce(F.get(search["paths"], start), search["candidate"])
-    path = before.bitwiseAND(-(2**_COST_AT)) + edge.bitwiseAND(2**_END_AT - 1)
-    return F.when(
-        end == F.size(search["paths"]), _search(search["paths"], F.least(search["candidate"], path))
-    ).otherwise(_search(F.concat(search["paths"], F.array(search["candidate"])), path))
+    """Try one more edge, and settle its end if no other leads there after it."""
+    paths = search["paths"]
+    cost_before = _path_before(edge, paths).bitwiseAND(-(2**_COST_AT))
+    best = F.least(search["candidate"], cost_before + edge.bitwiseAND(2**_SINGLE_AT - 1))
+    settled = _search(F.array_append(paths, best), F.lit(_NO_PATH))
+    return F.when(edge.bitwiseAND(2**_SINGLE_AT) == 0, _search(paths, best)).otherwise(settled)
 
 
 def _trace(search: Column) -> Column:
     """The ids along the best path to the word's end."""
+    paths = search["paths"]
 
-    def trail(skip: Column, ids: Column) -> Column:
-        return F.struct(skip.alias("skip"), ids.alias("ids"))
-
-    def step_back(so_far: Column, path: Column) -> Column:
-        piece = F.array(path.bitwiseAND(2**_ID_BITS - 1).cast("int"))
-        return F.when(so_far["skip"] > 0, trail(so_far["skip"] - 1, so_far["ids"])).otherwise(
-            trail(_length(path) - 1, F.concat(piece, so_far["ids"]))
-        )
+    def step_back(trail: Column, _: Column) -> Column:
+        at_start = trail[0].bitwiseAND(2**_COST_AT - 2**_ID_BITS) == 0
+        longer = F.array_prepend(trail, _path_before(trail[0], paths))
+        return F.when(at_start, trail).otherwise(longer)
 
-    inner = F.slice(search["paths"], 2, F.size(search["paths"]))
-    from_the_end = F.concat(F.array(search["candidate"]), F.reverse(inner))
-    start = trail(F.lit(0), F.array().cast("array<int>"))
-    return F.aggregate(from_the_end, start, step_back, lambda found: found["ids"])
+    trail = F.aggregate(paths, F.slice(paths, -1, 1), step_back)
+    return F.transform(trail, lambda path: path.bitwiseAND(2**_ID_BITS - 1).cast("int"))
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """The ``ids`` of each ``word``. Words are distinct, binary, not empty and at most 1 kB long."""
+    """The ``ids`` of each ``word``. Words are distinct, binary, not empty and under 1 kB long."""
     lattices = _edges(words, pieces).groupBy("word").agg(F.collect_list("edge").alias("edges"))
     start = _search(F.array(F.lit(0).cast("long")), F.lit(_NO_PATH))
     ids = F.aggregate(F.sort_array("edges"), start, _relax, _trace)
