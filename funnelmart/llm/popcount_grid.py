@@ -49,7 +49,7 @@ def grid_masks(points: int, distance: int, segment_bits: int) -> list[int]:
     if distance >= segments:
         return [0]
     same_count = comb(2 * segment_bits, segment_bits) / 4**segment_bits
-    for groups in range(min(max(2 * distance, 1), segments), segments + 1):
+    for groups in range(min(distance + 3, segments), segments + 1):
         if points * same_count ** (segments * (1 - distance / groups)) <= _STRANGERS_PER_CELL:
             break
     masks = [

@@ -203,7 +203,7 @@ def read_warc(
     with_payload: bool = True,
     max_record_bytes: int = 256 * MEGABYTE,
 ) -> DataFrame:
-    """A row for every record of the ``.warc.gz`` files under a folder, with a task for each file.
+    """A row for every record of the ``.warc.gz`` files under a folder.
 
     Lengths and digests are verified. A record that fails, is damaged or exceeds
     ``max_record_bytes`` still has its row, with its place in the file and a ``problem``.
@@ -222,9 +222,10 @@ def read_warc(
         files = (file for batch in batches for file in batch["path"].to_pylist())
         return _in_batches(chain.from_iterable(map(rows_of, files)))
 
+    # Spark deals the files out to tasks by their size, although only their paths are selected.
     options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": True}
     paths = spark.read.load(folder, "binaryFile", **options).select("path")
-    records = paths.repartition(max(paths.count(), 1)).mapInArrow(read, from_arrow_schema(_RECORDS))
+    records = paths.mapInArrow(read, from_arrow_schema(_RECORDS))
     records = records.withColumn("page_id", F.col("page_id").try_cast("long"))
     return records if with_payload else records.drop("payload")
 

@@ -88,3 +88,8 @@ def test_every_row_gets_a_record(spark, docs, rows, output_dir):
     records = resolve_revisits(read_warc(spark, output_dir))
     expected = ((key, (text or "").encode()) for key, text in rows)
     assert rows_of(records, "page_id", "payload") == rows_of(expected)
+
+
+def test_a_text_column_without_a_type_is_read_as_nulls(spark):
+    docs = spark.range(2).select(F.col("id").alias("doc_id"), F.lit(None).alias("text"))
+    assert rows_of(with_token_counts(docs, Pieces.load()), "n_tokens") == [(0,), (0,)]
