@@ -21,7 +21,8 @@ from funnelmart.llm.quality import drop_low_quality
 from funnelmart.llm.queries import corpus_table, quality_rules, toxicity_model
 from funnelmart.llm.simhash import drop_near_duplicates
 from funnelmart.llm.toxicity import drop_toxic
-from funnelmart.sources.scratch import freeing_shuffles, materialize
+from funnelmart.sources.files import TemporaryFolder
+from funnelmart.sources.scratch import discarding_intermediates, freeing_shuffles, shared_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +61,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    with freeing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents, storing each result as Parquet for the next.
+
+    Results go to the shared checkpoint folder, and each is removed once the next is whole.
+    """
+    docs, previous = corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark), f"funnelmart-{name}")
+        with discarding_intermediates(), freeing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(f"{folder.path}/rows"), folder
     return docs
 
 
