@@ -94,9 +94,11 @@ def drop_near_duplicates(
         F.isnull(key).alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text")
     )
     members = docs.select(identity.alias("member"), settings.fingerprint(text).alias("fingerprint"))
-    staying = _leaders(members, settings.max_distance).select(F.col("leader").alias(member))
+    staying = _leaders(members, settings.max_distance).select("leader").distinct().toDF(member)
 
     rest = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != text))
     repeats = Window.partitionBy(member).orderBy(F.xxhash64(rest.cast("string")))
-    numbered = docs.withColumn(member, identity).withColumn(place, F.row_number().over(repeats))
-    return numbered.where(F.col(place) == 1).join(staying, member, "left_semi").drop(member, place)
+    # As an inner join on keys of just the same type, this one shares the window's shuffle.
+    named = docs.withColumn(member, identity.cast(staying.schema[member].dataType))
+    numbered = named.withColumn(place, F.row_number().over(repeats))
+    return numbered.where(F.col(place) == 1).join(staying, member).drop(member, place)

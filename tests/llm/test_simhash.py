@@ -10,7 +10,7 @@ import xxhash
 from funnelmart.llm.popcount_grid import grid_masks, spanning_links
 from funnelmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 
 
 def signed(value):
@@ -99,3 +99,10 @@ def test_one_row_of_each_group_stays_whatever_its_key(spark):
     rows += [(None, c), (None, c), (9, d), (7, None), (8, "")]
     kept = drop_near_duplicates(frame(spark, "doc_id long, text string", rows))
     assert rows_of(kept) == rows_of([rows[1], (2, b), (None, c), (9, d), (7, None)])
+
+
+def test_dropping_shuffles_the_texts_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = executed_plan(drop_near_duplicates(documents(spark, ["a b c", "d e f"])))
+    documents_side = plan.split("LocalTableScan")[0]
+    assert "Join" in documents_side and documents_side.count("Exchange") == 1
