@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from funnelmart.llm.arrays import dense_codes, struct_of
 from funnelmart.llm.boosting import Boosting, Forest, fit_forest
 from funnelmart.llm.frames import bounded_sample, collect_examples, text_function, with_fields
-from funnelmart.llm.words import WHITE_SPACE, Words, split_words, trigram_codes
+from funnelmart.llm.words import WHITE_SPACE, Words, split_words
 
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = {
@@ -66,8 +66,11 @@ def _distinct_per_text(owners: np.ndarray, ids: np.ndarray, texts: int) -> np.nd
 
 def _in_repeated_window(words: Words) -> np.ndarray:
     """For each word, whether it is part of three words that its text has more than once."""
-    at, codes = trigram_codes(words, scope=np.arange(len(words.counts())))
-    repeated = at[np.bincount(codes)[codes] > 1]
+    owners, ids, size = words.owners(), words.ids, len(words.distinct)
+    at = np.flatnonzero(owners[:-2] == owners[2:])
+    pairs, _ = dense_codes((owners[at] * size + ids[at]) * size + ids[at + 1])
+    windows, _ = dense_codes(pairs * size + ids[at + 2])
+    repeated = at[np.bincount(windows)[windows] > 1]
     covered = np.zeros(len(words.ids), bool)
     covered[repeated[:, None] + np.arange(3)] = True
     return covered
@@ -113,7 +116,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     min_score: float = 0.5
 
-    def _judge(self, texts: pa.Array) -> pa.Array:
+    def _verdicts(self, texts: pa.Array) -> pa.Array:
         counts = _measure(texts)
         score = self.forest.probability(_features(counts))
         repetitive = 100 * counts["n_repeat_words"] > self.max_repeat_percent * counts["n_words"]
@@ -124,7 +127,7 @@ class QualityRules:
     def verdict(self, text: Column | str) -> Column:
         """A struct of the ``STATISTICS``, ``base_failed``, ``quality_score`` and ``kept``."""
         fields = f"{_STATISTICS_TYPE}, base_failed boolean, quality_score double, kept boolean"
-        return text_function(self._judge, fields)(text)
+        return text_function(self._verdicts, fields)(text)
 
 
 def train_quality_rules(

@@ -22,10 +22,12 @@ from funnelmart.llm.frames import (
 )
 from funnelmart.llm.recurrent import Adam, Weights, gradients, initial_weights, window_logits
 from funnelmart.llm.vocabulary import Inputs, Vocabulary
-from funnelmart.llm.words import Words, plain_words, trigram_codes
+from funnelmart.llm.words import Words, plain_words
 
 THRESHOLD = 0.7
 
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -104,8 +106,12 @@ class ToxicityModel:
 
 def _first_sightings(words: Words, labels: np.ndarray) -> np.ndarray:
     """For each word, whether it is in three consecutive ones that are new to texts of its label."""
-    at, codes = trigram_codes(words, scope=labels)
-    new = at[np.diff(np.maximum.accumulate(codes), prepend=-1) > 0]
+    hashes = np.repeat(labels.astype(np.uint64), words.counts())
+    for shift in range(3):
+        hashes *= _HASH_FACTOR
+        hashes += np.roll(words.ids, -shift).view(np.uint32)
+    new = np.unique(hashes, return_index=True)[1]
+    new = new[new + 3 <= words.first[np.searchsorted(words.first, new, side="right")]]
     fresh = np.repeat(words.counts() < 3, words.counts())
     for shift in range(3):
         fresh[new + shift] = True

@@ -35,10 +35,11 @@ def _grams(words: pa.Array, among: np.ndarray | None = None) -> Iterator[tuple[n
     buffer = Buffer.of(words, before=b" ", after=b" ")
     padded = np.append(buffer.data, np.zeros(8, np.uint8))
     eight_bytes = np.ndarray(len(buffer.data), "<u8", padded, strides=1)
-    owners, at = owners_of(np.diff(buffer.offsets)), np.arange(len(buffer.data))
+    owners = owners_of(np.diff(buffer.offsets)).astype(np.int32)
+    at, ends = np.arange(len(owners), dtype=np.int32), buffer.offsets[1:].astype(np.int32)
     for size in _GRAM_BYTES:
         mask = np.uint64(256**size - 1)
-        at = at[at + size <= buffer.offsets[owners[at] + 1]]
+        at = at[at + size <= ends[owners[at]]]
         if among is not None:
             at = at[np.asarray(pc.is_in(eight_bytes[at] & mask, pa.array(among & mask)))]
         yield owners[at], eight_bytes[at] & mask

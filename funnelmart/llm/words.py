@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from funnelmart.llm.arrays import dense_codes, owners_of
+from funnelmart.llm.arrays import owners_of
 
 WHITE_SPACE = string.whitespace.encode()
 # Every ASCII character but letters and digits.
@@ -109,14 +109,3 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters, digits and non-ASCII characters, with A to Z in lower case."""
     return split_words(pc.ascii_lower(texts), NON_ALPHANUMERIC)
-
-
-def trigram_codes(words: Words, scope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each three-word window of a text starts, and a number that equal windows share.
-
-    ``scope`` holds a small number per text. Windows are equal only within one scope.
-    """
-    owners, ids, size = words.owners(), words.ids, len(words.distinct)
-    at = np.flatnonzero(owners[:-2] == owners[2:])
-    pairs, _ = dense_codes((scope[owners[at]] * size + ids[at]) * size + ids[at + 1])
-    return at, dense_codes(pairs * size + ids[at + 2])[0]
