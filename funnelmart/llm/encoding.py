@@ -23,8 +23,8 @@ from funnelmart.llm.pieces import Pieces
 from funnelmart.sources.scratch import freeing_shuffles, materialize, materialize_bucketed
 
 _SLICE_BYTES = 2 * MEGABYTE
-# A word's edges take about 150 times its bytes. With this many, a task groups them in memory.
-_WORD_BYTES_PER_TASK = MEGABYTE // 2
+# A word's edges take about 300 times its bytes. With this many, a task groups them in memory.
+_WORD_BYTES_PER_TASK = MEGABYTE // 4
 
 
 def _block_numbers(sizes: Column, block_bytes: int) -> Column:
@@ -78,7 +78,7 @@ def _deliveries(uses: DataFrame, pieces: Pieces) -> DataFrame:
 def with_token_ids(
     docs: DataFrame, pieces: Pieces, text: str = "text", block_bytes: int = 32 * MEGABYTE
 ) -> DataFrame:
-    """Add ``token_ids``, the cheapest split of each text into ``pieces``, without special tokens.
+    """Add ``token_ids``, the best split of each text into ``pieces``, without special tokens.
 
     A null or empty text has no tokens. Long texts are encoded whole, repeated rows each get their
     ids, and an input column of that name is replaced. A task holds one block at a time: about

@@ -1,4 +1,4 @@
-"""The cheapest split of words into pieces, as a join and a fold.
+"""The best split of words into pieces, as a join and a fold.
 
 Every substring of a word that is no longer than the longest piece is looked up in the piece table.
 The matches are the edges of the word's lattice, and Viterbi's algorithm is a fold over them.
@@ -7,47 +7,49 @@ An edge is packed into one long, since Spark sorts and compares those far more c
 
     | end | is a single byte | cost | start | id |
 
-So sorted edges come by their end, and the single byte, which is always a piece, closes each end. A
-path is packed like the last three fields of its last edge, but with its total cost. The best path
-is then simply the least one.
+So sorted edges come by their end, and the single byte, which is always a piece, closes each end.
+The best path is simply the least one. Under a unigram model, a path is packed like the last three
+fields of its last edge, but with its total cost. Under a BPE model it is a list; see ``merges``.
 """
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmart.llm.merges import ID_BITS, POSITION_BITS, RANK_AT, UNMERGED
 from funnelmart.llm.pieces import COST_BITS, Pieces
 
-_ID_BITS, _POSITION_BITS = 20, 10
-_COST_AT = _ID_BITS + _POSITION_BITS
+_COST_AT = ID_BITS + POSITION_BITS
 _SINGLE_AT = _COST_AT + COST_BITS
+_START_FIELD = 2**_COST_AT - 2**ID_BITS
 _NO_PATH = 2**63 - 1
 
 
 def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """A row of ``word`` and ``edge`` for each place where a piece occurs in a word."""
+    """A row of ``word``, ``edge`` and ``score`` for each place where a piece occurs in a word."""
     # This also bounds the size of the broadcast table.
-    if len(pieces.spellings) > 2**_ID_BITS:
-        raise ValueError(f"a vocabulary may have {2**_ID_BITS} pieces at most")
-    longest = pc.max(pc.binary_length(pieces.table["piece"])).as_py()
+    if len(pieces.spellings) > 2**ID_BITS:
+        raise ValueError(f"a vocabulary may have {2**ID_BITS} pieces at most")
     is_single = (F.length("piece") == 1).cast("long")
-    own = F.shiftleft(is_single, _SINGLE_AT) + F.shiftleft("cost", _COST_AT) + F.col("id")
-    table = words.sparkSession.createDataFrame(pieces.table).select("piece", own.alias("own"))
+    own = F.shiftleft(is_single, _SINGLE_AT) + F.col("id")
+    if not pieces.by_merges:
+        own += F.shiftleft("score", _COST_AT)
+    table = words.sparkSession.createDataFrame(pieces.table).withColumn("own", own)
 
     end, start = F.col("end"), F.col("start")
+    starts = F.sequence(F.greatest(end - pieces.longest, F.lit(0)), end - 1)
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("start", F.explode(starts))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
-    place = F.shiftleft(end.cast("long"), _SINGLE_AT + 1) + F.shiftleft(start, _ID_BITS)
+    place = F.shiftleft(end.cast("long"), _SINGLE_AT + 1) + F.shiftleft(start, ID_BITS)
     edge = (place + F.col("own")).alias("edge")
-    return substrings.join(F.broadcast(table), "piece").select("word", edge)
+    return substrings.join(F.broadcast(table), "piece").select("word", edge, "score")
 
 
 def _path_before(packed: Column, paths: Column) -> Column:
     """The best path to where an edge, or the last edge of a path, starts."""
-    return F.get(paths, F.shiftright(packed, _ID_BITS).bitwiseAND(2**_POSITION_BITS - 1))
+    return F.get(paths, F.shiftright(packed, ID_BITS).bitwiseAND(2**POSITION_BITS - 1))
 
 
 def _search(paths: Column, candidate: Column) -> Column:
@@ -55,31 +57,64 @@ def _search(paths: Column, candidate: Column) -> Column:
     return F.struct(paths.alias("paths"), candidate.alias("candidate"))
 
 
-def _relax(search: Column, edge: Column) -> Column:
-    """Try one more edge, and settle its end if no other leads there after it."""
-    paths = search["paths"]
-    cost_before = _path_before(edge, paths).bitwiseAND(-(2**_COST_AT))
-    best = F.least(search["candidate"], cost_before + edge.bitwiseAND(2**_SINGLE_AT - 1))
-    settled = _search(F.array_append(paths, best), F.lit(_NO_PATH))
-    return F.when(edge.bitwiseAND(2**_SINGLE_AT) == 0, _search(paths, best)).otherwise(settled)
+def _relax(
+    search: Column, edge: Column, by_piece: Column, by_byte: Column, no_path: Column
+) -> Column:
+    """Try the path that ends in one more edge. A single byte is the last, and settles its end."""
+    paths, candidate = search["paths"], search["candidate"]
+    still_open = _search(paths, F.least(candidate, by_piece))
+    settled = _search(F.array_append(paths, F.least(candidate, by_byte)), no_path)
+    return F.when(edge.bitwiseAND(2**_SINGLE_AT) == 0, still_open).otherwise(settled)
 
 
-def _trace(search: Column) -> Column:
-    """The ids along the best path to the word's end."""
-    paths = search["paths"]
+def _ids(packed: Column) -> Column:
+    return F.transform(packed, lambda value: value.bitwiseAND(2**ID_BITS - 1).cast("int"))
 
-    def step_back(trail: Column, _: Column) -> Column:
-        at_start = trail[0].bitwiseAND(2**_COST_AT - 2**_ID_BITS) == 0
-        longer = F.array_prepend(trail, _path_before(trail[0], paths))
-        return F.when(at_start, trail).otherwise(longer)
 
-    trail = F.aggregate(paths, F.slice(paths, -1, 1), step_back)
-    return F.transform(trail, lambda path: path.bitwiseAND(2**_ID_BITS - 1).cast("int"))
+def _cheapest_split() -> Column:
+    """An aggregate of a word's edges: the ids along the path of least total cost."""
+    no_path = F.lit(_NO_PATH)
+
+    def relax(search: Column, edge: Column) -> Column:
+        cost_before = _path_before(edge, search["paths"]).bitwiseAND(-(2**_COST_AT))
+        path = cost_before + edge.bitwiseAND(2**_SINGLE_AT - 1)
+        return _relax(search, edge, path, path, no_path)
+
+    def trace(search: Column) -> Column:
+        paths = search["paths"]
+
+        def step_back(trail: Column, _: Column) -> Column:
+            longer = F.array_prepend(trail, _path_before(trail[0], paths))
+            return F.when(trail[0].bitwiseAND(_START_FIELD) == 0, trail).otherwise(longer)
+
+        return _ids(F.aggregate(paths, F.slice(paths, -1, 1), step_back))
+
+    start = _search(F.array(F.lit(0).cast("long")), no_path)
+    return F.aggregate(F.sort_array(F.collect_list("edge")), start, relax, trace)
+
+
+def _soonest_merged_split() -> Column:
+    """An aggregate of a word's edges: the ids along the path with the least list of merges."""
+    no_path, unmerged = F.array(F.lit(_NO_PATH)), UNMERGED << RANK_AT
+
+    def relax(search: Column, scored: Column) -> Column:
+        edge = scored["edge"]
+        before = _path_before(edge, search["paths"])
+        own = F.transform(scored["score"], lambda entry: entry + edge.bitwiseAND(_START_FIELD))
+        # A single byte merges nothing, so its entry is the greatest and needs no sorting.
+        by_byte = F.array_append(before, edge.bitwiseAND(2**RANK_AT - 1) + unmerged)
+        return _relax(search, edge, F.sort_array(F.concat(before, own)), by_byte, no_path)
+
+    def read_off(search: Column) -> Column:
+        whole = F.element_at(search["paths"], -1)
+        return _ids(F.filter(whole, lambda entry: entry >= unmerged))
+
+    start = _search(F.array(F.array().cast("array<long>")), no_path)
+    lattice = F.sort_array(F.collect_list(F.struct("edge", "score")))
+    return F.aggregate(lattice, start, relax, read_off)
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """The ``ids`` of each ``word``. Words are distinct, binary, not empty and under 1 kB long."""
-    lattices = _edges(words, pieces).groupBy("word").agg(F.collect_list("edge").alias("edges"))
-    start = _search(F.array(F.lit(0).cast("long")), F.lit(_NO_PATH))
-    ids = F.aggregate(F.sort_array("edges"), start, _relax, _trace)
-    return lattices.select("word", ids.alias("ids"))
+    ids = _soonest_merged_split() if pieces.by_merges else _cheapest_split()
+    return _edges(words, pieces).groupBy("word").agg(ids.alias("ids"))

@@ -1,11 +1,13 @@
-"""A SentencePiece vocabulary as a table of pieces and their costs.
+"""A SentencePiece vocabulary as a table of pieces and their scores.
 
-A text's encoding is its split into pieces of least total cost, as in the unigram model (Kudo,
-2018). Of equally cheap splits, the one with the longer last piece wins. Everything works on UTF-8
-bytes, and a byte that no piece covers is a token of its own, so every text can be restored exactly.
+A text's encoding is its split into pieces of least total score. In a unigram model (Kudo, 2018) a
+score is a cost, and of equally cheap splits the one with the longer last piece wins. In a BPE model
+it is a list of ``merges``. Everything works on UTF-8 bytes, and a byte that no piece covers is a
+token of its own, so every text can be restored exactly.
 """
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,6 +17,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from funnelmart.llm.arrays import lists_of, offsets_of, ranges
+from funnelmart.llm.merges import merge_score
 from funnelmart.llm.words import Buffer, Words
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -27,21 +30,24 @@ _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10
 
 
-def _surprisal(scores: np.ndarray) -> np.ndarray:
-    """The negative log-probability of each piece, given the scores that a model file has for them.
+def _costs(ids: Mapping[bytes, int], scores: Mapping[bytes, float]) -> list[int]:
+    """The negative log-probability of each piece. The fallback bytes are those without a score."""
+    # An unknown character is paid for once, at its first byte.
+    unknown = min(scores.values()) - _UNKNOWN_PENALTY
+    costs = np.array([-scores.get(piece, 0 if piece[0] >> 6 == 2 else unknown) for piece in ids])
+    return np.clip(np.round(costs * COST_UNIT), 0, 2**COST_BITS - 1).astype(np.int64).tolist()
 
-    A unigram model stores log-probabilities. A BPE model stores whole-numbered merge ranks instead,
-    whose sums mean nothing, so its pieces get the probability that Zipf's law gives their place.
-    """
-    if (scores != np.round(scores)).any():
-        return -scores
-    ranks = np.arange(1, len(scores) + 1)
-    return np.round(np.log(ranks * (1 / ranks).sum()) * 256) / 256
+
+def _merge_lists(ids: Mapping[bytes, int], scores: Mapping[bytes, float]) -> list[list[int] | None]:
+    """The ``merge_score`` of each piece. Those of higher score merge first."""
+    places = np.unique(-np.array(list(scores.values())), return_inverse=True)[1]
+    ranks = dict(zip(scores, (places + 1).tolist()))
+    return [merge_score(piece, id_, ranks) for piece, id_ in ids.items()]
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """What each id spells, and the ``piece``, ``id`` and ``cost`` of those that encoding may use.
+    """What each id spells, and the ``piece``, ``id`` and ``score`` of those that encoding may use.
 
     ``neighbours`` tells for any two bytes whether some piece has them next to each other.
     """
@@ -65,23 +71,31 @@ class Pieces:
             raise ValueError("the model needs byte fallback, a dummy prefix and no normalization")
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ordinary = [id_ for id_ in ids if not any(test(id_) for test in special)]
-        costs = _surprisal(np.array([model.get_score(id_) for id_ in ordinary]))
 
-        spellings, usable = [b""] * len(ids), {}
+        spellings, scores = [b""] * len(ids), {}
         for byte, id_ in of_byte.items():
             spellings[id_] = bytes([byte])
-            # An unknown character is paid for once, at its first byte.
-            usable[spellings[id_]] = (id_, 0 if byte >> 6 == 2 else costs.max() + _UNKNOWN_PENALTY)
-        for id_, cost in zip(ordinary, costs):
+        for id_ in ordinary:
             spellings[id_] = model.id_to_piece(id_).replace(_SPACE_MARK, " ").encode()
-            usable[spellings[id_]] = (id_, cost)
+            scores[spellings[id_]] = model.get_score(id_)
+        usable = {spellings[id_]: id_ for id_ in (*of_byte.values(), *ordinary)}
 
-        used_ids, used_costs = map(np.array, zip(*usable.values()))
-        whole = np.clip(np.round(used_costs * COST_UNIT), 0, 2**COST_BITS - 1).astype(np.int64)
+        # A unigram model stores log-probabilities, and a BPE model whole-numbered ranks.
+        scoring = _merge_lists if all(map(float.is_integer, scores.values())) else _costs
+        columns = {"piece": [*usable], "id": [*usable.values()], "score": scoring(usable, scores)}
         pairs = [left << 8 | right for piece in usable for left, right in pairwise(piece)]
         neighbours = np.bincount(pairs, minlength=1 << 16) > 0
-        table = pa.table({"piece": list(usable), "id": used_ids, "cost": whole})
-        return cls(pa.array(spellings), table, neighbours)
+        return cls(pa.array(spellings), pa.table(columns).drop_null(), neighbours)
+
+    @property
+    def by_merges(self) -> bool:
+        """Whether this is a BPE model, whose scores are lists."""
+        return pa.types.is_list(self.table["score"].type)
+
+    @property
+    def longest(self) -> int:
+        """The number of bytes in the longest piece."""
+        return pc.max(pc.binary_length(self.table["piece"])).as_py()
 
     def pre_tokens(self, texts: pa.Array) -> Words:
         """Cut texts between any two bytes that no piece has together, since every split does so.

@@ -1,11 +1,12 @@
 """Token counts, without ever making the tokens.
 
-A task puts the distinct pre-tokens of a slice of its texts into a trie. The cheapest split of a
-prefix depends on that prefix alone, so it is worked out once per node, however many words share it.
+A task puts the distinct pre-tokens of a slice of its texts into a trie. The best split of a prefix
+depends on that prefix alone, so it is worked out once per node, however many words share it.
 The count at the node where a pre-token ends then serves all its occurrences. Nothing is shuffled.
 """
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.llm.arrays import struct_of
 from funnelmart.llm.frames import MEGABYTE, text_function, with_fields
+from funnelmart.llm.merges import ID_BITS, RANK_AT, UNMERGED
 from funnelmart.llm.pieces import COST_UNIT, Pieces
 from funnelmart.llm.words import Buffer
 
@@ -51,47 +53,87 @@ class Trie:
         return present, places[present]
 
 
+def _precedes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each row of ``left`` is less than that of ``right`` where they first differ."""
+    at = np.arange(len(left)), (left != right).argmax(axis=1)
+    return left[at] < right[at]
+
+
 class TokenCounter:
     """Counts the tokens of texts under one vocabulary."""
 
     def __init__(self, pieces: Pieces):
         self._pieces = pieces
         self._backwards = Trie(pc.binary_reverse(pieces.table["piece"].combine_chunks()))
-        self._costs = np.full(len(self._backwards.byte), _UNREACHED)
-        self._costs[self._backwards.terminals] = pieces.table["cost"].to_numpy()
+        self._piece_at = np.full(len(self._backwards.byte), -1)
+        self._piece_at[self._backwards.terminals] = np.arange(len(pieces.table))
 
-    def _forward(self, trie: Trie) -> tuple[np.ndarray, np.ndarray]:
-        """The cost and the number of pieces of the cheapest split of each node's prefix.
+    def _last_pieces(self, trie: Trie, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each length from 1: the nodes that end in a piece so long, those before it, and it.
 
         All nodes of a level climb towards the root together, for as long as some piece ends in the
         bytes that they have passed.
         """
+        above, ending = nodes, np.zeros_like(nodes)
+        while len(nodes):
+            going_on, ending = self._backwards.children(ending, trie.byte[above])
+            nodes, above = nodes[going_on], trie.parent[above[going_on]]
+            whole = np.flatnonzero(self._piece_at[ending] >= 0)
+            yield nodes[whole], above[whole], self._piece_at[ending[whole]]
+            below_root = np.flatnonzero(above)
+            nodes, above, ending = nodes[below_root], above[below_root], ending[below_root]
+
+    def _forward_costs(self, trie: Trie) -> tuple[np.ndarray, np.ndarray]:
+        """The cost and the number of pieces of the cheapest split of each node's prefix."""
+        costs = self._pieces.table["score"].to_numpy()
         cost, count = np.full(len(trie.byte), _UNREACHED), np.zeros(len(trie.byte), np.int64)
         cost[0] = 0
         for first, end in pairwise(trie.levels):
-            nodes = above = np.arange(first, end)
-            ending = np.zeros_like(nodes)
-            while len(nodes):
-                going_on, ending = self._backwards.children(ending, trie.byte[above])
-                nodes, above = nodes[going_on], trie.parent[above[going_on]]
-                offered = cost[above] + self._costs[ending]
+            for nodes, before, pieces in self._last_pieces(trie, np.arange(first, end)):
+                offered = cost[before] + costs[pieces]
                 better = np.flatnonzero(offered <= cost[nodes])
                 cost[nodes[better]] = offered[better]
-                count[nodes[better]] = count[above[better]] + 1
-                below_root = np.flatnonzero(above)
-                nodes, above, ending = nodes[below_root], above[below_root], ending[below_root]
+                count[nodes[better]] = count[before[better]] + 1
         return cost, count
 
+    def _forward_merges(self, trie: Trie) -> np.ndarray:
+        """The number of pieces in the split of each node's prefix that has the least merge list.
+
+        A list has an entry per byte, so those of a level form a matrix. Only the levels that a
+        piece can reach back to are held.
+        """
+        lists = self._pieces.table["score"].combine_chunks()
+        entries, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        count = np.zeros(len(trie.byte), np.int64)
+        held = deque([(0, np.empty((1, 0), np.int64))], maxlen=self._pieces.longest)
+        for depth, (first, end) in enumerate(pairwise(trie.levels), 1):
+            best = np.full((end - first, depth), _UNREACHED)
+            by_length = self._last_pieces(trie, np.arange(first, end))
+            for (base, earlier), (nodes, before, pieces) in zip(held, by_length):
+                start, rows = earlier.shape[1], nodes - first
+                own = entries[offsets[pieces, None] + np.arange(depth - start)] + (start << ID_BITS)
+                offered = np.sort(np.hstack((earlier.take(before - base, axis=0), own)))
+                better = np.flatnonzero(_precedes(offered, best.take(rows, axis=0)))
+                best[rows[better]] = offered.take(better, axis=0)
+            held.appendleft((first, best))
+            count[first:end] = np.count_nonzero(best >= UNMERGED << RANK_AT, axis=1)
+        return count
+
     def count(self, texts: pa.Array) -> pa.Array:
         """The ``COUNTS`` and the ``log_probability`` of each text."""
         words = self._pieces.pre_tokens(texts)
         trie = Trie(words.distinct)
-        cost, count = (values[trie.terminals] for values in self._forward(trie))
+        ends = trie.terminals[words.ids]
+        if self._pieces.by_merges:
+            count, log_probability = self._forward_merges(trie), pa.nulls(len(texts), pa.float64())
+        else:
+            cost, count = self._forward_costs(trie)
+            log_probability = -words.total(cost[ends]) / COST_UNIT
         return struct_of(
             n_bytes=pc.binary_length(texts).fill_null(0).cast(pa.int64()),
             n_pre_tokens=words.counts(),
-            n_tokens=words.total(count[words.ids]),
-            log_probability=-words.total(cost[words.ids]) / COST_UNIT,
+            n_tokens=words.total(count[ends]),
+            log_probability=log_probability,
         )
 
 
@@ -99,8 +141,9 @@ def with_token_counts(docs: DataFrame, pieces: Pieces, text: str = "text") -> Da
     """Add ``n_bytes``, ``n_pre_tokens``, ``n_tokens`` and the best split's ``log_probability``.
 
     ``n_tokens`` is the length of the text's encoding by ``encoding.with_token_ids``. All four are 0
-    for a null or empty text. Long texts are counted whole, repeated rows each count, and input
-    columns of these names are replaced.
+    for a null or empty text, but a BPE model has no probabilities, so there the last is always
+    null. Long texts are counted whole, repeated rows each count, and input columns of these names
+    are replaced.
     """
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "log_probability double"])
     return with_fields(docs, text_function(TokenCounter(pieces).count, fields, 4 * MEGABYTE)(text))

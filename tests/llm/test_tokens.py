@@ -1,7 +1,10 @@
-"""Token counts, encoding and decoding, held to the SentencePiece library's own unigram encoder."""
+"""Token counts, encoding and decoding, held to the SentencePiece library's own encoders."""
 
 import os
+import random
 import struct
+from itertools import product
+from math import log
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,11 +13,12 @@ from sentencepiece import SentencePieceProcessor
 
 from funnelmart.llm.encoding import decode, with_token_ids
 from funnelmart.llm.license_templates import TEMPLATES
-from funnelmart.llm.pieces import COST_UNIT, DEFAULT_MODEL, MAX_PRE_TOKEN_BYTES, Pieces
+from funnelmart.llm.pieces import DEFAULT_MODEL, MAX_PRE_TOKEN_BYTES, Pieces
 from funnelmart.llm.token_counts import TokenCounter, Trie, token_totals, with_token_counts
 from tests.llm.support import ODD_TEXTS, column, documents, prose
 from tests.support import executed_plan, frame, rows_of
 
+UNIGRAM, BPE = 1, 2
 ENGLISH = " ".join(template.text for template in TEMPLATES)
 # Texts on which the library's encoder must agree: it has no limit on runs, and reads ▁ as a space.
 COMPARABLE = [
@@ -25,7 +29,7 @@ COMPARABLE = [
 ]
 
 
-def unigram_model(scored, normalizer=b"\x20\x00"):
+def model_file(scored, algorithm=UNIGRAM, normalizer=b"\x20\x00"):
     """A model file with byte fallback and these (piece, score) pairs, in protocol-buffer form."""
 
     def field(number, content):
@@ -39,21 +43,30 @@ def unigram_model(scored, normalizer=b"\x20\x00"):
             piece("<unk>", kind=2) + piece("<s>", kind=3) + piece("</s>", kind=3),
             *(piece(f"<0x{byte:02X}>", kind=6) for byte in range(256)),
             *(piece(text.replace(" ", "▁"), score) for text, score in scored),
-            field(2, b"\x18\x01\x98\x02\x01") + field(3, normalizer),
+            field(2, b"\x18%c\x98\x02\x01" % algorithm) + field(3, normalizer),
         ]
     )
 
 
+@pytest.fixture(scope="module", params=[BPE, UNIGRAM], ids=["bpe", "unigram"])
+def model_path(request, tmp_path_factory):
+    """The default BPE model, and a unigram model of its pieces with Zipf's probabilities."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    if request.param == UNIGRAM:
+        ranked = enumerate(SentencePieceProcessor(path).id_to_piece([*range(259, 32_000)]), 1)
+        scored = ((piece, -round(256 * log(11 * rank)) / 256) for rank, piece in ranked)
+        (path := tmp_path_factory.mktemp("models") / "zipf.model").write_bytes(model_file(scored))
+    return str(path)
+
+
 @pytest.fixture(scope="module")
-def pieces():
-    return Pieces.load()
+def pieces(model_path):
+    return Pieces.load(model_path)
 
 
 @pytest.fixture(scope="module")
-def expected_ids(pieces):
-    ordinary = [row for row in pieces.table.sort_by("id").to_pylist() if row["id"] > 258]
-    model = unigram_model((row["piece"].decode(), -row["cost"] / COST_UNIT) for row in ordinary)
-    return SentencePieceProcessor(model_proto=model).encode([text or "" for text in COMPARABLE])
+def expected_ids(model_path):
+    return SentencePieceProcessor(model_path).encode([text or "" for text in COMPARABLE])
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 25, 700])
@@ -82,21 +95,42 @@ def test_every_text_is_restored_and_counted_alike(spark, pieces):
     ]
 
 
-def test_counts_are_close_to_those_of_the_model_s_own_merges(pieces):
-    library = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-    counted = TokenCounter(pieces).count(pa.array([ENGLISH])).field("n_tokens")[0].as_py()
-    assert counted == pytest.approx(len(library.encode(ENGLISH)), rel=0.02)
+def test_pieces_glued_at_random_are_counted_as_the_library_counts_them(pieces, model_path):
+    library, draw = SentencePieceProcessor(model_path), random.Random(0)
+    texts = library.decode([draw.choices(range(259, 32_000), k=6) for _ in range(20_000)])
+    counted = TokenCounter(pieces).count(pa.array(texts)).field("n_tokens")
+    assert counted.to_pylist() == list(map(len, library.encode(texts)))
+
+
+def test_merges_go_by_rank_and_then_from_the_left_in_every_short_text(spark, tmp_path):
+    merged = ["aa", "ba", " a", "ab", "aab", "baba", "aaa", " ab", "aaaa", "bb", "  ", *"ab "]
+    scored = [(piece, -rank) for rank, piece in enumerate([*merged, "b b"])]
+    Path(path := str(tmp_path / "tiny.model")).write_bytes(model_file(scored, BPE))
+    texts = ["".join(letters) for size in range(8) for letters in product("ab ", repeat=size)]
+    tiny, expected = Pieces.load(path), SentencePieceProcessor(path).encode(texts)
+    encoded = with_token_counts(with_token_ids(documents(spark, texts), tiny), tiny)
+    rows = encoded.toArrow().sort_by("doc_id")
+    assert rows["token_ids"].to_pylist() == expected
+    assert rows["n_tokens"].to_pylist() == list(map(len, expected))
+    assert rows["log_probability"].null_count == len(texts)
+
+
+def test_a_piece_that_outranks_its_own_part_is_refused(tmp_path):
+    scored = [(piece, -rank) for rank, piece in enumerate(["aab", "aa", "a", "b", " "])]
+    Path(path := str(tmp_path / "tiny.model")).write_bytes(model_file(scored, BPE))
+    with pytest.raises(ValueError, match="'aab' outranks"):
+        Pieces.load(path)
 
 
 def test_a_unigram_model_keeps_its_scores_and_ties_go_to_the_longer_last_piece(spark, tmp_path):
     scored = [(" ", -1.5), ("a", -2.5), ("aa", -3.5), ("b", -1.5), ("ab", -4.5)]
-    Path(path := str(tmp_path / "tiny.model")).write_bytes(unigram_model(scored))
+    Path(path := str(tmp_path / "tiny.model")).write_bytes(model_file(scored))
     docs, tiny = documents(spark, ["aaa", "ab", "é"]), Pieces.load(path)
     ids = column(with_token_ids(docs, tiny), "token_ids")
     assert ids == [[259, 260, 261], [259, 260, 262], [259, 3 + 0xC3, 3 + 0xA9]]
     assert column(with_token_counts(docs, tiny), "log_probability") == [-7.5, -5.5, -16.0]
 
-    Path(path).write_bytes(unigram_model(scored, normalizer=b""))
+    Path(path).write_bytes(model_file(scored, normalizer=b""))
     with pytest.raises(ValueError, match="no normalization"):
         Pieces.load(path)
 
