@@ -5,116 +5,124 @@ The matches are the edges of the word's lattice, and Viterbi's algorithm is a fo
 
 An edge is packed into one long, since Spark sorts and compares those far more cheaply than structs:
 
-    | end | is a single byte | cost | start | id |
+    unigram:  | end | is no single byte | cost                            | start | id |
+    BPE:      | end | is no single byte | length | length of a right part | start | id |
 
-So sorted edges come by their end, and the single byte, which is always a piece, closes each end.
-The best path is simply the least one. Under a unigram model, a path is packed like the last three
-fields of its last edge, but with its total cost. Under a BPE model it is a list; see ``merges``.
+So sorted edges come by their end, and the single byte, which is always a piece, opens each end. A
+path is packed like its last edge; under a unigram model, with its total cost.
 """
 
+import json
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.llm.merges import ID_BITS, POSITION_BITS, RANK_AT, UNMERGED
+from funnelmart.llm.merges import ID_BITS, POSITION_BITS, endings
 from funnelmart.llm.pieces import COST_BITS, Pieces
 
 _COST_AT = ID_BITS + POSITION_BITS
-_SINGLE_AT = _COST_AT + COST_BITS
-_START_FIELD = 2**_COST_AT - 2**ID_BITS
-_NO_PATH = 2**63 - 1
+_LENGTH_AT = _COST_AT + POSITION_BITS
+_LONGER_AT = _COST_AT + COST_BITS
 
+# From the best paths to earlier positions, the best so far to this one and an edge, to the better.
+_Relax = Callable[[Column, Column, Column], Column]
 
-def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """A row of ``word``, ``edge`` and ``score`` for each place where a piece occurs in a word."""
-    # This also bounds the size of the broadcast table.
-    if len(pieces.spellings) > 2**ID_BITS:
-        raise ValueError(f"a vocabulary may have {2**ID_BITS} pieces at most")
-    is_single = (F.length("piece") == 1).cast("long")
-    own = F.shiftleft(is_single, _SINGLE_AT) + F.col("id")
-    if not pieces.by_merges:
-        own += F.shiftleft("score", _COST_AT)
-    table = words.sparkSession.createDataFrame(pieces.table).withColumn("own", own)
+
+def _edges(words: DataFrame, scored: pa.Table, longest: int) -> DataFrame:
+    """A row of ``word`` and ``edge`` for each place where a piece occurs in a word."""
+    is_longer = (F.length("piece") > 1).cast("long")
+    own = F.shiftleft(is_longer, _LONGER_AT) + F.shiftleft("score", _COST_AT) + F.col("id")
+    table = words.sparkSession.createDataFrame(scored).select("piece", own.alias("own"))
 
     end, start = F.col("end"), F.col("start")
-    starts = F.sequence(F.greatest(end - pieces.longest, F.lit(0)), end - 1)
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(starts))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
-    place = F.shiftleft(end.cast("long"), _SINGLE_AT + 1) + F.shiftleft(start, ID_BITS)
+    place = F.shiftleft(end.cast("long"), _LONGER_AT + 1) + F.shiftleft(start, ID_BITS)
     edge = (place + F.col("own")).alias("edge")
-    return substrings.join(F.broadcast(table), "piece").select("word", edge, "score")
+    return substrings.join(F.broadcast(table), "piece").select("word", edge)
 
 
-def _path_before(packed: Column, paths: Column) -> Column:
-    """The best path to where an edge, or the last edge of a path, starts."""
-    return F.get(paths, F.shiftright(packed, ID_BITS).bitwiseAND(2**POSITION_BITS - 1))
+def _field(packed: Column, at: int) -> Column:
+    return F.shiftright(packed, at).bitwiseAND(2**POSITION_BITS - 1)
+
 
+def _id(packed: Column) -> Column:
+    return packed.bitwiseAND(2**ID_BITS - 1).cast("int")
 
-def _search(paths: Column, candidate: Column) -> Column:
-    """The best path to each position that is settled, and the best so far to the next one."""
-    return F.struct(paths.alias("paths"), candidate.alias("candidate"))
 
+def _path_before(packed: Column, paths: Column) -> Column:
+    """The best path to where an edge, or the last edge of a path, starts."""
+    return F.get(paths, _field(packed, ID_BITS))
 
-def _relax(
-    search: Column, edge: Column, by_piece: Column, by_byte: Column, no_path: Column
-) -> Column:
-    """Try the path that ends in one more edge. A single byte is the last, and settles its end."""
-    paths, candidate = search["paths"], search["candidate"]
-    still_open = _search(paths, F.least(candidate, by_piece))
-    settled = _search(F.array_append(paths, F.least(candidate, by_byte)), no_path)
-    return F.when(edge.bitwiseAND(2**_SINGLE_AT) == 0, still_open).otherwise(settled)
 
+def _with_total_cost(edge: Column, paths: Column) -> Column:
+    cost_before = _path_before(edge, paths).bitwiseAND(-(2**_COST_AT))
+    return cost_before + edge.bitwiseAND(2**_LONGER_AT - 1)
 
-def _ids(packed: Column) -> Column:
-    return F.transform(packed, lambda value: value.bitwiseAND(2**ID_BITS - 1).cast("int"))
 
+def _cheaper(paths: Column, best: Column, edge: Column) -> Column:
+    return F.least(best, _with_total_cost(edge, paths))
 
-def _cheapest_split() -> Column:
-    """An aggregate of a word's edges: the ids along the path of least total cost."""
-    no_path = F.lit(_NO_PATH)
 
-    def relax(search: Column, edge: Column) -> Column:
-        cost_before = _path_before(edge, search["paths"]).bitwiseAND(-(2**_COST_AT))
-        path = cost_before + edge.bitwiseAND(2**_SINGLE_AT - 1)
-        return _relax(search, edge, path, path, no_path)
+def _by_merges(pieces: Pieces) -> tuple[pa.Table, _Relax]:
+    """The piece table of a BPE model, and how its paths are compared.
 
-    def trace(search: Column) -> Column:
-        paths = search["paths"]
+    The path with the lesser list of merges is better, but the lists needn't be made. Longer edges
+    come later, and one wins just if its own last merge takes place: its right part is the best last
+    piece so far, and its left part isn't merged leftwards any sooner.
+    """
+    lengths, ranks = [], [None] * len(pieces.spellings)
+    for row in pieces.table.to_pylist():
+        right, ranks[row["id"]] = endings(row["score"])
+        lengths.append(len(row["piece"]) << POSITION_BITS | right)
+    # The optimizer parses this once, into a literal.
+    by_id = F.from_json(F.lit(json.dumps(ranks, separators=(",", ":"))), "array<array<int>>")
 
-        def step_back(trail: Column, _: Column) -> Column:
-            longer = F.array_prepend(trail, _path_before(trail[0], paths))
-            return F.when(trail[0].bitwiseAND(_START_FIELD) == 0, trail).otherwise(longer)
+    def sooner_merged(paths: Column, best: Column, edge: Column) -> Column:
+        right, rank = _field(edge, _COST_AT), F.get(F.get(by_id, _id(edge)), 0)
+        left = _field(edge, _LENGTH_AT) - right
+        left_lasts_until = F.get(F.get(by_id, _id(_path_before(best, paths))), left)
+        merged = (right == _field(best, _LENGTH_AT)) & ((left_lasts_until > rank) | (rank == 0))
+        return F.when(best.isNull() | merged, edge).otherwise(best)
+
+    return pieces.table.drop_columns("score").append_column("score", [lengths]), sooner_merged
 
-        return _ids(F.aggregate(paths, F.slice(paths, -1, 1), step_back))
 
-    start = _search(F.array(F.lit(0).cast("long")), no_path)
-    return F.aggregate(F.sort_array(F.collect_list("edge")), start, relax, trace)
+def _viterbi(edges: Column, relax: _Relax) -> Column:
+    """The ids along the best path through a word's sorted edges."""
 
+    def search(paths: Column, best: Column) -> Column:
+        return F.struct(paths.alias("paths"), best.alias("best"))
 
-def _soonest_merged_split() -> Column:
-    """An aggregate of a word's edges: the ids along the path with the least list of merges."""
-    no_path, unmerged = F.array(F.lit(_NO_PATH)), UNMERGED << RANK_AT
+    def advance(so_far: Column, edge: Column) -> Column:
+        paths, best = so_far["paths"], so_far["best"]
+        settled = F.array_append(paths, best)
+        opened = search(settled, relax(settled, F.lit(None).cast("long"), edge))
+        is_single = edge.bitwiseAND(2**_LONGER_AT) == 0
+        return F.when(is_single, opened).otherwise(search(paths, relax(paths, best, edge)))
 
-    def relax(search: Column, scored: Column) -> Column:
-        edge = scored["edge"]
-        before = _path_before(edge, search["paths"])
-        own = F.transform(scored["score"], lambda entry: entry + edge.bitwiseAND(_START_FIELD))
-        # A single byte merges nothing, so its entry is the greatest and needs no sorting.
-        by_byte = F.array_append(before, edge.bitwiseAND(2**RANK_AT - 1) + unmerged)
-        return _relax(search, edge, F.sort_array(F.concat(before, own)), by_byte, no_path)
+    def trace(done: Column) -> Column:
+        def step_back(trail: Column, _: Column) -> Column:
+            longer = F.array_prepend(trail, _path_before(trail[0], done["paths"]))
+            return F.when(_field(trail[0], ID_BITS) == 0, trail).otherwise(longer)
 
-    def read_off(search: Column) -> Column:
-        whole = F.element_at(search["paths"], -1)
-        return _ids(F.filter(whole, lambda entry: entry >= unmerged))
+        return F.transform(F.aggregate(done["paths"], F.array(done["best"]), step_back), _id)
 
-    start = _search(F.array(F.array().cast("array<long>")), no_path)
-    lattice = F.sort_array(F.collect_list(F.struct("edge", "score")))
-    return F.aggregate(lattice, start, relax, read_off)
+    start = search(F.array().cast("array<long>"), F.lit(0).cast("long"))
+    return F.aggregate(edges, start, advance, trace)
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """The ``ids`` of each ``word``. Words are distinct, binary, not empty and under 1 kB long."""
-    ids = _soonest_merged_split() if pieces.by_merges else _cheapest_split()
-    return _edges(words, pieces).groupBy("word").agg(ids.alias("ids"))
+    # This also bounds the size of the broadcast table.
+    if len(pieces.spellings) > 2**ID_BITS:
+        raise ValueError(f"a vocabulary may have {2**ID_BITS} pieces at most")
+    scored, relax = _by_merges(pieces) if pieces.by_merges else (pieces.table, _cheaper)
+    edges = _edges(words, scored, pieces.longest)
+    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    return lattices.select("word", _viterbi(F.col("edges"), relax).alias("ids"))

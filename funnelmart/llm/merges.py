@@ -26,23 +26,40 @@ UNMERGED = 1 << ID_BITS + 1
 
 
 def merge_score(piece: bytes, id_: int, ranks: Mapping[bytes, int]) -> list[int] | None:
-    """The sorted entries of a piece that starts a word, or None if no merges lead to it.
+    """A piece's entries at the start of a word, in merging order; None if no merges lead to it.
 
     ``ranks`` count from 1, since the bytes of a character are joined before all else. A vocabulary
     in which a merge outranks one that it depends on is refused, as no such scores describe it.
     """
     parts = [letter.encode() for letter in piece.decode()] if len(piece) > 1 else [piece]
-    joined, latest = [0] * (len(piece) - 1), 0
+    made = [(0, place) for place, byte in enumerate(piece[1:]) if byte >> 6 == 2]
     while len(parts) > 1:
         offers = [ranks.get(left + right, UNMERGED) for left, right in pairwise(parts)]
         rank = min(offers)
         if rank == UNMERGED:
             return None
-        if rank < latest:
+        if made and rank < made[-1][0]:
             raise ValueError(f"the piece {piece.decode()!r} outranks one of its parts")
         at = offers.index(rank)
-        joined[sum(map(len, parts[: at + 1])) - 1] = latest = rank
+        made.append((rank, sum(map(len, parts[: at + 1])) - 1))
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    entries = [rank << RANK_AT | place << ID_BITS for place, rank in enumerate([*joined, UNMERGED])]
+    made.append((UNMERGED, len(piece) - 1))
+    entries = [rank << RANK_AT | place << ID_BITS for rank, place in made]
     entries[-1] |= id_
-    return sorted(entries)
+    return entries
+
+
+def endings(score: list[int]) -> tuple[int, list[int]]:
+    """The length of the right part in a piece's last merge, and the ranks at which it grows.
+
+    Element ``n`` is the rank of the merge until which the last ``n`` bytes are a piece of their
+    own, or 0 if they never are. Element 0 is the rank of the last merge.
+    """
+    right, ranks, following = 0, [0] * len(score) + [UNMERGED], -1
+    for entry in reversed(score[:-1]):
+        place = entry >> ID_BITS & 2**POSITION_BITS - 1
+        if place > following:
+            following, length = place, len(score) - 1 - place
+            right, ranks[length] = right or length, entry >> RANK_AT
+    ranks[0] = ranks[right]
+    return right, ranks

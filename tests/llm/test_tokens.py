@@ -25,6 +25,7 @@ COMPARABLE = [
     *(text for text in ODD_TEXTS if "▁" not in (text or "") and "aaaa" not in (text or "")),
     *(prose(seed) for seed in range(30)),
     ENGLISH,
+    "x".join(letter * size for letter in " -=é漢" for size in range(1, 70)),
     "def f(x):\r\n" + " " * 37 + "return x**2;\r\n",
 ]
 
