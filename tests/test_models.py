@@ -22,6 +22,7 @@ from funnelmart.plans.opportunities import labelled_opportunities
 from funnelmart.rules import VALUE_GRID, GridCell, MaturityRule
 from tests.support import SETTINGS, assert_equals_sql, at, by_key, frame, rows_of, run_sql
 
+PAIRS = "job_id long, developer_id long"
 SUPERVISED = {
     predict_interview: "interview_examples",
     predict_trial: "trial_examples",
@@ -157,6 +158,36 @@ def test_recommendations_are_new_complete_and_beat_popularity(
     assert source == "dirty_dir" or hits > 2 * popular_hits
 
 
+def test_recommendations_are_the_best_of_all_developers(spark, sample_dir):
+    pairs = recommendations.split_pairs(RawTables(spark, sample_dir).job_matches)
+    pairs = frame(spark, PAIRS, rows_of(pairs.where("NOT held_out"), "job_id", "developer_id"))
+    jobs, developers = recommendations.embed(pairs)
+    ids, degrees, vectors = map(np.array, zip(*developers.collect()))
+    known, found = defaultdict(list), defaultdict(list)
+    for job, developer in rows_of(pairs):
+        known[job].append(developer)
+    for job, _, _, score in rows_of(recommendations.recommend_developers(spark, sample_dir)):
+        found[job].append(score)
+    for job, _, vector in jobs.collect():
+        scores = 1 + np.maximum(vectors @ vector, 0) ** 4 * np.log1p(degrees)
+        best = np.sort(scores[~np.isin(ids, known[job])])[::-1][:10]
+        assert found[job] == pytest.approx(best.tolist())
+
+
+@pytest.mark.parametrize("block_rows", [1000, 4])
+def test_a_close_developer_is_found_behind_a_crowd_of_busier_ones(spark, block_rows):
+    close, further = ([*start, *[0.0] * 62] for start in ((0.8, 0.6), (0.28, 0.96)))
+    schema = "{} long, degree long, vector array<float>"
+    jobs = frame(spark, schema.format("job_id"), [(1, 2, close), (2, 499, further)])
+    crowd = [(developer, 2, further) for developer in range(500)]
+    developers = frame(spark, schema.format("developer_id"), [*crowd, (500, 1, close)])
+    pairs = frame(spark, PAIRS, [(1, 0), (1, 2), *((2, developer) for developer in range(499))])
+    nearby = recommendations.nearby_developers(pairs, jobs, developers, 3, block_rows)
+    best = recommendations.best_new_developers(nearby, pairs, 3)
+    expected = [(1, 1, 500), (1, 2, 1), (1, 3, 3), (2, 1, 499), (2, 2, 500)]
+    assert rows_of(best, "job_id", "place", "developer_id") == expected
+
+
 def test_hidden_locations_are_recovered(spark, sample_dir):
     raw = RawTables(spark, sample_dir)
     geo, is_hidden = raw.opportunity_geo, F.xxhash64("opportunityid") % 5 == 0
