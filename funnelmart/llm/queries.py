@@ -12,11 +12,11 @@ from funnelmart.llm.decontamination import with_contamination
 from funnelmart.llm.encoding import decode, with_token_ids
 from funnelmart.llm.licenses import with_licenses
 from funnelmart.llm.pieces import Pieces
-from funnelmart.llm.sharding import assign_shards
+from funnelmart.llm.sharding import assign_shards, write_shards
 from funnelmart.llm.simhash import near_duplicate_groups
 from funnelmart.llm.token_counts import with_token_counts
 from funnelmart.llm.url_filter import ALLOW, BLOCK, Rule
-from funnelmart.sources.scratch import materialize, scratch_folder
+from funnelmart.sources.scratch import freeing_shuffles, materialize, scratch_folder
 
 URL_RULES = (
     Rule(BLOCK, "net"),
@@ -61,20 +61,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
-def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each document's shard and slot, with the size and checksum by which a reader can verify it.
 
+    The shards go to the new folder ``output_dir``, or a scratch one, and are listed as read back.
     The size counts a separator byte after the text, and a null text has no bytes. The ``law`` says
     that shards are level in rows. Another shard would move most rows, so ``grown_shard`` is null.
     """
+    folder = output_dir or f"{scratch_folder(spark, 'shards')}/documents"
+    with freeing_shuffles(spark):
+        placed = assign_shards(_texts(spark, data_dir), SHARDS)
+        write_shards(placed, folder)
+    stored = spark.read.schema(placed.schema).parquet(folder)
     text = F.coalesce("text", F.lit(""))
-    entries = _texts(spark, data_dir).select(
+    return stored.select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
-    )
-    return assign_shards(entries, SHARDS).select(
-        *entries.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

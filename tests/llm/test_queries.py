@@ -10,6 +10,7 @@ import corpus_pipeline
 from funnelmart.llm import queries
 from funnelmart.llm.encoding import decode
 from funnelmart.llm.pieces import Pieces
+from funnelmart.llm.sharding import assign_shards
 from funnelmart.plain_sql import statement
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import assert_same_rows, by_key, frame, rows_of
@@ -63,6 +64,19 @@ def test_the_manifest_has_each_text_s_size_and_checksum(spark, corpus_dir):
     assert manifest == [(at, len(data) + 1, zlib.crc32(data)) for at, data in encoded]
 
 
+def test_the_manifest_lists_the_written_shards_of_the_documents(spark, corpus_dir, output_dir):
+    docs = queries.corpus_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    placed, place = assign_shards(docs, queries.SHARDS), ("doc_id", "row_number", "shard", "slot")
+    assert rows_of(queries.shard_manifest(spark, corpus_dir), *place) == rows_of(placed, *place)
+    queries.shard_manifest(spark, corpus_dir, output_dir)
+    assert rows_of(spark.read.parquet(output_dir), *placed.columns) == rows_of(placed)
+
+
+def test_no_documents_give_an_empty_manifest(spark, tmp_path):
+    frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(queries.shard_manifest(spark, str(tmp_path))) == []
+
+
 def test_fingerprints_are_sixteen_hex_digits(spark, corpus_dir):
     groups = rows_of(queries.simhash_groups(spark, corpus_dir))
     assert (251, "0" * 16, 250) in groups
