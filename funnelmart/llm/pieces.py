@@ -7,8 +7,10 @@ token of its own, so every text can be restored exactly.
 """
 
 import os
+from collections import deque
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -16,13 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from funnelmart.llm.arrays import lists_of, offsets_of, ranges
-from funnelmart.llm.merges import merge_score
+from funnelmart.llm.arrays import lists_of, offsets_of
+from funnelmart.llm.merges import endings, merge_score
 from funnelmart.llm.words import Buffer, Words
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# A longer run with no place where every split must cut, like one letter repeated, is cut at this
-# length. That bounds each lattice, and may cost a token or two more per cut.
+# A longer run with no place where every split must cut, like one letter repeated, is solved whole
+# first, and then cut between tokens of its best split. That bounds each lattice and changes no id.
 MAX_PRE_TOKEN_BYTES = 512
 # Costs are whole multiples of 1 / COST_UNIT below 2 ** COST_BITS, so that ties are exact.
 COST_UNIT, COST_BITS = 1 << 16, 22
@@ -45,6 +47,40 @@ def _merge_lists(ids: Mapping[bytes, int], scores: Mapping[bytes, float]) -> lis
     return [merge_score(piece, id_, ranks) for piece, id_ in ids.items()]
 
 
+def _last_by_cost(run: bytes, costs: Mapping[bytes, int], longest: int) -> list[int]:
+    """For each prefix of ``run``, the length of the last piece in its cheapest split."""
+    totals, lengths = deque([0], maxlen=longest), [0]
+    for end in range(1, len(run) + 1):
+        total, start = min(
+            (before + costs[piece], end - length)
+            for length, before in enumerate(totals, 1)
+            if (piece := run[end - length : end]) in costs
+        )
+        totals.appendleft(total)
+        lengths.append(end - start)
+    return lengths
+
+
+def _last_by_merges(run: bytes, ends: Mapping[bytes, tuple], longest: int) -> list[int]:
+    """The same under a BPE model, from the ``endings`` of its pieces.
+
+    A longer piece wins just if its own last merge takes place: its right part is the best last
+    piece so far, and its left part isn't merged leftwards any sooner.
+    """
+    lengths = [0]
+    for end in range(1, len(run) + 1):
+        best = 1
+        for length in range(2, min(end, longest) + 1):
+            right, ranks = ends.get(run[end - length : end], (0, None))
+            if right == best:
+                seam, left = end - right, length - right
+                _, lasts_until = ends[run[seam - lengths[seam] : seam]]
+                if ranks[0] == 0 or (left <= lengths[seam] and lasts_until[left] > ranks[0]):
+                    best = length
+        lengths.append(best)
+    return lengths
+
+
 @dataclass(frozen=True)
 class Pieces:
     """What each id spells, and the ``piece``, ``id`` and ``score`` of those that encoding may use.
@@ -97,6 +133,25 @@ class Pieces:
         """The number of bytes in the longest piece."""
         return pc.max(pc.binary_length(self.table["piece"])).as_py()
 
+    @cached_property
+    def _by_piece(self) -> dict:
+        """Each piece's cost, or its ``endings`` under a BPE model."""
+        pieces, scores = (self.table[name].to_pylist() for name in ("piece", "score"))
+        return dict(zip(pieces, map(endings, scores) if self.by_merges else scores))
+
+    def _seams(self, run: bytes) -> np.ndarray:
+        """Places between tokens of a run's best split, ``MAX_PRE_TOKEN_BYTES`` apart at most.
+
+        A stretch of a best split is the best split of its own bytes, so the parts encode alike.
+        """
+        solve = _last_by_merges if self.by_merges else _last_by_cost
+        lengths, seams = solve(run, self._by_piece, self.longest), [end := len(run)]
+        while end:
+            if seams[-1] - end + lengths[end] > MAX_PRE_TOKEN_BYTES:
+                seams.append(end)
+            end -= lengths[end]
+        return np.array(seams)
+
     def pre_tokens(self, texts: pa.Array) -> Words:
         """Cut texts between any two bytes that no piece has together, since every split does so.
 
@@ -112,11 +167,9 @@ class Pieces:
         cuts = np.flatnonzero(cut)
 
         if len(long := np.flatnonzero(np.diff(cuts) > MAX_PRE_TOKEN_BYTES)):
-            extra = (cuts[long + 1] - cuts[long] - 1) // MAX_PRE_TOKEN_BYTES
-            forced = np.repeat(cuts[long], extra) + ranges(1, extra) * MAX_PRE_TOKEN_BYTES
-            for _ in range(3):
-                forced -= buffer.data[forced] >> 6 == 2
-            cut[forced] = True
+            seams = cache(self._seams)
+            for start, end in zip(cuts[long], cuts[long + 1]):
+                cut[start + seams(buffer.data[start:end].tobytes())] = True
             cuts = np.flatnonzero(cut)
         return Words.at(buffer, cuts[:-1], cuts[1:], buffer.between(cuts))
 

@@ -3,7 +3,7 @@
 import os
 import random
 import struct
-from itertools import product
+from itertools import accumulate, product
 from math import log
 from pathlib import Path
 
@@ -20,9 +20,17 @@ from tests.support import executed_plan, frame, rows_of
 
 UNIGRAM, BPE = 1, 2
 ENGLISH = " ".join(template.text for template in TEMPLATES)
-# Texts on which the library's encoder must agree: it has no limit on runs, and reads ▁ as a space.
+# Made-up runs that are longer than one lattice.
+LONG_RUNS = [
+    *(unit * 1000 for unit in ("=", "information", " ", "но", "é")),
+    *("a" * size for size in (511, 512, 513, 600, 1025)),
+    "".join(filter(str.isalpha, ENGLISH.lower()))[:5000],
+    f"a rule {'-' * 700} and the same {'-' * 700} again",
+]
+# Texts on which the library's encoder must agree: it reads ▁ as a space.
 COMPARABLE = [
-    *(text for text in ODD_TEXTS if "▁" not in (text or "") and "aaaa" not in (text or "")),
+    *(text for text in ODD_TEXTS if "▁" not in (text or "")),
+    *LONG_RUNS,
     *(prose(seed) for seed in range(30)),
     ENGLISH,
     "x".join(letter * size for letter in " -=é漢" for size in range(1, 70)),
@@ -103,6 +111,16 @@ def test_pieces_glued_at_random_are_counted_as_the_library_counts_them(pieces, m
     assert counted.to_pylist() == list(map(len, library.encode(texts)))
 
 
+def test_long_runs_are_cut_only_between_the_library_s_tokens(pieces, model_path):
+    draw = random.Random(0)
+    alphabets = ["ab", "=-", " *", "ноет", "eéè", ["in", "form", "ation", "s"]] * 10
+    texts = [*LONG_RUNS, *("".join(draw.choices(letters, k=2000)) for letters in alphabets)]
+    for text, ids in zip(texts, SentencePieceProcessor(model_path).encode(texts)):
+        parts = pieces.pre_tokens(pa.array([text]))
+        assert set(parts.ends) <= set(accumulate(map(len, pieces.spellings.take(ids).to_pylist())))
+        assert max(parts.ends - parts.starts) <= MAX_PRE_TOKEN_BYTES
+
+
 def test_merges_go_by_rank_and_then_from_the_left_in_every_short_text(spark, tmp_path):
     merged = ["aa", "ba", " a", "ab", "aab", "baba", "aaa", " ab", "aaaa", "bb", "  ", *"ab "]
     scored = [(piece, -rank) for rank, piece in enumerate([*merged, "b b"])]
