@@ -38,7 +38,10 @@ def lookup(
         # Plain equality, in a form that the optimizer doesn't reduce to the bare columns.
         return F.greatest(left, left) == F.greatest(right, right)
 
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    prefix, taken = "_lookup_", [name.lower() for name in rows.columns + table.columns]
+    while any(name.startswith(prefix) for name in taken):
+        prefix = f"_{prefix}"
+    aliases = {key: prefix + key for key in keys}
     same_key = [same(F.col(key), F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
