@@ -16,14 +16,19 @@ MEGABYTE = 1 << 20
 ROW_BYTES = 256
 
 
-def slices(texts: pa.Array, limit: int) -> Iterator[slice]:
-    """Consecutive runs of ``texts`` that pass ``limit`` bytes by no more than their last text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
+def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive runs of rows that pass ``limit`` bytes by no more than their last row."""
+    sizes = sizes.astype(np.int64) + ROW_BYTES
     runs = (np.cumsum(sizes) - sizes) // limit
-    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(sizes)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def slices(texts: pa.Array, limit: int) -> Iterator[slice]:
+    """Consecutive runs of ``texts`` that pass ``limit`` bytes by no more than their last text."""
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+
+
 def text_function(
     compute: Callable[..., pa.Array], returns: str, slice_bytes: int = MEGABYTE
 ) -> Callable[..., Column]:
@@ -63,7 +68,8 @@ def numbered_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
 
 
-def _least_hashed(rows: DataFrame, limit: int) -> DataFrame:
+def least_hashed(rows: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` rows in the order of their hashes."""
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(limit)
 
 
@@ -71,17 +77,22 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` rows of least hash: a sample that doesn't depend on order or partitioning."""
     # A first cut on the hash keeps each task from sending ``limit`` rows to the final merge.
     share = (2 * limit + 100) / max(rows.count(), 1)
-    return _least_hashed(rows.where(F.xxhash64(*rows.columns) / 2.0**64 + 0.5 <= share), limit)
+    return least_hashed(rows.where(F.xxhash64(*rows.columns) / 2.0**64 + 0.5 <= share), limit)
 
 
-def collect_examples(docs: DataFrame, sample: DataFrame, inputs: Column, limit: int) -> pa.Table:
-    """The ``inputs`` and ``label`` of at most ``limit`` documents, to train on.
+def labelled_examples(docs: DataFrame, sample: DataFrame, inputs: Column) -> DataFrame:
+    """The distinct ``id``, ``inputs`` and ``label`` of the documents in a bounded ``sample``.
 
-    ``sample`` holds at most ``limit`` rows of a document id and a ``label``, so it is broadcast,
-    and only its documents leave the scan.
+    That holds rows of a document id and a ``label``. It is broadcast, so that only its documents
+    leave the scan.
     """
     key = sample.columns[0]
     label = spare_name(docs, "label")
     labelled = docs.join(F.broadcast(sample.toDF(key, label)), key)
     examples = labelled.select(F.col(key).alias("id"), inputs.alias("inputs"), label)
-    return _least_hashed(examples.toDF("id", "inputs", "label").distinct(), limit).toArrow()
+    return examples.toDF("id", "inputs", "label").distinct()
+
+
+def collect_examples(docs: DataFrame, sample: DataFrame, inputs: Column, limit: int) -> pa.Table:
+    """At most ``limit`` of the ``labelled_examples``, to train on."""
+    return least_hashed(labelled_examples(docs, sample, inputs), limit).toArrow()
