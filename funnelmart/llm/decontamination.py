@@ -1,24 +1,26 @@
 """Benchmark decontamination: find the passages of test items in training documents.
 
 Each task cuts its documents into shards, builds an FM-index of each, and searches it for every
-window of the benchmark. No document is shuffled, so frequent passages and copies cause no skew.
+window of the benchmark. However large that is, the documents are read and indexed once. None is
+shuffled, so frequent passages and copies cause no skew.
 
 A word is a run of letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
 from dataclasses import dataclass
-from math import ceil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.llm.arrays import lists_of, offsets_of, owners_of, ranges, struct_of
+from funnelmart.llm.blocks import Lexicon, SideTable, lexicon_of, side_table, words_of
 from funnelmart.llm.fm_index import FmIndex
-from funnelmart.llm.frames import MEGABYTE, ROW_BYTES, spare_name, text_function, with_fields
+from funnelmart.llm.frames import MEGABYTE, spare_name, text_function, with_fields
 from funnelmart.llm.words import Words, plain_words
-from funnelmart.sources.scratch import materialize
 
 # The symbol for the end of a document and for words that the benchmark lacks. Its own words follow.
 _GAP = 1
@@ -29,8 +31,8 @@ _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>
 class Decontamination:
     """What counts as contamination, and how much is indexed or searched for at a time.
 
-    A benchmark of more than ``block_bytes`` is searched for in several blocks, with one pass over
-    the documents each. Neither size affects the result.
+    A benchmark of more than ``block_bytes`` is stored in several blocks, which are all run past the
+    same index. Neither size affects the result.
     """
 
     window_words: int = 13
@@ -41,9 +43,7 @@ class Decontamination:
 
 def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """For each text, the stretches that overlapping or touching ranges of its words make up."""
-    order = np.argsort(starts)
-    starts, reach = starts[order], np.maximum.accumulate(ends[order])
-    texts = np.searchsorted(words.first, starts, side="right") - 1
+    reach, texts = np.maximum.accumulate(ends), np.searchsorted(words.first, starts, "right") - 1
     opens = np.ones(len(starts), bool)
     opens[1:] = (starts[1:] > reach[:-1]) | (texts[1:] != texts[:-1])
     starts, ends, texts = starts[opens], reach[np.roll(opens, -1)], texts[opens]
@@ -59,95 +59,100 @@ class _Windows:
 
     def __init__(self, items: pa.Table, window_words: int):
         words = plain_words(items["text"].combine_chunks())
-        self._vocabulary, self._symbols = words.distinct, words.ids + _GAP + 1
+        self.vocabulary, self.words = words.distinct, words.ids
         length = np.minimum(words.counts(), window_words)
         per_item = np.where(length > 0, words.counts() - length + 1, 0)
-        self._ends = ranges(words.first[:-1] + length, per_item).astype(np.int32)
-        self._lengths = np.repeat(length, per_item).astype(np.int32)
-        self._items = owners_of(per_item).astype(np.int32)
-        self._item_ids = items["id"].combine_chunks()
-
-    def _index(self, words: Words) -> tuple[FmIndex, np.ndarray]:
-        """A shard's index, and the word at each of its positions. A run of gaps takes just one."""
-        symbols = np.insert(words.places_in(self._vocabulary) + _GAP + 1, words.first[1:], _GAP)
-        origin = np.insert(np.arange(len(words.ids)), words.first[1:], -1)
-        kept = np.flatnonzero((symbols != _GAP) | (np.roll(symbols, 1) != _GAP))
-        return FmIndex(symbols[kept], len(self._vocabulary) + _GAP + 1), origin[kept]
+        self.ends = ranges(words.first[:-1] + length, per_item).astype(np.int32)
+        self.lengths = np.repeat(length, per_item).astype(np.int32)
+        self.items = owners_of(per_item).astype(np.int32)
+        self.item_ids = items["id"].combine_chunks()
 
-    def _items_per_text(self, windows, window_phrases, texts, text_phrases, size) -> pa.Array:
-        """List for each text the items that have a window with one of the text's phrases."""
-        uses = np.unique(window_phrases << 32 | self._items[windows])
-        bounds = offsets_of(np.bincount(uses >> 32))
-        texts, phrases = np.divmod(np.unique(texts << 32 | text_phrases), 1 << 32)
-        counts = np.diff(bounds)[phrases]
-        items = uses[ranges(bounds[phrases], counts)] % (1 << 32)
-        texts, items = np.divmod(np.unique(np.repeat(texts, counts) << 32 | items), 1 << 32)
-        return lists_of(np.searchsorted(texts, np.arange(size + 1)), self._item_ids.take(items))
 
-    def search(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        """Each text's ``n_words``, ``items`` and ``spans``, merged with its ``earlier`` spans."""
-        words = plain_words(texts)
-        index, origin = self._index(words)
-        low, high = index.search(self._symbols, self._ends, self._lengths)
-        found = np.flatnonzero(low < high)
+class _Shard:
+    """The index of some texts. A run of words that the benchmark lacks takes just one position."""
+
+    def __init__(self, words: Words, lexicon: Lexicon):
+        known = lexicon.has(words.distinct)
+        numbers = np.where(known, _GAP + np.cumsum(known), _GAP)
+        symbols = np.insert(numbers[words.ids], words.first[1:], _GAP)
+        origin = np.insert(np.arange(len(words.ids)), words.first[1:], -1)
+        kept = np.flatnonzero((symbols != _GAP) | (np.roll(symbols, 1) != _GAP))
+        self._first, self._origin = words.first, origin[kept]
+        self._alphabet = words.distinct.filter(known)
+        self._index = FmIndex(symbols[kept], len(self._alphabet) + _GAP + 1)
+
+    def search(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The first and end word of each occurrence, and each ``text`` with each ``item`` in it."""
+        places = pc.index_in(windows.vocabulary, self._alphabet).fill_null(-1).to_numpy()
+        symbols = places[windows.words] + _GAP + 1
+        lacking = offsets_of(symbols == _GAP)
+        tried = np.flatnonzero(lacking[windows.ends] == lacking[windows.ends - windows.lengths])
+        low, high = self._index.search(symbols, windows.ends[tried], windows.lengths[tried])
 
         # Equal windows of several items are one phrase, which is located once.
-        results = np.column_stack((low[found], high[found] - low[found], self._lengths[found]))
+        results = np.column_stack((low, high - low, windows.lengths[tried]))[low < high]
         phrases, window_phrases = np.unique(results, axis=0, return_inverse=True)
         first_rows, occurrences, lengths = phrases.T
-        starts = origin[index.locate(ranges(first_rows, occurrences))]
-        owners = np.searchsorted(words.first, starts, side="right") - 1
-        items = self._items_per_text(
-            found, window_phrases.ravel(), owners, owners_of(occurrences), len(texts)
-        )
+        starts = self._origin[self._index.locate(ranges(first_rows, occurrences))]
+        owners = np.searchsorted(self._first, starts, side="right") - 1
 
-        known, base = earlier.flatten(), np.repeat(words.first[:-1], earlier.value_lengths())
-        spans = _merged_spans(
-            words,
-            np.append(starts, base + known.field("first_word").to_numpy()),
-            np.append(starts + np.repeat(lengths, occurrences), base + known.field("end_word")),
-        )
-        return struct_of(n_words=words.counts(), spans=spans, items=items)
+        uses = np.unique(window_phrases.ravel() << 32 | windows.items[tried[low < high]])
+        bounds = offsets_of(np.bincount(uses >> 32))
+        texts, phrases = np.divmod(np.unique(owners << 32 | owners_of(occurrences)), 1 << 32)
+        counts = np.diff(bounds)[phrases]
+        items = uses[ranges(bounds[phrases], counts)] % (1 << 32)
+        texts, items = np.divmod(np.unique(np.repeat(texts, counts) << 32 | items), 1 << 32)
+        quoted = struct_of(text=texts, item=windows.item_ids.take(items))
+        return starts, starts + np.repeat(lengths, occurrences), quoted
+
+
+def _search(lexicon: Lexicon, blocks: SideTable[_Windows], texts: pa.Array) -> pa.Array:
+    """Each text's ``n_words``, ``spans`` and ``items``."""
+    words = plain_words(texts)
+    shard, reach = _Shard(words, lexicon), np.zeros(len(words.ids), np.int64)
+    quoted = [pa.array([], pa.struct({"text": pa.int64(), "item": pa.string()}))]
+    for starts, ends, found in map(shard.search, blocks):
+        np.maximum.at(reach, starts, ends)
+        quoted.append(found)
+    quoting, items = pa.concat_arrays(quoted).sort(by="text").flatten()
+    return struct_of(
+        n_words=words.counts(),
+        spans=_merged_spans(words, np.flatnonzero(reach), reach[reach > 0]),
+        items=lists_of(np.searchsorted(quoting, np.arange(len(texts) + 1)), items),
+    )
 
 
 def _with_findings(
     docs: DataFrame, items: DataFrame, settings: Decontamination, text: str, output: str
 ) -> DataFrame:
     """Add the results of ``with_contamination`` as one struct named ``output``."""
-    items = items.toDF("id", "text").withColumn("id", F.col("id").cast("string")).distinct()
-    size = F.sum(F.octet_length(F.concat_ws("", "id", "text")) + ROW_BYTES)
-    blocks = max(ceil((items.agg(size).first()[0] or 0) / settings.block_bytes), 1)
+    items = items.toDF("id", "text")
+    items = items.select(*(F.col(name).cast("string") for name in items.columns)).distinct()
+    words = items.select(words_of("text").alias("words")).select(F.explode("words").alias("word"))
+    size = F.octet_length(F.concat_ws("", "id", "text"))
+    windows = partial(_Windows, window_words=settings.window_words)
+    blocks = side_table(items, size, settings.block_bytes, windows)
+    search = text_function(
+        partial(_search, lexicon_of(words, settings.block_bytes), blocks),
+        f"n_words long, spans {_SPANS}, items array<string>",
+        settings.shard_bytes,
+    )
 
-    latest = spare_name(docs, "latest")
-    so_far, new = F.col(output), F.col(latest)
+    found = F.col(output)
     hit = F.aggregate(
-        new["spans"],
+        found["spans"],
         F.lit(0).cast("long"),
         lambda total, span: total + span["end_word"] - span["first_word"],
     )
-    contaminated = (hit > 0) & (100 * hit >= settings.min_hit_percent * new["n_words"])
+    contaminated = (hit > 0) & (100 * hit >= settings.min_hit_percent * found["n_words"])
     findings = F.struct(
-        new["n_words"].alias("n_words"),
+        found["n_words"].alias("n_words"),
         hit.alias("n_hit"),
-        F.sort_array(F.array_compact(F.array_union(so_far["items"], new["items"]))).alias("items"),
-        new["spans"].alias("spans"),
+        F.sort_array(F.array_compact(F.array_distinct(found["items"]))).alias("items"),
+        found["spans"].alias("spans"),
         contaminated.alias("contaminated"),
     )
-
-    nothing = F.struct(F.array(), F.array()).cast(f"struct<spans: {_SPANS}, items: array<string>>")
-    docs = docs.withColumn(output, nothing)
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
-        search = text_function(
-            _Windows(chosen.toArrow(), settings.window_words).search,
-            f"n_words long, spans {_SPANS}, items array<string>",
-            settings.shard_bytes,
-        )
-        # Storing the last block's result keeps a task from holding more than one block.
-        docs = materialize(docs) if block else docs
-        docs = docs.withColumn(latest, search(text, so_far["spans"]))
-        docs = docs.withColumn(output, findings).drop(latest)
-    return docs
+    return docs.withColumn(output, search(text)).withColumn(output, findings)
 
 
 def with_contamination(

@@ -94,3 +94,14 @@ def test_a_twentieth_of_the_words_is_enough_to_drop_a_document(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = with_contamination(documents(spark, ["some words", None]), benchmark(spark, []))
     assert column(found, "n_words") == [2, 0] and column(found, "n_hit") == [0, 0]
+
+
+def test_a_benchmark_of_many_blocks_takes_one_pass_over_the_documents(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    items = [(at, prose(at, 20)) for at in range(10)]
+    documents(spark, [text for _, text in items]).write.parquet(path := str(tmp_path / "corpus"))
+    in_blocks = Decontamination(block_bytes=800)
+    found = with_contamination(spark.read.parquet(path), benchmark(spark, items), in_blocks)
+    plan = executed_plan(found)
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan") == plan.count(path) == 1
+    assert column(found, "items") == [[str(at)] for at in range(10)]
