@@ -4,25 +4,28 @@ The network is trained in memory from a bounded sample, and then scores in one p
 shuffle. Only the text is an input.
 """
 
+import warnings
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmart.llm.arrays import dense_codes, owners_of, ranges, sigmoid, struct_of
 from funnelmart.llm.frames import (
     MEGABYTE,
     bounded_sample,
-    collect_examples,
+    labelled_examples,
+    least_hashed,
     text_function,
     with_fields,
 )
 from funnelmart.llm.recurrent import Adam, Weights, gradients, initial_weights, window_logits
 from funnelmart.llm.vocabulary import Inputs, Vocabulary
 from funnelmart.llm.words import Words, plain_words
+from funnelmart.sources.scratch import discarding_intermediates, materialize
 
 THRESHOLD = 0.7
 
@@ -33,8 +36,8 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class Training:
     """The network's shape and how it is fitted.
 
-    The sample has at most ``examples_per_label`` texts of each label and leaves out those of over
-    ``max_example_bytes``, which together bound its memory. Scoring has no such limits.
+    At most ``examples_per_label`` texts of each label are drawn, and the shortest of them that add
+    up to ``bytes_per_label`` are learnt from, whole. Scoring has no such limits.
     """
 
     window_words: int = 32
@@ -42,7 +45,7 @@ class Training:
     embedding_size: int = 8
     hidden_size: int = 16
     examples_per_label: int = 2000
-    max_example_bytes: int = 16_384
+    bytes_per_label: int = 5 * MEGABYTE
     steps: int = 200
     texts_per_label_and_step: int = 16
     learning_rate: float = 0.01
@@ -150,14 +153,31 @@ def fit_network(texts: pa.Array, labels: np.ndarray, settings: Training) -> Toxi
     for step in range(settings.steps):
         size = settings.texts_per_label_and_step
         batch = np.append(random.choice(clean, size), random.choice(toxic, size))
-        windows = _Windows.over(words, batch, settings)
+        distinct, drawn = np.unique(batch, return_inverse=True)
+        windows = _Windows.over(words, distinct, settings)
         highest = windows.highest(window_logits(weights, *_only_those_used(inputs, windows.words)))
-        teaching = _only_those_used(inputs, windows.words[:, highest])
+        teaching = _only_those_used(inputs, windows.words[:, highest[drawn]])
         slopes = gradients(weights, *teaching, labels[batch])
         optimizer.step(slopes, settings.learning_rate * min(1, 2 - 2 * step / settings.steps))
     return ToxicityModel(vocabulary, weights, settings)
 
 
+def _within_bytes(examples: DataFrame, settings: Training) -> pa.Table:
+    """The shortest examples of each label that fit its bytes. A short text says most per byte."""
+    sized = examples.withColumns({"size": F.octet_length("inputs"), "tie": F.xxhash64("inputs")})
+    order = ["label", "size", "id", "tie"]
+    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(order))
+    sizes = sized.select(order).withColumn("fits", so_far <= settings.bytes_per_label)
+    chosen = sized.join(sizes.where("fits"), order, "left_semi").select(examples.columns)
+    table = least_hashed(chosen, 2 * settings.examples_per_label).toArrow()
+    for (label,) in examples.select("label").distinct().take(2):
+        if label not in table["label"].to_numpy():
+            message = f"nothing is learnt, as every text labelled {label} exceeds bytes_per_label"
+            warnings.warn(message, stacklevel=2)
+    return table
+
+
+@discarding_intermediates()
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -170,13 +190,14 @@ def train_toxicity_model(
     """Train on a bounded sample of the documents that ``labels`` marks toxic (1) or clean (0).
 
     Null labels, labels without a document and null texts are ignored. The same rows give the same
-    model, however they are ordered or partitioned.
+    model, however they are ordered or partitioned. Long texts are learnt from like short ones. If
+    not one text of a label fits the sample, a warning says that the model tells nothing apart.
     """
     known = labels.select(key, F.col(label).cast("int")).dropna()
     limit = settings.examples_per_label
     clean, toxic = (bounded_sample(known.where(known[1] == value), limit) for value in (0, 1))
-    short = docs.where(F.octet_length(text) <= settings.max_example_bytes)
-    examples = collect_examples(short, clean.union(toxic), F.make_valid_utf8(text), 2 * limit)
+    drawn = labelled_examples(docs, clean.union(toxic), F.make_valid_utf8(text)).dropna()
+    examples = _within_bytes(materialize(drawn), settings)
     return fit_network(examples["inputs"].combine_chunks(), examples["label"].to_numpy(), settings)
 
 

@@ -15,6 +15,7 @@ from funnelmart.llm.toxicity import (
     train_toxicity_model,
     with_toxicity,
 )
+from funnelmart.llm.words import plain_words
 from tests.llm.support import ODD_TEXTS, column, documents, prose
 from tests.support import frame, rows_of
 
@@ -106,3 +107,51 @@ def test_without_toxic_examples_nothing_is_flagged(examples):
     texts = pa.array([prose(at) for at in range(examples)], pa.string())
     fitted = fit_network(texts, np.zeros(examples), QUICK)
     assert fitted.assess(pa.array([example(0)])).field("score")[0].as_py() < 0.05
+
+
+def plain_logit(model, words):
+    """One window through the network, a word at a time. A short one is padded with zeros."""
+    weights, states = model.weights, []
+
+    def embedded(word):
+        inputs = model.vocabulary.inputs(pa.array([word]))
+        grams = weights["grams"][inputs.grams].sum(axis=0) / max(len(inputs.grams), 1) ** 0.5
+        return np.append(weights["words"][inputs.words[0]], grams)
+
+    vectors = np.pad(list(map(embedded, words)), ((0, 32 - len(words)), (0, 0)))
+    for way, step in enumerate((1, -1)):
+        state, passed = np.zeros(model.settings.hidden_size), []
+        for vector in vectors[::step]:
+            seen = vector @ weights["input"][way] + weights["bias"][way, :, 0]
+            recalled = state @ weights["state"][way]
+            update, reset = 1 / (1 + np.exp(-seen[:2] - recalled[:2]))
+            state = update * state + (1 - update) * np.tanh(seen[2] + reset * recalled[2])
+            passed.append(state @ weights["heads"][way])
+        states.append(passed[::step][: len(words)])
+    attention, logits = np.sum(states, axis=0).T
+    return np.average(logits, weights=np.exp(attention)) + weights["offset"][0]
+
+
+def test_scores_equal_a_loop_over_all_windows_and_words(spark, model):
+    texts = ["snarf", "École two", *map(example, range(400, 409))]
+    expected = []
+    for text in texts:
+        found = plain_words(pa.array([text]))
+        words = found.distinct.take(found.ids).to_pylist()
+        last = max(len(words) - 32, 0)
+        worst = max(plain_logit(model, words[at : at + 32]) for at in [*range(0, last, 24), last])
+        expected.append(1 / (1 + np.exp(-worst)))
+    scored = with_toxicity(documents(spark, texts), model)
+    assert column(scored, "score") == pytest.approx(expected, abs=1e-4)
+
+
+def test_long_texts_train_a_model_unless_none_fits_the_sample(spark):
+    def long_text(at):
+        return (" snarf " if at % 2 else " ").join(prose((at, part), 600) for part in range(5))
+
+    docs = documents(spark, list(map(long_text, range(100))))
+    labels = frame(spark, "doc_id long, toxic int", [(at, at % 2) for at in range(80)])
+    kept = drop_toxic(docs, train_toxicity_model(docs, labels, Training(steps=30)))
+    assert rows_of(kept, "doc_id") == [(at,) for at in range(0, 100, 2)]
+    with pytest.warns(UserWarning, match="exceeds bytes_per_label"):
+        train_toxicity_model(docs, labels, Training(bytes_per_label=10_000))
