@@ -15,12 +15,12 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from funnelmart.llm.blocks import file_system
 from funnelmart.llm.frames import MEGABYTE, ROW_BYTES, slices
 from funnelmart.llm.warc_records import Record, gzip_record, labelled_digest, read_records
 from funnelmart.operators.dedup import first_per_key
@@ -62,12 +62,6 @@ class Archiving:
     min_revisit_bytes: int = 100
 
 
-def _file_system(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a full Hadoop path, and the path within it."""
-    scheme, _, rest = path.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}').urn}>"
 
@@ -96,7 +90,7 @@ def _write_files(members: Iterator[bytes], folder: str, file_bytes: int) -> Iter
     A file gets its name only once it is whole. The name doesn't depend on the attempt, so a task
     that is run again replaces its own files rather than adding to them.
     """
-    store, root = _file_system(folder)
+    store, root = file_system(folder)
     for number, first in enumerate(members):
         name = f"part-{TaskContext.get().partitionId():05}-{number:03}.warc.gz"
         draft, records, size = f"{root}/.{name}.{uuid.uuid4().hex}.open", 0, 0
@@ -166,8 +160,8 @@ def write_warc(
     return materialize(marked.mapInArrow(write, from_arrow_schema(_FILES)))
 
 
-def _record_row(file: str, record: Record, with_payload: bool) -> dict:
-    header, payload = record.headers.get, record.payload
+def _record_row(file: str, record: Record) -> dict:
+    header, (size, digest, content) = record.headers.get, record.payload or (None, None, None)
     return {
         "file": file,
         "offset": record.offset,
@@ -179,9 +173,9 @@ def _record_row(file: str, record: Record, with_payload: bool) -> dict:
         "url": header("warc-target-uri"),
         "date": header("warc-date"),
         "page_id": header("warc-page-id"),
-        "payload_bytes": None if payload is None else len(payload),
-        "payload_digest": None if payload is None else hashlib.sha256(payload).hexdigest(),
-        "payload": payload if with_payload else None,
+        "payload_bytes": size,
+        "payload_digest": digest,
+        "payload": content,
     }
 
 
@@ -196,27 +190,21 @@ def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(held, _RECORDS)
 
 
-def read_warc(
-    spark: SparkSession,
-    folder: str,
-    *,
-    with_payload: bool = True,
-    max_record_bytes: int = 256 * MEGABYTE,
-) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, *, with_payload: bool = True) -> DataFrame:
     """A row for every record of the ``.warc.gz`` files under a folder.
 
-    Lengths and digests are verified. A record that fails, is damaged or exceeds
-    ``max_record_bytes`` still has its row, with its place in the file and a ``problem``.
-    ``payload_digest`` is the SHA-256 of the payload as read. Revisits have no payload;
-    ``resolve_revisits`` supplies it.
+    Lengths and digests are verified. A record that fails or is damaged still has its row, with its
+    place in the file and a ``problem``. ``payload_digest`` is the SHA-256 of the payload as read.
+    Revisits have no payload; ``resolve_revisits`` supplies it. Without ``with_payload``, a record
+    of any size is verified in constant memory. With it, each payload must fit into a row.
     """
 
     def rows_of(file: str) -> Iterator[dict]:
-        store, path = _file_system(file)
+        store, path = file_system(file)
         with store.open_input_file(path) as source:
             stream = io.BufferedReader(source, MEGABYTE)
-            for record in read_records(stream, source.size(), max_record_bytes):
-                yield _record_row(file, record, with_payload)
+            for record in read_records(stream, source.size(), with_payload):
+                yield _record_row(file, record)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (file for batch in batches for file in batch["path"].to_pylist())

@@ -3,26 +3,37 @@
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
-_CHUNK_BYTES = 1 << 14
+_RECORD_START = b"WARC/"
+# A chunk inflates to about a thousand times its size at most, which bounds the reader's memory.
+_CHUNK_BYTES = 1 << 13
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 
+class Payload(NamedTuple):
+    """A block without any HTTP head: its size, its SHA-256 in hex and, if wanted, its content."""
+
+    size: int
+    digest: str
+    content: bytes | None
+
+
 class Record(NamedTuple):
     """A record and where its member lies. ``problem`` says what is wrong with it, if anything.
 
-    Header names are in lower case. The payload is the block without any HTTP head.
+    Header names are in lower case.
     """
 
     offset: int
     length: int
     headers: dict[str, str]
-    payload: bytes | None
+    payload: Payload | None
     problem: str | None
 
 
@@ -39,54 +50,104 @@ def gzip_record(headers: Mapping[str, object], block: bytes, level: int) -> byte
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP)
 
 
-def _fits(claim: str | None, data: bytes) -> bool:
-    """Whether ``data`` has the claimed digest, in hex or base 32. Unknown kinds pass."""
-    algorithm, _, value = (claim or "").lower().replace("-", "").partition(":")
-    if algorithm not in _DIGESTS:
-        return True
-    digest = hashlib.new(algorithm, data).digest()
-    if value == digest.hex():
-        return True
-    return value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+class _Digest:
+    """The size and hashes of bytes that pass by, to hold against a header's ``claim``."""
+
+    def __init__(self, claim: str | None, *also: str):
+        self._algorithm, _, self._value = (claim or "").lower().replace("-", "").partition(":")
+        wanted = {self._algorithm, *also}.intersection(_DIGESTS)
+        self.size, self.hashes = 0, {name: hashlib.new(name) for name in wanted}
+
+    def watch(self, parts: Iterable[bytes]) -> Iterator[bytes]:
+        for part in parts:
+            self.size += len(part)
+            for running in self.hashes.values():
+                running.update(part)
+            yield part
+
+    def fits(self) -> bool:
+        """Whether the bytes have the claimed digest, in hex or base 32. Unknown kinds pass."""
+        if self._algorithm not in self.hashes:
+            return True
+        digest = self.hashes[self._algorithm].digest()
+        in_base_32 = base64.b32encode(digest).decode().lower().rstrip("=")
+        return self._value == digest.hex() or self._value.rstrip("=") == in_base_32
+
+
+class _Cursor:
+    """Bytes that come in parts, handed on up to a length or a blank line without being gathered."""
+
+    def __init__(self, parts: Iterable[bytes]):
+        self._parts, self._ahead = filter(None, parts), b""
+
+    def _next(self) -> bytes:
+        part, self._ahead = self._ahead or next(self._parts, b""), b""
+        return part
+
+    def rest(self) -> Iterator[bytes]:
+        return iter(self._next, b"")
 
+    def take(self, size: int) -> Iterator[bytes]:
+        while size > 0 and (part := self._next()):
+            self._ahead = part[size:]
+            yield part[:size]
+            size -= len(part)
 
-def _parse(member: bytes) -> tuple[dict[str, str], bytes | None, str | None]:
-    """The headers, payload and problem of one decompressed member."""
-    head, _, rest = member.partition(_BLANK_LINE)
-    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    version, *lines = unfolded.split("\r\n")
-    if not version.startswith("WARC/"):
+    def head(self) -> Iterator[bytes]:
+        """What precedes the next blank line, which is skipped; without one, all that is left."""
+        held = b""
+        for part in self.rest():
+            before, found, self._ahead = (held + part).partition(_BLANK_LINE)
+            # The blank line may begin in one part and end in another.
+            held = before[-len(_BLANK_LINE) :]
+            yield before[: -len(_BLANK_LINE)]
+            if found:
+                break
+        yield held
+
+
+def _skip(parts: Iterable[bytes]) -> None:
+    deque(parts, maxlen=0)
+
+
+def _parse(member: _Cursor, with_content: bool) -> tuple[dict, Payload | None, str | None]:
+    """The headers, payload and problem of one member, as it is decompressed."""
+    if b"".join(member.take(len(_RECORD_START))) != _RECORD_START:
         return {}, None, "not a record"
+    head = b"".join(member.head()).decode(errors="replace")
+    _, *lines = head.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
     fields = (line.partition(":") for line in lines)
     headers = {name.strip().lower(): value.strip() for name, _, value in fields}
-
-    # Only the stated length ends a block, which may well hold blank lines or other records.
     stated = headers.get("content-length", "")
-    if not (stated.isdecimal() and len(stated) < 20 and rest[int(stated) :] == _BLANK_LINE):
+    if not (stated.isdecimal() and len(stated) < 20):
         return headers, None, "wrong content length"
-    payload = block = rest[: int(stated)]
+
+    # Only the stated length ends a block, which may well hold blank lines or other records.
+    of_block = _Digest(headers.get("warc-block-digest"))
+    of_payload = _Digest(headers.get("warc-payload-digest"), "sha256")
+    block = _Cursor(of_block.watch(member.take(int(stated))))
     if headers.get("content-type", "").startswith("application/http"):
-        payload = block.partition(_BLANK_LINE)[2]
-    if not _fits(headers.get("warc-block-digest"), block):
+        _skip(block.head())
+    content = (b"".join if with_content else _skip)(of_payload.watch(block.rest()))
+    if b"".join(member.take(len(_BLANK_LINE) + 1)) != _BLANK_LINE:
+        return headers, None, "wrong content length"
+
+    payload = Payload(of_payload.size, of_payload.hashes["sha256"].hexdigest(), content)
+    if not of_block.fits():
         return headers, payload, "wrong block digest"
     if headers.get("warc-type") == "revisit":
         return headers, None, None
-    if not _fits(headers.get("warc-payload-digest"), payload):
-        return headers, payload, "wrong payload digest"
-    return headers, payload, None
+    return headers, payload, None if of_payload.fits() else "wrong payload digest"
 
 
-def _inflate(stream: BinaryIO, max_bytes: int) -> bytes | None:
-    """Decompress the member at the stream's position and stop after it; None if it is too large."""
-    inflater, parts, size = zlib.decompressobj(_GZIP), [], 0
+def _inflate(stream: BinaryIO) -> Iterator[bytes]:
+    """Decompress the member at the stream's position chunk by chunk, and stop right after it."""
+    inflater = zlib.decompressobj(_GZIP)
     while not inflater.eof:
         if not (chunk := stream.read(_CHUNK_BYTES)):
             raise zlib.error("the file ends inside a member")
-        size += len(part := inflater.decompress(chunk))
-        if size <= max_bytes:
-            parts.append(part)
+        yield inflater.decompress(chunk)
     stream.seek(stream.tell() - len(inflater.unused_data))
-    return b"".join(parts) if size <= max_bytes else None
 
 
 def _next_magic(stream: BinaryIO, position: int) -> int:
@@ -101,9 +162,10 @@ def _next_magic(stream: BinaryIO, position: int) -> int:
         position += len(chunk) - len(_GZIP_MAGIC)
 
 
-def read_records(stream: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Record]:
+def read_records(stream: BinaryIO, size: int, with_content: bool = True) -> Iterator[Record]:
     """The records of a seekable archive of ``size`` bytes, holding one in memory at a time.
 
+    Without their content, only headers are held, so a block of any size takes constant memory.
     Every byte of the file belongs to exactly one result. A stretch that can't be decompressed is
     reported as one, and reading goes on at the next member.
     """
@@ -111,13 +173,13 @@ def read_records(stream: BinaryIO, size: int, max_record_bytes: int) -> Iterator
     while offset < size:
         stream.seek(offset)
         try:
-            member = _inflate(stream, max_record_bytes)
+            content = _parse(member := _Cursor(_inflate(stream)), with_content)
+            _skip(member.rest())
         except zlib.error:
             offset = _next_magic(stream, offset + 1)
             continue
         if reported < offset:
             yield Record(reported, offset - reported, {}, None, "damaged member")
-        content = ({}, None, "record too large") if member is None else _parse(member)
         reported = stream.tell()
         yield Record(offset, reported - offset, *content)
         offset = reported

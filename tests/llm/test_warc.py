@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -22,10 +23,10 @@ def member(block):
     return gzip_record({"WARC-Type": "resource"}, block, 6)
 
 
-def records_of(archive, max_record_bytes=1 << 30):
-    records = list(read_records(io.BytesIO(archive), len(archive), max_record_bytes))
+def records_of(archive):
+    records = list(read_records(io.BytesIO(archive), len(archive)))
     assert b"".join(archive[r.offset : r.offset + r.length] for r in records) == archive
-    return [record.problem or record.payload for record in records]
+    return [record.problem or record.payload.content for record in records]
 
 
 def test_pages_come_back_byte_for_byte_from_their_own_members(spark, tmp_path):
@@ -76,7 +77,6 @@ def test_reading_goes_on_after_damage():
     assert records_of(first + flipped + last) == [b"first", damaged, b"last"]
     assert records_of(first + noisy[:30_000] + last) == [b"first", damaged, b"last"]
     assert records_of(b"junk" + first + last[:-3]) == [damaged, b"first", damaged]
-    assert records_of(noisy + last, max_record_bytes=1000) == ["record too large", b"last"]
     assert records_of(b"") == []
 
 
@@ -103,3 +103,32 @@ def test_records_of_other_writers_are_read():
         b"WARC-Payload-Digest: sha1:%s\r\nCONTENT-LENGTH:%d\r\n\r\n%s\r\n\r\n"
     )
     assert records_of(gzip.compress(record % (digest, len(block), block))) == [b"hello"]
+
+
+@pytest.mark.parametrize("chunk_bytes", [4, 5, 7, 64])
+def test_framing_does_not_depend_on_where_chunks_end(monkeypatch, chunk_bytes):
+    monkeypatch.setattr("funnelmart.llm.warc_records._CHUNK_BYTES", chunk_bytes)
+    payloads, http = [b"", b"\r\n", b"a\r\n\r\nb"], {"Content-Type": "application/http"}
+    blocks = [b"H" * size + b"\r\n\r\n" + payload for size in range(8) for payload in payloads]
+    assert records_of(b"".join(gzip_record(http, block, 0) for block in blocks)) == payloads * 8
+
+
+def test_a_huge_record_is_verified_without_being_held(spark, tmp_path):
+    megabyte, digest = bytes(range(256)) * 4096, hashlib.sha256()
+    for _ in range(300):
+        digest.update(megabyte)
+    head = f"WARC/1.1\r\nWARC-Page-ID: 7\r\nWARC-Block-Digest: sha256:{digest.hexdigest()}\r\n"
+    with gzip.open(path := tmp_path / "huge.warc.gz", "wb", 1) as archive:
+        archive.write(f"{head}Content-Length: {300 << 20}\r\n\r\n".encode())
+        archive.writelines([*[megabyte] * 300, b"\r\n\r\n"])
+
+    tracemalloc.start()
+    with path.open("rb") as stream:
+        assert len(list(read_records(stream, path.stat().st_size, with_content=False))) == 1
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30 << 20
+
+    records = read_warc(spark, str(tmp_path), with_payload=False)
+    described = rows_of(records, "page_id", "payload_bytes", "payload_digest", "problem")
+    assert described == [(7, 300 << 20, digest.hexdigest(), None)]
