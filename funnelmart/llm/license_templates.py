@@ -1,48 +1,72 @@
 """The licenses that scans look for by default, under their SPDX identifiers."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-# What a license allows, from the most restrictive to the least.
+# What a license allows, from the most restrictive to the least. A declared license that isn't known
+# can't be taken to allow anything.
 CATEGORIES = (
     "reserved",
+    "unknown",
     "non-commercial",
     "no-derivatives",
     "copyleft",
     "permissive",
     "public-domain",
 )
+# The category of SPDX identifiers that begin so; the first that fits counts.
+FAMILIES = (
+    ("reserved", "NONE|UNLICENSED|LicenseRef-Proprietary"),
+    ("non-commercial", "CC-BY-NC|PolyForm-Noncommercial"),
+    ("no-derivatives", "CC-BY-ND"),
+    ("copyleft", "AGPL|CC-BY-SA|CDDL|EPL|EUPL|GFDL|GPL|LGPL|MPL|MS-RL|ODbL|OFL|OSL|SSPL"),
+    ("permissive", "0BSD|AFL|Apache|BSD|BSL|CC-BY|ISC|MIT|NCSA|PostgreSQL|PSF|Python|X11|Zlib"),
+    ("public-domain", "CC0|CC-PDDC|PDDL|Unlicense"),
+)
+# The line that follows most copyright statements, whether or not a grant comes after it.
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 @dataclass(frozen=True)
 class Template:
-    """A wording that declares a license, and how much of it a text must have, in order."""
+    """A wording that declares a license, and how much of it a text must have, in order.
+
+    The ``required`` phrases tell it from its siblings, and must be there word for word. A ``vague``
+    wording, like a name without a version, gives way to any other of its category.
+    """
 
     license: str
     category: str
     text: str
     min_coverage: float = 0.8
+    required: tuple[str, ...] = ()
+    vague: bool = False
 
 
 # Each license's category, and the names by which notices refer to it. Names differ in single words,
 # so all of a name must be there.
 _NAMES = {
-    "LicenseRef-All-Rights-Reserved": ("reserved", "All rights reserved"),
+    ALL_RIGHTS_RESERVED: ("reserved", "All rights reserved"),
     "MIT": ("permissive", "MIT License"),
     "ISC": ("permissive", "ISC License"),
-    "BSD-2-Clause": ("permissive", "BSD 2-Clause", "Simplified BSD License"),
-    "BSD-3-Clause": ("permissive", "BSD 3-Clause", "New BSD License"),
-    "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache License 2.0"),
+    "BSD-2-Clause": ("permissive", "BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"),
+    "BSD-3-Clause": ("permissive", "BSD 3-Clause", "3-Clause BSD", "New BSD License"),
+    "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache 2.0 License"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0"),
-    "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GPLv2"),
-    "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GPLv3"),
-    "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1"),
-    "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "LGPLv3"),
-    "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3", "AGPLv3"),
     "CC0-1.0": ("public-domain", "CC0 1.0"),
     "Unlicense": ("public-domain", "The Unlicense"),
 }
 
-# The Creative Commons licenses: short form, long form and category.
+# The GNU licenses: short form, what precedes "Public License" in the long form, and versions.
+_GNU_LICENSES = (
+    ("GPL", "General", ("1.0", "2.0", "3.0")),
+    ("LGPL", "Library General", ("2.0",)),
+    ("LGPL", "Lesser General", ("2.0", "2.1", "3.0")),
+    ("AGPL", "Affero General", ("3.0",)),
+)
+
+# The Creative Commons licenses: short form, long form and category, and their versions.
 _COMMONS = (
     ("BY", "Attribution", "permissive"),
     ("BY-SA", "Attribution-ShareAlike", "copyleft"),
@@ -51,6 +75,10 @@ _COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non-commercial"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non-commercial"),
 )
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# Other spellings of words in the templates.
+SPELLINGS = {"licence": "license", "noderivs": "noderivatives"}
 
 # The grants and file headers by which licenses are usually quoted.
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
@@ -81,28 +109,55 @@ _WORDINGS = {
     http://www.apache.org/licenses/LICENSE-2.0""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v.
     2.0. If a copy of the MPL was not distributed with this file, You can obtain one at""",
-    "GPL-2.0": _GNU.format("General", "2"),
-    "GPL-3.0": _GNU.format("General", "3"),
-    "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
-    "LGPL-3.0": _GNU.format("Lesser General", "3"),
-    "AGPL-3.0": _GNU.format("Affero General", "3"),
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone
     is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
     source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by
     any means.""",
 }
 
-TEMPLATES = (
-    *(
-        Template(spdx, category, name, 1.0)
-        for spdx, (category, *names) in _NAMES.items()
-        for name in (*names, f"SPDX-License-Identifier: {spdx}")
-    ),
-    *(
-        Template(f"CC-{short}-{version}", category, name, 1.0)
-        for short, long, category in _COMMONS
-        for version in ("3.0", "4.0")
-        for name in (f"CC {short} {version}", f"Creative Commons {long} {version}")
-    ),
-    *(Template(spdx, _NAMES[spdx][0], wording) for spdx, wording in _WORDINGS.items()),
-)
+# What a quotation of these must have, lest it be one of a sibling.
+_REQUIRED = {
+    "BSD-3-Clause": ("endorse or promote",),
+    "Apache-2.0": ("Apache License, Version 2.0",),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0",),
+}
+
+
+def _versioned(
+    family: str, category: str, names: tuple[str, ...], versions: tuple[str, ...]
+) -> Iterator[Template]:
+    for version in versions:
+        yield from (Template(f"{family}-{version}", category, f"{n} {version}", 1.0) for n in names)
+
+
+def _gnu_templates() -> Iterator[Template]:
+    for short, kind, versions in _GNU_LICENSES:
+        long = f"GNU {kind} Public License"
+        yield from _versioned(short, "copyleft", (long, f"GNU {short}", short), versions)
+        yield from (Template(short, "copyleft", n, 1.0, vague=True) for n in (long, f"GNU {short}"))
+        for version in versions:
+            spdx, required = f"{short}-{version}", (long, version)
+            yield Template(spdx, "copyleft", f"{short}v{version}", 1.0)
+            yield Template(spdx, "copyleft", _GNU.format(kind, version), 0.65, required)
+
+
+def _commons_templates() -> Iterator[Template]:
+    for short, long, category in _COMMONS:
+        family, apart = f"CC-{short}", re.sub("(?<=[a-z])(?=[A-Z])", " ", long)
+        names = (*(f"Creative Commons {form}" for form in (long, apart, short)), f"CC {short}")
+        link = f"creativecommons.org/licenses/{short}/"
+        yield from _versioned(family, category, (*names, link), _COMMONS_VERSIONS)
+        # On their own, the two words "cc by" are too common to mean a license.
+        yield from (Template(family, category, n, 1.0, vague=True) for n in names if n != "CC BY")
+
+
+def _templates() -> Iterator[Template]:
+    for spdx, (category, *names) in _NAMES.items():
+        yield from (Template(spdx, category, name, 1.0) for name in names)
+    for spdx, wording in _WORDINGS.items():
+        yield Template(spdx, _NAMES[spdx][0], wording, required=_REQUIRED.get(spdx, ()))
+    yield from _gnu_templates()
+    yield from _commons_templates()
+
+
+TEMPLATES = tuple(dict.fromkeys(_templates()))

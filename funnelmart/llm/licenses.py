@@ -1,11 +1,12 @@
 """License scans: where texts quote or name a license, by patience alignment with templates.
 
-Case, punctuation and line breaks are ignored, so comment markers and rewrapping don't matter. An
-alignment can't match more of a template than a stretch of text has words of it. That bound is cheap
-to count, first for whole texts and then for every window, so only real candidates are aligned. The
-scan is one pass with no shuffle.
+Case, punctuation and line breaks are ignored, so comment markers and rewrapping don't matter, and
+"version 3", "v3.0" and "3" are one word. An alignment can't match more of a template than a stretch
+of text has words of it. That bound is cheap to count, first for whole texts and then for every
+window, so only real candidates are aligned. The scan is one pass with no shuffle.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from math import ceil
@@ -13,41 +14,82 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.llm.arrays import lists_of, offsets_of, owners_of, struct_of
 from funnelmart.llm.frames import text_function
-from funnelmart.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from funnelmart.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    CATEGORIES,
+    SPELLINGS,
+    TEMPLATES,
+    Template,
+)
 from funnelmart.llm.patience import align
-from funnelmart.llm.words import plain_words
+from funnelmart.llm.spdx import License, read_expression
+from funnelmart.llm.words import NON_ALPHANUMERIC, Buffer, Words, split_words
 
 _MATCH = "struct<license: string, category: string, coverage: double, start: long, end: long>"
+# Whatever follows this tag is read as an expression.
+_TAG = Template("", "unknown", "SPDX-License-Identifier", 1.0)
+# Stands for the point in a number. Being in upper case, it is in no other word.
+_POINT = b"P"
 
 
 class _Match(NamedTuple):
-    template: Template
+    license: License
     first_word: int
     last_word: int
     coverage: float
     # Matched words, less those that are missing or put in between.
-    fit: int
+    fit: float
+
+
+def _notice_words(texts: pa.Array) -> Words:
+    """Words in lower case, with "2.1" as one of them, and without "version" and "v"."""
+    buffer = Buffer.of(pc.ascii_lower(texts), after=b"\n")
+    data, is_digit = buffer.data.copy(), buffer.holds(b"0123456789")
+    data[1:-1][is_digit[:-2] & (data[1:-1] == ord(".")) & is_digit[2:]] = ord(_POINT)
+    words = split_words(Buffer(data, buffer.offsets).between(buffer.offsets), NON_ALPHANUMERIC)
+    kept = np.flatnonzero(words.places_in(pa.array([b"version", b"v"])) < 0)
+    first, ids = np.searchsorted(kept, words.first), words.ids[kept]
+    return Words(words.buffer, words.starts[kept], words.ends[kept], first, ids, words.distinct)
+
+
+def _spellings(word: bytes) -> list[bytes]:
+    """All ways to write a word: a version may have a "v" before it and a ".0" after it."""
+    stem = re.sub(rb"^v(?=\d)", b"", word).removesuffix(_POINT + b"0")
+    forms = [stem, stem + _POINT + b"0"] if stem[-1:].isdigit() else [stem]
+    forms += [b"v" + form for form in forms if stem[:1].isdigit()]
+    return forms + [w.encode() for pair in SPELLINGS.items() if word.decode() in pair for w in pair]
+
+
+def _has_phrase(words: list[int], phrase: list[int]) -> bool:
+    return any(words[at : at + len(phrase)] == phrase for at in range(len(words)))
 
 
 class _Pattern:
-    """A template as numbered words."""
+    """A template, and the phrases that it requires, as numbered words."""
 
-    def __init__(self, template: Template, words: np.ndarray):
+    def __init__(self, template: Template, words: np.ndarray, *required: np.ndarray):
         if not len(words) or template.category not in CATEGORIES:
             raise ValueError(f"a template of {template.license} lacks words or a known category")
-        self.template, self.words = template, words.tolist()
+        self.license, self.words = License(template.license, template.category), words.tolist()
+        self.required = [phrase.tolist() for phrase in required]
         self.distinct, self.counts = np.unique(words, return_counts=True)
         self.needed = max(ceil(round(template.min_coverage * len(words), 6)), 1)
         # A quotation may have a third more words than the template, such as names and dates.
         self.window = len(words) + len(words) // 3
 
-    def _window_bounds(self, text: np.ndarray) -> np.ndarray:
-        """For the window from each word of a text, how many of the template's words it holds."""
+    def candidates(self, counts: np.ndarray) -> np.ndarray:
+        """The texts that have enough of the words, by their ``counts`` of each."""
+        enough = np.minimum(counts[:, self.distinct], self.counts).sum(axis=1) >= self.needed
+        return np.flatnonzero(enough & counts[:, list(chain(*self.required))].all(axis=1))
+
+    def starts(self, text: np.ndarray) -> np.ndarray:
+        """Where a match may start: at an early word of the template, with enough to follow."""
         changes = np.zeros(len(text) + 1, np.int64)
         for word, count in zip(self.distinct, self.counts):
             places = np.flatnonzero(text == word)
@@ -55,25 +97,19 @@ class _Pattern:
             surplus = np.concatenate((np.full(count, -1), places))[: len(places)]
             np.add.at(changes, np.maximum(surplus, places - self.window) + 1, 1)
             changes[places + 1] -= 1
-        return np.cumsum(changes[:-1])
+        full = np.flatnonzero(np.cumsum(changes[:-1]) >= self.needed)
+        return full[np.isin(text[full], self.words[: len(self.words) - self.needed + 1])]
 
     def matches(self, text: np.ndarray) -> Iterator[_Match]:
-        """The template's occurrences in a text, from left to right."""
-        bounds = self._window_bounds(text)
-        starts = np.flatnonzero(bounds >= self.needed)
-        while len(starts):
-            # The first window with enough words may still cut the occurrence off at its end.
-            nearby = bounds[starts[0] : starts[0] + self.window - self.needed + 1]
-            fullest = starts[0] + np.flatnonzero(nearby == nearby.max())
-            opening = fullest[text[fullest] == self.words[0]]
-            start = opening[0] if len(opening) else fullest[-1]
-            pairs = align(text[start : start + self.window].tolist(), self.words)
-            done = start + len(self.words) // 16
-            if len(pairs) >= self.needed:
-                first, done = start + pairs[0][0], start + pairs[-1][0]
-                fit = 3 * len(pairs) - len(self.words) - (done - first + 1)
-                yield _Match(self.template, first, done, len(pairs) / len(self.words), fit)
-            starts = starts[np.searchsorted(starts, done, side="right") :]
+        """Every good alignment of a window that begins with its first word. They may overlap."""
+        for start in self.starts(text):
+            window = text[start : start + self.window].tolist()
+            pairs = align(window, self.words)
+            if len(pairs) >= self.needed and pairs[0][0] == 0:
+                quoted = window[: pairs[-1][0] + 1]
+                if all(_has_phrase(quoted, phrase) for phrase in self.required):
+                    last, fit = start + len(quoted) - 1, 3 * len(pairs) - len(self.words + quoted)
+                    yield _Match(self.license, start, last, len(pairs) / len(self.words), fit)
 
 
 def _best_fitting(matches: list[_Match], words: int) -> list[_Match]:
@@ -88,23 +124,46 @@ def _best_fitting(matches: list[_Match], words: int) -> list[_Match]:
 
 
 class LicenseScanner:
-    """Finds a list of templates in texts."""
+    """Finds a list of templates in texts, and with ``read_tags`` also SPDX declarations."""
+
+    def __init__(self, templates: Sequence[Template] = TEMPLATES, read_tags: bool = True):
+        phrases = [(template.text, *template.required) for template in (_TAG, *templates)]
+        words, numbers = _notice_words(pa.array(chain(*phrases), pa.string())), {}
+        for number, word in enumerate(words.distinct.to_pylist()):
+            numbers = dict.fromkeys(_spellings(word), number) | numbers
+        self._spellings, self._numbers = pa.array(list(numbers)), np.array([*numbers.values(), -1])
+        numbered = iter(np.split(self._numbered(words), words.first[1:-1]))
+        self._tag, *self._patterns = (
+            _Pattern(template, *(next(numbered) for _ in own))
+            for template, own in zip((_TAG, *templates), phrases)
+        )
+        self._read_tags = read_tags
+        self._known = {pattern.license.name.lower(): pattern.license for pattern in self._patterns}
+
+    def _numbered(self, words: Words) -> np.ndarray:
+        return self._numbers[words.places_in(self._spellings)]
 
-    def __init__(self, templates: Sequence[Template] = TEMPLATES):
-        words = plain_words(pa.array([template.text for template in templates], pa.string()))
-        self._vocabulary = words.distinct
-        self._patterns = list(map(_Pattern, templates, np.split(words.ids, words.first[1:-1])))
+    def _declared(self, tag: _Match, text: memoryview, ends: np.ndarray) -> list[_Match]:
+        """A tag with its expression, if it has one. They fit better than any name within."""
+        if expression := read_expression(text, ends[tag.last_word], self._known):
+            last = np.searchsorted(ends, expression[1], side="right") - 1
+            return [tag._replace(license=expression[0], last_word=last, fit=np.inf)]
+        return []
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
-        words, size = plain_words(texts), len(self._vocabulary)
-        numbered = words.places_in(self._vocabulary)
+        words, size = _notice_words(texts), self._numbers.max() + 1
+        numbered = self._numbered(words)
         cells = (words.owners() * size + numbered)[numbered >= 0]
         counts = np.bincount(cells, minlength=len(texts) * size).reshape(len(texts), size)
         found = [[] for _ in range(len(texts))]
+        for text in self._tag.candidates(counts) if self._read_tags else ():
+            own, spelt = slice(*words.first[text : text + 2]), memoryview(texts[text].as_buffer())
+            ends = words.ends[own] - words.buffer.offsets[text]
+            for tag in self._tag.matches(numbered[own]):
+                found[text] += self._declared(tag, spelt, ends)
         for pattern in self._patterns:
-            bounds = np.minimum(counts[:, pattern.distinct], pattern.counts).sum(axis=1)
-            for text in np.flatnonzero(bounds >= pattern.needed):
+            for text in pattern.candidates(counts):
                 found[text] += pattern.matches(numbered[words.first[text] : words.first[text + 1]])
 
         found = list(map(_best_fitting, found, words.counts()))
@@ -115,8 +174,8 @@ class LicenseScanner:
         edges = np.stack((words.starts[first], words.ends[last]))
         start, end = words.buffer.character_offsets(edges, owners)
         described = struct_of(
-            license=pa.array([match.template.license for match in flat], pa.string()),
-            category=pa.array([match.template.category for match in flat], pa.string()),
+            license=pa.array([match.license.name for match in flat], pa.string()),
+            category=pa.array([match.license.category for match in flat], pa.string()),
             coverage=pa.array([match.coverage for match in flat], pa.float64()),
             start=start,
             end=end,
@@ -125,23 +184,35 @@ class LicenseScanner:
 
 
 def with_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, text: str = "text"
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    text: str = "text",
+    read_tags: bool = True,
 ) -> DataFrame:
     """Add ``license_matches`` and the governing ``license`` and ``license_category`` to each row.
 
     A match has its license, category, the share of its template that it covers, and its ``start``
-    and ``end`` in characters. Where matches overlap, the one that fits best stays, or of equally
-    good ones that of the earlier template. The most restrictive match governs, and of several the
-    first.
+    and ``end`` in characters. An SPDX tag is one match, of the license that its expression comes
+    to. Where matches overlap, the one that fits best stays, or of equally good ones that of the
+    earlier template.
+
+    The most restrictive match governs: of several a precise one before a vague one, and then the
+    first. "All rights reserved" governs only where nothing else matches.
 
     A null or empty text has no match, and so a null license. Long texts are scanned whole, repeated
     rows alike, and input columns of these names are replaced.
     """
-    scan = text_function(LicenseScanner(templates).scan, f"array<{_MATCH}>")
+    scan = text_function(LicenseScanner(templates, read_tags).scan, f"array<{_MATCH}>")
+    vague = sorted({template.license for template in templates if template.vague})
 
     def ranked(match: Column) -> Column:
-        rank = F.array_position(F.lit(list(CATEGORIES)), match["category"])
-        return F.struct(rank.alias("rank"), match["start"].alias("start"), match.alias("match"))
+        return F.struct(
+            (match["license"] == ALL_RIGHTS_RESERVED).alias("by_default"),
+            F.array_position(F.lit(list(CATEGORIES)), match["category"]).alias("freedom"),
+            match["license"].isin(vague).alias("vague"),
+            match["start"].alias("start"),
+            match.alias("match"),
+        )
 
     governing = F.array_min(F.transform("license_matches", ranked))["match"]
     return docs.withColumn("license_matches", scan(text)).withColumns(

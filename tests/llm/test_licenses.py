@@ -3,14 +3,17 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from funnelmart.llm.license_templates import TEMPLATES, Template
+from funnelmart.llm import licenses
+from funnelmart.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, Template
 from funnelmart.llm.licenses import LicenseScanner, with_licenses
 from funnelmart.llm.patience import align, longest_increasing
+from funnelmart.llm.spdx import read_expression
 from tests.llm.support import ODD_TEXTS, column, documents, prose
 
 WORDINGS = {template.license: template.text for template in TEMPLATES if template.min_coverage < 1}
@@ -89,3 +92,80 @@ def test_templates_can_be_supplied(spark):
     assert column(with_licenses(docs, []), "license") == [None, None]
     with pytest.raises(ValueError, match="lacks words"):
         LicenseScanner([Template("Blank", "reserved", "...")])
+
+
+def gnu_header(name, version):
+    return f"""# This program is free software; you can redistribute it and/or modify it under the
+    # terms of the GNU {name} Public License as published by the Free Software Foundation; either
+    # version {version}, or (at your option) any later version.
+    # See the GNU {name} Public License for more details."""
+
+
+def test_ordinary_headers_and_names_are_read_as_they_are_meant(spark):
+    # The holder of the copyright is made up.
+    copyright_line = "Copyright (c) 2020 Example Ltd. All rights reserved.\n"
+    tag = "// SPDX-License-Identifier:"
+    cases = {
+        copyright_line: (ALL_RIGHTS_RESERVED, "reserved"),
+        copyright_line + WORDINGS["BSD-3-Clause"]: ("BSD-3-Clause", "permissive"),
+        copyright_line + WORDINGS["BSD-2-Clause"]: ("BSD-2-Clause", "permissive"),
+        copyright_line + WORDINGS["Apache-2.0"]: ("Apache-2.0", "permissive"),
+        WORDINGS["Apache-2.0"].replace("2.0", "1.1"): (None, None),
+        f"{tag} MIT AND GPL-3.0-only": ("GPL-3.0", "copyleft"),
+        f"{tag} GPL-3.0-or-later OR mit */": ("MIT", "permissive"),
+        f"{tag} LicenseRef-Ours\nMIT License": ("LicenseRef-Ours", "unknown"),
+        f"{tag}\nnothing": (None, None),
+        "GNU General Public License v3.0": ("GPL-3.0", "copyleft"),
+        "the GNU GPL, to be exact GPLv2": ("GPL-2.0", "copyleft"),
+        "GNU Lesser General Public Licence, v. 2.1": ("LGPL-2.1", "copyleft"),
+        "GNU General Public License 3.5": ("GPL", "copyleft"),
+        "CC BY-NC 2.0": ("CC-BY-NC-2.0", "non-commercial"),
+        "Creative Commons Attribution-Non-Commercial": ("CC-BY-NC", "non-commercial"),
+        "Creative Commons Attribution-NoDerivs 2.5": ("CC-BY-ND-2.5", "no-derivatives"),
+        "https://creativecommons.org/licenses/by-sa/4.0/": ("CC-BY-SA-4.0", "copyleft"),
+        "send a cc by mail": (None, None),
+        gnu_header("General", 1): ("GPL-1.0", "copyleft"),
+        gnu_header("General", "2 of the License"): ("GPL-2.0", "copyleft"),
+        gnu_header("Library General", "2 of the License"): ("LGPL-2.0", "copyleft"),
+        gnu_header("Lesser General", "2.1 of the License"): ("LGPL-2.1", "copyleft"),
+        gnu_header("Affero General", 3): ("AGPL-3.0", "copyleft"),
+    }
+    scanned = with_licenses(documents(spark, list(cases)))
+    found = zip(column(scanned, "license"), column(scanned, "license_category"))
+    assert dict(zip(cases, found)) == cases
+
+
+@pytest.mark.parametrize(
+    "expression, unread, governing",
+    [
+        ("MIT OR GPL-2.0 AND CC-BY-NC-4.0", "", "MIT"),
+        ("(MIT OR GPL-2.0) AND CC-BY-NC-4.0", "", "CC-BY-NC-4.0"),
+        ("GPL-2.0+ WITH Classpath-exception-2.0 or (EPL-2.0 and Zlib)", " -->", "GPL-2.0"),
+        ("Made-Up-1.0 OR BSD-2-Clause-Patent", ". And so on", "BSD-2-Clause-Patent"),
+        ("ISC", " AND (\nGPL-2.0)", "ISC"),
+        ("(" * 5000 + "0BSD AND MPL-1.1)", "", "MPL-1.1"),
+    ],
+    ids=range(6),
+)
+def test_an_expression_comes_to_its_freest_choice(expression, unread, governing):
+    found, end = read_expression((expression + unread).encode(), 0, {})
+    assert (found.name, end) == (governing, len(expression))
+
+
+def test_the_scan_equals_aligning_at_every_start(monkeypatch):
+    draw = random.Random(0)
+    templates = [*draw.sample(TEMPLATES, 8), *draw.sample([t for t in TEMPLATES if t.required], 3)]
+    templates.append(Template("Own", "reserved", "a b a c a b d", 0.5))
+
+    def garbled():
+        words = draw.choice(templates).text.split()
+        for _ in range(draw.randrange(len(words) // 4 + 1)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = draw.choices([*words, "x"], k=draw.randrange(3))
+        return " ".join(words)
+
+    texts = pa.array([" ".join(garbled() for _ in range(6)) for _ in range(60)])
+    skipping = LicenseScanner(templates).scan(texts)
+    for method in ("candidates", "starts"):
+        monkeypatch.setattr(licenses._Pattern, method, lambda _, among: np.arange(len(among)))
+    assert skipping == LicenseScanner(templates).scan(texts) and len(skipping.flatten()) > 200
