@@ -1,32 +1,26 @@
 """URL filters: hand-written rules first, and boosted trees on a URL's spelling for the rest."""
 
-import re
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.llm.boosting import Boosting, Forest, fit_forest
 from funnelmart.llm.frames import bounded_sample, spare_name
-from funnelmart.operators.joins import lookup
+from funnelmart.operators.joins import lookup, stack
 from funnelmart.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words by which hosts advertise gambling, adult content, drug sales, tracking and spam.
-SUSPECT_TERMS = (
-    *("bet", "bets", "betting", "casino", "jackpot", "poker", "slots"),
-    *("adult", "escort", "porn", "xxx"),
-    *("pills", "viagra"),
-    *("ads", "adserver", "tracker"),
-    *("malware", "phishing", "spam", "warez"),
-)
 # A suffix's block rate is drawn towards the overall rate as if by this many more URLs.
 _PRIOR_URLS = 20
+# An example's words are rated by the other hosts' examples alone, as those of a new host will be.
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -46,11 +40,38 @@ class Rule:
         return self.host + self.path
 
 
+@dataclass(frozen=True)
+class WordRates:
+    """The words of blocked example hosts, and for each the share of its examples that are blocked.
+
+    Every word counts one allowed example more, so that a single blocked one proves little.
+    """
+
+    words: pa.Array
+    rates: np.ndarray
+
+    @classmethod
+    def count(cls, hosts: pa.Array, labels: np.ndarray) -> "WordRates":
+        """Rate the words of ``hosts``, which holds a list of them for each example."""
+        words = hosts.flatten().dictionary_encode()
+        blocked = np.bincount(words.indices, labels[hosts.value_parent_indices()])
+        rates = blocked / (np.bincount(words.indices) + 1)
+        return cls(words.dictionary.filter(blocked > 0), rates[blocked > 0])
+
+    def highest(self, hosts: pa.Array) -> np.ndarray:
+        """The rate of each host's worst word; 0 if none is known."""
+        places = pc.index_in(hosts.flatten(), self.words).fill_null(-1)
+        worst = np.zeros(len(hosts))
+        np.maximum.at(worst, hosts.value_parent_indices(), np.append(self.rates, 0)[places])
+        return worst
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """Trained trees, and the table of ``suffix`` and ``statistics`` that they were trained with."""
+    """Trained trees, with their rated words and their table of ``suffix`` and ``statistics``."""
 
     forest: Forest
+    words: WordRates
     suffixes: DataFrame
     block_rate: float
 
@@ -70,6 +91,10 @@ def _suffix(host: Column) -> Column:
     return F.substring_index(F.substring_index(host, ".", -1), ":", 1)
 
 
+def _host_words(host: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(host, F.lit("[a-z]+"), 0))
+
+
 def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
@@ -124,18 +149,6 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return values.reshape(len(vectors), -1) if len(vectors) else np.empty((0, 1))
 
 
-def label_by_terms(
-    rows: DataFrame, terms: Iterable[str] = SUSPECT_TERMS, url: str = "url"
-) -> DataFrame:
-    """Weak labels for a crawl that nobody has reviewed yet.
-
-    ``blocked`` is 1 if a whole word of the host is among ``terms``, else 0. The trees never see the
-    words, so what they learn carries over to hosts of the same make that use other ones.
-    """
-    pattern = f"(?<![a-z])({'|'.join(map(re.escape, terms))})(?![a-z])"
-    return rows.withColumn("blocked", url_host(F.col(url)).rlike(pattern).cast("int"))
-
-
 def train_url_model(
     labelled: DataFrame,
     *,
@@ -146,9 +159,9 @@ def train_url_model(
 ) -> UrlModel:
     """Fit the trees to URLs that ``label`` marks as blocked (1) or allowed (0).
 
-    Each suffix's block rate and share of URLs are counted over all labelled rows, and the trees see
-    at most ``max_examples`` of them. Rows with a null URL or label are ignored. Without any row,
-    every score is one half.
+    Each suffix's block rate and share of URLs are counted over all labelled rows. The trees, and
+    the rates of host words that they read, are fitted to ``max_examples`` of them at most, half of
+    each label. Rows with a null URL or label are ignored. Without any row, every score is one half.
     """
     chosen = labelled.select(url, F.col(label).cast("int")).toDF("url", "label")
     known = materialize(chosen.dropna())
@@ -160,13 +173,23 @@ def train_url_model(
             F.array(own_rate, F.count("*") / max(total, 1)).alias("statistics")
         )
     )
-    sample = bounded_sample(known, max_examples)
-    examples = _with_features(sample, "url", suffixes, block_rate, "features")
-    order = F.xxhash64("url", "label").alias("order")
-    table = examples.select(order, "features", "label").toArrow().sort_by("order")
-    features = _matrix(table["features"].combine_chunks())
-    forest = fit_forest(features, table["label"].to_numpy(), settings=boosting)
-    return UrlModel(forest, suffixes, block_rate)
+    halves = (bounded_sample(known.where(known.label == v), max_examples // 2) for v in (0, 1))
+    examples = _with_features(stack(*halves), "url", suffixes, block_rate, "features").select(
+        F.xxhash64("url", "label").alias("order"),
+        "features",
+        _host_words(F.col("host")).alias("words"),
+        F.pmod(F.xxhash64("host"), F.lit(_FOLDS)).alias("fold"),
+        "label",
+    )
+    table = examples.toArrow().sort_by("order")
+    hosts, labels = table["words"].combine_chunks(), table["label"].to_numpy()
+    worst_words = np.zeros(len(table))
+    for own in (table["fold"].to_numpy() == fold for fold in range(_FOLDS)):
+        others = WordRates.count(hosts.filter(~own), labels[~own])
+        worst_words[own] = others.highest(hosts.filter(own))
+    features = np.column_stack((_matrix(table["features"].combine_chunks()), worst_words))
+    forest = fit_forest(features, labels, settings=boosting)
+    return UrlModel(forest, WordRates.count(hosts, labels), suffixes, block_rate)
 
 
 def _deciding_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
@@ -197,16 +220,34 @@ def judge_urls(
     hand-written list. A null URL, or one without ``://``, has an empty host and path and is scored
     like any other. Repeated rows are judged alike, and input columns of these names are replaced.
     """
-    forest, features = model.forest, spare_name(rows, "features")
+    forest, words, features = model.forest, model.words, spare_name(rows, "features")
 
     @F.arrow_udf("double")
-    def score(vectors: pa.Array) -> pa.Array:
-        return pa.array(forest.probability(_matrix(vectors)))
+    def score(vectors: pa.Array, hosts: pa.Array) -> pa.Array:
+        described = np.column_stack((_matrix(vectors), words.highest(hosts)))
+        return pa.array(forest.probability(described))
 
     described = _with_features(rows, url, model.suffixes, model.block_rate, features)
-    scored = described.withColumn("block_score", score(features)).drop(features)
+    block_score = score(features, _host_words(F.col("host")))
+    scored = described.withColumn("block_score", block_score).drop(features)
     rule = _deciding_rule(rules, F.col("host"), F.col("path"))
     by_score = F.when(F.col("block_score") > max_score, BLOCK).otherwise(ALLOW)
     return scored.withColumns(
         {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_score)}
     )
+
+
+def validate_url_model(
+    labelled: DataFrame, *, url: str = "url", label: str = "blocked", site: str | None = None
+) -> DataFrame:
+    """The ``urls`` of a fifth of the sites, by ``label`` and the ``verdict`` learnt from the rest.
+
+    A site's URLs are so alike that it must be held out whole. It is a host, unless the column
+    ``site`` says otherwise.
+    """
+    group = F.col(site) if site else url_host(F.col(url))
+    held_out = F.pmod(F.xxhash64(group, F.lit("held out")), F.lit(5)) == 0
+    rows = labelled.select(url, F.col(label).cast("int"), held_out).toDF("url", "label", "held_out")
+    model = train_url_model(rows.where(~F.col("held_out")), label="label")
+    judged = judge_urls(rows.where("held_out").dropna(), model)
+    return judged.groupBy("label", "verdict").agg(F.count("*").alias("urls"))

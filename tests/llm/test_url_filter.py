@@ -6,15 +6,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from funnelmart.llm.queries import URL_RULES
+from funnelmart.llm.queries import URL_RULES, corpus_table
+from funnelmart.llm.url_examples import label_by_terms, starter_examples
 from funnelmart.llm.url_filter import (
     Rule,
     judge_urls,
-    label_by_terms,
     lexical_features,
     train_url_model,
     url_host,
     url_path,
+    validate_url_model,
 )
 from tests.support import by_key, frame, rows_of
 
@@ -92,3 +93,31 @@ def test_weak_labels_need_a_whole_word_of_the_host(spark):
     urls = ["http://Free-Bets.example.org/", "http://roads.example.org/casino", None]
     labelled = by_key(label_by_terms(frame(spark, "url string", zip(urls))), "url")
     assert [labelled[url]["blocked"] for url in urls] == [1, 0, 0]
+
+
+@pytest.fixture(scope="module")
+def starters(spark, sample_dir):
+    return starter_examples(corpus_table(spark, sample_dir, "pages"))
+
+
+def test_words_and_machine_made_names_decide_but_a_hyphen_does_not(spark, starters):
+    verdicts = {
+        "city-library.example.org": "allow",
+        "www.old-town-bakery.example.com": "allow",
+        "roads.example.org": "allow",
+        "radio4.example.com": "allow",
+        "casino.example.com": "block",
+        "porn.example.org": "block",
+        "www.lucky-poker.example.org": "block",
+        "8f3a91c07be45d12.example.com": "block",
+    }
+    pages = frame(spark, "url string", [(f"https://{host}/en/1",) for host in verdicts])
+    judged = judge_urls(pages, train_url_model(starters))
+    assert dict(rows_of(judged, "host", "verdict")) == verdicts
+
+
+def test_held_out_sites_are_judged_as_they_are_labelled(starters):
+    outcomes = rows_of(validate_url_model(starters, site="site"))
+    for label, right in enumerate(["allow", "block"]):
+        urls = {verdict: count for own, verdict, count in outcomes if own == label}
+        assert urls[right] >= 0.99 * sum(urls.values()) > 100
