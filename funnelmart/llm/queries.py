@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from funnelmart.llm import quality, toxicity, url_filter, warc
 from funnelmart.llm.decontamination import with_contamination
+from funnelmart.llm.divergence import audit_sources
 from funnelmart.llm.encoding import decode, with_token_ids
 from funnelmart.llm.licenses import with_licenses
 from funnelmart.llm.pieces import Pieces
+from funnelmart.llm.repeats import with_repeats
+from funnelmart.llm.search import best_documents
 from funnelmart.llm.sharding import assign_shards, write_shards
 from funnelmart.llm.simhash import near_duplicate_groups
 from funnelmart.llm.token_counts import with_token_counts
+from funnelmart.llm.url_examples import starter_examples
 from funnelmart.llm.url_filter import ALLOW, BLOCK, Rule
-from funnelmart.sources.scratch import freeing_shuffles, materialize, scratch_folder
+from funnelmart.sources.scratch import materialize, scratch_folder
 
 URL_RULES = (
     Rule(BLOCK, "net"),
@@ -53,10 +57,16 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.train_toxicity_model(_texts(spark, data_dir), labels)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page: by ``URL_RULES``, else by a model of suspect hosts."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
+    """Whether to allow or block each page: by ``URL_RULES``, else by a model of suspect URLs.
+
+    The model learns from the ``labelled`` rows of ``url`` and ``blocked``. Without any, it starts
+    from weak labels of the pages themselves.
+    """
     pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    model = url_filter.train_url_model(url_filter.label_by_terms(pages))
+    model = url_filter.train_url_model(starter_examples(pages) if labelled is None else labelled)
     judged = url_filter.judge_urls(pages, model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
@@ -69,9 +79,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     that shards are level in rows. Another shard would move most rows, so ``grown_shard`` is null.
     """
     folder = output_dir or f"{scratch_folder(spark, 'shards')}/documents"
-    with freeing_shuffles(spark):
-        placed = assign_shards(_texts(spark, data_dir), SHARDS)
-        write_shards(placed, folder)
+    placed = assign_shards(_texts(spark, data_dir), SHARDS)
+    write_shards(placed, folder)
     stored = spark.read.schema(placed.schema).parquet(folder)
     text = F.coalesce("text", F.lit(""))
     return stored.select(
@@ -166,3 +175,24 @@ def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = No
         (decode("token_ids", pieces) == F.coalesce("text", F.lit(""))).alias("restores"),
         "token_ids",
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that mark it."""
+    return audit_sources(corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that are lexically closest to each benchmark item."""
+    return best_documents(_texts(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document has occurred before, with a digest of the bytes that remain."""
+    return with_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )

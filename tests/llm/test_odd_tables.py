@@ -10,11 +10,13 @@ from funnelmart.llm.encoding import with_token_ids
 from funnelmart.llm.licenses import with_licenses
 from funnelmart.llm.pieces import Pieces
 from funnelmart.llm.quality import train_quality_rules, with_quality
+from funnelmart.llm.repeats import with_repeats
 from funnelmart.llm.sharding import assign_shards
 from funnelmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from funnelmart.llm.token_counts import with_token_counts
 from funnelmart.llm.toxicity import Training, train_toxicity_model, with_toxicity
-from funnelmart.llm.url_filter import judge_urls, label_by_terms, train_url_model
+from funnelmart.llm.url_examples import starter_examples
+from funnelmart.llm.url_filter import judge_urls, train_url_model
 from funnelmart.llm.warc import read_warc, resolve_revisits, write_warc
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import frame, rows_of
@@ -23,8 +25,9 @@ ROWS = [*enumerate(ODD_TEXTS), (3, "one"), (3, "other"), (None, None), (99, pros
 # Names that the operators use while they work, and names of their results.
 WORKING = "label inputs id suffix features hash range first count copies block word ids".split()
 WORKING += ["member", "place", "found", "latest", "fields_to_add", "column_0", "odd.name"]
+WORKING += ["_lookup_suffix", "_lookup__suffix", "part", "key", "tie", "anchor", "bytes"]
 RESULTS = "score kept n_words host verdict shard slot row_number n_tokens token_ids license".split()
-RESULTS += ["spans", "items", "fingerprint", "component_id", "payload", "digest"]
+RESULTS += ["spans", "items", "fingerprint", "component_id", "payload", "digest", "rest"]
 
 
 def labels_for(docs):
@@ -37,7 +40,7 @@ def items_for(docs):
 
 ANNOTATORS = {
     "verdict": lambda docs: judge_urls(
-        docs, train_url_model(label_by_terms(docs, url="text"), url="text"), url="text"
+        docs, train_url_model(starter_examples(docs, url="text")), url="text"
     ),
     "slot": lambda docs: assign_shards(docs, 4),
     "score": lambda docs: with_toxicity(
@@ -45,6 +48,7 @@ ANNOTATORS = {
     ),
     "n_tokens": lambda docs: with_token_counts(docs, Pieces.load()),
     "license_matches": with_licenses,
+    "rest": with_repeats,
     "spans": lambda docs: with_contamination(docs, items_for(docs)),
     "kept": lambda docs: with_quality(docs, train_quality_rules(docs, labels_for(docs))),
     "token_ids": lambda docs: with_token_ids(docs, Pieces.load()),

@@ -1,9 +1,14 @@
 """The corpus queries and the pipeline on whole tables."""
 
+import hashlib
+import math
+import random
+import re
 import zlib
 
 import duckdb
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -11,6 +16,7 @@ from funnelmart.llm import queries
 from funnelmart.llm.encoding import decode
 from funnelmart.llm.pieces import Pieces
 from funnelmart.llm.sharding import assign_shards
+from funnelmart.llm.url_examples import SUSPECT_TERMS
 from funnelmart.plain_sql import statement
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import assert_same_rows, by_key, frame, rows_of
@@ -28,14 +34,27 @@ UNWANTED = {
 }
 
 
+def made_up_url(seed):
+    draw = random.Random(seed)
+    parts = (
+        ["http://", "HTTPS://", "x://", "//"],
+        ["", "", "www.", "my", "É."],
+        ["example.net", "EXAMPLE.com", "net", "a.org", "org:80"],
+        ["", "/", "/en/", "/en/", "/en", "/de/", "/de/", "/fr/", "/fr/", "/FR/", "?/en/"],
+        ["", "x", "#/de/", "?a=http://b.net/"],
+    )
+    return "".join(map(draw.choice, parts)) if seed % 50 else None
+
+
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory):
     texts = [pair for some in (CLEAN, *UNWANTED.values()) for pair in some.items()]
     marks = [(at, int(at // 100 != 2), int(at // 100 == 3)) for at, _ in texts if at % 5]
-    pages = [(at, None, text) for at, text in texts]
+    pages = [(at, made_up_url(at), text) for at, text in texts]
+    docs = [(at, text, None, f"site {at % 3}", None) for at, text in texts + texts[:3]]
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
-        "documents": (DOCUMENTS, [(*pair, None, "web", None) for pair in texts + texts[:3]]),
+        "documents": (DOCUMENTS, docs),
         "labels": ("doc_id long, quality int, toxic int", marks),
         "benchmark": ("item_id long, text string", [(9, ITEM), (10, ITEM), (11, "Two words")]),
         "pages": ("page_id long, url string, html string", pages),
@@ -45,7 +64,15 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", [queries.archived_pages, queries.benchmark_overlap])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.archived_pages,
+        queries.benchmark_overlap,
+        queries.benchmark_neighbours,
+        queries.source_divergence,
+    ],
+)
 def test_exact_queries_equal_their_sql(spark, corpus_dir, query):
     with duckdb.connect() as database:
         for table in ("documents", "benchmark", "pages"):
@@ -72,6 +99,64 @@ def test_the_manifest_lists_the_written_shards_of_the_documents(spark, corpus_di
     assert rows_of(spark.read.parquet(output_dir), *placed.columns) == rows_of(placed)
 
 
+def spark_hash(*values):
+    """``xxhash64`` of values that are given as bytes."""
+    seed = 42
+    for value in values:
+        seed = seed if value is None else xxhash.xxh64_intdigest(value, seed)
+    return (seed + 2**63) % 2**64 - 2**63
+
+
+def test_places_equal_plain_numbering_and_a_plain_feistel_walk(spark, corpus_dir):
+    def permuted(number):
+        high, low = divmod(number, side)
+        for step in range(1, 9):
+            mask = spark_hash(bytes(8), step.to_bytes(4, "little"), low.to_bytes(8, "little"))
+            high, low = low, (high + mask) % side
+        number = high * side + low
+        return number if number < len(docs) else permuted(number)
+
+    docs = rows_of(queries.corpus_table(spark, corpus_dir, "documents"), "doc_id", "text")
+    encoded = ((at, None if text is None else text.encode()) for at, text in docs)
+    order = sorted((spark_hash(at.to_bytes(8, "little"), data), at) for at, data in encoded)
+    side = math.ceil(len(docs) ** 0.5)
+    expected = ((at, *divmod(permuted(number), 16)) for number, (_, at) in enumerate(order))
+    manifest = queries.shard_manifest(spark, corpus_dir)
+    assert rows_of(manifest, "doc_id", "slot", "shard") == rows_of(expected)
+
+
+def test_archived_pages_equal_a_plain_count(spark, corpus_dir):
+    pages, responses, expected = queries.corpus_table(spark, corpus_dir, "pages"), {}, []
+    for at, html in rows_of(pages, "page_id", "html"):
+        payload = (html or "").encode()
+        first = responses.setdefault(payload, at) if len(payload) >= 100 else at
+        kind = ("response", None) if first == at else ("revisit", first)
+        expected.append((at, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert rows_of(queries.archived_pages(spark, corpus_dir)) == expected
+
+
+def test_hosts_paths_and_rules_equal_plain_string_searches(spark, corpus_dir):
+    def before(text, stops):
+        return text[: min(f"{text}{stop}".index(stop) for stop in stops)]
+
+    def judged(url):
+        rest = before((url or "").partition("://")[2], "?#")
+        host = re.sub("[A-Z]", lambda letter: letter[0].lower(), before(rest, "/"))
+        path = rest[len(host) :]
+        fitting = [
+            (len(rule.name), rule.name, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        return host, path, *max(fitting, default=(0, None, "allow"))[1:]
+
+    pages = queries.corpus_table(spark, corpus_dir, "pages")
+    verdicts = queries.url_verdicts(spark, corpus_dir, pages.withColumn("blocked", F.lit(0)))
+    expected = [(at, *judged(url)) for at, url in rows_of(pages, "page_id", "url")]
+    assert rows_of(verdicts.drop("block_score")) == expected
+    assert len({rule for *_, rule, _ in expected}) == len(queries.URL_RULES) + 1
+
+
 def test_no_documents_give_an_empty_manifest(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(queries.shard_manifest(spark, str(tmp_path))) == []
@@ -115,8 +200,8 @@ def test_sample_licenses_are_those_that_a_plain_search_finds(spark, sample_dir):
 
 def test_the_model_blocks_just_the_suspect_sample_hosts(spark, sample_dir):
     unruled = queries.url_verdicts(spark, sample_dir).where("rule IS NULL")
-    verdicts = {("-" in host, verdict) for host, verdict in rows_of(unruled, "host", "verdict")}
-    assert verdicts == {(True, "block"), (False, "allow")}
+    for host, verdict in rows_of(unruled, "host", "verdict"):
+        assert (verdict == "allow") == set(re.split("[.-]", host)).isdisjoint(SUSPECT_TERMS), host
 
 
 def test_each_stage_drops_its_own_documents_and_changes_no_other(spark, corpus_dir, tmp_path):
