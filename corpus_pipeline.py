@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables, from which it reads labelled examples or the benchmark. The first four only drop rows: what
 they keep is unchanged, with whatever columns it came with. A null or empty text goes at the first
-stage, and repeated rows become one at the third. An empty table passes through all of them.
+stage, and repeated rows become one at the third. An empty table passes through all of them. Every
+stage reads each text whole, however long, and needs memory in proportion to the longest.
 
     python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -46,7 +47,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and add their number ``n_tokens``."""
+    """Replace each text by its ``token_ids``, and add their number ``n_tokens``.
+
+    Input columns of these two names are replaced. A null or empty text has no tokens.
+    """
     encoded = with_token_ids(docs, Pieces.load()).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
