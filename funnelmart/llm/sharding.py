@@ -11,12 +11,14 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmart.llm.frames import numbered_columns
-from funnelmart.sources.scratch import materialize
+from funnelmart.llm.frames import MEGABYTE, numbered_columns
+from funnelmart.session import configured
+from funnelmart.sources.scratch import discarding_intermediates, freeing_shuffles, materialize
 
 _FEISTEL_STEPS = 8
 # Rows are numbered in 2**16 ranges of their hash. That bounds the table of range sizes.
 _RANGE_BITS = 16
+_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def _feistel(number: Column, side: int, seed: int, backwards: bool) -> Column:
@@ -133,12 +135,37 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     )
 
 
-def write_shards(placed: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
+def _rows_that_fill(stored: DataFrame, file_bytes: int) -> int:
+    """How many rows of a stored table take up ``file_bytes`` on average."""
+    files = stored.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    rows, size = files.agg(F.sum("count"), F.sum("file_size")).first()
+    return max(file_bytes * rows // size, 1) if rows else 1
+
+
+@discarding_intermediates()
+def write_shards(
+    placed: DataFrame,
+    folder: str,
+    rows_per_file: int | None = None,
+    file_bytes: int = 64 * MEGABYTE,
+) -> int:
     """Store the result of ``assign_shards`` in a new folder, as ``shard=S/part=P`` in slot order.
 
     Slot ``n`` is row ``n % rows_per_file`` of part ``n // rows_per_file``, so a reader can resume
-    anywhere, and no task has to write a whole shard.
+    anywhere, and no task has to write a whole shard. Unless that number is given, it is chosen so
+    that a file has about ``file_bytes``. It is returned either way.
+
+    All columns are kept. If one is named ``part`` already, the folders are named ``part_`` instead.
     """
-    parts = placed.withColumn("part", F.call_function("div", F.col("slot"), F.lit(rows_per_file)))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    ordered.write.partitionBy("shard", "part").parquet(folder)
+    spark, part = placed.sparkSession, "part"
+    while part in map(str.lower, placed.columns):
+        part += "_"
+    with freeing_shuffles(spark), configured(spark, _COMPRESSION):
+        # This frees the shuffle that numbered the rows before the one that places them begins.
+        stored = materialize(numbered_columns(placed))
+        rows_per_file = rows_per_file or _rows_that_fill(stored, file_bytes)
+        number = F.call_function("div", F.col("slot"), F.lit(rows_per_file))
+        parts = stored.toDF(*placed.columns).withColumn(part, number)
+        ordered = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+        ordered.write.partitionBy("shard", part).parquet(folder)
+    return rows_per_file

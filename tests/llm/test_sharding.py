@@ -69,3 +69,12 @@ def test_a_slot_can_be_found_in_the_written_files(docs, output_dir):
     for doc_id, shard, slot in rows_of(placed, "doc_id", "shard", "slot")[::10]:
         (file,) = Path(output_dir, f"shard={shard}", f"part={slot // 50}").glob("*.parquet")
         assert pq.ParquetFile(file).read()["doc_id"][slot % 50].as_py() == doc_id
+
+
+def test_files_are_sized_by_bytes_and_a_column_named_part_survives(spark, output_dir):
+    texts = documents(spark, [prose(at, 2000) for at in range(100)])
+    placed = assign_shards(texts.withColumn("Part", F.lit("train")), 2)
+    rows_per_file = write_shards(placed, output_dir, file_bytes=50_000)
+    sizes = [file.stat().st_size for file in Path(output_dir).glob("shard=*/part_=*/*.parquet")]
+    assert len(sizes) == 2 * -(-50 // rows_per_file) > 4 and max(sizes) < 75_000
+    assert rows_of(spark.read.parquet(output_dir), *placed.columns) == rows_of(placed)
