@@ -17,30 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.llm.arrays import lists_of, offsets_of
-from funnelmart.llm.frames import MEGABYTE, ROW_BYTES, numbered_columns, slices
+from funnelmart.llm.blocks import stored_in_blocks
+from funnelmart.llm.frames import MEGABYTE, numbered_columns, slices
 from funnelmart.llm.lattice import encode_words
 from funnelmart.llm.pieces import Pieces
-from funnelmart.sources.scratch import freeing_shuffles, materialize, materialize_bucketed
+from funnelmart.sources.scratch import freeing_shuffles, materialize
 
 _SLICE_BYTES = 2 * MEGABYTE
 # A word's edges take about 150 times its bytes. With this many, a task groups them in memory.
 _WORD_BYTES_PER_TASK = MEGABYTE // 2
 
 
-def _block_numbers(sizes: Column, block_bytes: int) -> Column:
-    """Number consecutive rows alike until they fill a block. Nearby tasks get nearby numbers."""
-
-    @F.arrow_udf("long")
-    def blocks_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        seen = 0
-        for batch in batches:
-            starts = seen + offsets_of(batch.fill_null(0).to_numpy() + ROW_BYTES)
-            seen = starts[-1]
-            yield pa.array(starts[:-1] // block_bytes)
-
-    return F.shiftleft(blocks_before.asNondeterministic()(sizes), 32) + F.spark_partition_id()
-
-
 def _word_uses(blocks: DataFrame, pieces: Pieces) -> DataFrame:
     """For each ``word`` and ``shelf`` of 64 blocks, those that have it, as bits of ``users``."""
 
@@ -68,7 +55,7 @@ def _deliveries(uses: DataFrame, pieces: Pieces) -> DataFrame:
     by_word = uses.repartition(max(ceil(word_bytes / _WORD_BYTES_PER_TASK), cores), "word")
     lexicon = encode_words(by_word.select("word").distinct().sortWithinPartitions("word"), pieces)
     return (
-        by_word.join(lexicon.hint("merge"), "word")
+        materialize(by_word.join(lexicon.hint("merge"), "word").drop("word"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
         .where(F.bit_get("users", "place") == 1)
         .select((F.shiftleft("shelf", 6) + F.col("place")).alias("block"), "ids")
@@ -76,7 +63,7 @@ def _deliveries(uses: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def with_token_ids(
-    docs: DataFrame, pieces: Pieces, text: str = "text", block_bytes: int = 32 * MEGABYTE
+    docs: DataFrame, pieces: Pieces, text: str = "text", block_bytes: int = 16 * MEGABYTE
 ) -> DataFrame:
     """Add ``token_ids``, the best split of each text into ``pieces``, without special tokens.
 
@@ -87,10 +74,10 @@ def with_token_ids(
     kept = docs.drop("token_ids")
     plain = numbered_columns(kept)
     source = plain.columns[kept.columns.index(text)]
-    numbers = _block_numbers(F.octet_length(source), block_bytes)
-    blocks = materialize_bucketed(plain.withColumn("block", numbers), "block")
+    blocks = stored_in_blocks(plain, source, block_bytes)
     with freeing_shuffles(docs.sparkSession):
         uses = materialize(_word_uses(blocks.select("block", F.col(source).alias("text")), pieces))
+        deliveries = _deliveries(uses, pieces)
 
     def string_together(rows: pa.Table, delivered: pa.Table) -> pa.Table:
         encodings = delivered["ids"].combine_chunks()
@@ -103,7 +90,7 @@ def with_token_ids(
         return rows.drop_columns("block").append_column("token_ids", pa.chunked_array(encoded))
 
     schema = blocks.drop("block").withColumn("token_ids", F.lit(None).cast("array<int>")).schema
-    together = blocks.groupBy("block").cogroup(_deliveries(uses, pieces).groupBy("block"))
+    together = blocks.groupBy("block").cogroup(deliveries.groupBy("block"))
     return together.applyInArrow(string_together, schema).toDF(*kept.columns, "token_ids")
 
 

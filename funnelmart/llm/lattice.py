@@ -1,20 +1,17 @@
 """The best split of words into pieces, as a join and a fold.
 
 Every substring of a word that is no longer than the longest piece is looked up in the piece table.
-The matches are the edges of the word's lattice, and Viterbi's algorithm is a fold over them.
+The matches are the edges of the word's lattice, and Viterbi's algorithm is a fold over them. Edges
+bring along all that the fold must know of their pieces, so the plan holds no vocabulary.
 
 An edge is packed into one long, since Spark sorts and compares those far more cheaply than structs:
 
     unigram:  | end | is no single byte | cost                            | start | id |
-    BPE:      | end | is no single byte | length | length of a right part | start | id |
+    BPE:      | end | length | length of its right part | rank of its last merge | id |
 
-So sorted edges come by their end, and the single byte, which is always a piece, opens each end. A
-path is packed like its last edge; under a unigram model, with its total cost.
+So sorted edges come by their end, and the single byte, which is always a piece, opens each end.
 """
 
-import json
-from collections.abc import Callable
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,92 +20,66 @@ from funnelmart.llm.merges import ID_BITS, POSITION_BITS, endings
 from funnelmart.llm.pieces import COST_BITS, Pieces
 
 _COST_AT = ID_BITS + POSITION_BITS
-_LENGTH_AT = _COST_AT + POSITION_BITS
 _LONGER_AT = _COST_AT + COST_BITS
+_END_AT = _LONGER_AT + 1
 
-# From the best paths to earlier positions, the best so far to this one and an edge, to the better.
-_Relax = Callable[[Column, Column, Column], Column]
-
+_LENGTH_BITS = 7
+_LENGTH_AT = _END_AT - _LENGTH_BITS
+_RIGHT_AT = _LENGTH_AT - _LENGTH_BITS
+_RANK_BITS = _RIGHT_AT - ID_BITS
 
-def _edges(words: DataFrame, scored: pa.Table, longest: int) -> DataFrame:
-    """A row of ``word`` and ``edge`` for each place where a piece occurs in a word."""
-    is_longer = (F.length("piece") > 1).cast("long")
-    own = F.shiftleft(is_longer, _LONGER_AT) + F.shiftleft("score", _COST_AT) + F.col("id")
-    table = words.sparkSession.createDataFrame(scored).select("piece", own.alias("own"))
 
+def _occurrences(words: DataFrame, pieces: Pieces, packed: list[int]) -> DataFrame:
+    """The ``word``, ``start``, ``end`` and ``packed`` piece of each place where a piece occurs."""
+    table = pa.table({"piece": pieces.table["piece"], "packed": packed})
     end, start = F.col("end"), F.col("start")
-    substrings = (
+    earliest = F.greatest(end - pieces.longest, F.lit(0))
+    return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
+        .join(F.broadcast(words.sparkSession.createDataFrame(table)), "piece")
     )
-    place = F.shiftleft(end.cast("long"), _LONGER_AT + 1) + F.shiftleft(start, ID_BITS)
-    edge = (place + F.col("own")).alias("edge")
-    return substrings.join(F.broadcast(table), "piece").select("word", edge)
 
 
-def _field(packed: Column, at: int) -> Column:
-    return F.shiftright(packed, at).bitwiseAND(2**POSITION_BITS - 1)
+def _field(packed: Column, at: int, bits: int = POSITION_BITS) -> Column:
+    return F.shiftright(packed, at).bitwiseAND(2**bits - 1)
 
 
 def _id(packed: Column) -> Column:
     return packed.bitwiseAND(2**ID_BITS - 1).cast("int")
 
 
-def _path_before(packed: Column, paths: Column) -> Column:
-    """The best path to where an edge, or the last edge of a path, starts."""
-    return F.get(paths, _field(packed, ID_BITS))
-
-
-def _with_total_cost(edge: Column, paths: Column) -> Column:
-    cost_before = _path_before(edge, paths).bitwiseAND(-(2**_COST_AT))
-    return cost_before + edge.bitwiseAND(2**_LONGER_AT - 1)
+def _with_cost(piece: bytes, id_: int, cost: int) -> int:
+    return (len(piece) > 1) << _LONGER_AT | cost << _COST_AT | id_
 
 
-def _cheaper(paths: Column, best: Column, edge: Column) -> Column:
-    return F.least(best, _with_total_cost(edge, paths))
+def _cheapest_path(edges: Column) -> Column:
+    """The ids along the best path of a unigram model.
 
-
-def _by_merges(pieces: Pieces) -> tuple[pa.Table, _Relax]:
-    """The piece table of a BPE model, and how its paths are compared.
-
-    The path with the lesser list of merges is better, but the lists needn't be made. Longer edges
-    come later, and one wins just if its own last merge takes place: its right part is the best last
-    piece so far, and its left part isn't merged leftwards any sooner.
+    The best path to each position is packed like its last edge, with its total cost.
     """
-    lengths, ranks = [], [None] * len(pieces.spellings)
-    for row in pieces.table.to_pylist():
-        right, ranks[row["id"]] = endings(row["score"])
-        lengths.append(len(row["piece"]) << POSITION_BITS | right)
-    # The optimizer parses this once, into a literal.
-    by_id = F.from_json(F.lit(json.dumps(ranks, separators=(",", ":"))), "array<array<int>>")
-
-    def sooner_merged(paths: Column, best: Column, edge: Column) -> Column:
-        right, rank = _field(edge, _COST_AT), F.get(F.get(by_id, _id(edge)), 0)
-        left = _field(edge, _LENGTH_AT) - right
-        left_lasts_until = F.get(F.get(by_id, _id(_path_before(best, paths))), left)
-        merged = (right == _field(best, _LENGTH_AT)) & ((left_lasts_until > rank) | (rank == 0))
-        return F.when(best.isNull() | merged, edge).otherwise(best)
-
-    return pieces.table.drop_columns("score").append_column("score", [lengths]), sooner_merged
-
-
-def _viterbi(edges: Column, relax: _Relax) -> Column:
-    """The ids along the best path through a word's sorted edges."""
 
     def search(paths: Column, best: Column) -> Column:
         return F.struct(paths.alias("paths"), best.alias("best"))
 
+    def path_before(packed: Column, paths: Column) -> Column:
+        return F.get(paths, _field(packed, ID_BITS))
+
+    def through(edge: Column, paths: Column) -> Column:
+        cost_before = path_before(edge, paths).bitwiseAND(-(2**_COST_AT))
+        return cost_before + edge.bitwiseAND(2**_LONGER_AT - 1)
+
     def advance(so_far: Column, edge: Column) -> Column:
         paths, best = so_far["paths"], so_far["best"]
         settled = F.array_append(paths, best)
-        opened = search(settled, relax(settled, F.lit(None).cast("long"), edge))
         is_single = edge.bitwiseAND(2**_LONGER_AT) == 0
-        return F.when(is_single, opened).otherwise(search(paths, relax(paths, best, edge)))
+        relaxed = search(paths, F.least(best, through(edge, paths)))
+        return F.when(is_single, search(settled, through(edge, settled))).otherwise(relaxed)
 
     def trace(done: Column) -> Column:
         def step_back(trail: Column, _: Column) -> Column:
-            longer = F.array_prepend(trail, _path_before(trail[0], done["paths"]))
+            longer = F.array_prepend(trail, path_before(trail[0], done["paths"]))
             return F.when(_field(trail[0], ID_BITS) == 0, trail).otherwise(longer)
 
         return F.transform(F.aggregate(done["paths"], F.array(done["best"]), step_back), _id)
@@ -117,12 +88,60 @@ def _viterbi(edges: Column, relax: _Relax) -> Column:
     return F.aggregate(edges, start, advance, trace)
 
 
+def _with_last_merge(piece: bytes, id_: int, merges: list[int]) -> int:
+    right, ranks = endings(merges)
+    # No merge makes a single byte, so it ranks after all that are made by one.
+    rank = ranks[0] if right else 2**_RANK_BITS - 1
+    return len(piece) << _LENGTH_AT | right << _RIGHT_AT | rank << ID_BITS | id_
+
+
+def _soonest_merged_path(edges: Column) -> Column:
+    """The ids along the best path of a BPE model.
+
+    The path with the lesser list of merges is better, but the lists needn't be made. Longer edges
+    come later, and one takes the lead just if its own last merge happens: its right part leads now,
+    and its left part once led and wasn't overtaken by a sooner merge. So the fold keeps every edge
+    that has led, latest first, each followed by a negative label of its end and length.
+    """
+
+    def length(edge: Column) -> Column:
+        return _field(edge, _LENGTH_AT, _LENGTH_BITS)
+
+    def rank(edge: Column) -> Column:
+        return _field(edge, ID_BITS, _RANK_BITS)
+
+    def advance(leaders: Column, edge: Column) -> Column:
+        label, right = -F.shiftright(edge, _LENGTH_AT), _field(edge, _RIGHT_AT, _LENGTH_BITS)
+        left_label = label + right * (2**_LENGTH_BITS + 1)
+        after_left = F.get(leaders, (F.array_position(leaders, left_label) - 4).cast("int"))
+        left_lasts = (rank(edge) == 0) | (rank(after_left) > rank(edge))
+        leads = (right == 0) | ((right == length(F.get(leaders, 0))) & left_lasts)
+        return F.when(leads, F.concat(F.array(edge, label), leaders)).otherwise(leaders)
+
+    def step_back(trail: Column, edge: Column) -> Column:
+        start = F.shiftright(trail[0], _END_AT) - length(trail[0])
+        comes_before = (edge > 0) & (F.shiftright(edge, _END_AT) == start)
+        return F.when(comes_before, F.array_prepend(trail, edge)).otherwise(trail)
+
+    def trace(leaders: Column) -> Column:
+        return F.transform(F.aggregate(leaders, F.array(leaders[0]), step_back), _id)
+
+    return F.aggregate(edges, F.array().cast("array<long>"), advance, trace)
+
+
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """The ``ids`` of each ``word``. Words are distinct, binary, not empty and under 1 kB long."""
     # This also bounds the size of the broadcast table.
-    if len(pieces.spellings) > 2**ID_BITS:
-        raise ValueError(f"a vocabulary may have {2**ID_BITS} pieces at most")
-    scored, relax = _by_merges(pieces) if pieces.by_merges else (pieces.table, _cheaper)
-    edges = _edges(words, scored, pieces.longest)
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    return lattices.select("word", _viterbi(F.col("edges"), relax).alias("ids"))
+    if len(pieces.spellings) > 2**_RANK_BITS or pieces.longest >= 2**_LENGTH_BITS:
+        raise ValueError(
+            f"a vocabulary may have {2**_RANK_BITS} pieces of {2**_LENGTH_BITS - 1} bytes at most"
+        )
+    edge = F.shiftleft(F.col("end").cast("long"), _END_AT) + F.col("packed")
+    if pieces.by_merges:
+        pack, viterbi = _with_last_merge, _soonest_merged_path
+    else:
+        pack, viterbi, edge = _with_cost, _cheapest_path, edge + F.shiftleft("start", ID_BITS)
+    packed = list(map(pack, *pieces.table.to_pydict().values()))
+    edges = F.sort_array(F.collect_list(edge)).alias("edges")
+    lattices = _occurrences(words, pieces, packed).groupBy("word").agg(edges)
+    return lattices.select("word", viterbi(F.col("edges")).alias("ids"))

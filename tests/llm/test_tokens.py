@@ -12,9 +12,11 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from funnelmart.llm.encoding import decode, with_token_ids
+from funnelmart.llm.lattice import encode_words
 from funnelmart.llm.license_templates import TEMPLATES
 from funnelmart.llm.pieces import DEFAULT_MODEL, MAX_PRE_TOKEN_BYTES, Pieces
 from funnelmart.llm.token_counts import TokenCounter, Trie, token_totals, with_token_counts
+from funnelmart.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, column, documents, prose
 from tests.support import executed_plan, frame, rows_of
 
@@ -161,13 +163,25 @@ def test_decoding_skips_what_spells_nothing(spark, pieces):
     assert texts == ["the", "", "\ufffd", "", None]
 
 
-def test_encoding_shuffles_neither_texts_nor_lattices(spark, pieces):
-    plan = executed_plan(with_token_ids(documents(spark, ["some words"]), pieces))
+def test_encoding_shuffles_neither_texts_nor_lattices(spark, pieces, monkeypatch):
+    steps = []
+
+    def recording(rows):
+        steps.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("funnelmart.llm.encoding.materialize", recording)
+    plan = executed_plan(with_token_ids(documents(spark, ["some words"]), pieces)) + "".join(steps)
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(block") == 1
     assert "partial_collect_list" in plan.split("functions=[collect_list")[1].splitlines()[1]
     assert not [table for table in spark.catalog.listTables() if "step" in table.name]
 
 
+def test_the_lattice_s_plan_does_not_hold_the_vocabulary(spark, pieces):
+    lattices = encode_words(frame(spark, "word binary", [(b" word",)]), pieces)
+    assert len(lattices._jdf.queryExecution().toString()) < 200_000
+
+
 def test_shared_prefixes_share_their_nodes():
     trie = Trie(pa.array([b"then", b"the", b"they", b"a"]))
     assert len(trie.byte) == 7 and trie.parent[trie.terminals[0]] == trie.terminals[1]
