@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.llm.arrays import lists_of, offsets_of
+from funnelmart.llm.arrays import lists_of
 from funnelmart.llm.blocks import stored_in_blocks
 from funnelmart.llm.frames import MEGABYTE, numbered_columns, slices
 from funnelmart.llm.lattice import encode_words

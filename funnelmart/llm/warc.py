@@ -4,7 +4,6 @@ Tasks stream their files through Arrow's file systems, which cover local and mou
 S3 and GCS. Spark's own file sources would hold a whole archive in memory.
 """
 
-import hashlib
 import io
 import string
 import uuid
