@@ -15,9 +15,10 @@ from funnelmart.plans.lifecycle import opportunity_facts
 from funnelmart.plans.opportunities import Detail, reportable
 from funnelmart.plans.opportunity_value import build_opportunity_value
 from funnelmart.plans.outcomes import reportable_outcomes, roll_up_outcomes
-from funnelmart.plans.pair_funnel import build_pair_funnel, with_audit_stamps
+from funnelmart.plans.pair_funnel import MATCHING_INPUTS, build_pair_funnel, with_audit_stamps
 from funnelmart.quality.validation import require_valid_tables
 from funnelmart.rules import Settings
+from funnelmart.session import side_by_side
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
@@ -36,9 +37,12 @@ def replace_funnel(
     stamped_at: datetime | None = None,
 ) -> None:
     """Store the whole funnel with its ``outcomes``, by default those of the raw CRM tables."""
-    if outcomes is None:
-        outcomes = reportable_outcomes(raw, settings, Detail.REASONS)
-    warehouse.replace(OUTCOMES_TABLE, outcomes)
+
+    def store_outcomes() -> None:
+        rows = outcomes or reportable_outcomes(raw, settings, Detail.REASONS)
+        warehouse.replace(OUTCOMES_TABLE, rows)
+
+    side_by_side(raw.spark, store_outcomes, lambda: raw.open(*MATCHING_INPUTS))
     funnel = build_pair_funnel(raw, settings, warehouse.read(OUTCOMES_TABLE))
     stamped = with_audit_stamps(funnel, stamped_at or settings.as_of, settings.actor)
     warehouse.replace(FUNNEL_TABLE, stamped)
@@ -48,8 +52,11 @@ def replace_funnel(
 def refresh(raw: RawTables, warehouse: Warehouse, settings: Settings | None = None) -> None:
     """Validate the snapshot, rebuild both tables, and publish them in one release."""
     settings = settings or Settings()
-    require_valid_tables(raw)
-    deals = materialize(opportunity_facts(raw, settings, Detail.REASONS))
+    _, deals = side_by_side(
+        raw.spark,
+        lambda: require_valid_tables(raw),
+        lambda: materialize(opportunity_facts(raw, settings, Detail.REASONS)),
+    )
     outcomes = roll_up_outcomes(reportable(deals, settings.house_name))
     replace_funnel(warehouse, raw, settings, outcomes)
     pairs = warehouse.read(FUNNEL_TABLE)

@@ -7,12 +7,13 @@ from funnelmart.functions.text import integer_or_fail
 from funnelmart.functions.times import converted_within
 from funnelmart.operators.joins import lookup
 from funnelmart.plans.accounts import with_account_history, with_cohort, with_locations
+from funnelmart.plans.first_interviews import InterviewSigns, first_interviews
 from funnelmart.plans.lifecycle import opportunity_facts, stored_facts
 from funnelmart.plans.opportunities import Detail, reportable
 from funnelmart.plans.outcomes import HIRE_COLUMNS, roll_up_outcomes
-from funnelmart.plans.pair_funnel import assemble_spine, reconcile
 from funnelmart.plans.scoring import score_columns, staffed_jobs, with_staff_name
 from funnelmart.rules import INTERVIEW_WINDOW_DAYS, Settings
+from funnelmart.session import side_by_side
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
@@ -73,17 +74,13 @@ VALUE_COLUMNS = (
 )
 
 
-def first_interviews(pairs: DataFrame) -> DataFrame:
-    """The earliest interview on each job, whichever the developer, as ``job_first_interview``."""
-    interviewed = pairs.where(F.isnotnull("si_date"))
-    return interviewed.groupBy("job_id").agg(F.min("si_date").alias("job_first_interview"))
+def _hires(deals: DataFrame, settings: Settings) -> DataFrame:
+    return roll_up_outcomes(reportable(deals, settings.house_name)).select(*HIRE_COLUMNS)
 
 
 def interview_times(raw: RawTables, deals: DataFrame, settings: Settings) -> DataFrame:
     """The funnel's ``job_id`` and ``si_date``, which is all that the sales table reads of it."""
-    hires = roll_up_outcomes(reportable(deals, settings.house_name)).select(*HIRE_COLUMNS)
-    spine = assemble_spine(raw, hires, settings.house_name, every_request=False)
-    return reconcile(spine).select("job_id", "si_date")
+    return InterviewSigns(raw, settings.house_name).dated(_hires(deals, settings))
 
 
 def with_interview_speed(deals: DataFrame) -> DataFrame:
@@ -123,11 +120,15 @@ def build_opportunity_value(
         pairs: A funnel table to take interviews from. By default they are derived from ``raw``.
         deals: The stored ``opportunity_facts`` with reasons, if the caller has them already.
     """
-    if deals is None:
-        deals = materialize(opportunity_facts(raw, settings, Detail.REASONS))
-    if pairs is None:
-        pairs = interview_times(raw, deals, settings)
-    jobs = staffed_jobs(raw).join(first_interviews(pairs), "job_id", "full")
+    # The matching system's tables are listed and planned while the CRM's facts are being stored.
+    deals, signs, staffed = side_by_side(
+        raw.spark,
+        lambda: deals or materialize(opportunity_facts(raw, settings, Detail.REASONS)),
+        lambda: None if pairs else InterviewSigns(raw, settings.house_name),
+        lambda: staffed_jobs(raw),
+    )
+    pairs = pairs or signs.dated(_hires(deals, settings))
+    jobs = staffed.join(first_interviews(pairs), "job_id", "full")
     kept = reportable(with_account_history(deals, raw), settings.house_name)
     context = with_leader(lookup(kept, jobs, ["job_id"]), raw.staff_users)
     # Taking only the added columns keeps links and free text out of all shuffles but the last.

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.times import MICROSECOND, instant, to_micros, whole_days
 from funnelmart.operators.joins import band_join, padded, stack
-from funnelmart.operators.ordering import HotKeys, Ordering, in_key_order
+from funnelmart.operators.ordering import HotKeys, Ordering, find_hot_keys, in_key_order
 from funnelmart.plans.change_log import PAIR
 from funnelmart.plans.lifecycle import opportunity_facts
 from funnelmart.plans.matches import client_requests
 from funnelmart.plans.opportunities import Detail, reportable
 from funnelmart.rules import LOOKBACK_DAYS, Settings
+from funnelmart.session import side_by_side
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.scratch import materialize
 
@@ -107,10 +108,8 @@ def attribute_requests(outcomes: DataFrame, requests: DataFrame, *more: str) ->
     ).select(*PAIR, *more, "ssir_id", "ssir_date", "origin_job_id")
 
 
-def earliest_attributed(
-    outcomes: DataFrame, requests: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
-    """The pair, ``ssir_date`` and ``ssir_id`` of each hire's first link in ``attribute_requests``.
+def with_first_link(outcomes: DataFrame, requests: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Each outcome's pair and ``chosen_date``, with its first ``link`` in ``attribute_requests``.
 
     The other links are never made. A sweep runs backward through each client's requests for a
     developer, and keeps the nearest one and the nearest on another job than that. One of the two
@@ -135,14 +134,28 @@ def earliest_attributed(
         job_changes = nearest["job_id"] != passed["job_id"]
         events = ordering.running(events, other=(F.min, F.when(job_changes, passed)))
         found = F.when(nearest["job_id"] != F.col("job_id"), nearest).otherwise(F.col("other"))
-        in_time = events.where(found["ssir_date"] < F.col("chosen_date"))
-        return in_time.withColumn("link", found).select(*PAIR, "link.ssir_date", "link.ssir_id")
+        link = F.when(found["ssir_date"] < F.col("chosen_date"), found).alias("link")
+        return events.where("is_hire").select(*PAIR, "chosen_date", link)
 
     keys = ["account_lower", "developer_id"]
-    timeline = stack(asked, hires).dropna(subset=[*keys, "back"])
+    timeline = stack(asked.dropna(subset=[*keys, "back"]), hires)
     return in_key_order(timeline, keys, ["back", "is_hire", "id_back"], sweep, hot)
 
 
+def earliest_attributed(
+    outcomes: DataFrame, requests: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """The pair, ``ssir_date`` and ``ssir_id`` of each hire's first link, if it has any."""
+    linked = with_first_link(outcomes.dropna(subset="chosen_date"), requests, hot)
+    return linked.dropna(subset="link").select(*PAIR, "link.ssir_date", "link.ssir_id")
+
+
+def hot_developers(raw: RawTables, outcomes: DataFrame) -> HotKeys:
+    """The developers with too many requests and outcomes for one task, found without a join."""
+    developers = (rows.select("developer_id") for rows in (raw.interview_requests, outcomes))
+    return find_hot_keys(stack(*developers).dropna(), ["developer_id"])
+
+
 def pair_outcomes(
     spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
@@ -159,8 +172,11 @@ def lookback_attribution(
     """Every outcome with each request attributed to it, or once without any."""
     settings = settings or Settings()
     raw = RawTables(spark, data_dir)
-    outcomes = materialize(reportable_outcomes(raw, settings).select(*HIRE_COLUMNS))
-    requests = client_requests(raw.interview_requests, raw.jobs, settings.house_name)
+    outcomes, requests = side_by_side(
+        spark,
+        lambda: materialize(reportable_outcomes(raw, settings).select(*HIRE_COLUMNS)),
+        lambda: client_requests(raw.interview_requests, raw.jobs, settings.house_name),
+    )
     links = materialize(attribute_requests(outcomes, requests, "chosen_date"))
     return padded(links, outcomes.select(*PAIR, "chosen_date")).select(
         "job_id", F.col("developer_id").alias("dev_id"), "chosen_date", "ssir_id", "ssir_date"

@@ -2,14 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmart.functions.logic import flag, holds, least_strict
+from funnelmart.functions.logic import ColumnOrName, flag, holds, least_strict
 from funnelmart.functions.times import instant
 from funnelmart.operators.dedup import first_of_each, packed
-from funnelmart.operators.joins import fan_out, stack
-from funnelmart.operators.ordering import find_hot_keys
+from funnelmart.operators.joins import fan_out
 from funnelmart.plans.change_log import PAIR, interviews_and_rejections
 from funnelmart.plans.matches import (
     client_requests,
@@ -25,6 +24,7 @@ from funnelmart.plans.outcomes import (
     OUTCOME_REASONS,
     attribute_requests,
     earliest_attributed,
+    hot_developers,
     reportable_outcomes,
 )
 from funnelmart.plans.packets import first_packet_candidates
@@ -65,7 +65,7 @@ FUNNEL_COLUMNS = (
     "ssir_id",
 )
 
-_MATCHING_INPUTS = [table for table in MATCHING_SCHEMAS if table != "staff_users"]
+MATCHING_INPUTS = [table for table in MATCHING_SCHEMAS if table != "staff_users"]
 
 
 def _gather(
@@ -121,12 +121,11 @@ def assemble_spine(
 
     ``outcomes`` is read more than once, so it should be stored or cheap to compute.
     """
-    raw.open(*_MATCHING_INPUTS)
+    raw.open(*MATCHING_INPUTS)
     requests = client_requests(raw.interview_requests, raw.jobs, house_name)
     if not every_request:
-        developers = (rows.select("developer_id") for rows in (raw.interview_requests, outcomes))
-        hot = find_hot_keys(stack(*developers).dropna(), ["developer_id"])
-        return _gather(raw, outcomes, requests, link=earliest_attributed(outcomes, requests, hot))
+        link = earliest_attributed(outcomes, requests, hot_developers(raw, outcomes))
+        return _gather(raw, outcomes, requests, link=link)
     links = attribute_requests(outcomes, requests).select(*PAIR, "ssir_date", "ssir_id")
     pairs = _gather(raw, outcomes, requests)
     # A plain join reuses the pairs' shuffle, and is safe unless a developer has very many requests.
@@ -135,6 +134,13 @@ def assemble_spine(
     return fan_out(pairs, links, PAIR, spread_by="ssir_id")
 
 
+def interview_time(
+    held: ColumnOrName, approved: ColumnOrName, attributed: ColumnOrName, chosen: ColumnOrName
+) -> Column:
+    """The earlier of interview and thumbs-up, else the attributed request, else the hire."""
+    return F.coalesce(F.least(held, approved), attributed, chosen)
+
+
 def reconcile(spine: DataFrame) -> DataFrame:
     """Resolve the sources into a serving channel, serve and interview times and a rejection.
 
@@ -144,9 +150,7 @@ def reconcile(spine: DataFrame) -> DataFrame:
     self_serve = holds(
         ~F.col("is_assisted") | (F.col("is_selfserve_interview") == 1) | F.isnotnull("ssir_id")
     )
-    interviewed = F.coalesce(
-        F.least("interview_date", "thumbs_up_date"), "ssir_date", "chosen_date"
-    )
+    interviewed = interview_time("interview_date", "thumbs_up_date", "ssir_date", "chosen_date")
     presented = F.when(self_serve, least_strict("mjm_create_ts", "si_date")).otherwise(
         F.col("packet_sent_time")
     )

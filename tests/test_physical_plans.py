@@ -13,11 +13,12 @@ from funnelmart.operators.intervals import count_open_at
 from funnelmart.operators.joins import fan_out, lookup, padded
 from funnelmart.plans.accounts import active_engagements_at_creation
 from funnelmart.plans.change_log import watched_changes
+from funnelmart.plans.first_interviews import InterviewSigns
 from funnelmart.plans.lifecycle import lifecycle_dates, stage_milestones
 from funnelmart.plans.matches import preferred_match
 from funnelmart.plans.opportunities import opportunity_labels
 from funnelmart.plans.opportunity_value import build_opportunity_value
-from funnelmart.plans.outcomes import lookback_attribution
+from funnelmart.plans.outcomes import lookback_attribution, reportable_outcomes
 from funnelmart.plans.pair_funnel import build_pair_funnel
 from funnelmart.reports.matching import match_status_periods
 from tests.support import SETTINGS, executed_plan
@@ -117,3 +118,14 @@ def test_the_sales_table_reads_geography_once_and_shuffles_little(
     plan = executed_plan(build_opportunity_value(RawTables(spark, sample_dir), SETTINGS))
     assert len(re.findall(r"FileScan parquet \[opportunityid#\d+,location#", plan)) == 1
     assert plan.count("- Exchange") <= 28
+
+
+def test_matches_stay_out_of_the_aggregate_that_dates_interviews(spark, sample_dir, as_if_large):
+    raw = RawTables(spark, sample_dir)
+    times = InterviewSigns(raw, SETTINGS.house_name).dated(reportable_outcomes(raw, SETTINGS))
+    above, below = executed_plan(times).split("ExistenceJoin")
+    # The join takes the pairs as they are grouped, and then only the keys of the matches.
+    assert "Aggregate" not in above and "Exchange" not in below.split("SortAggregate")[0]
+    assert re.search(r"\[job_id#\w+,developer_id#\w+,is_deleted#\w+\]", below.splitlines()[-1])
+    assert "confidence" not in below and "reject" not in below
+    assert times.count() < build_pair_funnel(raw, SETTINGS).count() * 0.6
