@@ -28,7 +28,8 @@ from pyspark.sql.types import StructType
 from funnelmart.sources.files import Folder, OwnFolder
 from funnelmart.sources.scratch import scratch_folder
 
-# Once a table has this many upserts, or a partition this many appends, the small ones are merged.
+# Once a table has this many upserts, or a partition this many appends, they are folded into one.
+# What was there before them is rewritten only if they have come to outweigh it.
 MAX_WRITES = 16
 
 _SIGNPOST = "read-by-name.parquet"
@@ -69,15 +70,6 @@ class _Table:
         return f"SELECT * EXCEPT (_gone, _patch) FROM ({newest}) WHERE NOT _gone"
 
 
-def _first_to_merge(sizes: Sequence[int]) -> int:
-    """The oldest write that the later ones outweigh.
-
-    Merging from there at least doubles the write that a row is in, so no row is rewritten often.
-    """
-    outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-    return next(outweighed, len(sizes) - 2)
-
-
 class Warehouse:
     """The tables under ``root`` as of the release that was current when this object was made.
 
@@ -129,7 +121,7 @@ class Warehouse:
         table.folders += added
         for folders in table.by_partition():
             if len(folders) >= MAX_WRITES:
-                small += folders[_first_to_merge(self._sizes(name, folders)) :]
+                small += folders if self._outweigh(name, folders[1:], folders[:1]) else folders[1:]
         self._merge_folders(name, small)
         return self._scan(name, added)
 
@@ -242,8 +234,9 @@ class Warehouse:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}/_writes"
 
-    def _sizes(self, name: str, folders: Sequence[str]) -> list[int]:
-        return list(map(Folder(self.spark, self._path(name)).size, folders))
+    def _outweigh(self, name: str, later: Sequence[str], first: Sequence[str]) -> bool:
+        size = Folder(self.spark, self._path(name)).size
+        return sum(map(size, later)) >= sum(map(size, first))
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         path, write_id = self._path(name), f"r{self.release + 1}-{uuid4().hex[:12]}"
@@ -278,12 +271,10 @@ class Warehouse:
 
     def _merge_patches(self, name: str) -> None:
         table = self._tables[name]
-        sizes = [sum(self._sizes(name, table.folders)), *self._sizes(name, table.patches)]
-        if (first := _first_to_merge(sizes) - 1) < 0:
+        if self._outweigh(name, table.patches, table.folders):
             self.compact(name)
             return
-        small = self._scan_patches(name, table.patches[first:])
-        del table.patches[first:]
+        small, table.patches = self._scan_patches(name, table.patches), []
         self._add_patch(name, self.spark.sql(table.newest_sql("{patches}"), patches=small))
 
     def _merge_folders(self, name: str, folders: Sequence[str]) -> None:

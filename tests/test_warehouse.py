@@ -82,6 +82,14 @@ def test_many_small_writes_are_merged_without_rewriting_the_table(spark, output_
     assert originals < set(warehouse.folders_in_use()) and len(warehouse.folders_in_use()) <= 32
 
 
+def test_a_table_is_rewritten_once_later_writes_outweigh_it(spark, output_dir, rows, monkeypatch):
+    monkeypatch.setattr("funnelmart.sources.warehouse.MAX_WRITES", 3)
+    warehouse = Warehouse(spark, output_dir)
+    for key in range(3):
+        warehouse.append("table", rows((key, "a")))
+    assert len(warehouse.folders_in_use()) == 1 and warehouse.read("table").count() == 3
+
+
 def test_names_follow_each_release_and_outlive_the_expiry_of_older_ones(spark, output_dir, rows):
     def by_name():
         return rows_of(spark.sql("SELECT * FROM shop.items"))
