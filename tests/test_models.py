@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelmart import RawTables, Warehouse
 from funnelmart.models import locations, recommendations, segments, value_grid
+from funnelmart.models.closest import AXES, Search, nearby_developers, search_tiles
 from funnelmart.models.conversion import predict_interview, predict_trial
 from funnelmart.models.engagement_length import predict_engagement_length
 from funnelmart.models.job_links import recover_job_links
@@ -182,12 +183,38 @@ def test_a_close_developer_is_found_behind_a_crowd_of_busier_ones(spark, block_r
     crowd = [(developer, 2, further) for developer in range(500)]
     developers = frame(spark, schema.format("developer_id"), [*crowd, (500, 1, close)])
     pairs = frame(spark, PAIRS, [(1, 0), (1, 2), *((2, developer) for developer in range(499))])
-    nearby = recommendations.nearby_developers(pairs, jobs, developers, 3, block_rows)
+    nearby = nearby_developers(pairs, jobs, developers, 3, Search(block_rows=block_rows))
     best = recommendations.best_new_developers(nearby, pairs, 3)
     expected = [(1, 1, 500), (1, 2, 1), (1, 3, 3), (2, 1, 499), (2, 2, 500)]
     assert rows_of(best, "job_id", "place", "developer_id") == expected
 
 
+@pytest.mark.parametrize("search, recall", [(Search(), 1), (Search(exact=False), 0.9)])
+def test_most_blocks_are_skipped_and_the_best_still_found(spark, monkeypatch, search, recall):
+    draw, scored = np.random.default_rng(0), []
+    circles = draw.normal(size=(60, AXES))
+
+    def side(key, size):
+        vectors = circles[np.arange(size) % 60] + draw.normal(0, 0.4, (size, AXES))
+        vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+        degrees, schema = draw.integers(1, 20, size), "{} long, degree long, vector array<float>"
+        rows = zip(range(size), degrees, vectors.tolist())
+        return frame(spark, schema.format(key), rows), degrees, vectors
+
+    def counting(visits, blocked, *more):
+        scored.append(visits.join(blocked, "block").count())
+        return search_tiles(visits, blocked, *more)
+
+    monkeypatch.setattr("funnelmart.models.closest.search_tiles", counting)
+    (jobs, _, left), (developers, degrees, right) = side("job_id", 300), side("developer_id", 4000)
+    pairs = frame(spark, PAIRS, [])
+    nearby = nearby_developers(pairs, jobs, developers, 10, search)
+    found = rows_of(recommendations.best_new_developers(nearby, pairs, 10))
+    best = np.argsort(np.maximum(left @ right.T, 0) ** 4 * np.log1p(degrees))[:, -10:]
+    assert sum(developer in best[job] for job, _, developer, _ in found) >= recall * best.size
+    assert sum(scored) < 0.2 * 300 * 4000
+
+
 def test_hidden_locations_are_recovered(spark, sample_dir):
     raw = RawTables(spark, sample_dir)
     geo, is_hidden = raw.opportunity_geo, F.xxhash64("opportunityid") % 5 == 0
