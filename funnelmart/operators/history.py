@@ -27,6 +27,11 @@ class Milestone:
     last: bool = False
     moved_into: bool = False
 
+    def is_hit(self, state: Column, before: Column) -> Column:
+        """Whether a row in ``state`` counts, given the state of the row ``before`` it."""
+        in_state = state.isin(*self.states)
+        return in_state & (before != state) if self.moved_into else in_state
+
 
 def transitions(history: DataFrame, key: str, time: str, state: str) -> DataFrame:
     """The distinct steps (key, time, ``previous_state``, state) of a history.
@@ -41,6 +46,21 @@ def transitions(history: DataFrame, key: str, time: str, state: str) -> DataFram
     return in_key_order(history.select(key, time, state), [key], [time, state], steps)
 
 
+def milestones_of_steps(
+    steps: DataFrame, key: str, time: str, state: str, before: str, wanted: Mapping[str, Milestone]
+) -> DataFrame:
+    """The ``milestones`` of rows that already have the state of the row ``before`` them."""
+
+    def found(name: str) -> Column:
+        hit_time = F.when(F.col(name), F.col(time))
+        all_timed = F.bool_and(F.when(F.col(name), F.isnotnull(time)))
+        moment = F.max(hit_time) if wanted[name].last else F.when(all_timed, F.min(hit_time))
+        return F.struct(all_timed.isNotNull().alias("reached"), moment.alias("time")).alias(name)
+
+    hits = {name: each.is_hit(F.col(state), F.col(before)) for name, each in wanted.items()}
+    return steps.withColumns(hits).groupBy(key).agg(*map(found, wanted))
+
+
 def milestones(
     history: DataFrame,
     key: str,
@@ -58,21 +78,10 @@ def milestones(
     def with_previous(rows: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.neighbours(rows, {"_before": state}).select(key, time, state, "_before")
 
-    def is_hit(milestone: Milestone) -> Column:
-        in_state = F.col(state).isin(*milestone.states)
-        return in_state & (F.col("_before") != F.col(state)) if milestone.moved_into else in_state
-
-    def found(name: str) -> Column:
-        hit_time = F.when(F.col(name), F.col(time))
-        all_timed = F.bool_and(F.when(F.col(name), F.isnotnull(time)))
-        moment = F.max(hit_time) if wanted[name].last else F.when(all_timed, F.min(hit_time))
-        return F.struct(all_timed.isNotNull().alias("reached"), moment.alias("time")).alias(name)
-
     rows = history.select(key, time, state)
     if any(milestone.moved_into for milestone in wanted.values()):
         rows = in_key_order(rows, [key], [time, state], with_previous, hot)
-    hits = rows.withColumns({name: is_hit(milestone) for name, milestone in wanted.items()})
-    return hits.groupBy(key).agg(*map(found, wanted))
+    return milestones_of_steps(rows, key, time, state, "_before", wanted)
 
 
 def visits(history: DataFrame, key: str, time: str, state: str) -> DataFrame:

@@ -51,7 +51,12 @@ _UNREPORTED = (
 
 def find_milestones(history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Per opportunity, each milestone's ``h_`` time and whether trial and start were reached."""
-    return milestones(history, *STAGE_HISTORY, STAGE_MILESTONES, hot).select(
+    return milestone_columns(milestones(history, *STAGE_HISTORY, STAGE_MILESTONES, hot))
+
+
+def milestone_columns(found: DataFrame) -> DataFrame:
+    """The structs of the ``STAGE_MILESTONES`` as the plain columns of ``find_milestones``."""
+    return found.select(
         "opportunityid",
         *(F.col(f"{name}.time").alias(f"h_{name}") for name in STAGE_MILESTONES),
         F.col("trial.reached").alias("reached_trial"),

@@ -1,15 +1,22 @@
-"""Interviews kept current from the streams of log rows and requests, against the match table."""
+"""Interviews kept current from the streams of log rows and requests, against the match table.
+
+The log names matches, whereas results go by job and developer. Joining the stream to the match
+table would scan all of it for every batch. So a first query looks up just the ids of each batch,
+and hands the pairs on. Give the matches ``in_id_order``, and a batch reads only the pages that hold
+its own.
+"""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmart.operators.joins import band_join, padded, stack
+from funnelmart.operators.pruning import covering_ranges, within
 from funnelmart.plans.change_log import (
     PAIR,
-    interview_events,
     is_first_step,
     live,
     match_pairs,
@@ -18,31 +25,41 @@ from funnelmart.plans.change_log import (
 )
 from funnelmart.sources.scratch import materialize
 from funnelmart.sources.warehouse import Warehouse
-from funnelmart.streaming.runner import maintain
-from funnelmart.streaming.state import combined, first_deliveries
+from funnelmart.streaming.runner import Chain, chain, maintain
+from funnelmart.streaming.state import first_deliveries
 
 FIRST_INTERVIEWS_TABLE = "first_interviews"
 ANSWERS_TABLE = "request_interviews"
 
 ANSWER_WINDOW = timedelta(days=14)
 
+_PAIRED = "job_id long, developer_id long, interview_time timestamp_ntz"
+
+
+def paired(reached: DataFrame, matches: DataFrame) -> DataFrame:
+    """The pair and ``interview_time`` of a batch's changes, if their match has a developer."""
+    reached = materialize(reached.select("table_id", "time_changed").distinct())
+    nearby = matches.where(within("id", covering_ranges(reached.select("table_id"))))
+    found = reached.join(match_pairs(nearby).dropna(), "table_id")
+    return found.select(*PAIR, F.col("time_changed").alias("interview_time"))
+
 
 def track_first_interviews(
     changes: DataFrame, matches: DataFrame, output_dir: str, interval: str | None = None
-) -> StreamingQuery:
+) -> Chain:
     """Keep each pair's first logged interview. An earlier change corrects it, however late."""
-    reached = match_status_changes(changes).where(reaches_interview() & is_first_step())
-    reached = reached.withColumn("is_timed", F.isnotnull("time_changed"))
-    alike = [name for name in reached.columns if name not in ("job_id", "time_changed")]
-    candidates = combined(reached, alike, time_changed="min")
-    # Inside a struct an unknown time sorts first, whereas a plain minimum would skip it.
-    earliest = F.min(F.struct("interview_time"))["interview_time"].alias("interview_time")
-    firsts = interview_events(candidates, matches).groupBy(*PAIR).agg(earliest)
 
     def apply_batch(warehouse: Warehouse, updated: DataFrame) -> None:
         warehouse.upsert(FIRST_INTERVIEWS_TABLE, updated, PAIR)
 
-    return maintain(firsts, output_dir, apply_batch, interval)
+    def follow(interviews: DataFrame) -> StreamingQuery:
+        # Inside a struct an unknown time sorts first, whereas a plain minimum would skip it.
+        earliest = F.min(F.struct("interview_time"))["interview_time"].alias("interview_time")
+        return maintain(interviews.groupBy(*PAIR).agg(earliest), output_dir, apply_batch, interval)
+
+    reached = match_status_changes(changes).where(reaches_interview() & is_first_step())
+    look_up = partial(paired, matches=live(matches))
+    return chain(reached, look_up, _PAIRED, follow, output_dir, interval)
 
 
 def answers(requests: DataFrame, interviews: DataFrame) -> DataFrame:
@@ -66,7 +83,7 @@ def track_request_interviews(
     matches: DataFrame,
     output_dir: str,
     interval: str | None = None,
-) -> StreamingQuery:
+) -> Chain:
     """Keep each live request with the times at which it reached an interview within 14 days.
 
     A request without any has one row with a null time, which its first answer withdraws. Either
@@ -77,13 +94,11 @@ def track_request_interviews(
         .where(F.isnotnull("created_date"))
         .select(*PAIR, F.col("id").alias("ssir_id"), F.col("created_date").alias("ssir_date"))
     )
+
+    def follow(interviews: DataFrame) -> StreamingQuery:
+        answered = answers(asked, first_deliveries(interviews.dropna()))
+        news = stack(answered, asked.select("ssir_id", "ssir_date"))
+        return maintain(news, output_dir, _store_answers, interval, output_mode="append")
+
     reached = match_status_changes(changes).where(reaches_interview())
-    interviewed = (
-        combined(reached, ["table_id", "time_changed"])
-        .join(match_pairs(matches), "table_id")
-        .select(*PAIR, F.col("time_changed").alias("interview_time"))
-        .dropna()
-        .dropDuplicates()
-    )
-    news = stack(answers(asked, interviewed), asked.select("ssir_id", "ssir_date"))
-    return maintain(news, output_dir, _store_answers, interval, output_mode="append")
+    return chain(reached, partial(paired, matches=matches), _PAIRED, follow, output_dir, interval)

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from threading import Lock, Thread
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
+from funnelmart.sources.files import Folder
 from funnelmart.sources.schemas import SCHEMAS
 from funnelmart.sources.scratch import discarding_intermediates
 from funnelmart.sources.warehouse import Warehouse
@@ -17,15 +20,23 @@ from funnelmart.sources.warehouse import Warehouse
 RELEASES_KEPT = 100
 
 
+def _arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest, as a late one may be.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files of a raw table as they arrive in ``folder``, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = _arriving_files(spark, SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest, as a late one may be.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.parquet(folder)
+
+
+def _trigger(interval: str | None) -> dict:
+    return {"processingTime": interval} if interval else {"availableNow": True}
 
 
 def _repeat_while_active(query: StreamingQuery, seconds: float, action: Callable[[], None]) -> None:
@@ -84,12 +95,11 @@ def maintain(
         with writing():
             between_batches(warehouse)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(commit_batch)
         .option("checkpointLocation", f"{output_dir}/_stream")
-        .trigger(**trigger)
+        .trigger(**_trigger(interval))
         .start()
     )
     if interval and between_batches:
@@ -97,3 +107,66 @@ def maintain(
         seconds = max(period.intervalMs() / 1000, 1)
         Thread(target=_repeat_while_active, args=(query, seconds, take_turn), daemon=True).start()
     return query
+
+
+@dataclass(frozen=True)
+class Chain:
+    """Two queries that run, fail and stop as one, since the second reads what the first writes."""
+
+    first: StreamingQuery
+    second: StreamingQuery
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Wait until the second query ends, or for ``timeout`` seconds. Raises if either failed."""
+        try:
+            while not self.second.awaitTermination(timeout or 1):
+                if failure := self.first.exception():
+                    raise failure
+                if timeout:
+                    return False
+        except StreamingQueryException:
+            self.stop()
+            raise
+        return True
+
+    def stop(self) -> None:
+        """Stop both queries."""
+        self.first.stop()
+        self.second.stop()
+
+
+def chain(
+    stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    schema: str,
+    follow: Callable[[DataFrame], StreamingQuery],
+    output_dir: str,
+    interval: str | None = None,
+) -> Chain:
+    """Start a query that runs ``prepare`` on each batch, and one that is to ``follow`` its results.
+
+    This puts a step that needs a whole batch in hand, or a second stateful one, before keyed state.
+    The results pass through files of that ``schema`` under ``output_dir``. After a stop some may
+    arrive twice, so the second query must ignore repeats. ``interval`` is as in ``maintain``.
+    """
+    spark, folder = stream.sparkSession, f"{output_dir}/handover"
+    Folder(spark, folder).create()
+
+    @discarding_intermediates()
+    def hand_over(batch: DataFrame, _: int) -> None:
+        prepare(batch).hint("rebalance").write.parquet(folder, mode="append")
+
+    first = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(hand_over)
+        .option("checkpointLocation", f"{output_dir}/_first_stream")
+        .trigger(**_trigger(interval))
+        .start()
+    )
+    try:
+        if not interval:
+            first.awaitTermination()
+        return Chain(first, follow(_arriving_files(spark, schema).parquet(folder)))
+    except BaseException:
+        first.stop()
+        raise

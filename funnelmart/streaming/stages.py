@@ -1,4 +1,4 @@
-"""Milestones and stall alerts kept current from the stream of stage history rows."""
+"""Stall alerts kept current from the stream of stage history rows."""
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
@@ -10,14 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelmart.functions.logic import all_set
 from funnelmart.functions.times import instant
 from funnelmart.operators.joins import stack
-from funnelmart.plans.lifecycle import find_milestones
 from funnelmart.rules import CLOSED_STAGES, run_time
 from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming.runner import maintain
 from funnelmart.streaming.state import bursts
 
-MILESTONES_TABLE = "stage_milestones"
 ALERTS_TABLE = "stall_alerts"
 
 STALL_AFTER = timedelta(days=30)
@@ -27,23 +25,6 @@ _WATCHED_TABLE = "watched_opportunities"
 _ID = "opportunityid"
 
 
-def track_stage_milestones(
-    history: DataFrame, output_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep each opportunity's milestones, correcting or withdrawing them as late rows arrive.
-
-    A late row can fall between any two others and change which of them is the start. So the state
-    holds each opportunity's distinct rows, and those that a batch touches are worked out again.
-    """
-    saves = F.collect_set(F.struct("createddate", "stagename")).alias("saves")
-
-    def apply_batch(warehouse: Warehouse, touched: DataFrame) -> None:
-        rows = materialize(touched.select(_ID, F.inline("saves")))
-        warehouse.upsert(MILESTONES_TABLE, find_milestones(rows), [_ID])
-
-    return maintain(history.groupBy(_ID).agg(saves), output_dir, apply_batch, interval)
-
-
 def _silences(activity: DataFrame) -> DataFrame:
     """The silence after each burst, and for an open opportunity when its last one is ``due``."""
     is_open = ~F.col("label").isin(*CLOSED_STAGES)

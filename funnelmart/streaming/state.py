@@ -32,8 +32,38 @@ def combined(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFra
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however long after it a copy arrives."""
-    return combined(stream, stream.columns).dropDuplicates()
+    """Each distinct row once, however long after it a copy arrives.
+
+    The state keeps a row's SHA-256, so that a long note doesn't take up its own size for good.
+    """
+    values = F.array(*(F.col(name).cast("string").cast("binary") for name in stream.columns))
+    digest = F.unhex(F.sha2(F.to_json(values), 256))
+    digested = combined(stream, stream.columns).withColumn("_digest", digest)
+    return digested.dropDuplicates(["_digest"]).drop("_digest")
+
+
+def latest_parts(stream: DataFrame, key: str) -> DataFrame:
+    """For each key that a batch touches, the latest ``summary`` of all its parts, in their order.
+
+    The stream has a text ``summary`` for each ``version`` of a numbered ``part``. The greatest
+    version counts, whenever and however often it arrives.
+    """
+
+    def update(name: tuple, arrived: Iterable[pd.DataFrame], state: GroupState):
+        parts = {held[0]: tuple(held) for held in state.get[0]} if state.exists else {}
+        for some in arrived:
+            for row in zip(*(some[column].tolist() for column in ("part", "version", "summary"))):
+                parts[row[0]] = max(row, parts.get(row[0], row))
+        state.update((latest := sorted(parts.values()),))
+        yield pd.DataFrame({key: name, "summaries": [[summary for *_, summary in latest]]})
+
+    return stream.groupBy(key).applyInPandasWithState(
+        update,
+        f"{key} {dict(stream.dtypes)[key]}, summaries array<string>",
+        "parts array<struct<part long, version long, summary string>>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
 
 
 class _Burst(NamedTuple):

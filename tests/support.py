@@ -122,3 +122,17 @@ def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> int:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as text; after an action it shows what adaptive execution chose."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the last action on a result read from files, by the metrics of its plan."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind.endswith(("AdaptiveSparkPlanExec", "QueryStageExec")):
+            return below(node.executedPlan() if kind.startswith("Adaptive") else node.plan())
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())

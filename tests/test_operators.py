@@ -26,6 +26,7 @@ from funnelmart.operators.intervals import (
 from funnelmart.operators.joins import band_join, fan_out, lacking_keys, lookup, padded
 from funnelmart.operators.markov import win_probabilities
 from funnelmart.operators.ordering import SlicedOrdering, find_hot_keys, with_position
+from funnelmart.operators.pruning import covering_ranges, within
 from funnelmart.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from funnelmart.operators.similarity import near_texts, similar_sets
 from tests.support import assert_same_rows, executed_plan, frame, rows_of
@@ -359,3 +360,12 @@ def test_win_probabilities_allow_for_loops_and_dead_ends(spark):
     hopeful = [("a", 10, 1 / 11), ("b", 10, 10 / 11), ("won", 0, 1.0)]
     hopeless = [("c", 1, 0.0), ("d", 1, 0.0), ("e", 0, 0.0), ("lost", 3, 0.0)]
     assert_same_rows(chances.select("state", "moves", "chance"), hopeful + hopeless)
+
+
+@pytest.mark.parametrize("spread", [0, 1, 1000, 2**54])
+def test_a_few_ranges_cover_all_ids(spark, spread):
+    values = [None, *(n * spread for n in range(-300, 300)), -(2**63), 2**63 - 1] if spread else []
+    ids = frame(spark, "id long", zip(values))
+    ranges = covering_ranges(ids, max_ranges=50)
+    assert len(ranges) <= 55 and all(a[1] + 1 < b[0] for a, b in pairwise(ranges))
+    assert rows_of(ids.where(within("id", ranges))) == rows_of(ids.dropna())

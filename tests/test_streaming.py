@@ -6,11 +6,15 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from funnelmart import RawTables, Warehouse
-from funnelmart.streaming import changes, interviews, stages
+from funnelmart.functions.times import from_micros
+from funnelmart.operators.pruning import in_id_order
+from funnelmart.plans.lifecycle import find_milestones
+from funnelmart.streaming import changes, interviews, milestones, stages
 from funnelmart.streaming.runner import read_arrivals
-from tests.support import at, rows_of, write_table
+from tests.support import at, rows_of, rows_scanned, write_table
 
 
 @pytest.fixture
@@ -149,7 +153,7 @@ def test_requests_and_interviews_meet_whichever_arrives_first(deliver, run, matc
 def test_a_late_row_can_withdraw_a_start(deliver, run):
     def start_after(*rows):
         stream = deliver("opportunity_history", *rows)
-        [row] = run(stages.track_stage_milestones, stages.MILESTONES_TABLE, stream)
+        [row] = run(milestones.track_stage_milestones, milestones.MILESTONES_TABLE, stream)
         return row[4], row[8]
 
     first = saved("Interviewing", "01-01"), saved("Paying Customer", "01-03")
@@ -157,6 +161,63 @@ def test_a_late_row_can_withdraw_a_start(deliver, run):
     assert start_after(saved(None, "01-02")) == (None, False)
 
 
+def test_a_batch_reads_no_more_matches_of_a_larger_table(spark):
+    def matches_read(size):
+        matches = spark.range(size).withColumns({"job_id": F.col("id"), "developer_id": F.lit(9)})
+        ids = spark.range(0, size, size // 50).toDF("table_id")
+        batch = ids.withColumn("time_changed", from_micros("table_id"))
+        found = interviews.paired(batch, in_id_order(matches.repartition(3), "id"))
+        assert rows_of(found.toArrow(), "job_id") == rows_of(ids)
+        return rows_scanned(found)
+
+    assert 50 < matches_read(1_000_000) < 1.2 * matches_read(100_000) < 10_000
+
+
+def test_a_stop_between_two_queries_loses_no_interview(deliver, run, matches, stop_once):
+    def apply(*rows):
+        job, table = interviews.track_first_interviews, interviews.FIRST_INTERVIEWS_TABLE
+        return run(job, table, deliver("job_changes", *rows), matches)
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        apply(change("01-01"))
+    assert apply(change("02-01")) == [(1, 9, at("01-01"))]
+
+
+def test_two_running_queries_fail_as_one(spark, deliver, matches, output_dir, monkeypatch):
+    def failing(ids):
+        raise RuntimeError("stopped")
+
+    stream = deliver("job_changes", change("01-01"))
+    both = interviews.track_first_interviews(stream, matches, output_dir, "1 second")
+    deadline = time.monotonic() + 120
+    while not Warehouse(spark, output_dir).release:
+        assert time.monotonic() < deadline and not both.awaitTermination(0.2)
+    monkeypatch.setattr(interviews, "covering_ranges", failing)
+    deliver("job_changes", change("01-02"))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        both.awaitTermination()
+    assert not spark.streams.active
+
+
+def test_a_very_long_history_is_kept_in_small_state_values(spark, tmp_path, run, output_dir):
+    def largest_value(checkpoint):
+        state = spark.read.load(f"{output_dir}/{checkpoint}", "statestore")
+        return state.agg(F.max(F.length(F.to_json("value")))).first()[0]
+
+    # A save a minute. The only move into paying from a known stage is at the start of day 540.
+    cycle = F.lit(["Lost", None, "Paying Customer", "Interviewing"])[(F.col("id") % 4).cast("int")]
+    history = spark.range(1_000_000).select(
+        F.lit("O").alias("opportunityid"),
+        F.when(F.col("id") == 540 * 1440, "Paying Customer").otherwise(cycle).alias("stagename"),
+        from_micros(F.col("id") * 60_000_000).alias("createddate"),
+    )
+    history.write.parquet(folder := str(tmp_path / "long"))
+    stream = read_arrivals(spark, folder, "opportunity_history")
+    found = run(milestones.track_stage_milestones, milestones.MILESTONES_TABLE, stream)
+    assert found == rows_of(find_milestones(history)) and found[0][-1]
+    assert max(map(largest_value, ["_first_stream", "_stream"])) < 300_000
+
+
 def test_alerts_follow_the_clock_and_late_rows(spark, deliver, run, output_dir):
     def apply(now, *rows):
         stream = deliver("opportunity_history", *rows)
