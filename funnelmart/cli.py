@@ -1,4 +1,4 @@
-"""The command line: refresh, merge, backfill, load, stream, audit, compare, query and compact."""
+"""The command line: refresh, merge, erase, backfill, load, stream, audit, query and more."""
 
 import argparse
 import inspect
@@ -9,20 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.catalog import all_queries
 from funnelmart.functions.times import last_full_month
+from funnelmart.marts.erasure import erase_inactive_developers
+from funnelmart.marts.from_catalog import refresh_catalog
 from funnelmart.marts.merge_funnel import merge_pair_funnel
 from funnelmart.marts.merge_value import merge_load, merge_opportunity_value
 from funnelmart.marts.refresh import refresh
 from funnelmart.marts.snapshots import backfill
+from funnelmart.operators.pruning import in_id_order
 from funnelmart.quality.curated import audit
 from funnelmart.quality.validation import IdError
 from funnelmart.quality.versions import compare_funnels, stored_funnel
 from funnelmart.rules import Settings, run_time
 from funnelmart.session import build_session
+from funnelmart.sources.by_name import Databases
 from funnelmart.sources.crm_export import load_export
 from funnelmart.sources.raw import RawTables
 from funnelmart.sources.schemas import SchemaError
 from funnelmart.sources.warehouse import Warehouse
-from funnelmart.streaming import changes, interviews, stages
+from funnelmart.streaming import changes, interviews, milestones, stages
 from funnelmart.streaming.runner import read_arrivals
 
 # Each streaming job with the tables that it takes. All but the matches are read as streams.
@@ -36,7 +40,7 @@ STREAMS = {
         interviews.track_request_interviews,
         ["interview_requests", "job_changes", "job_matches"],
     ),
-    "stage-milestones": (stages.track_stage_milestones, ["opportunity_history"]),
+    "stage-milestones": (milestones.track_stage_milestones, ["opportunity_history"]),
     "stalls": (stages.track_stalls, ["opportunity_history"]),
 }
 
@@ -59,6 +63,19 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh(RawTables(spark, args.input), warehouse, _settings(args))
 
 
+def _refresh_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild both curated tables from the source systems' tables in the session's catalog."""
+    databases = Databases(args.raw_database, args.curated_database)
+    ledger = refresh_catalog(spark, databases, args.output, _settings(args))
+    ledger.select("table_name", "row_count").distinct().orderBy("table_name").show(truncate=False)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the raw and curated tables without the developers who have long been inactive."""
+    report = erase_inactive_developers(spark, args.input, args.output, args.cutoff, _settings(args))
+    print(f"{report.count()} developers were erased")
+
+
 def _merge_funnel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a load of matches, requests and log rows into the stored funnel table."""
     raw, arrivals = RawTables(spark, args.input), RawTables(spark, args.arrivals)
@@ -113,7 +130,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
     def read(table: str) -> DataFrame:
         if table == "job_matches":
-            return RawTables(spark, args.input).job_matches
+            matches = RawTables(spark, args.input).job_matches
+            return in_id_order(matches, "id") if args.every or args.files_per_batch else matches
         return read_arrivals(spark, f"{args.input}/{table}.parquet", table, args.files_per_batch)
 
     def clock() -> datetime:
@@ -160,9 +178,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder of the stored tables")
         return command
 
-    def add(name: str, run: Callable) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, reads_folder: bool = True) -> argparse.ArgumentParser:
         command = add_bare(name, run)
-        command.add_argument("--input", required=True, help="folder to read")
+        if reads_folder:
+            command.add_argument("--input", required=True, help="folder to read")
         command.add_argument(
             "--as-of", type=datetime.fromisoformat, help="run time in UTC (default: now)"
         )
@@ -175,6 +194,12 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh).add_argument(
         "--database", help="keep views of the tables in this database of the session's catalog"
     )
+    by_name = add("refresh-catalog", _refresh_catalog, reads_folder=False)
+    by_name.add_argument("--raw-database", default=Databases.raw)
+    by_name.add_argument("--curated-database", default=Databases.curated)
+    add("erase", _erase).add_argument(
+        "--cutoff", type=datetime.fromisoformat, help="in UTC (default: two years before the run)"
+    )
     add("load-export", _load_export)
     both = add("merge-load", _merge_load)
     for command in (add("merge-funnel", _merge_funnel), both):

@@ -16,6 +16,11 @@ def link_id(link: ColumnOrName) -> Column:
     return first_digits(link).try_cast("long")
 
 
+def path_id(link: ColumnOrName) -> Column:
+    """The ``link_id`` of what follows a link's host name, which may have digits of its own."""
+    return link_id(F.regexp_replace(link, "^[^/]*//[^/]*", ""))
+
+
 def integer_or_fail(text: ColumnOrName, what: str) -> Column:
     """``text`` as an integer. Anything else but null fails the job, in ANSI mode or not."""
     column = as_column(text)

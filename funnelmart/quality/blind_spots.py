@@ -1,10 +1,10 @@
 """Facts in the raw tables that the rules of the curated tables overlook."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.functions.logic import all_set
-from funnelmart.functions.text import link_id
+from funnelmart.functions.text import path_id
 from funnelmart.operators.dedup import first_of_each, packed
 from funnelmart.operators.joins import lookup, stack
 from funnelmart.plans.change_log import PAIR, interview_changes, is_first_step, is_rejection, live
@@ -93,10 +93,6 @@ def misread_links(spark: SparkSession, data_dir: str) -> DataFrame:
     ``has_match`` tells whether the matching system knows the corrected pair, which confirms it.
     """
     raw = RawTables(spark, data_dir)
-
-    def path_id(link: str) -> Column:
-        return link_id(F.regexp_replace(link, "^[^/]*//[^/]*", ""))
-
     matched = raw.job_matches.select(*PAIR).distinct().withColumn("matched", F.lit(True))
     corrected = (
         conform(raw.opportunities)

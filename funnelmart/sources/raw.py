@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from funnelmart.functions.times import utc_time
 from funnelmart.operators.ordering import HotKeys, find_hot_keys
@@ -24,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     declared = SCHEMAS[table]
     if stored.schema == declared:
         return stored
-    check_schema(table, stored.schema)
+    check_schema(table, stored.schema, declared)
     return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
@@ -33,12 +34,13 @@ class RawTables:
 
     DataFrames given by table name take the place of files. That is how catalog tables, other
     formats and narrowed inputs enter the jobs: ``RawTables(spark, jobs=spark.table("raw.jobs"))``.
+    ``by_name.catalog_tables`` does so for all tables, in the source systems' own layout.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **tables: DataFrame):
         self.spark = spark
         self._data_dir = data_dir
-        self._tables = {name: _conform(name, rows) for name, rows in tables.items()}
+        self._tables = {name: conform(name, rows, SCHEMAS[name]) for name, rows in tables.items()}
         self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -69,12 +71,11 @@ class RawTables:
         return RawTables(self.spark, self._data_dir, **{**self._tables, **tables})
 
 
-def _conform(table: str, rows: DataFrame) -> DataFrame:
+def conform(table: str, rows: DataFrame, declared: StructType) -> DataFrame:
     """The declared columns of ``rows`` in table order, with zoned times turned into UTC."""
-    declared = SCHEMAS[table]
     if rows.schema == declared:
         return rows
-    check_schema(table, rows.schema)
+    check_schema(table, rows.schema, declared)
     zoned = {name.lower() for name, kind in rows.dtypes if kind == "timestamp"}
     return rows.select(
         *((utc_time(name) if name in zoned else rows[name]).alias(name) for name in declared.names)

@@ -122,7 +122,7 @@ TABLES_WITH_UNIQUE_ID = (
 )
 
 
-def check_schema(table: str, stored: StructType) -> None:
+def check_schema(table: str, stored: StructType, declared: StructType) -> None:
     """Raise ``SchemaError`` unless ``stored`` has every declared column with its declared type.
 
     Further columns and the case of names don't matter. A zoned timestamp passes for a zoneless
@@ -130,7 +130,7 @@ def check_schema(table: str, stored: StructType) -> None:
     """
     found = {field.name.lower(): field.dataType for field in stored}
     problems = []
-    for field in SCHEMAS[table]:
+    for field in declared:
         kind = found.get(field.name)
         if kind is None:
             problems.append(f"{field.name} is missing")

@@ -12,6 +12,7 @@ _ANCHORS = (
     datetime(2024, 10, 1),
     datetime(2025, 1, 1),
 )
+_LONG_AGO = datetime(2022, 12, 31)
 _WINDOW_DAYS = (0, 0, 1, 8, 14, 15, 30, -30, -181, -181)
 _NUDGES = (0, 0, 0, 1, -1)
 
@@ -100,7 +101,8 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
                 "is_deleted": deleted(),
             }
             for number in range(1, 121)
-        ],
+        ]
+        + [{"id": 200, "job_id": 1, "developer_id": 20, "created_ts": _LONG_AGO, "is_deleted": 1}],
         "jobs": [
             {
                 "id": number,
