@@ -6,38 +6,38 @@ worked out from the terms that its sources do have, in tiles of some terms and s
 yields one sum for each of its pairs, and no row is ever made for a pair and a term.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from funnelmart.llm.frames import MEGABYTE
 from funnelmart.llm.term_vectors import count_terms
 from funnelmart.operators.joins import lookup, stack
 from funnelmart.sources.scratch import materialize
 
-_UNIT = 10**9
 _GROUP = ["lang", "source"]
-_TILE = ["lang", "stripe", "low_block", "high_block"]
-_PAIRS = "lang string, source string, item string, value long"
+_TILE = ["lang", "stripe", "low", "high"]
+_VALUES = pa.schema({**dict.fromkeys([*_GROUP, "part", "item"], pa.string()), "value": pa.int64()})
 
 
 @dataclass(frozen=True)
 class Audit:
     """Which terms count, how many are listed, and how much is worked on at a time.
 
-    A tile spans about ``tile_terms`` terms and two blocks of ``tile_sources`` sources. Neither
-    these nor ``vocabulary_bytes`` affect the result.
+    A vocabulary has about ``vocabulary_bytes``, by default a sixty-fourth of the driver's heap. A
+    tile spans ``tile_terms`` terms and two blocks of about ``tile_sources`` sources. None of these
+    affects the result.
     """
 
     min_documents: int = 3
     smoothing: int = 1
     listed_terms: int = 200
-    vocabulary_bytes: int = 32 * MEGABYTE
-    tile_terms: int = 1024
+    vocabulary_bytes: int | None = None
+    tile_terms: int = 8192
     tile_sources: int = 128
 
     def __post_init__(self):
@@ -45,100 +45,114 @@ class Audit:
             raise ValueError("a term needs a document or more, and smoothing can't be negative")
 
 
-def _share(count: Column, total: str, smoothing: int) -> Column:
-    """A term's smoothed share of a ``total``, in billionths and never 0."""
-    scaled = (count + smoothing).cast("decimal(20, 0)") * _UNIT
-    smoothed_total = F.greatest(F.col(total) + smoothing * F.col("terms"), F.lit(1))
-    return 1 + F.call_function("div", scaled, smoothed_total)
-
-
-def _groups(docs: DataFrame, vocabulary: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each group's ``total`` count, and its language's ``lang_total``, ``sources``, ``terms``."""
-    totals = (
-        stack(docs.select(*_GROUP, F.lit(0).alias("count")), counts)
-        .groupBy(_GROUP)
-        .agg(F.sum("count").alias("total"))
-    )
+def _groups(docs: DataFrame, vocabulary: DataFrame, sums: DataFrame) -> DataFrame:
+    """The ``total`` of each source or lang, and the lang's ``size``, ``stripes``, ``sources``."""
+    counted = stack(docs.select(*_GROUP, F.lit(0).alias("total")), sums)
+    totals = counted.groupBy(_GROUP).agg(F.sum("total").alias("total"))
     languages = (
-        stack(totals, vocabulary.select("lang", "number"))
+        stack(totals, vocabulary)
         .groupBy("lang")
         .agg(
-            F.sum("total").alias("lang_total"),
+            F.coalesce(F.sum(F.array_size("terms")), F.lit(0)).alias("size"),
+            F.greatest(F.count("stripe"), F.lit(1)).alias("stripes"),
             F.count("source").alias("sources"),
-            F.count("number").alias("terms"),
         )
     )
     return lookup(totals, languages, ["lang"], "inner")
 
 
+def _tiled(groups: DataFrame, vocabulary: DataFrame, sums: DataFrame, sources: int) -> DataFrame:
+    """Each group's sums in every tile of its ``block``, even where it has no term.
+
+    The language's own sums and ``terms`` go to the tiles that pair a block with itself.
+    """
+    blocks, is_whole = F.ceil(F.col("sources") / sources), F.isnull("source")
+    striped = groups.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+    summed = lookup(striped, sums.drop("total"), [*_GROUP, "stripe"], nulls_match=True)
+    return (
+        stack(summed.where(~is_whole), summed.where(is_whole).join(vocabulary, ["lang", "stripe"]))
+        .withColumn("block", F.when(~is_whole, F.pmod(F.xxhash64("source"), blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+
+
+def _billionths(part: np.ndarray, whole: int) -> np.ndarray:
+    """``10**9 * part // whole`` by long division, since that product may not fit 64 bits."""
+    quotient = np.zeros_like(part)
+    for _ in range(3):
+        digits, part = np.divmod(1000 * part, max(whole, 1))
+        quotient = 1000 * quotient + digits
+    return quotient
+
+
 def _gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // q
 
 
-def _compare_in_tile(groups: pa.Table, entries: pa.Table) -> pa.Table:
-    """What a tile's terms add to the divergence of each of its pairs of sources."""
-    absent, width = groups["absent"].to_numpy(), groups["width"][0].as_py()
-    owners = pc.index_in(entries["source"], groups["source"]).to_numpy()
-    terms, shares = entries["place"].to_numpy(), np.tile(absent, (width, 1))
-    shares[terms, owners] = entries["p"].to_numpy()
-
-    # Start as if no source had any term. A term then corrects the pairs in which its source is the
-    # second as if the first lacked it, and those in which it is the first for what the second has.
-    values = width * _gap(absent[:, None], absent)
-    for source, lacking in enumerate(absent):
-        others = shares[terms[owners == source]]
-        own = others[:, [source]]
-        values[:, source] += (_gap(absent, own) - _gap(absent, lacking)).sum(axis=0)
-        values[source] += (_gap(own, others) - _gap(lacking, others)).sum(axis=0)
-
-    within_block = groups["low_block"][0] == groups["high_block"][0]
-    sides = np.arange(len(groups)) if within_block else groups["block"].to_numpy()
-    first, second = np.nonzero(sides[:, None] != sides)
-    pairs = groups.select(_GROUP).take(first).append_column("item", groups["source"].take(second))
-    return pairs.append_column("value", [values[first, second]])
-
-
-def _pair_values(groups: DataFrame, entries: DataFrame, settings: Audit) -> DataFrame:
-    """The divergence ``value`` of each group from each other source (``item``) of its lang."""
-    stripes = F.greatest(F.ceil(F.col("terms") / settings.tile_terms), F.lit(1))
-    blocks = F.ceil(F.col("sources") / settings.tile_sources)
-
-    def in_tiles(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        return (
-            rows.withColumn("block", F.pmod(F.xxhash64("source"), blocks))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .withColumn("low_block", F.least("block", "other"))
-            .withColumn("high_block", F.greatest("block", "other"))
-            .select(*_TILE, "source", *columns)
-        )
+class _Usage:
+    """A source's ``shares`` of the terms at some ``places``, and that of any ``absent`` term."""
 
-    members = in_tiles(
-        groups.withColumn("stripe", F.explode(F.sequence(F.lit(0), stripes - 1))),
-        "block",
-        F.ceil((F.col("terms") - F.col("stripe")) / stripes).alias("width"),
-        _share(F.lit(0), "total", settings.smoothing).alias("absent"),
-    )
-    place = F.call_function("div", F.col("number"), stripes).alias("place")
-    used = in_tiles(entries.withColumn("stripe", F.col("number") % stripes), place, "p")
-    tiles = members.groupBy(_TILE).cogroup(used.groupBy(_TILE))
-    sums = tiles.applyInArrow(_compare_in_tile, _PAIRS)
-    return sums.groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
+    def __init__(self, row: pa.StructScalar, smoothing: int):
+        self.source, self.block = row["source"].as_py(), row["block"].as_py()
+        self.places, counts = (np.array(row[n].values or [], int) for n in ("places", "counts"))
+        whole = row["total"].as_py() + smoothing * row["size"].as_py()
+        shares = 1 + _billionths(np.append(counts, 0) + smoothing, whole)
+        self.shares, self.absent, self.terms = shares[:-1], shares[-1], row["terms"].values
 
+    def dense(self, width: int) -> np.ndarray:
+        shares = np.full(width, self.absent)
+        shares[self.places] = self.shares
+        return shares
 
-def _term_values(
-    vocabulary: DataFrame, counts: DataFrame, entries: DataFrame, settings: Audit
-) -> DataFrame:
-    """For each term (``item``) that a group uses more than its language does, by what ``value``."""
-    overall = counts.groupBy("lang", "number").agg(F.sum("count").alias("lang_count"))
-    terms = overall.join(vocabulary, ["lang", "number"])
-    excess = F.col("p") - F.col("q")
-    return (
-        entries.join(terms, ["lang", "number"])
-        .withColumn("q", _share(F.col("lang_count"), "lang_total", settings.smoothing))
-        .where(excess > 0)
-        .withColumn("value", F.call_function("div", excess * excess, F.col("q")))
-        .select(*_GROUP, F.col("term").alias("item"), "value")
-    )
+
+def _pair_values(sources: list[_Usage], width: int, size: int) -> np.ndarray:
+    """For every two sources, what their terms add to the divergence over ``size`` absent ones.
+
+    A term corrects the pairs in which its source is the second as if the first lacked it, and those
+    in which its source is the first for whatever the second has.
+    """
+    absent = np.array([source.absent for source in sources])
+    shares = np.column_stack([source.dense(width) for source in sources])
+    values = size * _gap(absent[:, None], absent)
+    for at, source in enumerate(sources):
+        own, others = source.shares[:, None], shares[source.places]
+        values[:, at] += (_gap(absent, own) - _gap(absent, source.absent)).sum(axis=0)
+        values[at] += (_gap(own, others) - _gap(source.absent, others)).sum(axis=0)
+    return values
+
+
+def _marking_terms(source: _Usage, language: _Usage, limit: int) -> tuple[pa.Array, pa.Array]:
+    """The terms whose share in a source most exceeds that in its language, and their values."""
+    overall = language.shares[source.places]
+    above = source.shares > overall
+    values, terms = _gap(source.shares, overall)[above], language.terms.take(source.places[above])
+    ranked = pa.table([terms, values], ["item", "value"])
+    return ranked.sort_by([("value", "descending"), ("item", "ascending")])[:limit].columns
+
+
+def _evaluate(tile: pa.Table, settings: Audit) -> pa.Table:
+    """What a tile adds to each of its pairs, and the best terms of its block's sources."""
+    lang, stripe, low, high = (tile[name][0].as_py() for name in _TILE)
+    usages = [_Usage(row, settings.smoothing) for row in tile.to_struct_array()]
+    if not (sources := [usage for usage in usages if usage.source is not None]):
+        return _VALUES.empty_table()
+
+    def results() -> Iterator[tuple]:
+        names = pa.array([source.source for source in sources])
+        sides = np.arange(len(sources)) if low == high else np.array([s.block for s in sources])
+        size = tile["size"][0].as_py() if stripe == 0 else 0
+        pairs = _pair_values(sources, settings.tile_terms, size)
+        for source, side, values in zip(sources, sides, pairs):
+            yield source, "pair", names.filter(sides != side), values[sides != side]
+            for language in (usage for usage in usages if usage.source is None):
+                yield source, "term", *_marking_terms(source, language, settings.listed_terms)
+
+    def rows(source: _Usage, part: str, items: pa.Array, values: np.ndarray) -> pa.Table:
+        keys = (pa.repeat(key, len(items)) for key in (lang, source.source, part))
+        return pa.table([*keys, items, values], _VALUES)
+
+    return pa.concat_tables(rows(*result) for result in results())
 
 
 def _ranked(values: DataFrame, part: str) -> DataFrame:
@@ -172,10 +186,13 @@ def audit_sources(
     """
     filled = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (lang, source, text))
     docs = docs.select(*filled).toDF(*_GROUP, "text")
-    vocabulary, counts = count_terms(docs, settings.min_documents, settings.vocabulary_bytes)
-    groups = materialize(_groups(docs, vocabulary, counts))
-    own_share = _share(F.col("count"), "total", settings.smoothing)
-    entries = lookup(counts, groups, _GROUP, "inner").withColumn("p", own_share)
-    terms = _ranked(_term_values(vocabulary, counts, entries, settings), "term")
-    pairs = _ranked(_pair_values(groups, entries, settings), "pair")
-    return pairs.union(terms.where(F.col("rank") <= settings.listed_terms))
+    heap_bytes = docs.sparkSession._jvm.Runtime.getRuntime().maxMemory()
+    limit = settings.vocabulary_bytes or heap_bytes // 64
+    vocabulary, sums = count_terms(docs, settings.min_documents, limit, settings.tile_terms)
+    groups = materialize(_groups(docs, vocabulary, sums))
+    tiles = _tiled(groups, vocabulary, sums, settings.tile_sources).groupBy(_TILE)
+    values = tiles.applyInArrow(lambda tile: _evaluate(tile, settings), from_arrow_schema(_VALUES))
+    values, is_pair = materialize(values), F.col("part") == "pair"
+    pairs = values.where(is_pair).groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
+    terms = _ranked(values.where(~is_pair), "term").where(F.col("rank") <= settings.listed_terms)
+    return _ranked(pairs, "pair").union(terms)

@@ -4,54 +4,74 @@ Each language has vectorizers of its own, with a least document frequency and no
 size. A fitted vocabulary passes through the driver and is broadcast, so it must stay small. The
 terms of a large language are therefore dealt by hash into shares, with one vectorizer for each.
 Whether a term is kept depends on that term alone, so the number of shares changes no count.
+
+Vectors are summed as ``Summarizer`` does it, first within each task and then across tasks. But the
+sums stay sparse and whole, and are cut into stripes of terms, so that none outgrows a task.
 """
 
 from collections import Counter
-from zlib import crc32
+from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from funnelmart.llm.arrays import lists_of, offsets_of, struct_of
-from funnelmart.llm.frames import MEGABYTE, text_function
-from funnelmart.llm.words import Words, split_words
+from funnelmart.llm.arrays import lists_of, offsets_of, owners_of, struct_of
+from funnelmart.llm.frames import MEGABYTE, slices_by_size, text_function
+from funnelmart.llm.words import Buffer, split_words
 from funnelmart.operators.joins import lookup
 from funnelmart.sources.files import TemporaryFolder
 from funnelmart.sources.scratch import freeing_shuffles, materialize, scratch_folder, shared_folder
 
-_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
+# Turns A to Z into lower case, and every other ASCII character but a letter into a space.
+_SPELLING = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256)).lower()
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_INT = 2**31 - 1
 # What a term costs in a vocabulary beside its own bytes, and how much one sampled term stands for.
 _TERM_BYTES, _SAMPLED_BYTES = 100, 8192
-_COUNTS = "lang string, source string, number long, count long"
-_VOCABULARY = "lang string, number long, term string"
+_SLICE_BYTES = MEGABYTE // 4
+_SPARSE = "stripe long, places array<int>, counts array<long>"
+
 
+class _Terms:
+    """Every occurrence of a term in some texts: its text, its hash and its bytes with a space."""
 
-def _terms(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), _NON_LETTERS)
+    def __init__(self, texts: pa.Array):
+        raw = Buffer.of(texts, after=b" " * 8)
+        buffer = Buffer(np.frombuffer(raw.data.tobytes().translate(_SPELLING), "u1"), raw.offsets)
+        edges = np.flatnonzero(np.diff(buffer.data == 32, prepend=True))
+        starts, ends = edges[::2].copy(), edges[1::2].copy()
+        edges[1::2] += 1
+        self._spaced, self.sizes = buffer.between(edges), ends - starts
+        self.first = np.searchsorted(starts, buffer.offsets)
 
+        # A term's first and last eight bytes tell it apart well enough to deal it out.
+        eights = np.ndarray(max(len(buffer.data) - 7, 0), "<u8", buffer.data, strides=1)
+        beyond = (8 * np.maximum(8 - self.sizes, 0)).astype(np.uint64)
+        head, tail = eights[np.stack((starts, np.maximum(starts, ends - 8)))] << beyond >> beyond
+        self.hashes = ((head * _MIXER + tail) * _MIXER >> np.uint64(32)).view(np.int64)
 
-def _hashes(terms: pa.Array) -> np.ndarray:
-    return np.fromiter(map(crc32, terms.to_numpy(zero_copy_only=False)), np.int64, len(terms))
+    def spaced(self, occurrences: np.ndarray) -> pa.Array:
+        return self._spaced.take(2 * occurrences)
 
 
 def _sampled_terms(texts: pa.Array) -> pa.Array:
     """Every occurrence of a few terms, which are drawn by hash with a chance that follows size."""
-    terms = _terms(texts)
-    sizes = pc.binary_length(terms.distinct).to_numpy() + _TERM_BYTES
-    drawn = np.flatnonzero((_hashes(terms.distinct) % _SAMPLED_BYTES < sizes)[terms.ids])
-    return lists_of(np.searchsorted(drawn, terms.first), terms.distinct.take(terms.ids[drawn]))
+    terms = _Terms(texts)
+    drawn = np.flatnonzero(terms.hashes * _SAMPLED_BYTES >> 32 < terms.sizes + _TERM_BYTES)
+    return lists_of(np.searchsorted(drawn, terms.first), terms.spaced(drawn))
 
 
 def _languages(docs: DataFrame, min_documents: int, vocabulary_bytes: int) -> DataFrame:
     """Each ``lang`` that can have a vocabulary, with a ``folder`` number and its ``shares``."""
-    sampled = text_function(_sampled_terms, "array<binary>", 4 * MEGABYTE)("text")
+    sample = text_function(_sampled_terms, "array<binary>", _SLICE_BYTES)
     sizes = (
-        docs.withColumn("terms", sampled)
+        docs.withColumn("terms", sample("text"))
         .select("lang", F.explode("terms").alias("term"))
         .groupBy("lang", "term")
         .count()
@@ -69,15 +89,18 @@ def _languages(docs: DataFrame, min_documents: int, vocabulary_bytes: int) -> Da
 
 def _dealt_terms(texts: pa.Array, shares: pa.Array) -> pa.Array:
     """For each text, every ``share`` that it has terms of, with those ``terms`` between spaces."""
-    terms = _terms(texts)
-    owners = terms.owners()
-    cells = owners << 32 | _hashes(terms.distinct)[terms.ids] % shares.to_numpy()[owners]
-    order = np.argsort(cells, kind="stable")
-    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-    lists = lists_of(np.append(firsts, len(order)), terms.distinct.take(terms.ids[order]))
-    owners, share = np.divmod(cells[order[firsts]], 1 << 32)
-    parts = struct_of(share=share, terms=pc.binary_join(lists, b" ").cast(pa.string()))
-    return lists_of(np.searchsorted(owners, np.arange(len(texts) + 1)), parts)
+    terms = _Terms(texts)
+    owners = owners_of(np.diff(terms.first))
+    dealt = terms.hashes * shares.to_numpy()[owners] >> 32
+    order = np.argsort(dealt.astype(np.min_scalar_type(dealt.max(initial=0))), kind="stable")
+    cells = (owners << 32 | dealt)[order]
+    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+    _, starts, data = terms.spaced(order).buffers()
+    cuts = np.frombuffer(starts, np.int32)[np.append(firsts, len(order))]
+    joined = pa.StringArray.from_buffers(len(firsts), pa.py_buffer(cuts), data)
+    parts = struct_of(share=cells[firsts] % (1 << 32), terms=joined)
+    offsets = offsets_of(np.bincount(cells[firsts] >> 32, minlength=len(texts)))
+    return lists_of(offsets, parts.take(np.argsort(cells[firsts])))
 
 
 def _fit(docs: DataFrame, min_documents: int) -> CountVectorizerModel:
@@ -90,74 +113,107 @@ def _fit(docs: DataFrame, min_documents: int) -> CountVectorizerModel:
     def witnessed(texts: pa.Array) -> pa.Array:
         terms = split_words(texts, b" \n")
         pairs = np.sort(terms.ids.astype(np.int64) << 32 | terms.owners())
-        ids, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-        needed = np.ones(len(ids), bool)
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        ids, needed = pairs >> 32, np.ones(len(pairs), bool)
         needed[min_documents:] = ids[min_documents:] != ids[:-min_documents]
-        owners, ids = np.divmod(np.sort(owners[needed] << 32 | ids[needed]), 1 << 32)
+        owners, ids = np.divmod(np.sort(pairs[needed] << 32 | ids[needed]), 1 << 32)
         offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
         return lists_of(offsets, terms.distinct.cast(pa.string()).take(ids))
 
-    shown = text_function(witnessed, "array<string>", 4 * MEGABYTE)("terms")
+    shown = text_function(witnessed, "array<string>", 8 * MEGABYTE)("terms")
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_MAX_INT
     )
     return vectorizer.fit(docs.select(shown.alias("terms")))
 
 
-def _sums_by_source(docs: DataFrame, model: CountVectorizerModel) -> DataFrame:
-    """The sum of each ``source``'s vectors, as a ``count`` for each ``index`` that it has.
+def _partial_sums(docs: DataFrame, model: CountVectorizerModel, stripes: int) -> DataFrame:
+    """The sparse sums of each ``source``'s vectors, for each ``stripe`` and slice of documents."""
+
+    def add_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sources, indices = batch["source"].dictionary_encode(), batch["indices"]
+        place, stripe = np.divmod(indices.flatten().to_numpy(), stripes)
+        cell = np.repeat(sources.indices.to_numpy() * np.int64(stripes), indices.value_lengths())
+        entries = pa.table({"key": cell + stripe << 24 | place, "n": batch["values"].flatten()})
+        summed = entries.group_by("key", use_threads=False).aggregate([("n", "sum")])
+        keys, counts = summed["key"].to_numpy(), summed["n_sum"].to_numpy().astype(np.int64)
+        cell, place = np.divmod(keys[order := np.argsort(keys)], 1 << 24)
+        offsets = np.flatnonzero(np.diff(cell, prepend=-1, append=-2))
+        source, stripe = np.divmod(cell[offsets[:-1]], stripes)
+        lists = lists_of(offsets, place.astype(np.int32)), lists_of(offsets, counts[order])
+        columns = [sources.dictionary.take(source), stripe, *lists]
+        return pa.record_batch(columns, ["source", "stripe", "places", "counts"])
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["indices"].value_lengths().to_numpy()
+            yield from (add_up(batch[part]) for part in slices_by_size(8 * sizes, 8 * MEGABYTE))
 
-    ``Summarizer.sum`` would hold a dense vector for every source, and add in floating point.
-    """
     vectors = model.transform(docs.withColumn("terms", F.split("terms", " ")))
-    entries = vectors.select("source", F.unwrap_udt("vector").alias("vector")).select(
-        "source", "vector.values", F.posexplode("vector.indices").alias("place", "index")
-    )
-    count = F.get("values", "place").cast("long")
-    return entries.groupBy("source", "index").agg(F.sum(count).alias("count"))
+    unwrapped = vectors.withColumn("vector", F.unwrap_udt("vector"))
+    entries = unwrapped.select("source", "vector.indices", "vector.values")
+    return entries.mapInArrow(in_slices, f"source string, {_SPARSE}")
+
+
+def _merged(partial: DataFrame, stripe_terms: int) -> DataFrame:
+    """The whole sums of each source, and under a null source those of each language."""
+
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(stripe_terms, np.int64)
+        for batch in batches:
+            np.add.at(sums, *(batch[name].flatten().to_numpy() for name in ("places", "counts")))
+        places = np.flatnonzero(sums).astype(np.int32)
+        row = [*(value.as_py() for value in key), places, sums[places], sums.sum()]
+        yield pa.record_batch([[value] for value in row], to_arrow_schema(schema))
+
+    schema = StructType.fromDDL(f"lang string, source string, {_SPARSE}, total long")
+    twice = partial.withColumn("source", F.explode(F.array("source", F.lit(None))))
+    return twice.groupBy("lang", "source", "stripe").applyInArrow(merge, schema)
 
 
 def count_terms(
-    docs: DataFrame, min_documents: int, vocabulary_bytes: int
+    docs: DataFrame, min_documents: int, vocabulary_bytes: int, stripe_terms: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each language's vocabulary, and how often each of its sources uses each term that it uses.
+    """Each language's vocabulary, and how often it and each of its sources use those terms.
 
     ``docs`` has ``lang``, ``source`` and ``text``, of which only the last may be null. A term is a
-    run of letters and non-ASCII characters, with A to Z in lower case. The terms in at least
-    ``min_documents`` documents of a language are numbered from 0 without gaps. The results are
-    (``lang``, ``number``, ``term``) and (``lang``, ``source``, ``number``, ``count``).
+    run of letters and non-ASCII characters, with A to Z in lower case. Those in ``min_documents``
+    or more documents of a ``lang`` are listed as the ``terms`` of each ``stripe``, which has
+    ``stripe_terms`` at most. Stripes count from 0. The second result gives the ``places`` in a
+    stripe that a ``source`` uses, their ``counts`` and their ``total``. A null source stands for
+    all.
 
     One vectorizer of about ``vocabulary_bytes`` is held at a time. Each takes a few Spark jobs, so
     languages should number hundreds rather than millions.
     """
     spark = docs.sparkSession
-    docs = docs.withColumn("text", F.make_valid_utf8("text"))
     languages = materialize(_languages(docs, min_documents, vocabulary_bytes))
-    deal = text_function(_dealt_terms, "array<struct<share: long, terms: string>>", 4 * MEGABYTE)
-    parts = lookup(docs, languages, ["lang"], "inner").withColumn("parts", deal("text", "shares"))
+    deal = text_function(_dealt_terms, "array<struct<share: long, terms: string>>", _SLICE_BYTES)
+    parts = deal(F.make_valid_utf8("text"), "shares").alias("parts")
+    rows = lookup(docs, languages, ["lang"], "inner").select("folder", "source", parts)
+    rows = rows.select("folder", "source", F.inline("parts")).hint("rebalance", "folder", "share")
     dealt = TemporaryFolder(spark, shared_folder(spark), "funnelmart-terms")
     with freeing_shuffles(spark):
-        rows = parts.select("folder", "source", F.inline("parts"))
-        writer = rows.hint("rebalance", "folder", "share").write.partitionBy("folder", "share")
-        writer.parquet(dealt.path, mode="append", compression="zstd")
+        rows.write.parquet(dealt.path, mode="append", partitionBy=["folder", "share"])
 
-    vocabulary, counts = scratch_folder(spark, "vocabulary"), scratch_folder(spark, "counts")
-    shares = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    numbered = Counter()
+    vocabulary, sums = scratch_folder(spark, "vocabulary"), scratch_folder(spark, "sums")
+    shares, numbered = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)), Counter()
     for lang, folder, share in languages.select("lang", "folder", shares).toLocalIterator():
         if not dealt.exists(name := f"folder={folder}/share={share}"):
             continue
         own = spark.read.schema("source string, terms string").parquet(f"{dealt.path}/{name}")
         model = _fit(own, min_documents)
-        if not len(terms := pa.array(model.vocabulary, pa.string())):
+        terms = model.vocabulary
+        if not (stripes := ceil(len(terms) / stripe_terms)):
             continue
-        keys = {"lang": F.lit(lang), "number": F.col("index").cast("long") + numbered[lang]}
-        listed = spark.createDataFrame(pa.table({"index": np.arange(len(terms)), "term": terms}))
-        for table, path in (listed, vocabulary), (_sums_by_source(own, model), counts):
-            table.withColumns(keys).drop("index").write.parquet(path, mode="append")
-        numbered[lang] += len(terms)
+        striped = {"stripe": range(stripes), "terms": [terms[at::stripes] for at in range(stripes)]}
+        tables = spark.createDataFrame(pa.table(striped)), _partial_sums(own, model, stripes)
+        keys = {"lang": F.lit(lang), "stripe": F.col("stripe") + numbered[lang]}
+        for table, path in zip(tables, (vocabulary, sums)):
+            table.withColumns(keys).write.parquet(path, mode="append")
+        numbered[lang] += stripes
+
     dealt.remove()
-    return (
-        spark.read.schema(_VOCABULARY).parquet(vocabulary),
-        spark.read.schema(_COUNTS).parquet(counts),
-    )
+    listed = spark.read.schema("lang string, stripe long, terms array<string>").parquet(vocabulary)
+    partial = spark.read.schema(f"lang string, source string, {_SPARSE}").parquet(sums)
+    return listed, materialize(_merged(partial, stripe_terms))
