@@ -102,4 +102,9 @@ def decode(token_ids: Column | str, pieces: Pieces) -> Column:
     """
     in_hex = F.split(F.lit(",".join(piece.hex() for piece in pieces.spellings.to_pylist())), ",")
     spelt = F.unhex(F.array_join(F.transform(token_ids, lambda id_: F.get(in_hex, id_)), ""))
-    return F.regexp_extract(F.make_valid_utf8(spelt.cast("string")), "(?s) ?(.*)", 1)
+
+    def without_prefix(text: Column) -> Column:
+        return F.substr(text, F.when(F.substring(text, 1, 1) == b" ", 2).otherwise(1))
+
+    # Passing the bytes through a function spells them once, although they are read twice.
+    return F.make_valid_utf8(F.transform(F.array(spelt), without_prefix)[0].cast("string"))

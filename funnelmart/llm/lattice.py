@@ -7,9 +7,10 @@ bring along all that the fold must know of their pieces, so the plan holds no vo
 An edge is packed into one long, since Spark sorts and compares those far more cheaply than structs:
 
     unigram:  | end | is no single byte | cost                            | start | id |
-    BPE:      | end | length | length of its right part | rank of its last merge | id |
+    BPE:      | end | length of the right part | of the left one | rank    | id |
 
-So sorted edges come by their end, and the single byte, which is always a piece, opens each end.
+So sorted edges come by their end, and the single byte, which is always a piece, opens each end. The
+parts and the rank of a BPE piece are those of its last merge; a single byte has only a left part.
 """
 
 import pyarrow as pa
@@ -24,9 +25,9 @@ _LONGER_AT = _COST_AT + COST_BITS
 _END_AT = _LONGER_AT + 1
 
 _LENGTH_BITS = 7
-_LENGTH_AT = _END_AT - _LENGTH_BITS
-_RIGHT_AT = _LENGTH_AT - _LENGTH_BITS
-_RANK_BITS = _RIGHT_AT - ID_BITS
+_RIGHT_AT = _END_AT - _LENGTH_BITS
+_LEFT_AT = _RIGHT_AT - _LENGTH_BITS
+_RANK_BITS = _LEFT_AT - ID_BITS
 
 
 def _occurrences(words: DataFrame, pieces: Pieces, packed: list[int]) -> DataFrame:
@@ -34,10 +35,12 @@ def _occurrences(words: DataFrame, pieces: Pieces, packed: list[int]) -> DataFra
     table = pa.table({"piece": pieces.table["piece"], "packed": packed})
     end, start = F.col("end"), F.col("start")
     earliest = F.greatest(end - pieces.longest, F.lit(0))
+    # A key that could be null would be cut out twice, the first time only to check that.
+    piece = F.coalesce(F.substring("word", start + 1, end - start), F.lit(b""))
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
+        .withColumn("piece", piece)
         .join(F.broadcast(words.sparkSession.createDataFrame(table)), "piece")
     )
 
@@ -50,6 +53,11 @@ def _id(packed: Column) -> Column:
     return packed.bitwiseAND(2**ID_BITS - 1).cast("int")
 
 
+def _choose(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Like ``when``, but cheaper within a fold, for which Spark generates no code."""
+    return F.call_function("if", condition, then, otherwise)
+
+
 def _with_cost(piece: bytes, id_: int, cost: int) -> int:
     return (len(piece) > 1) << _LONGER_AT | cost << _COST_AT | id_
 
@@ -92,41 +100,51 @@ def _with_last_merge(piece: bytes, id_: int, merges: list[int]) -> int:
     right, ranks = endings(merges)
     # No merge makes a single byte, so it ranks after all that are made by one.
     rank = ranks[0] if right else 2**_RANK_BITS - 1
-    return len(piece) << _LENGTH_AT | right << _RIGHT_AT | rank << ID_BITS | id_
+    return right << _RIGHT_AT | len(piece) - right << _LEFT_AT | rank << ID_BITS | id_
 
 
 def _soonest_merged_path(edges: Column) -> Column:
     """The ids along the best path of a BPE model.
 
-    The path with the lesser list of merges is better, but the lists needn't be made. Longer edges
-    come later, and one takes the lead just if its own last merge happens: its right part leads now,
-    and its left part once led and wasn't overtaken by a sooner merge. So the fold keeps every edge
-    that has led, latest first, each followed by a negative label of its end and length.
+    The path with the lesser list of merges is better, but the lists needn't be made. An edge comes
+    after its right part, and takes the lead just if its own last merge happens: that part leads
+    now, and the left one once led and wasn't overtaken by a sooner merge. So the fold keeps every
+    edge that has led, latest first, and for each a label of its end and length by which to find it.
     """
 
-    def length(edge: Column) -> Column:
-        return _field(edge, _LENGTH_AT, _LENGTH_BITS)
-
     def rank(edge: Column) -> Column:
-        return _field(edge, ID_BITS, _RANK_BITS)
-
-    def advance(leaders: Column, edge: Column) -> Column:
-        label, right = -F.shiftright(edge, _LENGTH_AT), _field(edge, _RIGHT_AT, _LENGTH_BITS)
-        left_label = label + right * (2**_LENGTH_BITS + 1)
-        after_left = F.get(leaders, (F.array_position(leaders, left_label) - 4).cast("int"))
-        left_lasts = (rank(edge) == 0) | (rank(after_left) > rank(edge))
-        leads = (right == 0) | ((right == length(F.get(leaders, 0))) & left_lasts)
-        return F.when(leads, F.concat(F.array(edge, label), leaders)).otherwise(leaders)
-
-    def step_back(trail: Column, edge: Column) -> Column:
-        start = F.shiftright(trail[0], _END_AT) - length(trail[0])
-        comes_before = (edge > 0) & (F.shiftright(edge, _END_AT) == start)
-        return F.when(comes_before, F.array_prepend(trail, edge)).otherwise(trail)
-
-    def trace(leaders: Column) -> Column:
-        return F.transform(F.aggregate(leaders, F.array(leaders[0]), step_back), _id)
-
-    return F.aggregate(edges, F.array().cast("array<long>"), advance, trace)
+        return edge.bitwiseAND(2**_RANK_BITS - 1 << ID_BITS)
+
+    def parts(edge: Column) -> tuple[Column, Column]:
+        return _field(edge, _LEFT_AT, _LENGTH_BITS), _field(edge, _RIGHT_AT, _LENGTH_BITS)
+
+    def leaders(labels: Column, edges: Column) -> Column:
+        return F.struct(labels.alias("labels"), edges.alias("edges"))
+
+    def advance(led: Column, edge: Column) -> Column:
+        (left, right), right_label = parts(edge), F.shiftright(edge, _RIGHT_AT)
+        left_label = right_label + left - right * (2**_LENGTH_BITS + 1)
+        after_left = F.get(led["edges"], F.array_position(led["labels"], left_label) - 2)
+        left_lasts = (rank(after_left) > rank(edge)) | (rank(edge) == 0)
+        is_single = edge.bitwiseAND(2**_LENGTH_BITS - 1 << _RIGHT_AT) == 0
+        leads = is_single | ((right_label == F.get(led["labels"], 0)) & left_lasts)
+        labels = F.array_prepend(led["labels"], right_label + left)
+        return _choose(leads, leaders(labels, F.array_prepend(led["edges"], edge)), led)
+
+    def trail(end: Column, ids: Column) -> Column:
+        return F.struct(end.alias("end"), ids.alias("ids"))
+
+    def step_back(traced: Column, edge: Column) -> Column:
+        end, (left, right) = F.shiftright(edge, _END_AT), parts(edge)
+        longer = trail(end - left - right, F.array_prepend(traced["ids"], _id(edge)))
+        return _choose(end <= traced["end"], longer, traced)
+
+    def trace(led: Column) -> Column:
+        beyond = trail(F.lit(2**POSITION_BITS).cast("long"), F.array().cast("array<int>"))
+        return F.aggregate(led["edges"], beyond, step_back)["ids"]
+
+    none = F.array().cast("array<long>")
+    return F.aggregate(edges, leaders(none, none), advance, trace)
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
