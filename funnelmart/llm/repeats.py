@@ -90,8 +90,13 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def _earliest(fragments: pa.Table, window: int) -> pa.Table:
-    """The fragments that hold just the earliest of each set of equal windows."""
+    """The fragments that hold just the earliest of each set of equal windows.
+
+    A later copy of a whole fragment can hold none, so its suffixes needn't be sorted.
+    """
     fragments = fragments.sort_by([(name, "ascending") for name in _AGE])
+    copies = fragments["bytes"].combine_chunks().dictionary_encode().indices
+    fragments = fragments.take(np.unique(copies, return_index=True)[1])
     buffer = _texts_of(fragments, "bytes")
     suffixes = ranges(buffer.offsets[:-1], np.diff(buffer.offsets) - window)
     order, repeats = sort_suffixes(buffer.data, suffixes, window)
