@@ -59,7 +59,7 @@ class Repeats:
     window_bytes: int = 100
     whole_characters: bool = False
     block_bytes: int = 8 * MEGABYTE
-    crowded_uses: int = 500
+    crowded_uses: int = 8192
 
     def __post_init__(self):
         if not 0 < self.window_bytes <= MEGABYTE:
