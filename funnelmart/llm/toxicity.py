@@ -37,7 +37,8 @@ class Training:
     """The network's shape and how it is fitted.
 
     At most ``examples_per_label`` texts of each label are drawn, and the shortest of them that add
-    up to ``bytes_per_label`` are learnt from, whole. Scoring has no such limits.
+    up to ``bytes_per_label`` are learnt from, whole. A text of over ``long_text_bytes`` that is also
+    over twice its label's median would outweigh the others, and is left out. Scoring has no limits.
     """
 
     window_words: int = 32
@@ -46,6 +47,7 @@ class Training:
     hidden_size: int = 16
     examples_per_label: int = 2000
     bytes_per_label: int = 5 * MEGABYTE
+    long_text_bytes: int = 16_384
     steps: int = 200
     texts_per_label_and_step: int = 16
     learning_rate: float = 0.01
@@ -166,8 +168,10 @@ def _within_bytes(examples: DataFrame, settings: Training) -> pa.Table:
     """The shortest examples of each label that fit its bytes. A short text says most per byte."""
     sized = examples.withColumns({"size": F.octet_length("inputs"), "tie": F.xxhash64("inputs")})
     order = ["label", "size", "id", "tie"]
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(order))
-    sizes = sized.select(order).withColumn("fits", so_far <= settings.bytes_per_label)
+    by_label = Window.partitionBy("label")
+    longest = F.greatest(F.lit(settings.long_text_bytes), 2 * F.median("size").over(by_label))
+    has_room = F.sum("size").over(by_label.orderBy(order)) <= settings.bytes_per_label
+    sizes = sized.select(order).withColumn("fits", has_room & (F.col("size") <= longest))
     chosen = sized.join(sizes.where("fits"), order, "left_semi").select(examples.columns)
     table = least_hashed(chosen, 2 * settings.examples_per_label).toArrow()
     for (label,) in examples.select("label").distinct().take(2):
