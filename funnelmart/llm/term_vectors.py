@@ -156,7 +156,7 @@ def _partial_sums(docs: DataFrame, model: CountVectorizerModel, stripes: int) ->
 
 
 def _merged(partial: DataFrame, stripe_terms: int) -> DataFrame:
-    """The whole sums of each source, and under a null source those of each language."""
+    """The sum of all ``partial`` sums of each language, source and stripe."""
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(stripe_terms, np.int64)
@@ -167,8 +167,7 @@ def _merged(partial: DataFrame, stripe_terms: int) -> DataFrame:
         yield pa.record_batch([[value] for value in row], to_arrow_schema(schema))
 
     schema = StructType.fromDDL(f"lang string, source string, {_SPARSE}, total long")
-    twice = partial.withColumn("source", F.explode(F.array("source", F.lit(None))))
-    return twice.groupBy("lang", "source", "stripe").applyInArrow(merge, schema)
+    return materialize(partial.groupBy("lang", "source", "stripe").applyInArrow(merge, schema))
 
 
 def count_terms(
@@ -216,4 +215,6 @@ def count_terms(
     dealt.remove()
     listed = spark.read.schema("lang string, stripe long, terms array<string>").parquet(vocabulary)
     partial = spark.read.schema(f"lang string, source string, {_SPARSE}").parquet(sums)
-    return listed, materialize(_merged(partial, stripe_terms))
+    by_source = _merged(partial, stripe_terms)
+    by_language = _merged(by_source.withColumn("source", F.lit(None).cast("string")), stripe_terms)
+    return listed, by_source.union(by_language)
