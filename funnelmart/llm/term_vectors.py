@@ -16,13 +16,13 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from funnelmart.llm.arrays import lists_of, offsets_of, owners_of, struct_of
-from funnelmart.llm.frames import MEGABYTE, slices_by_size, text_function
+from funnelmart.llm.frames import MEGABYTE, slices, slices_by_size, text_function
 from funnelmart.llm.words import Buffer, split_words
 from funnelmart.operators.joins import lookup
 from funnelmart.sources.files import TemporaryFolder
@@ -103,28 +103,44 @@ def _dealt_terms(texts: pa.Array, shares: pa.Array) -> pa.Array:
     return lists_of(offsets, parts.take(np.argsort(cells[firsts])))
 
 
-def _fit(docs: DataFrame, min_documents: int) -> CountVectorizerModel:
-    """A vectorizer for all ``terms`` that at least ``min_documents`` of the documents have.
+def _deal(text: Column, shares: Column | str) -> Column:
+    deal = text_function(_dealt_terms, "array<struct<share: long, terms: string>>", _SLICE_BYTES)
+    return deal(text, shares).alias("parts")
+
+
+def _condensed(docs: DataFrame, min_documents: int) -> DataFrame:
+    """For each slice of documents, ``min_documents`` stand-ins that keep just the same ``terms``.
 
-    It is shown a term in no more documents of a slice than it takes to be kept. That spares it most
-    of the counting, and keeps its 32-bit document frequencies from overflowing.
+    A term is in as many stand-ins as documents, but in no more than it takes to be kept.
     """
 
-    def witnessed(texts: pa.Array) -> pa.Array:
-        terms = split_words(texts, b" \n")
-        pairs = np.sort(terms.ids.astype(np.int64) << 32 | terms.owners())
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        ids, needed = pairs >> 32, np.ones(len(pairs), bool)
-        needed[min_documents:] = ids[min_documents:] != ids[:-min_documents]
-        owners, ids = np.divmod(np.sort(pairs[needed] << 32 | ids[needed]), 1 << 32)
-        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-        return lists_of(offsets, terms.distinct.cast(pa.string()).take(ids))
-
-    shown = text_function(witnessed, "array<string>", 8 * MEGABYTE)("terms")
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["terms"] for batch in batches):
+            for part in slices(texts, 8 * MEGABYTE):
+                terms = split_words(texts[part], b" \n")
+                pairs = np.sort(terms.owners() << 32 | terms.ids)
+                holders = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0].astype(np.uint32))
+                level, ids = np.nonzero(holders > np.arange(min_documents)[:, None])
+                listed = terms.distinct.take(ids).cast(pa.string())
+                yield pa.record_batch([lists_of(offsets_of(np.bincount(level)), listed)], ["terms"])
+
+    return docs.select("terms").mapInArrow(condense, "terms array<string>")
+
+
+def _fit(docs: DataFrame, min_documents: int, shares: int) -> CountVectorizerModel:
+    """A vectorizer for the ``terms`` of one of several ``shares`` that enough documents have.
+
+    It counts slowly, and in 32 bits. So the documents are condensed for it, once as they lie and
+    once more when all stand-ins with the same terms have come together.
+    """
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    finer = _deal(F.array_join("terms", " "), F.lit(min(4 * tasks * shares, _MAX_INT)))
+    parts = _condensed(docs, min_documents).select(finer).select(F.inline("parts"))
+    together = parts.repartition("share").sortWithinPartitions("share")
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_MAX_INT
     )
-    return vectorizer.fit(docs.select(shown.alias("terms")))
+    return vectorizer.fit(_condensed(together, min_documents))
 
 
 def _partial_sums(docs: DataFrame, model: CountVectorizerModel, stripes: int) -> DataFrame:
@@ -187,8 +203,7 @@ def count_terms(
     """
     spark = docs.sparkSession
     languages = materialize(_languages(docs, min_documents, vocabulary_bytes))
-    deal = text_function(_dealt_terms, "array<struct<share: long, terms: string>>", _SLICE_BYTES)
-    parts = deal(F.make_valid_utf8("text"), "shares").alias("parts")
+    parts = _deal(F.make_valid_utf8("text"), "shares")
     rows = lookup(docs, languages, ["lang"], "inner").select("folder", "source", parts)
     rows = rows.select("folder", "source", F.inline("parts")).hint("rebalance", "folder", "share")
     dealt = TemporaryFolder(spark, shared_folder(spark), "funnelmart-terms")
@@ -196,12 +211,12 @@ def count_terms(
         rows.write.parquet(dealt.path, mode="append", partitionBy=["folder", "share"])
 
     vocabulary, sums = scratch_folder(spark, "vocabulary"), scratch_folder(spark, "sums")
-    shares, numbered = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)), Counter()
-    for lang, folder, share in languages.select("lang", "folder", shares).toLocalIterator():
+    each_share, numbered = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)), Counter()
+    for lang, folder, shares, share in languages.select("*", each_share).toLocalIterator():
         if not dealt.exists(name := f"folder={folder}/share={share}"):
             continue
         own = spark.read.schema("source string, terms string").parquet(f"{dealt.path}/{name}")
-        model = _fit(own, min_documents)
+        model = _fit(own, min_documents, shares)
         terms = model.vocabulary
         if not (stripes := ceil(len(terms) / stripe_terms)):
             continue
