@@ -37,8 +37,9 @@ class Training:
     """The network's shape and how it is fitted.
 
     At most ``examples_per_label`` texts of each label are drawn, and the shortest of them that add
-    up to ``bytes_per_label`` are learnt from, whole. A text of over ``long_text_bytes`` that is also
-    over twice its label's median would outweigh the others, and is left out. Scoring has no limits.
+    up to ``bytes_per_label`` are learnt from, whole. A text of over ``long_text_bytes`` that is
+    also over twice its label's median would outweigh the others, and is left out. Scoring has no
+    limits.
     """
 
     window_words: int = 32
