@@ -3,20 +3,21 @@
 Each language has vectorizers of its own, with a least document frequency and no limit on their
 size. A fitted vocabulary passes through the driver and is broadcast, so it must stay small. The
 terms of a large language are therefore dealt by hash into shares, with one vectorizer for each.
-Whether a term is kept depends on that term alone, so the number of shares changes no count.
+Whether a term is kept depends on that term alone, so the number of shares changes no count. Small
+languages would each leave a cluster idle, so as many as fit the same bound are counted at once.
 
 Vectors are summed as ``Summarizer`` does it, first within each task and then across tasks. But the
 sums stay sparse and whole, and are cut into stripes of terms, so that none outgrows a task.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,7 @@ from funnelmart.llm.arrays import lists_of, offsets_of, owners_of, struct_of
 from funnelmart.llm.frames import MEGABYTE, slices, slices_by_size, text_function
 from funnelmart.llm.words import Buffer, split_words
 from funnelmart.operators.joins import lookup
+from funnelmart.session import side_by_side
 from funnelmart.sources.files import TemporaryFolder
 from funnelmart.sources.scratch import freeing_shuffles, materialize, scratch_folder, shared_folder
 
@@ -35,6 +37,7 @@ _MAX_INT = 2**31 - 1
 # What a term costs in a vocabulary beside its own bytes, and how much one sampled term stands for.
 _TERM_BYTES, _SAMPLED_BYTES = 100, 8192
 _SLICE_BYTES = MEGABYTE // 4
+_LANGUAGES_AT_ONCE = 8
 _SPARSE = "stripe long, places array<int>, counts array<long>"
 
 
@@ -68,7 +71,7 @@ def _sampled_terms(texts: pa.Array) -> pa.Array:
 
 
 def _languages(docs: DataFrame, min_documents: int, vocabulary_bytes: int) -> DataFrame:
-    """Each ``lang`` that can have a vocabulary, with a ``folder`` number and its ``shares``."""
+    """Each ``lang`` that can have a vocabulary: a ``folder``, its ``shares`` and ``size``."""
     sample = text_function(_sampled_terms, "array<binary>", _SLICE_BYTES)
     sizes = (
         docs.withColumn("terms", sample("text"))
@@ -84,9 +87,23 @@ def _languages(docs: DataFrame, min_documents: int, vocabulary_bytes: int) -> Da
         "lang",
         F.monotonically_increasing_id().alias("folder"),
         F.greatest(F.ceil(F.col("size") / vocabulary_bytes), F.lit(1)).alias("shares"),
+        F.coalesce("size", F.lit(_SAMPLED_BYTES)).alias("size"),
     )
 
 
+def waves(languages: Iterable[Row], vocabulary_bytes: int) -> Iterator[list[Row]]:
+    """Runs of a few languages whose ``size`` together is within the bound, or else single ones."""
+    wave = []
+    for language in languages:
+        size = language.size + sum(other.size for other in wave)
+        if wave and (size > vocabulary_bytes or len(wave) == _LANGUAGES_AT_ONCE):
+            yield wave
+            wave = []
+        wave.append(language)
+    if wave:
+        yield wave
+
+
 def _dealt_terms(texts: pa.Array, shares: pa.Array) -> pa.Array:
     """For each text, every ``share`` that it has terms of, with those ``terms`` between spaces."""
     terms = _Terms(texts)
@@ -171,8 +188,8 @@ def _partial_sums(docs: DataFrame, model: CountVectorizerModel, stripes: int) ->
     return entries.mapInArrow(in_slices, f"source string, {_SPARSE}")
 
 
-def _merged(partial: DataFrame, stripe_terms: int) -> DataFrame:
-    """The sum of all ``partial`` sums of each language, source and stripe."""
+def _merged(sums: DataFrame, stripe_terms: int) -> DataFrame:
+    """The sum of all partial ``sums`` of each language, source and stripe."""
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(stripe_terms, np.int64)
@@ -183,7 +200,7 @@ def _merged(partial: DataFrame, stripe_terms: int) -> DataFrame:
         yield pa.record_batch([[value] for value in row], to_arrow_schema(schema))
 
     schema = StructType.fromDDL(f"lang string, source string, {_SPARSE}, total long")
-    return materialize(partial.groupBy("lang", "source", "stripe").applyInArrow(merge, schema))
+    return materialize(sums.groupBy("lang", "source", "stripe").applyInArrow(merge, schema))
 
 
 def count_terms(
@@ -198,8 +215,8 @@ def count_terms(
     stripe that a ``source`` uses, their ``counts`` and their ``total``. A null source stands for
     all.
 
-    One vectorizer of about ``vocabulary_bytes`` is held at a time. Each takes a few Spark jobs, so
-    languages should number hundreds rather than millions.
+    The vectorizers held at one time have about ``vocabulary_bytes`` together. Each takes a few
+    Spark jobs, so languages should number hundreds rather than millions.
     """
     spark = docs.sparkSession
     languages = materialize(_languages(docs, min_documents, vocabulary_bytes))
@@ -211,25 +228,31 @@ def count_terms(
         rows.write.parquet(dealt.path, mode="append", partitionBy=["folder", "share"])
 
     vocabulary, sums = scratch_folder(spark, "vocabulary"), scratch_folder(spark, "sums")
-    each_share, numbered = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)), Counter()
-    for lang, folder, shares, share in languages.select("*", each_share).toLocalIterator():
-        if not dealt.exists(name := f"folder={folder}/share={share}"):
-            continue
-        own = spark.read.schema("source string, terms string").parquet(f"{dealt.path}/{name}")
-        model = _fit(own, min_documents, shares)
-        terms = model.vocabulary
-        if not (stripes := ceil(len(terms) / stripe_terms)):
-            continue
-        striped = {"stripe": range(stripes), "terms": [terms[at::stripes] for at in range(stripes)]}
-        tables = spark.createDataFrame(pa.table(striped)), _partial_sums(own, model, stripes)
-        keys = {"lang": F.lit(lang), "stripe": F.col("stripe") + numbered[lang]}
-        for table, path in zip(tables, (vocabulary, sums)):
-            table.withColumns(keys).write.parquet(path, mode="append")
-        numbered[lang] += stripes
 
+    def count_language(language: Row) -> None:
+        first_stripe = 0
+        for share in range(language.shares):
+            if not dealt.exists(name := f"folder={language.folder}/share={share}"):
+                continue
+            own = spark.read.schema("source string, terms string").parquet(f"{dealt.path}/{name}")
+            model = _fit(own, min_documents, language.shares)
+            terms = model.vocabulary
+            if not (stripes := ceil(len(terms) / stripe_terms)):
+                continue
+            lists = [terms[at::stripes] for at in range(stripes)]
+            striped = spark.createDataFrame(pa.table({"stripe": range(stripes), "terms": lists}))
+            keys = {"lang": F.lit(language.lang), "stripe": F.col("stripe") + first_stripe}
+            for table, path in (striped, vocabulary), (_partial_sums(own, model, stripes), sums):
+                table.withColumns(keys).write.parquet(f"{path}/{name}")
+            first_stripe += stripes
+
+    def gathered(path: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+    for wave in waves(languages.orderBy("size").toLocalIterator(), vocabulary_bytes):
+        side_by_side(spark, *(partial(count_language, language) for language in wave))
     dealt.remove()
-    listed = spark.read.schema("lang string, stripe long, terms array<string>").parquet(vocabulary)
-    partial = spark.read.schema(f"lang string, source string, {_SPARSE}").parquet(sums)
-    by_source = _merged(partial, stripe_terms)
+    listed = gathered(vocabulary, "lang string, stripe long, terms array<string>")
+    by_source = _merged(gathered(sums, f"lang string, source string, {_SPARSE}"), stripe_terms)
     by_language = _merged(by_source.withColumn("source", F.lit(None).cast("string")), stripe_terms)
     return listed, by_source.union(by_language)

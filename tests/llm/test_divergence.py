@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from funnelmart.llm.divergence import Audit, audit_sources
+from funnelmart.llm.term_vectors import waves
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import frame, rows_of
 
@@ -77,6 +79,17 @@ def test_the_audit_equals_brute_force_however_the_work_is_cut(
     assert len(fitted) >= least_models and set(fitted) == {(audit.min_documents, 2**31 - 1)}
 
 
+def test_many_small_languages_are_counted_at_once_and_kept_apart(spark):
+    rows = [(f"lang {at % 10}", f"site {at % 3}", prose(at % 20, 40)) for at in range(70)]
+    assert rows_of(audit_sources(frame(spark, DOCS, rows))) == rows_of(plain_audit(rows, Audit()))
+
+
+def test_languages_share_a_wave_only_within_the_bound_on_their_vocabularies():
+    languages = [Row(size=size) for size in (*[1] * 9, 40, 60, 500, 900)]
+    sizes = [[language.size for language in wave] for wave in waves(languages, 100)]
+    assert sizes == [[1] * 8, [1, 40], [60], [500], [900]]
+
+
 def test_a_worked_example_under_other_and_clashing_names(spark):
     clashing = {name: F.lit("mine") for name in ("lang", "text", "terms", "count", "share", "part")}
     rows = [(1, "a", "x x y"), (1, "a", "X y"), (1, "b", "x y y rare")]
