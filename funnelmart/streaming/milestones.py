@@ -5,9 +5,13 @@ forgotten. A first query therefore keeps the rows, in a state value for each opp
 It sums up each day that a batch touches by its few deciding steps. A second query keeps only these
 summaries for each opportunity. So one state value is bounded by a day's rows, and the other by the
 number of days, however long the history is.
+
+Where a single day can bring too many rows, the first query takes shorter parts. Further queries
+then merge their summaries level by level until they span a day, so no value grows for that either.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +31,20 @@ _SUMMARY = "steps array<struct<time long, stage string, before string>>, closing
 _PARTS = f"{_ID} string, part long, version int, summary string"
 # Rows without a time come before all others.
 _UNTIMED_PART = -(2**63)
+# So many parts make one of the next level: minutes need a single level to become days.
+_FAN_IN = 1440
+
+
+def _summary(closing: Column) -> Column:
+    """Of sorted ``steps``, the opening one and that which decides each milestone, as text."""
+
+    def deciding(milestone: Milestone) -> Column:
+        hits = F.filter("steps", lambda each: milestone.is_hit(each["stage"], each["before"]))
+        return F.try_element_at(hits, F.lit(-1 if milestone.last else 1))
+
+    kept = F.array_compact(F.array(F.get("steps", 0), *map(deciding, STAGE_MILESTONES.values())))
+    summary = F.struct(F.array_distinct(kept).alias("steps"), closing.alias("closing"))
+    return F.to_json(summary).alias("summary")
 
 
 def _summaries(parts: DataFrame) -> DataFrame:
@@ -38,33 +56,40 @@ def _summaries(parts: DataFrame) -> DataFrame:
     def step(save: Column, place: Column) -> Column:
         return save.withField("before", F.get("saves", place - 1)["stage"])
 
-    def deciding(milestone: Milestone) -> Column:
-        hits = F.filter("steps", lambda each: milestone.is_hit(each["stage"], each["before"]))
-        return F.try_element_at(hits, F.lit(-1 if milestone.last else 1))
-
-    kept = F.array_compact(F.array(F.get("steps", 0), *map(deciding, STAGE_MILESTONES.values())))
-    closing = F.element_at("steps", -1)["stage"]
-    summary = F.struct(F.array_distinct(kept).alias("steps"), closing.alias("closing"))
+    summary = _summary(F.element_at("steps", -1)["stage"])
     return (
         parts.withColumn("saves", F.sort_array("saves"))
         .withColumn("steps", F.transform("saves", step))
-        .select(_ID, "part", F.size("steps").alias("version"), F.to_json(summary).alias("summary"))
+        .select(_ID, "part", F.size("steps").alias("version"), summary)
     )
 
 
-def _milestones(touched: DataFrame) -> DataFrame:
-    """The milestones of summed-up histories. A part opens from the stage that closed the last."""
+def _with_steps(touched: DataFrame) -> DataFrame:
+    """Add the ``parts`` and all their ``steps``. Each opens from the stage that closed the last."""
     parts = F.transform("summaries", lambda summary: F.from_json(summary, _SUMMARY))
 
     def joined(part: Column, place: Column) -> Column:
         opening = part["steps"][0].withField("before", F.get("parts", place - 1)["closing"])
         return F.array_append(part["steps"], opening)
 
-    steps = (
-        touched.withColumn("parts", parts)
-        .select(_ID, F.inline(F.flatten(F.transform("parts", joined))))
-        .withColumn("time", from_micros("time"))
+    steps = F.flatten(F.transform("parts", joined))
+    return touched.withColumn("parts", parts).withColumn("steps", steps)
+
+
+def _merged_summaries(touched: DataFrame) -> DataFrame:
+    """The summary of each ``span`` of consecutive parts, as a part of the next level."""
+    summary = _summary(F.element_at("parts", -1)["closing"])
+    return (
+        _with_steps(touched)
+        .withColumn("steps", F.sort_array("steps"))
+        .select(_ID, F.col("span").alias("part"), F.col("version").cast("int"), summary)
     )
+
+
+def _milestones(touched: DataFrame) -> DataFrame:
+    """The milestones of summed-up histories."""
+    steps = _with_steps(touched).select(_ID, F.inline("steps"))
+    steps = steps.withColumn("time", from_micros("time"))
     return milestone_columns(
         milestones_of_steps(steps, _ID, "time", "stage", "before", STAGE_MILESTONES)
     )
@@ -76,14 +101,20 @@ def track_stage_milestones(
     """Keep each opportunity's milestones, correcting or withdrawing them as late rows arrive.
 
     ``part`` is the stretch of time whose rows share a state value. It doesn't affect the result,
-    but must stay the same for one ``output_dir``.
+    but must stay the same for one ``output_dir``. Under a day it takes one more query, and under a
+    minute two or more.
     """
 
     def apply_batch(warehouse: Warehouse, touched: DataFrame) -> None:
         warehouse.upsert(MILESTONES_TABLE, _milestones(touched), [_ID])
 
-    def follow(summaries: DataFrame) -> StreamingQuery:
-        return maintain(latest_parts(summaries, _ID), output_dir, apply_batch, interval)
+    def follow(summaries: DataFrame, level: int = 0) -> StreamingQuery | Chain:
+        if part * _FAN_IN**level >= DAY:
+            return maintain(latest_parts(summaries, _ID), output_dir, apply_batch, interval)
+        spanned = summaries.withColumn("span", F.expr(f"part div {_FAN_IN}"))
+        spans, folder = latest_parts(spanned, _ID, "span"), f"{output_dir}/level-{level + 1}"
+        onward = partial(follow, level=level + 1)
+        return chain(spans, _merged_summaries, _PARTS, onward, folder, interval)
 
     number = F.coalesce(time_slice("createddate", part), F.lit(_UNTIMED_PART)).alias("part")
     save = F.struct(to_micros("createddate").alias("time"), F.col("stagename").alias("stage"))

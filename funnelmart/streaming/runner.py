@@ -114,7 +114,7 @@ class Chain:
     """Two queries that run, fail and stop as one, since the second reads what the first writes."""
 
     first: StreamingQuery
-    second: StreamingQuery
+    second: "StreamingQuery | Chain"
 
     def awaitTermination(self, timeout: float | None = None) -> bool:
         """Wait until the second query ends, or for ``timeout`` seconds. Raises if either failed."""
@@ -139,7 +139,7 @@ def chain(
     stream: DataFrame,
     prepare: Callable[[DataFrame], DataFrame],
     schema: str,
-    follow: Callable[[DataFrame], StreamingQuery],
+    follow: Callable[[DataFrame], StreamingQuery | Chain],
     output_dir: str,
     interval: str | None = None,
 ) -> Chain:

@@ -42,11 +42,12 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return digested.dropDuplicates(["_digest"]).drop("_digest")
 
 
-def latest_parts(stream: DataFrame, key: str) -> DataFrame:
+def latest_parts(stream: DataFrame, *keys: str) -> DataFrame:
     """For each key that a batch touches, the latest ``summary`` of all its parts, in their order.
 
     The stream has a text ``summary`` for each ``version`` of a numbered ``part``. The greatest
-    version counts, whenever and however often it arrives.
+    version counts, whenever and however often it arrives. The key's own ``version`` is the sum of
+    those, so it rises whenever a part changes.
     """
 
     def update(name: tuple, arrived: Iterable[pd.DataFrame], state: GroupState):
@@ -55,11 +56,14 @@ def latest_parts(stream: DataFrame, key: str) -> DataFrame:
             for row in zip(*(some[column].tolist() for column in ("part", "version", "summary"))):
                 parts[row[0]] = max(row, parts.get(row[0], row))
         state.update((latest := sorted(parts.values()),))
-        yield pd.DataFrame({key: name, "summaries": [[summary for *_, summary in latest]]})
+        _, versions, summaries = zip(*latest)
+        row = (*name, sum(versions), list(summaries))
+        yield pd.DataFrame([row], columns=[*keys, "version", "summaries"])
 
-    return stream.groupBy(key).applyInPandasWithState(
+    key_fields = ", ".join(f"{key} {dict(stream.dtypes)[key]}" for key in keys)
+    return stream.groupBy(*keys).applyInPandasWithState(
         update,
-        f"{key} {dict(stream.dtypes)[key]}, summaries array<string>",
+        f"{key_fields}, version long, summaries array<string>",
         "parts array<struct<part long, version long, summary string>>",
         "update",
         GroupStateTimeout.NoTimeout,
