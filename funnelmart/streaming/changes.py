@@ -16,7 +16,7 @@ from funnelmart.rules import MATCH_TABLE
 from funnelmart.sources.scratch import materialize
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming.runner import maintain
-from funnelmart.streaming.state import bursts, first_deliveries
+from funnelmart.streaming.state import BUCKETS, bursts, first_deliveries
 
 LANDED_TABLE = "landed_changes"
 UNTIMED_TABLE = "untimed_changes"
@@ -81,13 +81,16 @@ def count_daily_statuses(
 
 
 def track_job_sessions(
-    changes: DataFrame, output_dir: str, interval: str | None = None
+    changes: DataFrame, output_dir: str, interval: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
-    """Keep each job's bursts of work. A late change may extend a session or unite two."""
+    """Keep each job's bursts of work. A late change may extend a session or unite two.
+
+    The jobs share so many ``buckets`` of state, which must stay the same for one ``output_dir``.
+    """
     placed = first_deliveries(changes.where(all_set("job_id", "time_changed")))
     on_match = F.col("changed_table") == MATCH_TABLE
     sessions = (
-        bursts(placed, "job_id", "time_changed", SESSION_GAP, F.lit(""), on_match)
+        bursts(placed, "job_id", "time_changed", SESSION_GAP, F.lit(""), on_match, buckets)
         .select("job_id", "first", "last", "events", "marked")
         .toDF("job_id", "session_start", "session_end", "changes", "match_changes")
     )

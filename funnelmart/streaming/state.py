@@ -1,18 +1,26 @@
 """Stateful steps that the streaming jobs share."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import timedelta
-from typing import NamedTuple
+from functools import partial, reduce
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from funnelmart.functions.logic import flag
+from funnelmart.functions.packing import from_bytes, to_bytes
 from funnelmart.functions.times import MICROSECOND, from_micros, time_slice, to_micros
 
+# How many state values the keys of a stream share by default. A batch rewrites the whole value of
+# each key that it touches, so there should be one for every ten thousand keys or so at least.
+BUCKETS = 1024
+
 
 def combined(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Aggregate by ``keys`` within each task's batches, as in ``time="min"``, with no shuffle.
@@ -42,6 +50,51 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return digested.dropDuplicates(["_digest"]).drop("_digest")
 
 
+def _sorted(rows: pa.Table, *columns: str) -> pa.Table:
+    return rows.sort_by([(name, "ascending") for name in columns]).combine_chunks()
+
+
+def _opens(rows: pa.Table, *columns: str) -> np.ndarray:
+    """Whether each row is the first of a run with the same ``columns``, nulls being equal."""
+    codes = (rows[name].combine_chunks().dictionary_encode("encode").indices for name in columns)
+    return np.any([np.diff(each.to_numpy(), prepend=-1) != 0 for each in codes], axis=0)
+
+
+def _merged_by_key(
+    stream: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[[pa.Table], pa.Table],
+    report: Callable[[pa.Table], pa.Table],
+    reported: str,
+    buckets: int,
+) -> DataFrame:
+    """Keep what ``merge`` leaves of each key's rows, and ``report`` the keys that a batch touches.
+
+    Both are given the rows of many keys, and a report has the keys and then the fields
+    ``reported``. Spark takes milliseconds to hand a group and its state to Python, however small
+    they are. So the keys are dealt by hash into ``buckets``, and each of those is one group.
+
+    Where a key has several columns, an unchanged key may be reported again along with the others.
+    """
+    schema = to_arrow_schema(stream.schema.toNullable())
+
+    def update(_: tuple, arrived: Iterable[pd.DataFrame], state: GroupState):
+        columns = ([pa.array(some[each.name], each.type) for each in schema] for some in arrived)
+        new = pa.concat_tables(pa.table(some, schema=schema) for some in columns)
+        held = pa.table(from_bytes(bytes(state.get[0]))) if state.exists else schema.empty_table()
+        touched = reduce(pc.and_, (pc.is_in(held[key], new[key].unique()) for key in keys))
+        merged = merge(pa.concat_tables([held.filter(touched), new]))
+        state.update((to_bytes(pa.concat_tables([held.filter(pc.invert(touched)), merged])),))
+        # As objects, whole numbers stay exact beside nulls.
+        yield report(merged).to_pandas(integer_object_nulls=True, use_threads=False).astype(object)
+
+    key_fields = ", ".join(f"{key} {dict(stream.dtypes)[key]}" for key in keys)
+    dealt = stream.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    return dealt.groupBy("_bucket").applyInPandasWithState(
+        update, f"{key_fields}, {reported}", "rows binary", "update", GroupStateTimeout.NoTimeout
+    )
+
+
 def latest_parts(stream: DataFrame, *keys: str) -> DataFrame:
     """For each key that a batch touches, the latest ``summary`` of all its parts, in their order.
 
@@ -70,34 +123,40 @@ def latest_parts(stream: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-class _Burst(NamedTuple):
-    first: int
-    last: int
-    label: str
-    events: int
-    marked: int
-
+def _unite(pieces: pa.Table, key: str, gap: int) -> pa.Table:
+    """Join each key's pieces that overlap or lie at most ``gap`` apart, in the order of time.
 
-def _unite(pieces: Iterable[_Burst], gap: int) -> list[_Burst]:
-    bursts = []
-    for piece in sorted(pieces):
-        if bursts and piece.first - bursts[-1].last <= gap:
-            held = bursts.pop()
-            end = max((held.last, held.label), (piece.last, piece.label))
-            piece = _Burst(held.first, *end, held.events + piece.events, held.marked + piece.marked)
-        bursts.append(piece)
-    return bursts
+    A silence follows a key's n earliest ends exactly if only n of its pieces have begun by then.
+    """
+    by_start, by_end = _sorted(pieces, key, "first"), _sorted(pieces, key, "last", "label")
+    opens = _opens(by_start, key)
+    opens[1:] |= by_start["first"].to_numpy()[1:] - by_end["last"].to_numpy()[:-1] > gap
+    firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+    return pa.table(
+        {
+            **{name: by_start[name].take(firsts) for name in (key, "first")},
+            **{name: by_end[name].take(lasts) for name in ("last", "label")},
+            **{n: np.add.reduceat(by_start[n].to_numpy(), firsts) for n in ("events", "marked")},
+        }
+    )
 
 
 def bursts(
-    stream: DataFrame, key: str, time: str, gap: timedelta, label: Column, marked: Column
+    stream: DataFrame,
+    key: str,
+    time: str,
+    gap: timedelta,
+    label: Column,
+    marked: Column,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """All bursts of each key that a batch touches: the runs of events at most ``gap`` apart.
 
     A burst has its ``first`` and ``last`` time, the ``label`` of its last event (the greatest, on a
     tie), its numbers of ``events`` and of ``marked`` ones, and the time when the ``next`` began. A
     late event may extend a burst or unite two. The state holds only bursts, so it is bounded by the
-    time that a key spans, however many events it has. Keys, times and labels must not be null.
+    time that a key spans, however many events it has. The keys share so many ``buckets`` of state.
+    Keys, times and labels must not be null.
     """
     events = stream.select(
         key,
@@ -109,23 +168,13 @@ def bursts(
     )
     totals = {"first": "min", "last": "max", "events": "sum", "marked": "sum"}
     pieces = combined(events, [key, "stretch", "label"], **totals)
+    pieces = pieces.select(key, "first", "last", "label", "events", "marked")
 
-    def update(name: tuple, arrived: Iterable[pd.DataFrame], state: GroupState):
-        rows = list(state.get[0]) if state.exists else []
-        for some in arrived:
-            rows += zip(*(some[column].tolist() for column in _Burst._fields))
-        united = _unite(map(_Burst._make, rows), gap // MICROSECOND)
-        state.update((list(map(tuple, united)),))
-        following = [*(burst.first for burst in united[1:]), None]
-        rows = [(*name, *burst, after) for burst, after in zip(united, following)]
-        yield pd.DataFrame(rows, columns=[key, *_Burst._fields, "next"], dtype=object)
-
-    fields = "first long, last long, label string, events long, marked long"
-    updated = pieces.groupBy(key).applyInPandasWithState(
-        update,
-        f"{key} {dict(stream.dtypes)[key]}, {fields}, next long",
-        f"bursts array<struct<{fields}>>",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+    def with_next(united: pa.Table) -> pa.Table:
+        following, is_last = np.roll(united["first"], -1), np.roll(_opens(united, key), -1)
+        return united.append_column("next", pa.array(following, mask=is_last))
+
+    unite = partial(_unite, key=key, gap=gap // MICROSECOND)
+    fields = "first long, last long, label string, events long, marked long, next long"
+    updated = _merged_by_key(pieces, [key], unite, with_next, fields, buckets)
     return updated.withColumns({name: from_micros(name) for name in ("first", "last", "next")})
