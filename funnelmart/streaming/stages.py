@@ -14,7 +14,7 @@ from funnelmart.rules import CLOSED_STAGES, run_time
 from funnelmart.sources.scratch import discarding_intermediates, materialize
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming.runner import maintain
-from funnelmart.streaming.state import bursts
+from funnelmart.streaming.state import BUCKETS, bursts
 
 ALERTS_TABLE = "stall_alerts"
 
@@ -64,11 +64,13 @@ def track_stalls(
     output_dir: str,
     clock: Callable[[], datetime] = run_time,
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep an alert for every 30-day silence of an open opportunity, closed when activity resumes.
 
     ``clock`` is read at each batch, and at each ``interval`` even if no file has arrived, so alerts
-    are also raised for opportunities that send nothing.
+    are also raised for opportunities that send nothing. The opportunities share so many ``buckets``
+    of state, which must stay the same for one ``output_dir``.
     """
 
     def apply_batch(warehouse: Warehouse, touched: DataFrame) -> None:
@@ -81,6 +83,6 @@ def track_stalls(
     def check_clock(warehouse: Warehouse) -> None:
         raise_due_alerts(warehouse, clock())
 
-    known = history.where(all_set("stagename", "createddate"))
-    activity = bursts(known, _ID, "createddate", STALL_AFTER, F.col("stagename"), F.lit(False))
+    known, stage = history.where(all_set("stagename", "createddate")), F.col("stagename")
+    activity = bursts(known, _ID, "createddate", STALL_AFTER, stage, F.lit(False), buckets)
     return maintain(activity, output_dir, apply_batch, interval, between_batches=check_clock)

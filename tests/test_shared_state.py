@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelmart import RawTables, Warehouse
-from funnelmart.streaming import changes
+from funnelmart.rules import CLOSED_STAGES
+from funnelmart.streaming import changes, stages
 from funnelmart.streaming.runner import read_arrivals
 from tests.support import assert_equals_sql
 
@@ -45,3 +46,15 @@ def test_jobs_that_share_their_state_keep_their_own_sessions(streamed, dirty_dir
         FROM numbered GROUP BY job_id, n"""
     sessions = streamed(changes.track_job_sessions, "job_changes", changes.SESSIONS_TABLE)
     assert assert_equals_sql(sessions, dirty_dir, sql) > BUCKETS
+
+
+def test_opportunities_that_share_their_state_keep_their_own_alerts(streamed, dirty_dir):
+    sql = f"""
+        SELECT opportunityid, createddate AS stalled_since, stagename,
+               lead(createddate) OVER (PARTITION BY opportunityid ORDER BY createddate, stagename)
+                   AS resumed_at
+        FROM opportunity_history WHERE stagename IS NOT NULL AND createddate IS NOT NULL
+        QUALIFY stagename NOT IN {tuple(CLOSED_STAGES)}
+            AND coalesce(resumed_at, TIMESTAMP '2025-01-01') > createddate + INTERVAL 720 HOUR"""
+    alerts = streamed(stages.track_stalls, "opportunity_history", stages.ALERTS_TABLE)
+    assert assert_equals_sql(alerts, dirty_dir, sql) > BUCKETS
