@@ -20,8 +20,8 @@ from funnelmart.functions.text import name_key
 from funnelmart.functions.times import DAY, MICROSECOND, to_micros
 from funnelmart.models.training import TEST_FROM, split_by_time, tabular_pipeline, train_and_score
 from funnelmart.operators.dedup import first_per_key
-from funnelmart.operators.history import latest_as_of
 from funnelmart.operators.joins import stack
+from funnelmart.operators.ordering import Ordering, in_key_order
 from funnelmart.plans.change_log import PAIR
 from funnelmart.plans.opportunities import Detail, labelled_opportunities
 from funnelmart.sources.raw import RawTables
@@ -47,17 +47,40 @@ def _company(name: str) -> dict[str, Column]:
 
 
 def _on_trails(rows: DataFrame, trails: dict[str, tuple[str, ...]], carried: str) -> DataFrame:
-    """Each row's ``carried`` column at its ``time`` on each ``trail``, once for each ``offer``."""
+    """Each row's ``carried`` column at its ``time`` on its ``trail`` of each numbered ``kind``."""
     places = (
         F.struct(
-            F.lit(f"{name}_{direction}").alias("offer"),
             F.when(all_set(*shared), F.xxhash64(*shared)).alias("trail"),
-            (sign * to_micros("time")).alias("time"),
+            F.lit(list(_TRAILS).index(name)).alias("kind"),
         )
         for name, shared in trails.items()
-        for direction, sign in _DIRECTIONS.items()
     )
-    return rows.select(carried, F.inline(F.array(*places))).dropna()
+    time = to_micros("time").alias("time")
+    return rows.select(carried, time, F.inline(F.array(*places))).dropna()
+
+
+def _offers(timeline: DataFrame, ordering: Ordering) -> DataFrame:
+    """Walk each trail both ways, and offer every opportunity on it the job that was passed last.
+
+    Of jobs at one time the greatest counts, and one at the opportunity's own time counts both ways.
+    """
+    time, is_job = F.col("time"), F.isnotnull("job_id")
+    for direction, sign in _DIRECTIONS.items():
+        passed = F.when(is_job, F.struct((sign * time).alias("time"), "job_id"))
+        walk = ordering if sign > 0 else ordering.backward()
+        timeline = walk.running(timeline, **{direction: (F.max, passed)})
+
+    def offer(direction: str, sign: int) -> Column:
+        at_once, nearest = F.col("before.time") == time, F.col(direction)
+        distance = F.when(at_once, 0).otherwise(sign * time - nearest["time"])
+        return F.struct(
+            F.lit([f"{trail}_{direction}" for trail in _TRAILS])[F.col("kind")].alias("offer"),
+            F.when(at_once, F.col("before")).otherwise(nearest)["job_id"].alias("suggested_job_id"),
+            (distance / (DAY / MICROSECOND)).alias("days"),
+        )
+
+    both = F.array(*(offer(direction, sign) for direction, sign in _DIRECTIONS.items()))
+    return timeline.where(~is_job).select("opportunityid", F.inline(both)).dropna()
 
 
 def candidate_jobs(deals: DataFrame, raw: RawTables) -> DataFrame:
@@ -67,18 +90,18 @@ def candidate_jobs(deals: DataFrame, raw: RawTables) -> DataFrame:
     candidacies = stack(
         raw.job_matches.select(*PAIR, F.col("created_ts").alias("time")),
         raw.interview_requests.select(*PAIR, F.col("created_date").alias("time")),
-    ).join(jobs.drop("time"), "job_id")
-    history = stack(
-        _on_trails(candidacies, _CANDIDACY_TRAILS, "job_id"),
+    ).join(jobs.select("job_id", "company", "stem"), "job_id")
+    known = deals.withColumnsRenamed({"dev_id": "developer_id", "opportunity_created_date": "time"})
+    timeline = stack(
+        _on_trails(materialize(candidacies), _CANDIDACY_TRAILS, "job_id"),
         _on_trails(jobs, _OPENING_TRAILS, "job_id"),
+        _on_trails(known.withColumns(_company("account")), _TRAILS, "opportunityid"),
     )
-    known = deals.withColumnsRenamed({"dev_id": "developer_id", "opportunity_created_date": "time"})
-    probes = _on_trails(known.withColumns(_company("account")), _TRAILS, "opportunityid")
-    days = (F.col("time") - F.col("nearest.time")) / (DAY / MICROSECOND)
+    days = F.col("days")
     return (
-        latest_as_of(probes, history, ["offer", "trail"], "time", "nearest")
-        .where(F.isnotnull("nearest"))
-        .groupBy("opportunityid", F.col("nearest.job_id").alias("suggested_job_id"))
+        # Jobs have no opportunityid, so they come before the opportunities of the same time.
+        in_key_order(timeline, ["trail", "kind"], ["time", "opportunityid"], _offers)
+        .groupBy("opportunityid", "suggested_job_id")
         .agg(*(F.min(F.when(F.col("offer") == offer, days)).alias(offer) for offer in _OFFERS))
     )
 
