@@ -4,6 +4,9 @@ An opportunity affects others in two ways: through its account's first trial and
 engagements, and through the first interview on its job. So a CRM edit reaches the opportunities
 that share an account or a job with it. A change in the matching system reaches those of the jobs
 that it concerns. Rebuilding any of them takes their own such neighbours as context.
+
+Neighbours of neighbours soon make up the whole table. So edits are traced only while they are few,
+and otherwise all rows are compared. Either way only the rows that differ are written.
 """
 
 from itertools import starmap
@@ -33,13 +36,16 @@ _ID = "opportunityid"
 
 # For every table that the sales table reads, the kind of thing that each identifying column names.
 # A record is a match or a packet, which the change log doesn't reliably tell apart.
-_NAMED_BY = {
+_FACT_TABLES = {
     "opportunities": {"id": "opportunity"},
     "opportunity_history": {_ID: "opportunity"},
     "opportunity_geo": {_ID: "opportunity"},
     "accounts": {"id": "account"},
     "staff_users": {"id": "staff"},
     "jobs": {"id": "client"},
+}
+# These are read only to date interviews.
+_INTERVIEW_TABLES = {
     "job_matches": {"job_id": "job"},
     "interactive_packets": {"job_id": "job"},
     "interview_requests": dict(zip(PAIR, ("job", "developer"))),
@@ -48,14 +54,19 @@ _NAMED_BY = {
     "job_changes": {"table_id": "record", "job_id": "job"},
 }
 
+# So many edited things are always traced, and more while they are this share of the stored rows.
+_TRACED_EDITS, _TRACED_SHARE = 1000, 0.05
+
 
 def _thing(kind: str, value: ColumnOrName) -> Column:
     """A name for something that rows can refer to; null if ``value`` is."""
     return F.concat(F.lit(f"{kind} "), as_column(value).cast("string"))
 
 
-def _changed_things(before: RawTables, after: RawTables) -> DataFrame:
-    """Every ``thing`` that a new, edited or deleted row names."""
+def _changed_things(
+    before: RawTables, after: RawTables, tables: dict[str, dict[str, str]]
+) -> DataFrame:
+    """Every ``thing`` that a new, edited or deleted row of these tables names."""
 
     def named_in(table: str, kinds: dict[str, str]) -> DataFrame:
         versions = [snapshot[table] for snapshot in (before, after)]
@@ -64,7 +75,7 @@ def _changed_things(before: RawTables, after: RawTables) -> DataFrame:
         things = F.array(*(_thing(kind, column) for column, kind in kinds.items()))
         return changed_keys(*versions, list(kinds)).select(F.explode(things).alias("thing"))
 
-    return stack(*starmap(named_in, _NAMED_BY.items())).dropna().distinct()
+    return materialize(stack(*starmap(named_in, tables.items())).dropna().distinct())
 
 
 def _consequences(raw: RawTables) -> DataFrame:
@@ -105,9 +116,8 @@ def _with_neighbours(ids: DataFrame, ties: DataFrame, *kinds: str) -> DataFrame:
     return stack(ids, having_keys(ties, shared).select(_ID))
 
 
-def _affected(before: RawTables, after: RawTables, ties: DataFrame) -> DataFrame:
-    """The opportunities whose rows may differ between two snapshots."""
-    changed = materialize(_changed_things(before, after))
+def _affected(changed: DataFrame, after: RawTables, ties: DataFrame) -> DataFrame:
+    """The opportunities whose rows may differ, now that these things have ``changed``."""
     further = having_keys(_consequences(after), changed).select(F.col("affected").alias("thing"))
     touched = materialize(having_keys(ties, stack(changed, further).distinct()))
 
@@ -141,8 +151,14 @@ def _rebuild_affected(
 
     Where only the run time has moved on, an open engagement just gets its new length.
     """
+    edited = _changed_things(before, after, _FACT_TABLES)
+    edits = edited.count()
+    if edits > _TRACED_EDITS and edits > _TRACED_SHARE * stored.count():
+        return stored, build_opportunity_value(after, settings)
+
+    changed = stack(edited, _changed_things(before, after, _INTERVIEW_TABLES))
     ties = materialize(_ties(stack(before.opportunities, after.opportunities)).distinct())
-    affected = materialize(_affected(before, after, ties))
+    affected = materialize(_affected(changed, after, ties))
     context = materialize(_with_neighbours(affected, ties, "account", "job").distinct())
     rebuilt = having_keys(build_opportunity_value(_narrowed(after, context), settings), affected)
 
@@ -190,7 +206,7 @@ def merge_opportunity_value(
     """
     settings = settings or Settings()
     for snapshot in (before, after):
-        snapshot.open(*_NAMED_BY)
+        snapshot.open(*_FACT_TABLES, *_INTERVIEW_TABLES)
     old, new = _rebuild_affected(warehouse.read(VALUE_TABLE), before, after, settings)
     new = materialize(new)
     numbered = change_feed(old, new).withColumn("release", F.lit(warehouse.release + 1))

@@ -7,22 +7,38 @@ from pyspark.sql import functions as F
 
 from funnelmart.operators.joins import stack
 
+# Hashes are summed in three pieces of this size, whose sums fit 64 bits for trillions of rows.
+_PIECE_BITS = 22
+
+
+def _hash(columns: Sequence[str]) -> Column:
+    # The hash function skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
 
 def row_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a row, in a type that any number of them can be summed in."""
-    # The hash function skips nulls, so it is also told where they are.
-    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28)")
+    return _hash(columns).cast("decimal(28)")
 
 
 def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ in any column or in number, nulls being equal.
 
     Only a 64-bit hash of each row is shuffled: a key's hashes add up alike if its rows are alike.
+    Two versions that are the same query over the same files aren't read at all.
     """
-    hashed = row_hash(after.columns)
+    same_query = before.columns == after.columns and before.sameSemantics(after)
+    if same_query and set(before.inputFiles()) == set(after.inputFiles()):
+        return after.select(*keys).limit(0)
+    hashed = _hash(after.columns).alias("_hash")
     signed = stack(
-        before.select(*keys, (-hashed).alias("_hash")),
-        after.select(*keys, hashed.alias("_hash")),
+        before.select(*keys, hashed, F.lit(-1).alias("_sign")),
+        after.select(*keys, hashed, F.lit(1).alias("_sign")),
     )
-    balances = signed.groupBy(*keys).agg(F.sum("_hash").alias("_balance"))
-    return balances.where(F.col("_balance") != 0).select(*keys)
+
+    def balance(shift: int) -> Column:
+        piece = F.shiftrightunsigned("_hash", shift).bitwiseAND(2**_PIECE_BITS - 1)
+        return F.abs(F.sum(F.col("_sign") * piece))
+
+    largest = F.greatest(*map(balance, range(0, 64, _PIECE_BITS))).alias("_balance")
+    return signed.groupBy(*keys).agg(largest).where(F.col("_balance") != 0).select(*keys)
