@@ -6,7 +6,9 @@ that share an account or a job with it. A change in the matching system reaches
 that it concerns. Rebuilding any of them takes their own such neighbours as context.
 
 Neighbours of neighbours soon make up the whole table. So edits are traced only while they are few,
-and otherwise all rows are compared. Either way only the rows that differ are written.
+and otherwise all rows are compared. Where nothing but matches, packets, requests and the log has
+changed, no row is rebuilt, and the stored ones are dated anew. In each case only the rows that
+differ are written.
 """
 
 from itertools import starmap
@@ -19,10 +21,15 @@ from funnelmart.functions.text import link_id
 from funnelmart.marts.merge_funnel import apply_load
 from funnelmart.marts.refresh import VALUE_TABLE
 from funnelmart.operators.diff import changed_keys
-from funnelmart.operators.joins import having_keys, lacking_keys, stack
+from funnelmart.operators.joins import having_keys, lacking_keys, lookup, stack
 from funnelmart.plans.change_log import PAIR, keep_watched
+from funnelmart.plans.first_interviews import first_interviews
 from funnelmart.plans.lifecycle import engagement_days
-from funnelmart.plans.opportunity_value import build_opportunity_value
+from funnelmart.plans.opportunity_value import (
+    build_opportunity_value,
+    interview_times,
+    with_interview_speed,
+)
 from funnelmart.plans.packets import logged_sends
 from funnelmart.plans.scoring import STAFF_ROLES
 from funnelmart.rules import Settings
@@ -144,6 +151,24 @@ def _narrowed(raw: RawTables, ids: DataFrame) -> RawTables:
     )
 
 
+def _redated(stored: DataFrame, raw: RawTables, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The stored and the current rows whose first interview or engagement length has moved.
+
+    Nothing else can move while the ``_FACT_TABLES`` stay the same, so the stored hires still hold.
+    """
+    firsts = first_interviews(interview_times(raw, stored, settings))
+    dated = with_interview_speed(
+        lookup(stored.withColumn("stored_ir_date", F.col("ir_date")), firsts, ["job_id"])
+    )
+    length = engagement_days(settings.as_of)
+    has_aged = F.col("engagement_days") != length
+    moved = dated.where(has_aged | ~F.col("ir_date").eqNullSafe(F.col("stored_ir_date")))
+    moved = materialize(moved.select(_ID, "job_first_interview").distinct())
+    old = materialize(stored.join(moved, _ID))
+    new = with_interview_speed(old).withColumn("engagement_days", length)
+    return old.select(*stored.columns), new.select(*stored.columns)
+
+
 def _rebuild_affected(
     stored: DataFrame, before: RawTables, after: RawTables, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
@@ -152,7 +177,8 @@ def _rebuild_affected(
     Where only the run time has moved on, an open engagement just gets its new length.
     """
     edited = _changed_things(before, after, _FACT_TABLES)
-    edits = edited.count()
+    if not (edits := edited.count()):
+        return _redated(stored, after, settings)
     if edits > _TRACED_EDITS and edits > _TRACED_SHARE * stored.count():
         return stored, build_opportunity_value(after, settings)
 

@@ -7,7 +7,7 @@ from funnelmart.marts import merge_value
 from funnelmart.marts.refresh import VALUE_TABLE, opportunity_value_mart
 from funnelmart.operators.diff import changed_keys
 from funnelmart.plain_sql import statement
-from tests.support import assert_equals_sql, executed_plan, rows_of, write_table
+from tests.support import assert_equals_sql, at, executed_plan, rows_of, write_table
 
 
 def test_a_table_is_compared_only_if_its_query_or_its_files_differ(spark, tmp_path):
@@ -27,8 +27,38 @@ def test_widespread_edits_are_merged_without_tracing_them(spark, tables, output_
     folders = snapshot(range(2000), 0), snapshot(range(1, 2001), 1500)
     opportunity_value_mart(spark, folders[0], output_dir)
     monkeypatch.setattr(merge_value, "_ties", lambda _: pytest.fail("the edits were traced"))
-    warehouse, versions = Warehouse(spark, output_dir), (RawTables(spark, at) for at in folders)
+    warehouse, versions = Warehouse(spark, output_dir), (RawTables(spark, each) for each in folders)
     feed = merge_value.merge_opportunity_value(warehouse, *versions)
     changes = [("0", "delete"), ("2000", "insert"), *((str(n), "update") for n in range(1, 1500))]
     assert rows_of(feed, "opportunityid", "change_type") == sorted(changes)
     assert_equals_sql(warehouse.read(VALUE_TABLE), folders[1], statement("opportunity_value_mart"))
+
+
+def test_a_load_of_log_rows_dates_interviews_anew_without_a_rebuild(
+    spark, tables, output_dir, monkeypatch
+):
+    names = ["earlier", "same", "first", "withdrawn"]
+
+    def snapshot(*days):
+        deal = {"createddate": at("01-01")}
+        logged = ((n, day) for n, day in enumerate(days) if day)
+        return tables(
+            accounts=[{"id": "A"}],
+            opportunities=[
+                {**deal, "id": name, "matching_system_job_link__c": str(n)}
+                for n, name in enumerate(names)
+            ],
+            opportunity_geo=[{"opportunityid": "earlier"}] * 2,
+            job_matches=[{"id": n, "job_id": n, "developer_id": 9} for n in range(4)],
+            job_changes=[
+                {"table_id": n, "new_value": "61", "time_changed": at(day)} for n, day in logged
+            ],
+        )
+
+    folders = snapshot("02-01", "02-01", None, "01-02"), snapshot("01-02", "02-01", "02-01", None)
+    opportunity_value_mart(spark, folders[0], output_dir)
+    monkeypatch.setattr(merge_value, "build_opportunity_value", lambda *_: pytest.fail("rebuilt"))
+    warehouse, versions = Warehouse(spark, output_dir), (RawTables(spark, each) for each in folders)
+    feed = merge_value.merge_opportunity_value(warehouse, *versions)
+    assert rows_of(feed, "opportunityid") == [("earlier",), ("first",), ("withdrawn",)]
+    assert_equals_sql(warehouse.read(VALUE_TABLE), folders[1], statement("opportunity_value_mart"))
