@@ -3,8 +3,8 @@
 A late row can fall between any two others and change which of them is the start, so no row may be
 forgotten. A first query therefore keeps the rows, in a state value for each opportunity and day.
 It sums up each day that a batch touches by its few deciding steps. A second query keeps only these
-summaries for each opportunity. So one state value is bounded by a day's rows, and the other by the
-number of days, however long the history is.
+summaries for each opportunity. So one state value is bounded by a day's rows, and an opportunity's
+share of the other by the number of days, however long the history is.
 
 Where a single day can bring too many rows, the first query takes shorter parts. Further queries
 then merge their summaries level by level until they span a day, so no value grows for that either.
@@ -22,7 +22,7 @@ from funnelmart.operators.history import Milestone, milestones_of_steps
 from funnelmart.plans.lifecycle import STAGE_MILESTONES, milestone_columns
 from funnelmart.sources.warehouse import Warehouse
 from funnelmart.streaming.runner import Chain, chain, maintain
-from funnelmart.streaming.state import latest_parts
+from funnelmart.streaming.state import BUCKETS, latest_parts
 
 MILESTONES_TABLE = "stage_milestones"
 
@@ -96,13 +96,18 @@ def _milestones(touched: DataFrame) -> DataFrame:
 
 
 def track_stage_milestones(
-    history: DataFrame, output_dir: str, interval: str | None = None, part: timedelta = DAY
+    history: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    part: timedelta = DAY,
+    buckets: int = BUCKETS,
 ) -> Chain:
     """Keep each opportunity's milestones, correcting or withdrawing them as late rows arrive.
 
     ``part`` is the stretch of time whose rows share a state value. It doesn't affect the result,
     but must stay the same for one ``output_dir``. Under a day it takes one more query, and under a
-    minute two or more.
+    minute two or more. The summaries share so many ``buckets`` of state, which must stay the same
+    as well.
     """
 
     def apply_batch(warehouse: Warehouse, touched: DataFrame) -> None:
@@ -110,9 +115,11 @@ def track_stage_milestones(
 
     def follow(summaries: DataFrame, level: int = 0) -> StreamingQuery | Chain:
         if part * _FAN_IN**level >= DAY:
-            return maintain(latest_parts(summaries, _ID), output_dir, apply_batch, interval)
+            touched = latest_parts(summaries, _ID, buckets=buckets)
+            return maintain(touched, output_dir, apply_batch, interval)
         spanned = summaries.withColumn("span", F.expr(f"part div {_FAN_IN}"))
-        spans, folder = latest_parts(spanned, _ID, "span"), f"{output_dir}/level-{level + 1}"
+        spans = latest_parts(spanned, _ID, "span", buckets=buckets)
+        folder = f"{output_dir}/level-{level + 1}"
         onward = partial(follow, level=level + 1)
         return chain(spans, _merged_summaries, _PARTS, onward, folder, interval)
 

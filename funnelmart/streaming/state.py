@@ -95,32 +95,29 @@ def _merged_by_key(
     )
 
 
-def latest_parts(stream: DataFrame, *keys: str) -> DataFrame:
+def latest_parts(stream: DataFrame, *keys: str, buckets: int = BUCKETS) -> DataFrame:
     """For each key that a batch touches, the latest ``summary`` of all its parts, in their order.
 
     The stream has a text ``summary`` for each ``version`` of a numbered ``part``. The greatest
     version counts, whenever and however often it arrives. The key's own ``version`` is the sum of
-    those, so it rises whenever a part changes.
+    those, so it rises whenever a part changes. The keys share so many ``buckets`` of state.
     """
 
-    def update(name: tuple, arrived: Iterable[pd.DataFrame], state: GroupState):
-        parts = {held[0]: tuple(held) for held in state.get[0]} if state.exists else {}
-        for some in arrived:
-            for row in zip(*(some[column].tolist() for column in ("part", "version", "summary"))):
-                parts[row[0]] = max(row, parts.get(row[0], row))
-        state.update((latest := sorted(parts.values()),))
-        _, versions, summaries = zip(*latest)
-        row = (*name, sum(versions), list(summaries))
-        yield pd.DataFrame([row], columns=[*keys, "version", "summaries"])
-
-    key_fields = ", ".join(f"{key} {dict(stream.dtypes)[key]}" for key in keys)
-    return stream.groupBy(*keys).applyInPandasWithState(
-        update,
-        f"{key_fields}, version long, summaries array<string>",
-        "parts array<struct<part long, version long, summary string>>",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+    def latest(versions: pa.Table) -> pa.Table:
+        versions = _sorted(versions, *keys, "part", "version", "summary")
+        return versions.filter(np.roll(_opens(versions, *keys, "part"), -1))
+
+    def gathered(parts: pa.Table) -> pa.Table:
+        firsts = np.flatnonzero(_opens(parts, *keys))
+        versions = np.add.reduceat(parts["version"].to_numpy(), firsts, dtype=np.int64)
+        offsets = np.append(firsts, len(parts)).astype(np.int32)
+        summaries = pa.ListArray.from_arrays(offsets, parts["summary"].combine_chunks())
+        named = {key: parts[key].take(firsts) for key in keys}
+        return pa.table({**named, "version": versions, "summaries": summaries})
+
+    rows = stream.select(*keys, "part", "version", "summary")
+    fields = "version long, summaries array<string>"
+    return _merged_by_key(rows, keys, latest, gathered, fields, buckets)
 
 
 def _unite(pieces: pa.Table, key: str, gap: int) -> pa.Table:

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelmart import RawTables, Warehouse
+from funnelmart.plain_sql import statement
 from funnelmart.rules import CLOSED_STAGES
-from funnelmart.streaming import changes, stages
+from funnelmart.streaming import changes, milestones, stages
 from funnelmart.streaming.runner import read_arrivals
 from tests.support import assert_equals_sql
 
@@ -58,3 +59,9 @@ def test_opportunities_that_share_their_state_keep_their_own_alerts(streamed, di
             AND coalesce(resumed_at, TIMESTAMP '2025-01-01') > createddate + INTERVAL 720 HOUR"""
     alerts = streamed(stages.track_stalls, "opportunity_history", stages.ALERTS_TABLE)
     assert assert_equals_sql(alerts, dirty_dir, sql) > BUCKETS
+
+
+def test_opportunities_that_share_their_state_keep_their_own_milestones(streamed, dirty_dir):
+    job, stored = milestones.track_stage_milestones, milestones.MILESTONES_TABLE
+    found = streamed(job, "opportunity_history", stored)
+    assert assert_equals_sql(found, dirty_dir, statement("stage_milestones")) > BUCKETS
