@@ -16,6 +16,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -125,25 +126,48 @@ def _deal(text: Column, shares: Column | str) -> Column:
     return deal(text, shares).alias("parts")
 
 
-def _condensed(docs: DataFrame, min_documents: int) -> DataFrame:
+def _stand_ins(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.Array]:
     """For each slice of documents, ``min_documents`` stand-ins that keep just the same ``terms``.
 
     A term is in as many stand-ins as documents, but in no more than it takes to be kept.
     """
+    for texts in (batch["terms"] for batch in batches):
+        for part in slices(texts, 8 * MEGABYTE):
+            terms = split_words(texts[part], b" \n")
+            pairs = np.sort(terms.owners() << 32 | terms.ids)
+            holders = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0].astype(np.uint32))
+            level, ids = np.nonzero(holders > np.arange(min_documents)[:, None])
+            listed = terms.distinct.take(ids).cast(pa.string())
+            del terms, pairs
+            yield lists_of(offsets_of(np.bincount(level)), listed)
+
+
+def _condensed(docs: DataFrame, min_documents: int) -> DataFrame:
+    """The ``terms`` of the documents' stand-ins."""
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["terms"] for batch in batches):
-            for part in slices(texts, 8 * MEGABYTE):
-                terms = split_words(texts[part], b" \n")
-                pairs = np.sort(terms.owners() << 32 | terms.ids)
-                holders = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0].astype(np.uint32))
-                level, ids = np.nonzero(holders > np.arange(min_documents)[:, None])
-                listed = terms.distinct.take(ids).cast(pa.string())
-                yield pa.record_batch([lists_of(offsets_of(np.bincount(level)), listed)], ["terms"])
+        for stand_ins in _stand_ins(batches, min_documents):
+            yield pa.record_batch([stand_ins], ["terms"])
 
     return docs.select("terms").mapInArrow(condense, "terms array<string>")
 
 
+def _condensed_by_share(docs: DataFrame, min_documents: int, shares: int) -> DataFrame:
+    """The ``terms`` that each of the documents' stand-ins has of each ``share``, between spaces.
+
+    This is one step, because every Python step of a task takes a process with memory of its own.
+    """
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stand_ins in _stand_ins(batches, min_documents):
+            texts = pc.binary_join(stand_ins, " ")
+            for at in range(len(texts)):
+                parts = _dealt_terms(texts[at : at + 1], pa.array([shares]))
+                yield pa.RecordBatch.from_struct_array(parts.flatten())
+
+    return docs.select("terms").mapInArrow(condense, "share long, terms string")
+
+
 def _fit(docs: DataFrame, min_documents: int, shares: int) -> CountVectorizerModel:
     """A vectorizer for the ``terms`` of one of several ``shares`` that enough documents have.
 
@@ -151,8 +175,7 @@ def _fit(docs: DataFrame, min_documents: int, shares: int) -> CountVectorizerMod
     once more when all stand-ins with the same terms have come together.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    finer = _deal(F.array_join("terms", " "), F.lit(min(4 * tasks * shares, _MAX_INT)))
-    parts = _condensed(docs, min_documents).select(finer).select(F.inline("parts"))
+    parts = _condensed_by_share(docs, min_documents, min(4 * tasks * shares, _MAX_INT))
     together = parts.repartition("share").sortWithinPartitions("share")
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_MAX_INT

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from funnelmart.llm.divergence import Audit, audit_sources
 from funnelmart.llm.term_vectors import waves
 from tests.llm.support import ODD_TEXTS, prose
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 
 DOCS = "lang string, source string, text string"
 ROWS = [
@@ -108,3 +108,15 @@ def test_nothing_to_compare_gives_no_rows(spark, rows):
     found = audit_sources(frame(spark, DOCS, rows))
     assert found.columns == ["lang", "source", "part", "item", "value", "rank"]
     assert rows_of(found) == []
+
+
+def test_fitting_takes_one_python_process_for_each_task(spark, monkeypatch):
+    fit, stages = CountVectorizer.fit, []
+
+    def recording(vectorizer, docs):
+        stages.extend(executed_plan(docs).split("Exchange"))
+        return fit(vectorizer, docs)
+
+    monkeypatch.setattr(CountVectorizer, "fit", recording)
+    audit_sources(frame(spark, DOCS, [("xx", source, "one two") for source in "aab"]))
+    assert max(len(re.findall("MapInArrow|ArrowEvalPython", stage)) for stage in stages) == 1
